@@ -45,7 +45,7 @@ def customer_segments(spark: SparkSession, folder: str, today: date = DELIVERY_D
     tables = read_tables(spark, folder, FACT_ORDERS, DIM_CUSTOMER, DIM_DATE)
     customers, model_folder = materialize(customer_measures(*tables, today)), Scratch(spark).path
     segments.learn(customers, model_folder)
-    return segments.assign(customers, model_folder)
+    return segments.assign(customers.drop("first_order_date"), model_folder)
 
 
 def product_category_fill(spark: SparkSession, folder: str) -> DataFrame:

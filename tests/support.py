@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -56,6 +57,21 @@ def write_snapshot(folder: Path, **tables) -> str:
     return str(folder)
 
 
+@contextmanager
+def settings(spark, changes):
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for spec in SNAPSHOT_TABLES:
