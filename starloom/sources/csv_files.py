@@ -55,6 +55,9 @@ def read_csv(
     if not Location(spark, path).exists():
         raise MissingInput(f"{path} is missing; the extract step writes it")
     reader = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False)
+    if multiline and _has_crlf_lines(spark, path):
+        # Left to detect the line end itself, Spark would also turn CRLF within quotes into LF.
+        reader = reader.option("lineSep", "\r\n")
     if columns is not None:
         reader = reader.schema(", ".join(f"{_quoted(name)} string" for name in columns))
     rows = reader.csv(path)
@@ -102,6 +105,11 @@ def split_records(files: DataFrame, content: str) -> DataFrame:
     )
 
 
+def _has_crlf_lines(spark: SparkSession, path: str) -> bool:
+    header = spark.read.text(path, lineSep="\n").first()
+    return header is not None and header.value.endswith("\r")
+
+
 def _fields(record: str) -> Column:
     def unquote(field: Column) -> Column:
         inner = F.substring(field, F.lit(2), F.length(field) - 2)

@@ -57,13 +57,22 @@ class Commit:
     written: Sequence[int] = Written()
 
 
+@dataclass(frozen=True)
+class Load:
+    """One load of a job, such as one day or one batch, and the tables that already had it."""
+
+    job: str
+    position: str | int
+    skipped: set[str] = field(default_factory=set)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The tables under one folder."""
 
     spark: SparkSession
     folder: str
-    load: tuple[str, Any] | None = None
+    load: Load | None = None
 
     @property
     def root(self) -> Location:
@@ -80,13 +89,13 @@ class Warehouse:
         specs = {(spec.layer, spec.name): spec for spec in DAILY_TABLES}
         return self.read(specs[layer, name])
 
-    def during(self, job: str, position: Any) -> Warehouse:
-        """The warehouse as written by one load of a job, such as one day or one batch.
+    def during(self, job: str, position: str | int) -> Warehouse:
+        """The warehouse as written by one load of a job.
 
         Each table takes one write per load and ignores a second. So a load that stopped after some
         of its tables can simply be run again.
         """
-        return replace(self, load=(job, position))
+        return replace(self, load=Load(job, position))
 
     def check_reachable(self) -> None:
         """Fail early unless executors answer and the folder exists or can be made."""
@@ -160,7 +169,7 @@ class Table:
         Omitted columns take their defaults and null identity values become new keys. A named
         partition that gets no rows is emptied; rows of other partitions are added to them.
         """
-        if self._has_current_load:
+        if self._skips_repeated_load():
             return Written(*self._head.written)
         if partitions and not self._is_partitioned:
             raise ValueError(f"{self.spec.name} must be replaced whole before it is by partition")
@@ -176,7 +185,7 @@ class Table:
 
     def adopt(self, paths: Sequence[str], append: bool = False) -> None:
         """Take existing Parquet files as the table's rows, without copying or changing them."""
-        if self._has_current_load:
+        if self._skips_repeated_load():
             return
         adopted = {Location(self.warehouse.spark, path).uri(): None for path in paths}
         self._commit(Commit({**(self._head.folders if append else {}), **adopted}, last_key=None))
@@ -189,10 +198,12 @@ class Table:
     def _is_partitioned(self) -> bool:
         return self.spec.partition is not None and None not in self._head.folders.values()
 
-    @property
-    def _has_current_load(self) -> bool:
+    def _skips_repeated_load(self) -> bool:
         load = self.warehouse.load
-        return load is not None and self.mark(load[0]) == load[1]
+        if load is None or self.mark(load.job) != load.position:
+            return False
+        load.skipped.add(self.spec.name)
+        return True
 
     def _partition_value(self) -> Column:
         return F.expr(self.spec.partition).cast("string")
@@ -248,8 +259,10 @@ class Table:
 
     def _commit(self, commit: Commit) -> None:
         """Publish the next version. Fails if another writer has done so in the meantime."""
-        load = [self.warehouse.load] if self.warehouse.load else []
-        commit = replace(commit, marks={**self._head.marks, **commit.marks, **dict(load)})
+        marks = {**self._head.marks, **commit.marks}
+        if load := self.warehouse.load:
+            marks[load.job] = load.position
+        commit = replace(commit, marks=marks)
         self._commits.publish_json(_commit_name(self.version + 1), asdict(commit))
         self.version += 1
         self._head = commit

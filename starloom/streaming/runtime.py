@@ -43,7 +43,11 @@ class StreamJob:
         """Start or resume the job. ``trigger`` is as for Spark, like ``processingTime="5 min"``."""
 
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            self.apply(self.warehouse.during(self.name, batch_id), batch)
+            loading = self.warehouse.during(self.name, batch_id)
+            self.apply(loading, batch)
+            if loading.load.skipped:
+                # Spark's own state moves on only while a batch is being computed.
+                batch.write.format("noop").mode("overwrite").save()
 
         writer = (
             self.changes.writeStream.outputMode("update")
