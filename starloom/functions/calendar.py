@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starloom.functions.casts import parse
+
 MINUTE, HOUR, DAY = 60, 3_600, 86_400
 
 
@@ -11,6 +13,12 @@ def date_key(day: Column | str) -> Column:
     return F.year(day).cast("bigint") * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def key_date(key: str) -> Column:
+    """The date for a number YYYYMMDD; null if the number is no such date."""
+    parts = f"{key} div 10000, {key} div 100 % 100, {key} % 100"
+    return parse(F.expr(f"format_string('%04d-%02d-%02d', {parts})"), "date")
+
+
 def month_name(day: Column | str, full: bool = False) -> Column:
     """The month in English: ``Mar``, or ``March`` if ``full``."""
     return F.date_format(day, "MMMM") if full else F.monthname(day)

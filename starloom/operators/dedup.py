@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import lookup
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Each key's greatest row by ``order`` and then by its other columns, nulls lowest."""
@@ -36,5 +38,18 @@ def agreed_values(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFram
     return per_key.select(key, "best.*", "row_count", "conflicting")
 
 
+def outranked(
+    rows: DataFrame, keys: Sequence[str], surrogate: str, survivor: Column | None = None
+) -> DataFrame:
+    """The rows that must give way for each key to have one row, with that row's ``survivor_sk``.
+
+    ``survivor`` is an aggregate that picks a key's surrogate, by default the highest.
+    """
+    survivor = F.max(surrogate) if survivor is None else survivor
+    contested = rows.groupBy(*keys).agg(survivor.alias("survivor_sk"), F.count("*").alias("rivals"))
+    judged = lookup(rows, contested.where("rivals > 1"), keys)
+    return judged.where(f"{surrogate} <> survivor_sk").select(*rows.columns, "survivor_sk")
+
+
 def _compared(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
     return [*order, *(name for name in rows.columns if name not in (*keys, *order))]

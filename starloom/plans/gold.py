@@ -151,12 +151,14 @@ def resolve_orders(
     An order binds to its customer's current version, and to the city in the staged ``customers``.
     Where a key is repeated, the order gives one fact per combination.
     """
-    # Copies of a customer row are carried as a count, so they multiply nothing until an order
-    # needs them, and the orders are joined on the customer only once.
+    # Versions are combined with cities only for customers who ordered, and copies of a customer
+    # row are carried as a count. So repeated keys multiply nothing that no order needs.
+    dated = orders.where("order_date IS NOT NULL")
     places = customers.groupBy("customer_id", "city").agg(F.count("*").alias("copies"))
     places = places.join(dim_location.select("city", "location_sk"), "city")
-    buyers = dim_customer.where("is_current").select("customer_id", "customer_sk")
-    resolved = lookup(orders, buyers.join(places, "customer_id"), "customer_id").join(
+    versions = dim_customer.where("is_current").select("customer_id", "customer_sk")
+    buyers = lookup(versions, having_key(places, dated, "customer_id"), "customer_id")
+    resolved = lookup(dated, buyers, "customer_id").join(
         dim_product.select("product_id", "product_sk"), "product_id"
     )
     return as_facts(resolved.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))

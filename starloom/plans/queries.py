@@ -6,10 +6,10 @@ stored or a report on it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import paise, rupees
@@ -34,6 +34,7 @@ from starloom.model import (
     STAR_TABLES,
     TRACKED_COLUMNS,
     Dataset,
+    TableSpec,
 )
 from starloom.operators.dedup import dedup_by_key
 from starloom.operators.joins import stack
@@ -45,9 +46,10 @@ from starloom.plans.running_totals import RunningTotals
 from starloom.plans.silver import Field
 from starloom.plans.summary import store_summary, summary_for
 from starloom.quality.loads import table_counts
+from starloom.reports.totals import totals_by
 from starloom.sources.scratch import Scratch
 from starloom.sources.snapshot import read_feeds, read_table, read_tables, trial_warehouse
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Warehouse, Written
 
 ORDER_DETAILS = (
     Field("channel", "$.channel", "string"),
@@ -179,7 +181,7 @@ def typed_field_extract(
 
 
 def orders_dedup_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep exactly one typed row per order id: of conflicting rows, the one with the latest date."""
+    """Keep exactly one typed row per order id: of conflicting rows, the latest by date."""
     orders = silver.type_fields(read_table(spark, folder, ORDERS.feed, spread=True), ORDERS)
     kept = dedup_by_key(orders.where(is_filled("order_id")), ["order_id"], ["order_date"])
     return kept.select(*ORDERS.fields, "row_count", "variant_count")
@@ -233,10 +235,8 @@ def fact_orders_load(
     """Replace the delivered orders in the fact table and return all facts by natural keys."""
     dimensions = (DIM_PRODUCT, DIM_CUSTOMER, DIM_LOCATION)
     warehouse = trial_warehouse(spark, folder, *dimensions, FACT_ORDERS)
-    last_old_key = warehouse.read(FACT_ORDERS).agg(F.max("order_sk")).scalar()
-    silver.stage_feeds(warehouse, read_feeds(spark, folder, spread=True))
-    gold.load_dimensions(warehouse, load_date, dimensions)
-    gold.load_facts(warehouse)
+    is_new = _is_added_from_now_on(warehouse)
+    _load_star(warehouse, read_feeds(spark, folder, spread=True), load_date, dimensions)
     return _facts_by_natural_keys(warehouse).select(
         "order_sk",
         "order_id",
@@ -248,7 +248,7 @@ def fact_orders_load(
         "quantity",
         "total_amount",
         "status",
-        F.coalesce(F.col("order_sk") > last_old_key, F.lit(True)).alias("is_new"),
+        is_new.alias("is_new"),
     )
 
 
@@ -256,9 +256,7 @@ def gold_load(spark: SparkSession, folder: str, load_date: date = DELIVERY_DATE)
     """Load one delivery into the star schema and report what changed in each table."""
     warehouse = trial_warehouse(spark, folder, *STAR_TABLES)
     before = table_counts(warehouse, STAR_TABLES).withColumnRenamed("row_count", "rows_before")
-    silver.stage_feeds(warehouse, read_feeds(spark, folder, spread=True))
-    written = gold.load_dimensions(warehouse, load_date)
-    written[FACT_ORDERS.name] = gold.load_facts(warehouse)
+    written = _load_star(warehouse, read_feeds(spark, folder, spread=True), load_date)
     after = table_counts(warehouse, STAR_TABLES).withColumnRenamed("row_count", "rows_after")
 
     changes = F.create_map(
@@ -347,15 +345,58 @@ def revenue_aggregate_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def scd2_timeline_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Repair customer history; return each version with the rows it absorbed and its facts."""
     warehouse = trial_warehouse(spark, folder, DIM_CUSTOMER, FACT_ORDERS)
-    moves = repairs.repair_history(warehouse)
-    absorbed = moves.selectExpr("survivor_sk AS customer_sk", "true AS is_merge")
-    counts = (
-        stack([absorbed, warehouse.read(FACT_ORDERS).select("customer_sk")])
-        .groupBy("customer_sk")
-        .agg(F.expr("count(is_merge) AS merged_rows"), F.expr("count_if(is_merge IS NULL) AS fact_rows"))
+    return _with_merge_counts(warehouse, DIM_CUSTOMER, repairs.repair_history(warehouse))
+
+
+def dim_product_merge_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Leave each product one key; return each with the rows it absorbed and its facts."""
+    warehouse = trial_warehouse(spark, folder, DIM_PRODUCT, FACT_ORDERS)
+    return _with_merge_counts(warehouse, DIM_PRODUCT, repairs.merge_product_keys(warehouse))
+
+
+def city_spelling_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Gather each city's facts under one spelling; return each spelling with its facts."""
+    warehouse = trial_warehouse(spark, folder, DIM_LOCATION, FACT_ORDERS)
+    return _with_merge_counts(warehouse, DIM_LOCATION, repairs.merge_city_spellings(warehouse))
+
+
+def fact_repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Leave each order one fact; report per status the rows and revenue kept and removed."""
+    warehouse = trial_warehouse(spark, folder, FACT_ORDERS)
+    repairs.remove_repeated_facts(warehouse)
+    facts = stack([warehouse.read(FACT_ORDERS), warehouse.read(repairs.REPEATED_FACTS)])
+    totals = totals_by(facts, "status", F.isnotnull("survivor_sk").alias("is_removed"))
+    return totals.select(
+        "status", "is_removed", F.col("orders").alias("fact_rows"), rupees("paise").alias("revenue")
+    )
+
+
+def dim_date_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the days that facts point to but the date dimension lacks, and return it."""
+    warehouse = trial_warehouse(spark, folder, DIM_DATE, FACT_ORDERS)
+    repairs.fill_calendar(warehouse)
+    return warehouse.read(DIM_DATE)
+
+
+def fact_reject_recovery(
+    spark: SparkSession, folder: str, load_date: date = DELIVERY_DATE
+) -> DataFrame:
+    """After a load, add the dropped orders whose customer the warehouse knows, and list them."""
+    warehouse = trial_warehouse(spark, folder, *STAR_TABLES)
+    _load_star(warehouse, read_feeds(spark, folder, spread=True), load_date)
+    is_new = _is_added_from_now_on(warehouse)
+    repairs.recover_orders(warehouse)
+    recovered = _facts_by_natural_keys(warehouse).where(is_new)
+    return recovered.select(
+        "order_id",
+        "customer_sk",
+        "product_id",
+        "city",
+        "date_sk",
+        "quantity",
+        "total_amount",
+        "status",
     )
-    versions = warehouse.read(DIM_CUSTOMER).join(counts, "customer_sk", "left")
-    return versions.fillna(0, ["merged_rows", "fact_rows"])
 
 
 def inferred_dimension_rows(
@@ -377,6 +418,38 @@ def _land_and_stage(spark: SparkSession, folder: str, dataset: Dataset, strict:
     return warehouse.read(dataset.staging)
 
 
+def _load_star(
+    warehouse: Warehouse,
+    feeds: Mapping[Dataset, DataFrame],
+    load_date: date,
+    dimensions: Sequence[TableSpec] = gold.DIMENSIONS,
+) -> dict[str, Written]:
+    silver.stage_feeds(warehouse, feeds)
+    written = gold.load_dimensions(warehouse, load_date, dimensions)
+    return {**written, FACT_ORDERS.name: gold.load_facts(warehouse)}
+
+
+def _is_added_from_now_on(warehouse: Warehouse) -> Column:
+    """True for facts that are not stored yet, since those get keys above all present ones."""
+    last_key = warehouse.read(FACT_ORDERS).agg(F.max("order_sk")).scalar()
+    return F.coalesce(F.col("order_sk") > last_key, F.lit(True))
+
+
+def _with_merge_counts(warehouse: Warehouse, spec: TableSpec, moves: DataFrame) -> DataFrame:
+    """A stored dimension with each row's absorbed ``merged_rows`` and present ``fact_rows``."""
+    key = spec.identity
+    absorbed = moves.selectExpr(f"survivor_sk AS {key}", "true AS is_merge")
+    counts = (
+        stack([absorbed, warehouse.read(FACT_ORDERS).select(key)])
+        .groupBy(key)
+        .agg(
+            F.expr("count(is_merge) AS merged_rows"),
+            F.expr("count_if(is_merge IS NULL) AS fact_rows"),
+        )
+    )
+    return warehouse.read(spec).join(counts, key, "left").fillna(0, ["merged_rows", "fact_rows"])
+
+
 def _facts_by_natural_keys(warehouse: Warehouse) -> DataFrame:
     """All stored facts with what their keys point to, null where a dimension row is missing."""
     customers = warehouse.read(DIM_CUSTOMER).selectExpr(

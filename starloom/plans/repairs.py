@@ -1,4 +1,4 @@
-"""Corrections to tables that are already loaded."""
+"""Corrections to tables that are already loaded. Each is safe to run again."""
 
 from __future__ import annotations
 
@@ -9,11 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.calendar import date_key
-from starloom.functions.text import is_filled
+from starloom.functions.calendar import date_key, key_date
+from starloom.functions.text import fold, is_filled
 from starloom.model import (
     CUSTOMERS,
     DIM_CUSTOMER,
+    DIM_LOCATION,
     DIM_PRODUCT,
     FACT_ORDERS,
     MESSAGE_ORDER,
@@ -22,13 +23,18 @@ from starloom.model import (
     Dataset,
     TableSpec,
 )
-from starloom.operators.dedup import greatest_per_key
+from starloom.operators.dedup import greatest_per_key, outranked
 from starloom.operators.history import CURRENT, END, START
-from starloom.operators.joins import lookup, stack
+from starloom.operators.joins import having_key, lacking_key, stack
 from starloom.operators.merge import missing_rows
+from starloom.plans import gold
 from starloom.session import run_together
 from starloom.sources.scratch import materialize
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Warehouse, Written
+
+REPEATED_FACTS = TableSpec(
+    "quarantine", "repeated_facts", {**FACT_ORDERS.columns, "survivor_sk": "bigint"}
+)
 
 
 def correct_facts(warehouse: Warehouse, order_log: DataFrame) -> None:
@@ -62,21 +68,9 @@ def repair_history(warehouse: Warehouse) -> DataFrame:
     Of versions that start on the same day the highest key survives, and the facts of the others
     move to it. Returns those moves as ``(customer_sk, survivor_sk)``.
     """
-    dimension, facts = warehouse.table(DIM_CUSTOMER), warehouse.table(FACT_ORDERS)
+    dimension = warehouse.table(DIM_CUSTOMER)
     versions, same_start = dimension.read(), ["customer_id", START]
-
-    contested = versions.groupBy(*same_start).agg(
-        F.max("customer_sk").alias("survivor_sk"), F.count("*").alias("versions")
-    )
-    moves = materialize(
-        lookup(versions, contested.where("versions > 1"), same_start)
-        .where("customer_sk <> survivor_sk")
-        .select("customer_sk", "survivor_sk")
-    )
-    # Facts go first. If the repair stops in between, they point to versions that still exist.
-    months = facts.partitions_of(facts.read().join(moves, "customer_sk", "left_semi"))
-    moved = facts.read(months).join(moves, "customer_sk", "left")
-    facts.replace(moved.withColumn("customer_sk", F.coalesce("survivor_sk", "customer_sk")), months)
+    moves = _move_facts(warehouse, outranked(versions, same_start, "customer_sk"), "customer_sk")
 
     # With one survivor per day, the calendar bounds a customer's window.
     next_start = F.lead(START).over(Window.partitionBy("customer_id").orderBy(START))
@@ -87,6 +81,78 @@ def repair_history(warehouse: Warehouse) -> DataFrame:
     return moves
 
 
+def merge_product_keys(warehouse: Warehouse) -> DataFrame:
+    """Leave each product id only its highest key, since two keys double every order loaded.
+
+    The facts of the other keys move to it. Returns those moves as ``(product_sk, survivor_sk)``.
+    """
+    dimension = warehouse.table(DIM_PRODUCT)
+    products = dimension.read()
+    moves = _move_facts(warehouse, outranked(products, ["product_id"], "product_sk"), "product_sk")
+    dimension.replace(products.join(moves, "product_sk", "left_anti"))
+    return moves
+
+
+def merge_city_spellings(warehouse: Warehouse) -> DataFrame:
+    """Move each city's facts to its most used spelling, ignoring case and padding.
+
+    The other spellings keep their rows, because customers who have them must still resolve. Returns
+    the moves as ``(location_sk, survivor_sk)``.
+    """
+    uses = warehouse.read(FACT_ORDERS).groupBy("location_sk").count()
+    spellings = warehouse.read(DIM_LOCATION).select("location_sk", fold("city").alias("city"))
+    spellings = materialize(spellings.join(uses, "location_sk", "left"))
+    most_used = F.max_by("location_sk", F.struct("count", "location_sk"))
+    lesser = outranked(spellings, ["city"], "location_sk", most_used)
+    return _move_facts(warehouse, lesser, "location_sk")
+
+
+def _move_facts(warehouse: Warehouse, losers: DataFrame, key: str) -> DataFrame:
+    """Point the facts of dimension rows to their ``survivor_sk``, and return those moves.
+
+    Call this before the rows are removed. If the repair then stops, no fact is left dangling.
+    """
+    table, moves = warehouse.table(FACT_ORDERS), materialize(losers.select(key, "survivor_sk"))
+    months = table.partitions_of(table.read().join(moves, key, "left_semi"))
+    moved = table.read(months).join(moves, key, "left")
+    table.replace(moved.withColumn(key, F.coalesce("survivor_sk", key)), months)
+    return moves
+
+
+def remove_repeated_facts(warehouse: Warehouse) -> None:
+    """Leave each order id its fact with the highest key, and quarantine the others first."""
+    table, quarantine = warehouse.table(FACT_ORDERS), warehouse.table(REPEATED_FACTS)
+    identified = table.read().where(is_filled("order_id"))
+    repeats = materialize(outranked(identified, ["order_id"], "order_sk"))
+    quarantine.append(repeats.join(quarantine.read(), "order_sk", "left_anti"))
+    months = table.partitions_of(repeats)
+    table.replace(table.read(months).join(repeats, "order_sk", "left_anti"), months)
+
+
+def fill_calendar(warehouse: Warehouse) -> Written:
+    """Add the calendar rows that facts point to in vain, so that dated reports include them."""
+    keys = warehouse.read(FACT_ORDERS).select("date_sk").distinct()
+    return gold.load_dates(warehouse, keys.select(key_date("date_sk").alias("order_date")))
+
+
+def recover_orders(warehouse: Warehouse) -> Written:
+    """Load the staged orders that were dropped because the delivery didn't list their customer.
+
+    If the warehouse knows that customer, their current version gives the key and the city. Run this
+    after the fact load; orders without an id, and those that have a fact, are left alone.
+    """
+    table = warehouse.table(FACT_ORDERS)
+    identified = warehouse.read(ORDERS.staging).where(is_filled("order_id"))
+    unlisted = lacking_key(identified, warehouse.read(CUSTOMERS.staging), "customer_id")
+    dropped = materialize(lacking_key(unlisted, table.read(), "order_id"))
+
+    versions = warehouse.read(DIM_CUSTOMER).where("is_current AND city IS NOT NULL")
+    versions = having_key(versions, dropped, "customer_id")
+    gold.load_locations(warehouse, versions)
+    dimensions = warehouse.read(DIM_PRODUCT), warehouse.read(DIM_LOCATION)
+    return table.append(gold.resolve_messages(dropped, versions, *dimensions))
+
+
 def add_placeholders(
     warehouse: Warehouse, feeds: Mapping[Dataset, DataFrame], load_date: date
 ) -> DataFrame:
@@ -101,7 +167,8 @@ def add_placeholders(
         known = table.read().select(key).union(feeds[dataset].select(key))
         unknown = materialize(missing_rows(known, mentioned, key))
         table.append(unknown.withColumn(START, F.lit(load_date)))
-        return table.read().join(unknown, key).selectExpr(
+        placeholders = table.read().join(unknown, key)
+        return placeholders.selectExpr(
             f"'{label}' AS dimension",
             f"{key} AS natural_id",
             f"{spec.identity} AS surrogate_key",

@@ -3,7 +3,7 @@
 New surrogate keys may be any unused numbers, so they are stated as null. ``created_at`` is left out.
 """
 
-from starloom.functions.sql import as_date, as_double, as_int, date_key, exact_total, total
+from starloom.functions.sql import as_date, as_double, as_int, date_key, exact_total, fold, total
 
 STAGED_CUSTOMERS = f"""
 SELECT customer_id, name, email, city, {as_date("signup_date")} AS signup_date
@@ -367,6 +367,62 @@ FROM dim_customer JOIN survivors USING (customer_sk)
 WINDOW versions AS (PARTITION BY customer_id ORDER BY effective_start_date)
 """
 
+SINGLE_KEYED_PRODUCTS = """
+WITH survivors AS (
+    SELECT max(product_sk) AS product_sk, count(DISTINCT product_sk) - 1 AS merged_rows,
+           count(order_sk) AS fact_rows
+    FROM dim_product LEFT JOIN fact_orders USING (product_sk)
+    GROUP BY product_id)
+SELECT * FROM dim_product JOIN survivors USING (product_sk)
+"""
+
+GATHERED_CITIES = f"""
+WITH spellings AS (
+    SELECT l.*, count(order_sk) AS uses
+    FROM dim_location l LEFT JOIN fact_orders USING (location_sk) GROUP BY ALL),
+judged AS (
+    SELECT *, row_number() OVER (alike ORDER BY uses DESC, location_sk DESC) = 1 AS survives,
+           count(*) OVER alike AS spellings, sum(uses) OVER alike AS facts
+    FROM spellings WINDOW alike AS (PARTITION BY {fold("city")}))
+SELECT location_sk, city, region, country, if(survives, spellings - 1, 0) AS merged_rows,
+       if(survives, facts, 0)::BIGINT AS fact_rows
+FROM judged
+"""
+
+KEPT_AND_REMOVED_FACTS = f"""
+SELECT status, is_removed, count(*) AS fact_rows, {total()} AS revenue
+FROM (
+    SELECT *, coalesce(order_id <> '', false)
+              AND order_sk < max(order_sk) OVER (PARTITION BY order_id) AS is_removed
+    FROM fact_orders)
+GROUP BY ALL
+"""
+
+FILLED_CALENDAR = """
+SELECT * FROM dim_date
+UNION ALL
+SELECT date_sk, day, strftime(day, '%a'), strftime(day, '%b'), quarter(day)::INT, year(day)::INT
+FROM (
+    SELECT DISTINCT date_sk, try_strptime(printf('%08d', date_sk), '%Y%m%d')::DATE AS day
+    FROM fact_orders ANTI JOIN dim_date USING (date_sk)
+    WHERE date_sk BETWEEN 10101 AND 99991231)
+WHERE day IS NOT NULL
+"""
+
+RECOVERED_FACTS = f"""
+WITH known AS (
+    FROM dim_customer WHERE is_current AND city IS NOT NULL
+    QUALIFY customer_sk = max(customer_sk) OVER (PARTITION BY customer_id))
+SELECT order_id, customer_sk, product_id, city, {date_key("order_date")} AS date_sk, quantity,
+       amount AS total_amount, status
+FROM ({STAGED_ORDERS})
+ANTI JOIN ({STAGED_CUSTOMERS}) USING (customer_id)
+ANTI JOIN ({INSERTED_FACTS}) USING (order_id)
+SEMI JOIN ({MERGED_PRODUCTS}) USING (product_id)
+JOIN known USING (customer_id)
+WHERE order_id <> '' AND order_date IS NOT NULL
+"""
+
 PLACEHOLDERS = "UNION ALL".join(
     f"""
     SELECT '{name}' AS dimension, {name}_id AS natural_id, NULL::BIGINT AS surrogate_key,

@@ -32,6 +32,8 @@ UNREADABLE_ROWS = TableSpec(
 )
 # An amount may be off from quantity times price by half a paisa.
 AMOUNT_TOLERANCE = 0.005
+# Something, an at sign, and a domain with a dot; no white space anywhere.
+EMAIL_FORM = r"\A[^@\s]++@[^@.\s]++(?:\.[^@.\s]++)++\z"
 
 
 class KeyProblem(ValueError):
@@ -172,14 +174,7 @@ def rule_violations(order_feed: DataFrame, product_feed: DataFrame, today: date)
         "order_date": F.col("typed_date").between(today - timedelta(MAX_ORDER_AGE_DAYS), today),
         "amount": F.coalesce(explains_amount(F.col("price")), amount.isNotNull()),
     }
-    breaches = [
-        F.when(
-            ~rule.eqNullSafe(True),
-            F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value")),
-        )
-        for name, rule in holds.items()
-    ]
-    suspects = orders.select("*", F.inline(F.array(*breaches))).dropna(subset="column_name")
+    suspects = _breaches(orders, holds)
 
     # Another price can explain an amount only if it is within a paisa of amount over quantity.
     # Filing prices by paisa lets each order look at those few, however many the product has.
@@ -195,6 +190,33 @@ def rule_violations(order_feed: DataFrame, product_feed: DataFrame, today: date)
     )
 
 
+def customer_violations(customer_feed: DataFrame, today: date) -> DataFrame:
+    """Each delivered customer's values that can't be used to name, reach, place or date them.
+
+    A padded city is a breach because it would become a location of its own.
+    """
+    holds = {
+        "customer_id": is_filled("customer_id"),
+        "name": F.trim("name") != "",
+        "email": F.col("email").rlike(EMAIL_FORM),
+        "city": is_filled("city") & (F.trim("city") == F.col("city")),
+        "signup_date": parse(F.col("signup_date"), "date") <= today,
+    }
+    return _breaches(customer_feed, holds).select("customer_id", "column_name", "raw_value")
+
+
+def _breaches(rows: DataFrame, holds: Mapping[str, Column]) -> DataFrame:
+    """Each row once per column whose rule isn't true, with ``column_name`` and ``raw_value``."""
+    breaches = [
+        F.when(
+            ~rule.eqNullSafe(True),
+            F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value")),
+        )
+        for name, rule in holds.items()
+    ]
+    return rows.select("*", F.inline(F.array(*breaches))).dropna(subset="column_name")
+
+
 def schema_drift(raw: DataFrame) -> DataFrame:
     """Which keys and value types occur in raw records, how often, and since when."""
     entries = F.posexplode_outer(F.col("raw_data").cast("map<string, variant>"))

@@ -12,23 +12,45 @@ from starloom.operators.sequences import with_previous, with_running
 
 def lifecycles(order_log: DataFrame) -> DataFrame:
     """One row per order: its latest state, its status changes and how long it took to close."""
-    messages = order_log.select("order_id", *MESSAGE_ORDER, "status", "amount")
-    messages = messages.dropna(subset="order_id").distinct()
-    steps = with_previous(
-        messages, ["order_id"], MESSAGE_ORDER, period_number("sent_at", MINUTE), ["status"]
-    )
+    steps = _steps(order_log, "amount")
     last = F.max(F.struct(*MESSAGE_ORDER, "status", "amount"))
     orders = steps.groupBy("order_id").agg(
         F.count("*").alias("message_count"),
         F.min("sent_at").alias("first_sent_at"),
         last["status"].alias("final_status"),
         last["amount"].alias("final_amount"),
-        F.expr("count_if(previous <> struct(status)) AS status_changes"),
+        F.expr("count_if(is_change) AS status_changes"),
         F.min(F.when(F.col("status").isin(*CLOSING_STATUSES), F.col("sent_at"))).alias("closed_at"),
     )
     return orders.withColumn("seconds_to_close", seconds_between("first_sent_at", "closed_at"))
 
 
+def status_transitions(order_log: DataFrame) -> DataFrame:
+    """How often orders went from one status to another, and whether that reopened a closed one."""
+    changes = _steps(order_log).where("is_change")
+    moves = changes.groupBy(F.expr("previous.status AS from_status"), F.expr("status AS to_status"))
+    counted = moves.agg(
+        F.count("*").alias("change_count"),
+        F.count_distinct("order_id").alias("order_count"),
+        F.max("sent_at").alias("last_seen"),
+    )
+    was_closed, is_closed = (
+        F.col(name).isin(*CLOSING_STATUSES).eqNullSafe(True)
+        for name in ("from_status", "to_status")
+    )
+    return counted.withColumn("is_reopening", was_closed & ~is_closed)
+
+
+def _steps(order_log: DataFrame, *columns: str) -> DataFrame:
+    """Each message once, with its order's ``previous`` status and whether it ``is_change``."""
+    messages = order_log.select("order_id", *MESSAGE_ORDER, "status", *columns)
+    messages = messages.dropna(subset="order_id").distinct()
+    steps = with_previous(
+        messages, ["order_id"], MESSAGE_ORDER, period_number("sent_at", MINUTE), ["status"]
+    )
+    return steps.withColumn("is_change", F.expr("previous <> struct(status)"))
+
+
 def lateness(order_log: DataFrame) -> DataFrame:
     """Per UTC day: repeated, out-of-order and backdated messages, and the oldest order touched.
 
@@ -36,9 +58,8 @@ def lateness(order_log: DataFrame) -> DataFrame:
     """
     messages = order_log.groupBy("update_id", "sent_at", "order_id", "order_date").count()
     # Update ids are unique here, so a block has at most 2**16 messages.
-    arrivals = with_running(
-        messages, ["order_id"], ["update_id"], F.shiftright("update_id", 16), F.max, F.col("sent_at")
-    )
+    block = F.shiftright("update_id", 16)
+    arrivals = with_running(messages, ["order_id"], ["update_id"], block, F.max, F.col("sent_at"))
     return (
         arrivals.withColumn("sent_day", utc_day("sent_at"))
         .groupBy("sent_day")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.calendar import date_key
 from starloom.functions.money import rupees
 from starloom.functions.text import is_filled
-from starloom.operators.dedup import agreed_values
+from starloom.operators.dedup import agreed_values, greatest_per_key
 from starloom.operators.joins import having_key, lookup
 from starloom.plans.gold import delivered_products
 from starloom.reports.totals import roll_up, totals_by
@@ -37,6 +37,27 @@ def customer_changes(customers: DataFrame, dim_customer: DataFrame) -> DataFrame
     )
 
 
+def product_changes(products: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """What merging staged products would overwrite. The dimension keeps no trace of it.
+
+    One row per delivered or stored id. Of several stored rows the highest key is compared.
+    """
+    values = ["product_name", "category", "price"]
+    stored = greatest_per_key(dim_product, ["product_id"], ["product_sk"])
+    old = stored.select("product_id", F.struct(*values).alias("old"))
+    new = delivered_products(products).select("product_id", F.struct(*values).alias("new"))
+    flags = zip(("is_renamed", "is_refiled", "is_repriced"), values)
+    return new.join(old, "product_id", "full").selectExpr(
+        "product_id",
+        """CASE WHEN old IS NULL THEN 'new'
+                WHEN new IS NULL THEN 'absent'
+                WHEN new <> old THEN 'changed'
+                ELSE 'unchanged' END AS kind""",
+        *(f"(new <> old) IS TRUE AND NOT new.{it} <=> old.{it} AS {flag}" for flag, it in flags),
+        "try_divide(new.price, old.price) AS price_ratio",
+    )
+
+
 def order_changes(orders: DataFrame, facts: DataFrame) -> DataFrame:
     """Whether each typed order's id is ``new``, ``changed`` or ``unchanged`` against the facts.
 

@@ -57,6 +57,13 @@ def order_rule_violations(
     return deliveries.rule_violations(*feeds, today)
 
 
+def customer_rule_violations(
+    spark: SparkSession, folder: str, today: date = DELIVERY_DATE
+) -> DataFrame:
+    """Check delivered customers for unusable ids, names, e-mails, cities and sign-up dates."""
+    return deliveries.customer_violations(read_table(spark, folder, CUSTOMERS.feed), today)
+
+
 def bronze_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Show which keys and value types occur in raw records, and since when."""
     records = read_table(spark, folder, JSON_RECORDS, spread=True)
@@ -68,6 +75,12 @@ def customer_change_kinds(spark: SparkSession, folder: str) -> DataFrame:
     return previews.customer_changes(*read_tables(spark, folder, CUSTOMERS.feed, DIM_CUSTOMER))
 
 
+def product_change_kinds(spark: SparkSession, folder: str) -> DataFrame:
+    """Preview which products a delivery adds, omits, renames, refiles or reprices."""
+    products, dim_product = read_tables(spark, folder, PRODUCTS.feed, DIM_PRODUCT)
+    return previews.product_changes(staged_rows(products, PRODUCTS), dim_product)
+
+
 def order_change_kinds(spark: SparkSession, folder: str) -> DataFrame:
     """Tell which delivered orders are new, changed or merely sent again."""
     orders, facts = read_tables(spark, folder, ORDERS.feed, FACT_ORDERS)
@@ -135,6 +148,11 @@ def order_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     return order_log.lifecycles(read_table(spark, folder, ORDER_UPDATES))
 
 
+def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the changes from each order status to each other, marking reopened orders."""
+    return order_log.status_transitions(read_table(spark, folder, ORDER_UPDATES))
+
+
 def order_log_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Measure repeated, out-of-order and backdated order messages per day."""
     return order_log.lateness(read_table(spark, folder, ORDER_UPDATES))

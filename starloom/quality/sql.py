@@ -139,6 +139,39 @@ SELECT order_id, d.n AS feed_rows, coalesce(f.n, 0) AS fact_rows,
 FROM delivered d LEFT JOIN loaded f USING (order_id)
 """
 
+CUSTOMER_VIOLATIONS = "UNION ALL".join(
+    f"""
+    SELECT customer_id, '{column}' AS column_name, {column} AS raw_value
+    FROM customer_feed WHERE ({rule}) IS NOT TRUE
+    """
+    for column, rule in {
+        "customer_id": "customer_id <> ''",
+        "name": "trim(name, ' ') <> ''",
+        "email": r"regexp_full_match(email, '[^@\s\v]+@[^@.\s\v]+(\.[^@.\s\v]+)+')",
+        "city": "city <> '' AND city = trim(city, ' ')",
+        "signup_date": f"{as_date('signup_date')} <= DATE '2025-07-01'",
+    }.items()
+)
+
+PRODUCT_CHANGES = f"""
+WITH stored AS (
+    FROM dim_product QUALIFY product_sk = max(product_sk) OVER (PARTITION BY product_id)),
+compared AS (
+    SELECT product_id, d.product_id IS NULL AS is_new, f.product_id IS NULL AS is_absent,
+           NOT (is_new OR is_absent) AS is_both,
+           is_both AND f.product_name IS DISTINCT FROM d.product_name AS is_renamed,
+           is_both AND f.category IS DISTINCT FROM d.category AS is_refiled,
+           is_both AND f.price IS DISTINCT FROM d.price AS is_repriced,
+           f.price / nullif(d.price, 0) AS price_ratio
+    FROM ({DELIVERED_PRODUCTS}) f FULL JOIN stored d USING (product_id))
+SELECT product_id,
+       CASE WHEN is_new THEN 'new' WHEN is_absent THEN 'absent'
+            WHEN is_renamed OR is_refiled OR is_repriced THEN 'changed'
+            ELSE 'unchanged' END AS kind,
+       is_renamed, is_refiled, is_repriced, price_ratio
+FROM compared
+"""
+
 CATEGORY_MOVES = f"""
 SELECT d.category AS old_category, f.category AS new_category,
        count(DISTINCT product_sk) AS product_count, count(order_sk) AS order_count,
@@ -270,6 +303,19 @@ FROM steps s JOIN ({LAST_ORDER_MESSAGES}) l USING (order_id)
 GROUP BY order_id, final_status, final_amount
 """
 
+STATUS_TRANSITIONS = f"""
+WITH changes AS (
+    SELECT order_id, sent_at, lag(status) OVER sent AS from_status, status AS to_status
+    FROM (SELECT DISTINCT * FROM order_updates WHERE order_id IS NOT NULL)
+    WINDOW sent AS (PARTITION BY order_id ORDER BY sent_at, update_id)
+    QUALIFY row_number() OVER sent > 1 AND from_status IS DISTINCT FROM to_status)
+SELECT from_status, to_status, count(*) AS change_count, count(DISTINCT order_id) AS order_count,
+       max({utc("sent_at")}) AS last_seen,
+       (from_status IN ('completed', 'cancelled')) IS TRUE
+           AND (to_status IN ('completed', 'cancelled')) IS NOT TRUE AS is_reopening
+FROM changes GROUP BY from_status, to_status
+"""
+
 LOG_LATENESS = f"""
 WITH judged AS (
     SELECT *, {utc_day("sent_at")} AS sent_day, EXISTS (

@@ -58,6 +58,12 @@ def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.daily_series(*read_tables(spark, folder, FACT_ORDERS, DIM_DATE))
 
 
+def daily_revenue_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag the days whose revenue is far above or below what is usual for their weekday."""
+    series = revenue.daily_series(*read_tables(spark, folder, FACT_ORDERS, DIM_DATE))
+    return revenue.unusual_days(series)
+
+
 def monthly_category_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Compare each category's monthly revenue with the month and the year before."""
     return revenue.category_growth(*read_tables(spark, folder, FACT_ORDERS, DIM_DATE, DIM_PRODUCT))

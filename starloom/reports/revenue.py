@@ -58,6 +58,24 @@ def daily_series(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
+def unusual_days(series: DataFrame, factor: float = 1.5, weeks: int = 5) -> DataFrame:
+    """The days of a :func:`daily_series` whose revenue is more than ``factor`` off the usual.
+
+    Usual is the median of that weekday in the ``weeks`` before, so weekends raise no alarm and one
+    bad day doesn't hide the next. A missing or doubled delivery shows as a ``drop`` or a ``spike``.
+    """
+    weekday = Window.partitionBy(F.dayofweek("full_date")).orderBy("full_date")
+    earlier = F.sort_array(F.collect_list("revenue").over(weekday.rowsBetween(-weeks, -1)))
+    revenue, usual = F.col("revenue"), F.col("usual_revenue")
+    alert = F.when(revenue > usual * factor, "spike").when(revenue < usual / factor, "drop")
+    return (
+        series.withColumn("usual_revenue", F.when(F.size(earlier) == weeks, earlier[weeks // 2]))
+        .where(usual > 0)
+        .select("full_date", "order_count", revenue, usual, alert.alias("alert"))
+        .dropna(subset="alert")
+    )
+
+
 def category_growth(facts: DataFrame, dim_date: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Each category's monthly revenue, and its ratio to one and to twelve months before."""
     month = F.trunc("full_date", "month").alias("month_start")

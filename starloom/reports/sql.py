@@ -47,6 +47,16 @@ SELECT full_date, monthname(full_date) AS month_name, order_count, amount::DOUBL
 FROM days
 """
 
+UNUSUAL_DAYS = f"""
+WITH series AS ({DAILY_SERIES})
+SELECT day.full_date, day.order_count, day.revenue, median(earlier.revenue) AS usual_revenue,
+       CASE WHEN day.revenue > usual_revenue * 1.5 THEN 'spike'
+            WHEN day.revenue < usual_revenue / 1.5 THEN 'drop' END AS alert
+FROM series day JOIN series earlier ON day.full_date - earlier.full_date IN (7, 14, 21, 28, 35)
+GROUP BY day.full_date, day.order_count, day.revenue
+HAVING count(*) = 5 AND usual_revenue > 0 AND alert IS NOT NULL
+"""
+
 CATEGORY_GROWTH = f"""
 WITH monthly AS (
     SELECT category, date_trunc('month', full_date)::DATE AS month_start, {total()} AS revenue

@@ -35,9 +35,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
-    def size(self) -> int:
-        """Bytes in the file, or in all files below the folder."""
-        return self._system.getContentSummary(self._handle).getLength()
+    def usage(self) -> tuple[int, int]:
+        """How many files lie at or below this path, and their bytes."""
+        summary = self._system.getContentSummary(self._handle)
+        return summary.getFileCount(), summary.getLength()
 
     def count(self, pattern: str) -> int:
         """How many of the folder's entries match the glob; 0 if there is no such folder."""

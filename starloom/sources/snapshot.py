@@ -15,11 +15,13 @@ SMALLEST_SHARE = 256 * 1024
 FULL_SHARE = 128 * 1024 * 1024
 
 
-def read_table(spark: SparkSession, folder: str, spec: TableSpec, spread: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: str, spec: TableSpec, spread: bool = False
+) -> DataFrame:
     """Read one table with its declared schema.
 
-    Pass ``spread`` ahead of costly work per row. An input too small to give every core a row group
-    is then dealt out over the cores; a large one is never shuffled for this.
+    Pass ``spread`` ahead of costly work per row. An input whose files and row groups would leave
+    most cores idle is then dealt out over them; a large one is never shuffled for this.
     """
     file = _exported(spark, folder, spec)
     if not file.exists():
@@ -27,10 +29,10 @@ def read_table(spark: SparkSession, folder: str, spec: TableSpec, spread: bool =
     rows = spark.read.schema(spec.schema).parquet(file.path)
     if not spread:
         return rows
-    size, cores = file.size(), spark.sparkContext.defaultParallelism
-    if 2 * SMALLEST_SHARE <= size < cores * FULL_SHARE:
-        return rows.repartition(min(cores, size // SMALLEST_SHARE))
-    return rows
+    files, size = file.usage()
+    busy = max(files, size // FULL_SHARE, 1)
+    worthwhile = min(spark.sparkContext.defaultParallelism, size // SMALLEST_SHARE)
+    return rows.repartition(worthwhile) if worthwhile >= 2 * busy else rows
 
 
 def read_tables(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFrame]:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,7 @@ class StreamJob:
             .option("checkpointLocation", (self.warehouse.root / "_streams" / self.name).path)
             .foreachBatch(apply_batch)
         )
-        with _settings(self.changes.sparkSession, STATE_SETTINGS):
+        with _STARTING, _settings(self.changes.sparkSession, STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
@@ -66,8 +68,8 @@ def arriving(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int
 ) -> DataFrame:
     """A stream of the rows in Parquet files that appear anywhere below ``folder``."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.schema(schema).parquet(folder)
 
 
 def replay(logs: Sequence[DataFrame], build: Callable[..., StreamJob], waves: int = 3) -> None:

@@ -14,8 +14,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "2g",
-        # The tests are many and tiny: large pages and an optimising compiler cost more than they gain.
+        "spark.driver.memory": "4g",
+        # For many tiny jobs, large pages and an optimising compiler cost more than they gain.
         "spark.buffer.pageSize": "1m",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Far from UTC and with daylight saving, to show that no result depends on the zone.

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the rows that DuckDB gives for that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -31,13 +33,20 @@ EXACT = {
     plans.fact_month_rewrite: plans_sql.CORRECTED_MONTHS,
     plans.revenue_aggregate_refresh: plans_sql.REFRESHED_DAILY_TOTALS,
     plans.scd2_timeline_repair: plans_sql.REPAIRED_HISTORY,
+    plans.dim_product_merge_keys: plans_sql.SINGLE_KEYED_PRODUCTS,
+    plans.city_spelling_merge: plans_sql.GATHERED_CITIES,
+    plans.fact_repeat_removal: plans_sql.KEPT_AND_REMOVED_FACTS,
+    plans.dim_date_fill: plans_sql.FILLED_CALENDAR,
+    plans.fact_reject_recovery: plans_sql.RECOVERED_FACTS,
     quality.delivery_completeness: quality_sql.DELIVERY_COMPLETENESS,
     quality.source_key_uniqueness: quality_sql.KEY_PROBLEMS,
     quality.silver_cast_rejects: quality_sql.UNREADABLE_VALUES,
     quality.feed_column_profile: quality_sql.COLUMN_PROFILE,
     quality.order_rule_violations: quality_sql.RULE_VIOLATIONS,
+    quality.customer_rule_violations: quality_sql.CUSTOMER_VIOLATIONS,
     quality.bronze_schema_drift: quality_sql.SCHEMA_DRIFT,
     quality.customer_change_kinds: quality_sql.CUSTOMER_CHANGES,
+    quality.product_change_kinds: quality_sql.PRODUCT_CHANGES,
     quality.order_change_kinds: quality_sql.ORDER_CHANGES,
     quality.category_restatement: quality_sql.CATEGORY_MOVES,
     quality.fact_rejects: quality_sql.REJECTED_ORDERS,
@@ -47,6 +56,7 @@ EXACT = {
     quality.fact_integrity: quality_sql.FACT_FAULTS,
     quality.amount_outliers: quality_sql.PRICE_OUTLIERS,
     quality.order_lifecycle: quality_sql.ORDER_LIFECYCLES,
+    quality.order_status_transitions: quality_sql.STATUS_TRANSITIONS,
     quality.order_log_lateness: quality_sql.LOG_LATENESS,
     quality.customer_near_duplicates: quality_sql.NEAR_DUPLICATES,
     quality.customer_identity_groups: quality_sql.IDENTITY_GROUPS,
@@ -55,6 +65,7 @@ EXACT = {
     reports.category_revenue: reports_sql.CATEGORY_RANKING,
     reports.revenue_cube: reports_sql.REVENUE_CUBE,
     reports.daily_revenue_trend: reports_sql.DAILY_SERIES,
+    reports.daily_revenue_alerts: reports_sql.UNUSUAL_DAYS,
     reports.monthly_category_growth: reports_sql.CATEGORY_GROWTH,
     reports.city_scorecard: reports_sql.CITY_SCORECARD,
     reports.top_products_per_category: reports_sql.BEST_SELLERS,
@@ -87,40 +98,58 @@ WITH_WRITE_TIME = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, snapshots):
+    """The queries of all selected tests, started a few at once since each leaves cores idle."""
+
+    def run(query, snapshot):
+        return query(spark, snapshots[snapshot]).toArrow()
+
+    selected = [test for test in request.session.items if test.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {test.name: pool.submit(run, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, results, query) -> pa.Table:
+    return results.pop(request.node.name).result()
+
+
 def column_types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 
 
 @pytest.mark.parametrize("query", EXACT)
-def test_exact_result(spark, snapshot, query):
+def test_exact_result(snapshot, query, result):
     expected = run_sql(snapshot, EXACT[query])
-    actual = query(spark, snapshot).toArrow()
-    assert column_types(actual) == column_types(expected)
-    assert_same(actual, expected)
+    assert column_types(result) == column_types(expected)
+    assert_same(result, expected)
 
 
 @pytest.mark.parametrize("query", WITH_NEW_KEYS)
-def test_result_apart_from_new_keys(spark, snapshot, query):
+def test_result_apart_from_new_keys(snapshot, query, result):
     sql, spec = WITH_NEW_KEYS[query]
     old_keys = [row[spec.identity] for row in stored(snapshot, spec.name)]
-    actual = without_new_keys(records(query(spark, snapshot)), spec.identity, old_keys)
-    assert_same(actual, run_sql(snapshot, sql))
+    assert_same(without_new_keys(records(result), spec.identity, old_keys), run_sql(snapshot, sql))
 
 
 @pytest.mark.parametrize("query", WITH_WRITE_TIME)
-def test_result_apart_from_write_time(spark, snapshot, query):
-    actual = records(query(spark, snapshot))
+def test_result_apart_from_write_time(snapshot, query, result):
+    actual = records(result)
     assert all(row.pop("created_at") for row in actual)
     assert_same(actual, run_sql(snapshot, WITH_WRITE_TIME[query]))
 
 
-def test_first_run(spark, snapshot):
-    actual = without_new_keys(records(plans.first_run(spark, snapshot)), "order_sk", [])
+@pytest.mark.parametrize("query", [plans.first_run])
+def test_first_facts(snapshot, result):
+    actual = without_new_keys(records(result), "order_sk", [])
     assert_same(actual, run_sql(snapshot, plans_sql.FIRST_FACTS))
 
 
-def test_inferred_dimension_rows(spark, snapshot):
-    placeholders, actual = records(plans.inferred_dimension_rows(spark, snapshot)), []
+@pytest.mark.parametrize("query", [plans.inferred_dimension_rows])
+def test_placeholders(snapshot, result):
+    placeholders, actual = records(result), []
     for name in ("customer", "product"):
         old_keys = [row[f"{name}_sk"] for row in stored(snapshot, f"dim_{name}")]
         added = [row for row in placeholders if row["dimension"] == name]
