@@ -11,17 +11,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.learning import queries as learning
-from starloom.model import CUSTOMER_UPDATES, JSON_RECORDS, ORDER_UPDATES, ORDERS, RUN_SUMMARY
+from starloom.model import CUSTOMER_UPDATES, JSON_RECORDS, ORDER_UPDATES, ORDERS, STAR_TABLES
 from starloom.plans import queries as plans
-from starloom.plans.backfill import backfill
+from starloom.plans.backfill import DAYS_PER_PASS, backfill
 from starloom.plans.daily import STEPS, run_daily
 from starloom.plans.extract import write_delivery
+from starloom.plans.share import export_star
 from starloom.plans.summary import summary_for
 from starloom.quality import queries as quality
 from starloom.reports import queries as reports
 from starloom.session import build_session
 from starloom.sources.sample import SampleDelivery
-from starloom.sources.snapshot import read_tables
+from starloom.sources.snapshot import adopt_tables, read_tables
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import loads, totals, watches
 from starloom.streaming import queries as streaming
@@ -63,7 +64,7 @@ def _sample(args: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     """Load a delivery of CSV files, or resume its unfinished run."""
     spark = build_session()
-    options = {"strict": args.strict, "stop_after": args.stop_after}
+    options = {"strict": args.strict, "multiline": args.multiline, "stop_after": args.stop_after}
     run_daily(spark, args.input, args.warehouse, args.date, args.load_date, **options)
     summary_for(Warehouse(spark, args.warehouse), args.date).show(truncate=False, vertical=True)
 
@@ -73,8 +74,8 @@ def _backfill(args: argparse.Namespace) -> None:
     spark = build_session()
     warehouse = Warehouse(spark, args.warehouse)
     logs = read_tables(spark, args.logs, CUSTOMER_UPDATES, ORDER_UPDATES)
-    days = [day.isoformat() for day in backfill(warehouse, *logs, args.until)]
-    warehouse.table(RUN_SUMMARY).read(days).orderBy("run_date").show(len(days))
+    days = backfill(warehouse, *logs, args.until, args.days_per_pass)
+    summary_for(warehouse, *days).orderBy("run_date").show(len(days))
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -82,7 +83,8 @@ def _stream(args: argparse.Namespace) -> None:
     spark = build_session()
     build, logs = STREAMS[args.job]
     streams = [
-        arriving(spark, f"{args.inbox}/{log.name}", log.schema, args.files_per_batch) for log in logs
+        arriving(spark, f"{args.inbox}/{log.name}", log.schema, args.files_per_batch)
+        for log in logs
     ]
     job = build(Warehouse(spark, args.warehouse), *streams)
     if args.every:
@@ -91,6 +93,24 @@ def _stream(args: argparse.Namespace) -> None:
         job.catch_up()
 
 
+def _adopt(args: argparse.Namespace) -> None:
+    """Start a warehouse from a star schema in Parquet, without copying it."""
+    adopt_tables(Warehouse(build_session(), args.warehouse), args.snapshot, *STAR_TABLES)
+
+
+def _export(args: argparse.Namespace) -> None:
+    """Write the star schema as plain Parquet for outside readers."""
+    export_star(Warehouse(build_session(), args.warehouse), args.output, args.masked)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Rewrite the star schema's tables into few, evenly sized files."""
+    warehouse = Warehouse(build_session(), args.warehouse)
+    for table in map(warehouse.table, STAR_TABLES):
+        if table.version:
+            table.compact()
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a report, check, model or trial load on a warehouse or snapshot folder."""
     result = QUERIES[args.name](build_session(), args.folder)
@@ -130,12 +150,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--date", default=date.today(), help="run date; default today", **day)
     run.add_argument("--load-date", help="start of new customer versions; default run date", **day)
     run.add_argument("--strict", action="store_true", help="fail on bad values and repeated keys")
+    run.add_argument(
+        "--single-line",
+        dest="multiline",
+        action="store_false",
+        help="no field holds a line break, so large files may be read in splits",
+    )
     run.add_argument("--stop-after", choices=STEPS[1:])
 
     catch_up = command(_backfill)
-    catch_up.add_argument("logs", help="folder with customer_updates.parquet, order_updates.parquet")
+    catch_up.add_argument("logs", help="snapshot folder with customer_updates and order_updates")
     catch_up.add_argument("warehouse")
-    catch_up.add_argument("--until", help="last day to load", **day)
+    catch_up.add_argument("--until", default=date.max, help="last day to load", **day)
+    catch_up.add_argument("--days-per-pass", type=int, default=DAYS_PER_PASS)
 
     stream = command(_stream)
     stream.add_argument("job", choices=STREAMS)
@@ -144,6 +171,19 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int, default=1_000)
 
+    adopt = command(_adopt)
+    adopt.add_argument("snapshot", help="folder with fact_orders.parquet and the four dimensions")
+    adopt.add_argument("warehouse")
+
+    export = command(_export)
+    export.add_argument("warehouse")
+    export.add_argument("output", help="new snapshot folder")
+    export.add_argument(
+        "--unmasked", dest="masked", action="store_false", help="keep names, e-mails and ids"
+    )
+
+    command(_compact).add_argument("warehouse")
+
     query = command(_query)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("folder")

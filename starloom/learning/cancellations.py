@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.model import CLOSING_STATUSES
 from starloom.operators.joins import stack
+from starloom.sources.scratch import materialize
 
 # The model's inputs. Amounts go in quarter steps of their logarithm, so that many orders have equal
 # inputs and can be learnt from as one weighted row.
@@ -36,7 +37,7 @@ def learn(orders: DataFrame, model_folder: str) -> None:
     # Half an order of each outcome is the prior, and keeps a one-sided history from being certain.
     prior = orders.sparkSession.sql("VALUES (0D, 0.5D), (1D, 0.5D) AS prior(label, weight)")
     learner = LogisticRegression(weightCol="weight", regParam=PENALTY, tol=1e-4)
-    learner.fit(_hashed(stack([counts, prior]))).save(model_folder)
+    learner.fit(_hashed(stack([materialize(counts), prior]))).save(model_folder)
 
 
 def score(orders: DataFrame, model_folder: str) -> DataFrame:

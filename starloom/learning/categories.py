@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.text import is_filled
+from starloom.functions.text import fold, is_filled
 from starloom.operators.joins import lookup
 
 FOLDS = 10
@@ -20,9 +20,8 @@ def predict_categories(dim_product: DataFrame) -> DataFrame:
     prediction is a second opinion: it fills missing categories and casts doubt on wrong ones.
     """
     # Every name also has the empty word, which points to the most common category.
-    words = F.array_union(
-        F.split(F.lower(F.coalesce("product_name", F.lit(""))), r"[^\p{L}\p{M}]+"), F.lit([""])
-    )
+    name = F.coalesce(fold("product_name"), F.lit(""))
+    words = F.array_union(F.split(name, r"[^\p{L}\p{M}]+"), F.lit([""]))
     uses = dim_product.select(
         "*", F.pmod(F.hash("product_id"), FOLDS).alias("fold"), F.explode(words).alias("word")
     )

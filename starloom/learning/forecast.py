@@ -36,13 +36,15 @@ def forecast_revenue(
     start = F.lit(first_day).cast("date")
     from_mean_day = day - F.lit(mean_days)[day % 7]
     levels = (
-        F.sum(F.when(day % 7 == days.start, revenue).otherwise(0.0)) / len(days) for days in weekdays
+        F.sum(F.when(day % 7 == days.start, revenue).otherwise(0.0)) / len(days)
+        for days in weekdays
     )
+    slope = F.sum(from_mean_day * revenue) / spread
     fits = (
         daily.where(F.lit(history >= MIN_HISTORY_DAYS))
         .withColumn("day", F.datediff("full_date", start))
         .groupBy("category")
-        .agg(F.array(*levels).alias("levels"), (F.sum(from_mean_day * revenue) / spread).alias("slope"))
+        .agg(F.array(*levels).alias("levels"), slope.alias("slope"))
     )
     ahead = F.explode(F.sequence(F.lit(history), F.lit(history + horizon - 1)))
     return fits.withColumn("day", ahead).select(

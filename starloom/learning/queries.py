@@ -54,6 +54,6 @@ def product_category_fill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Suggest to each customer with orders the five unbought products they are likeliest to order."""
+    """Suggest to each buyer the five unbought products that they are likeliest to order."""
     tables = read_tables(spark, folder, FACT_ORDERS, DIM_CUSTOMER, DIM_PRODUCT)
     return recommendations.recommend(recommendations.purchases(*tables))

@@ -12,6 +12,8 @@ from starloom.sources.scratch import materialize
 
 # How many purchases' worth of the general taste is mixed into each customer's own.
 GENERAL_TASTE = 3.0
+# The shelf that holds every product. Each category has another, with a higher number.
+SHOP_SHELF = 1
 
 
 def purchases(facts: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -30,10 +32,10 @@ def purchases(facts: DataFrame, dim_customer: DataFrame, dim_product: DataFrame)
 def recommend(bought: DataFrame, top: int = 5) -> DataFrame:
     """Each buyer's ``top`` unbought products by the chance that they are ordered next.
 
-    The model has a customer pick a category by their own taste, and a product in it by the number of
-    its buyers. The top is exact, although no customer is scored against the catalogue: products are
-    ranked on shelves, one per category and one for the whole shop, and only the first few unbought
-    ones on the shelves that a customer has bought from can win.
+    The model has a customer pick a category by their own taste, and a product in it by the number
+    of its buyers. The top is exact, although no customer is scored against the catalogue: products
+    are ranked on shelves, one per category and one for the whole shop, and only the first few
+    unbought ones on the shelves that a customer has bought from can win.
     """
     bought = materialize(bought)
     shelves = _shelves(bought)
@@ -45,18 +47,18 @@ def recommend(bought: DataFrame, top: int = 5) -> DataFrame:
     # One of the first few unbought places is at the front, or just behind a bought one.
     taken_early = lookup(on_shelves, visits, ["customer_id", "shelf"])
     taken_early = taken_early.where(f"place <= taken + {top}")
-    around = stack([visits.withColumn("place", F.lit(0)), taken_early]).selectExpr(
-        "customer_id", "shelf", "taken", f"posexplode(sequence(place, place + {top})) AS (step, place)"
-    )
+    behind = f"posexplode(sequence(place, place + {top})) AS (step, place)"
+    fronts = visits.withColumn("place", F.lit(0))
+    around = stack([fronts, taken_early]).selectExpr("customer_id", "shelf", "taken", behind)
     open_places = (
         around.groupBy("customer_id", "shelf", "taken", "place")
         .agg(F.min("step").alias("step"))
         .where("step > 0")
     )
 
-    # A product that is reached on the shop's shelf only is scored as if its category were new to the
+    # A product reached on the shop's shelf only is scored as if its category were new to the
     # customer. If it isn't, the category's own shelf has enough better products anyway.
-    is_shop = F.col("shelf") == F.array()
+    is_shop = F.col("shelf") == SHOP_SHELF
     own_taste = F.when(~is_shop, F.col("taken") * F.col("category_share")).otherwise(0.0)
     scored = (
         open_places.join(shelves, ["shelf", "place"])
@@ -75,7 +77,7 @@ def recommend(bought: DataFrame, top: int = 5) -> DataFrame:
 
 
 def _shelves(bought: DataFrame) -> DataFrame:
-    """Every product's ``place`` on the shelves ``[category]`` and ``[]``, and its share of sales."""
+    """Every product's ``place`` on its two shelves, and its share of sales."""
     products = bought.groupBy("product_id", "category").agg(F.count("*").alias("buyers"))
     products = products.withColumn("shelf", F.expr("explode(array(array(category), array()))"))
     ranked = with_position(products, ["shelf", F.desc("buyers"), "product_id"])
@@ -84,7 +86,7 @@ def _shelves(bought: DataFrame) -> DataFrame:
     )
     return materialize(
         lookup(ranked, extents, "shelf").selectExpr(
-            "shelf",
+            "front AS shelf",
             "position - front + 1 AS place",
             "product_id",
             "buyers / sales AS category_share",

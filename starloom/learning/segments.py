@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.sources.files import Location
+from starloom.sources.scratch import materialize
 
 MEASURES = ("recency_days", "order_count", "revenue")
 MODEL_FILE = "segments.json"
@@ -39,7 +40,7 @@ def learn(customers: DataFrame, model_folder: str, segments: int = 5) -> None:
             array_to_vector(F.array(*map(F.avg, point))).alias("features"),
             F.count("*").alias("weight"),
         )
-        centres = _centres(cells, segments, ACCEPTED_RESIDUE * total * len(MEASURES))
+        centres = _centres(materialize(cells), segments, ACCEPTED_RESIDUE * total * len(MEASURES))
     folder = Location(customers.sparkSession, model_folder)
     folder.publish_json(MODEL_FILE, {"scaling": scaling, "centres": centres})
 

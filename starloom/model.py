@@ -9,7 +9,9 @@ from datetime import date
 # The delivery that jobs on a snapshot folder assume unless they are given another date.
 DELIVERY_DATE = date(2025, 7, 1)
 
-# The source system's rules for an order.
+# The source system's rules for products and orders.
+PRODUCT_ID_FORM = "P[0-9]{4,}"
+MIN_PRICE, MAX_PRICE = 99, 9_999
 STATUSES = ("completed", "pending", "cancelled")
 CLOSING_STATUSES = ("completed", "cancelled")
 MIN_QUANTITY, MAX_QUANTITY = 1, 5

@@ -27,8 +27,8 @@ def with_valid_version(
     ``calendar`` has a column ``day`` with all days that may be asked for.
 
     Joining on the key alone would pair all of a busy key's rows with all its versions. Instead time
-    is cut into spans. Within a span only the best version for each first and last day can win, so a
-    key and span has a list of bounded length, and each row is joined to exactly one such list.
+    is cut into spans. A key and span has a list with no more versions than the span has days, and
+    each row is joined to exactly one such list.
     """
 
     def span_of(name: str) -> Column:
@@ -48,9 +48,18 @@ def with_valid_version(
         F.least(F.unix_date(END), first_day + (SPAN_DAYS - 1)).alias("last"),
     ).agg(F.max(F.struct(START, *columns)).alias("version"))
     best_first = F.sort_array(F.collect_list(F.struct("version", "first", "last")), asc=False)
-    lists = contenders.groupBy(key, "span").agg(best_first.alias("contenders"))
-
-    valid = F.filter("contenders", lambda it: F.unix_date(day).between(it["first"], it["last"]))
-    return lookup(rows.withColumn("span", span_of(day)), lists, [key, "span"], "left").select(
-        *rows.columns, F.get(valid, 0)["version"].alias("version")
+    days = F.sequence(first_day, first_day + (SPAN_DAYS - 1))
+    winners = F.sort_array(F.array_distinct(F.transform(days, _best_on)), asc=False)
+    shortened = F.when(F.size("contenders") > SPAN_DAYS, winners).otherwise(F.col("contenders"))
+    lists = (
+        contenders.groupBy(key, "span")
+        .agg(best_first.alias("contenders"))
+        .withColumn("contenders", shortened)
     )
+    listed = lookup(rows.withColumn("span", span_of(day)), lists, [key, "span"], "left")
+    return listed.select(*rows.columns, _best_on(F.unix_date(day))["version"].alias("version"))
+
+
+def _best_on(day_number: Column) -> Column:
+    valid = F.filter("contenders", lambda it: day_number.between(it["first"], it["last"]))
+    return F.get(valid, 0)

@@ -16,9 +16,9 @@ def lookup(
     """Join rows, among which one key may be hot, to a summary that was grouped by the join key.
 
     Spark broadcasts the summary if it measures it as small. Otherwise adaptive execution splits the
-    hot partitions of ``rows``, but it does so only if both sides come straight from a shuffle, and a
-    summary would be joined where it was grouped. Coalescing to more partitions than there are moves
-    no row and makes the planner forget that placement, so the split stays possible.
+    hot partitions of ``rows``, but only if both sides come straight from a shuffle, and a summary
+    would be joined where it was grouped. Coalescing to more partitions than there are moves no row
+    and makes the planner forget that placement, so the split stays possible.
     """
     keys = [on] if isinstance(on, str) else list(on)
     return rows.join(summary.coalesce(MORE_THAN_ANY_STAGE), keys, how)

@@ -16,7 +16,7 @@ def near_pairs(rows: DataFrame, ids_per_tile: int = IDS_PER_TILE) -> DataFrame:
     """From rows ``(id, scope, text)``, all ``(id_a, id_b, edits)`` within a scope, a before b.
 
     ``edits`` is the least distance, 0 or 1, between any texts of the two ids. Distinct spellings
-    are matched first and expanded to ids last, so the work grows with the input and the answer only.
+    are matched first and expanded to ids last, so work grows only with the input and the answer.
     """
     rows = rows.distinct()
     spellings = materialize(

@@ -1,11 +1,18 @@
-"""Catching up on missed days from the change logs."""
+"""Catching up on missed days from the change logs.
+
+Loading the days one by one would rewrite and summarise the fact table once per day. Instead several
+days make one pass. It works out from when until when each customer version and each fact stood,
+writes each table once, and takes every day's summary from those spans. The outcome is the same for
+any division into passes.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import utc_day
@@ -15,82 +22,164 @@ from starloom.model import (
     DIM_CUSTOMER,
     DIM_LOCATION,
     DIM_PRODUCT,
+    FACT_ORDERS,
     MESSAGE_ORDER,
     ORDERS,
     RUN_SUMMARY,
+    TRACKED_COLUMNS,
     Dataset,
     TableSpec,
 )
 from starloom.operators.dedup import greatest_per_key
+from starloom.operators.history import CURRENT, END, START, scd2_replay
+from starloom.operators.joins import lookup, stack
 from starloom.plans import gold
-from starloom.plans.summary import store_summary
+from starloom.plans.summary import key_figures, store_figures
 from starloom.session import run_together
+from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Table, Warehouse
 
 JOB = "backfill"
+DAYS_PER_PASS = 7
 
 
 def backfill(
     warehouse: Warehouse,
     customer_log: DataFrame,
     order_log: DataFrame,
-    until: date | None = None,
+    until: date = date.max,
+    days_per_pass: int = DAYS_PER_PASS,
 ) -> list[date]:
-    """Replay each UTC day of the logs in order, as if it had been loaded on that day.
+    """Replay the UTC days of the logs in order, up to ``until``, and return those it loaded.
 
-    A day applies each customer's and each order's last message, and is finished once its summary is
-    stored. Finished days are skipped, so a stopped backfill is resumed by calling it again. Returns
-    the days that this call loaded, none of them after ``until``.
+    A day applies each customer's and then each order's last message, and is finished once its
+    summary is stored. A stopped backfill is resumed by calling it again: finished days are skipped,
+    and a pass that failed half way is completed first, with the days that it had.
     """
-    logs = {CUSTOMERS: customer_log, ORDERS: order_log}
-    finished = warehouse.table(RUN_SUMMARY).mark(JOB)
+    finished, begun = (_last_day(warehouse.table(spec)) for spec in (RUN_SUMMARY, DIM_CUSTOMER))
+    is_due = F.expr(f"day > DATE '{finished}' AND day <= DATE '{max(until, begun)}'")
     jobs = {
-        dataset: partial(_stage_by_day, warehouse, dataset, messages, finished, until)
-        for dataset, messages in logs.items()
+        dataset: partial(_stage_by_day, warehouse, dataset, log, is_due)
+        for dataset, log in {CUSTOMERS: customer_log, ORDERS: order_log}.items()
     }
-    customers, orders = run_together(warehouse.spark, jobs).values()
+    backlog = run_together(warehouse.spark, jobs)
 
-    days = sorted(customers.partitions() | orders.partitions())
-    for day in days:
-        loading = warehouse.during(JOB, day)
-        _load_day(loading, date.fromisoformat(day), customers.read([day]), orders.read([day]))
-    return [date.fromisoformat(day) for day in days]
+    staged = backlog[CUSTOMERS].partitions() | backlog[ORDERS].partitions()
+    due = sorted(map(date.fromisoformat, staged))
+    for days in _passes(due, begun, days_per_pass):
+        names = [day.isoformat() for day in days]
+        customers, orders = (
+            backlog[each].read(names).where(is_filled(each.key)) for each in (CUSTOMERS, ORDERS)
+        )
+        loading = warehouse.during(JOB, names[-1])
+        _load_dimensions(loading, customers, orders)
+        _load_facts_and_summaries(loading, orders, days)
+    return due
 
 
-def _stage_by_day(
-    warehouse: Warehouse, dataset: Dataset, log: DataFrame, after: str | None, until: date | None
-) -> Table:
-    """Reduce a log once, so that each day reads only its own last messages."""
-    spec = TableSpec(
-        "silver", f"backlog_{dataset.name}", {"day": "date", **dataset.fields}, partition="day"
-    )
-    dated = log.withColumn("day", utc_day("sent_at"))
-    if after:
-        dated = dated.where(F.col("day") > date.fromisoformat(after))
-    if until:
-        dated = dated.where(F.col("day") <= until)
+def _last_day(table: Table) -> date:
+    return date.fromisoformat(table.mark(JOB, date.min.isoformat()))
+
+
+def _passes(due: Sequence[date], begun: date, size: int) -> list[Sequence[date]]:
+    resumed = [day for day in due if day <= begun]
+    fresh = [due[first : first + size] for first in range(len(resumed), len(due), size)]
+    return [resumed, *fresh] if resumed else fresh
+
+
+def _stage_by_day(warehouse: Warehouse, dataset: Dataset, log: DataFrame, is_due: Column) -> Table:
+    """Reduce a log once, so that each pass reads only the last messages of its own days."""
+    columns = {"day": "date", **dataset.fields}
+    spec = TableSpec("silver", f"backlog_{dataset.name}", columns, partition="day")
+    due = log.withColumn("day", utc_day("sent_at")).where(is_due)
     table = warehouse.table(spec)
-    table.replace(greatest_per_key(dated, ["day", dataset.key], MESSAGE_ORDER))
+    table.replace(greatest_per_key(due, [dataset.key, "day"], MESSAGE_ORDER))
     return table
 
 
-def _load_day(warehouse: Warehouse, day: date, customers: DataFrame, orders: DataFrame) -> None:
-    customers = customers.where(is_filled("customer_id"))
-    orders = orders.where(is_filled("order_id"))
+def _load_dimensions(warehouse: Warehouse, customers: DataFrame, orders: DataFrame) -> None:
+    table = warehouse.table(DIM_CUSTOMER)
+    versions = table.before_load().read()
+    changes = gold.as_versions(customers, "day")
+    history = scd2_replay(versions, changes, "customer_id", TRACKED_COLUMNS, "day")
     # An order takes its city from the customer's version, which may be older than the logs.
-    residents = warehouse.read(DIM_CUSTOMER).where("is_current")
-    cities = customers.select("city").union(residents.select("city"))
-    run_together(
-        warehouse.spark,
-        {
-            "customers": partial(gold.load_customers, warehouse, customers, day),
-            "locations": partial(gold.load_locations, warehouse, cities),
-            "dates": partial(gold.load_dates, warehouse, orders),
-        },
+    cities = customers.select("city").union(versions.where(CURRENT).select("city"))
+    jobs = {
+        "customers": partial(table.replace, history),
+        "locations": partial(gold.load_locations, warehouse, cities),
+        "dates": partial(gold.load_dates, warehouse, orders),
+    }
+    run_together(warehouse.spark, jobs)
+
+
+def _load_facts_and_summaries(
+    warehouse: Warehouse, orders: DataFrame, days: Sequence[date]
+) -> None:
+    """A fact stands from the day ``since`` up to, but not on, the day ``until``; null is open."""
+    table = warehouse.table(FACT_ORDERS)
+    before = table.before_load()
+    first_messages = orders.groupBy("order_id").agg(F.min("day").alias("until"))
+    with Scratch(warehouse.spark) as scratch:
+        jobs = {
+            "withdrawn": partial(scratch.hold, lookup(before.read(), first_messages, "order_id")),
+            "added": partial(scratch.hold, _added_facts(warehouse, orders, days)),
+            "last_old_key": before.last_key,
+        }
+        withdrawn, added, last_old_key = run_together(warehouse.spark, jobs).values()
+
+        months = table.partitions_of(withdrawn)
+        kept = table.read(months).join(withdrawn, "order_sk", "left_anti")
+        table.replace(stack([kept, added.where("until IS NULL")]), months)
+
+        untouched = table.read().where(F.col("order_sk") <= last_old_key)
+        scopes = {day: _stands_on(day) for day in days}
+        facts = stack([untouched, withdrawn, added])
+        store_figures(warehouse, key_figures(facts, warehouse.read(DIM_PRODUCT), scopes), days)
+
+
+def _stands_on(day: date) -> Column:
+    return F.expr(f"(since > DATE '{day}' OR until <= DATE '{day}') IS NOT TRUE")
+
+
+def _added_facts(warehouse: Warehouse, orders: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The fact that each day's message gives, standing until its order's next message."""
+    # An order has one message per day here, so the pass bounds its window.
+    next_day = F.lead("day").over(Window.partitionBy("order_id").orderBy("day"))
+    spans = orders.withColumns({"since": F.col("day"), "until": next_day})
+    keys = F.try_element_at("keys_by_day", "day")
+    placed = (
+        lookup(spans, _keys_by_day(warehouse, days), "customer_id")
+        .withColumns({name: keys[name] for name in ("customer_sk", "location_sk")})
+        .dropna(subset="customer_sk")
     )
-    versions = warehouse.read(DIM_CUSTOMER).where("is_current AND city IS NOT NULL")
-    facts = gold.resolve_messages(
-        orders, versions, warehouse.read(DIM_PRODUCT), warehouse.read(DIM_LOCATION)
+    resolved = lookup(placed, gold.highest_product_keys(warehouse.read(DIM_PRODUCT)), "product_id")
+    return gold.as_facts(resolved, "since", "until")
+
+
+def _keys_by_day(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
+    """Per customer, a map from each day to the keys of the highest version that was current then.
+
+    Versions without a city don't count. The dimension must have had the pass already.
+    """
+    table = warehouse.table(DIM_CUSTOMER)
+    before = table.before_load()
+    is_old = F.col("customer_sk") <= before.last_key()
+
+    def keys_on(day: date) -> Column:
+        is_current = (is_old | (F.col(START) <= day)) & (F.col(CURRENT) | (F.col(END) >= day))
+        contender = F.when(is_current, F.col("customer_sk"))
+        return F.struct(
+            F.max(contender).alias("customer_sk"),
+            F.max_by("location_sk", contender).alias("location_sk"),
+        )
+
+    # A version that had expired before the pass stays out, whatever its end date says.
+    expired = before.read().where(f"{CURRENT} IS NOT TRUE AND {END} >= DATE '{days[0]}'")
+    by_day = F.map_from_arrays(F.lit(list(days)), F.array(*map(keys_on, days)))
+    return (
+        table.read()
+        .join(expired, "customer_sk", "left_anti")
+        .join(warehouse.read(DIM_LOCATION), "city")
+        .groupBy("customer_id")
+        .agg(by_day.alias("keys_by_day"))
     )
-    gold.replace_facts(warehouse, orders, facts)
-    store_summary(warehouse, day)

@@ -53,14 +53,15 @@ def as_raw_records(records: DataFrame, source_file: str) -> DataFrame:
     )
 
 
-def land_csv(warehouse: Warehouse, folder: str) -> dict[str, int]:
+def land_csv(warehouse: Warehouse, folder: str, multiline: bool = True) -> dict[str, int]:
     """Replace the raw tables from the CSV inputs in ``folder``, whatever columns those have.
 
     Each table commits on its own: a missing input fails the step but not the other two tables.
     """
 
     def land(dataset: Dataset) -> int:
-        return _land(warehouse, dataset, read_csv(warehouse.spark, csv_path(folder, dataset)))
+        records = read_csv(warehouse.spark, csv_path(folder, dataset), multiline=multiline)
+        return _land(warehouse, dataset, records)
 
     jobs = {dataset.raw.name: partial(land, dataset) for dataset in DATASETS}
     return run_together(warehouse.spark, jobs)
@@ -68,9 +69,7 @@ def land_csv(warehouse: Warehouse, folder: str) -> dict[str, int]:
 
 def land_feeds(warehouse: Warehouse, feeds: Mapping[Dataset, DataFrame]) -> dict[str, int]:
     """Replace the raw tables from frames of text. Unlike CSV, this tells null from empty."""
-    jobs = {
-        dataset.raw.name: partial(_land, warehouse, dataset, rows) for dataset, rows in feeds.items()
-    }
+    jobs = {each.raw.name: partial(_land, warehouse, each, rows) for each, rows in feeds.items()}
     return run_together(warehouse.spark, jobs)
 
 

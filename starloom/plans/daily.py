@@ -45,6 +45,7 @@ def run_daily(
     *,
     feeds: Mapping[Dataset, DataFrame] | None = None,
     strict: bool = False,
+    multiline: bool = True,
     stop_after: str | None = None,
 ) -> dict[str, Counts]:
     """Load the CSV files in ``input_folder``, and return the rows that each step wrote.
@@ -52,6 +53,7 @@ def run_daily(
     ``run_date`` names the run and its summary row. ``load_date``, by default the same, is the day
     on which changed customers get a new version. If ``feeds`` are given, they are first written to
     the input folder. ``strict`` fails the run on unreadable values and on missing or repeated keys.
+    Turn ``multiline`` off if no field holds a line break, so that large files are read in splits.
 
     If the warehouse's latest run was for the same date and did not finish, it is resumed at its
     first unfinished step. Otherwise a new run begins.
@@ -59,7 +61,7 @@ def run_daily(
     steps: dict[str, Step] = {}
     if feeds is not None:
         steps["extract"] = lambda _: write_delivery(spark, feeds, input_folder)
-    steps["bronze"] = partial(land_csv, folder=input_folder)
+    steps["bronze"] = partial(land_csv, folder=input_folder, multiline=multiline)
     steps |= _steps_after_bronze(run_date, load_date or run_date, strict)
     return _run(Warehouse(spark, warehouse_folder), run_date, steps, stop_after)
 

@@ -125,7 +125,7 @@ def load_dimensions(
     return run_together(warehouse.spark, {spec.name: loads[spec] for spec in dimensions})
 
 
-def as_facts(orders: DataFrame) -> DataFrame:
+def as_facts(orders: DataFrame, *others: str) -> DataFrame:
     """The facts for orders that carry their customer, product and location keys."""
     return orders.where("order_date IS NOT NULL").select(
         "order_id",
@@ -136,9 +136,15 @@ def as_facts(orders: DataFrame) -> DataFrame:
         "quantity",
         F.col("amount").alias("total_amount"),
         "status",
+        *others,
     )
 
 
+def highest_product_keys(dim_product: DataFrame) -> DataFrame:
+    """One ``product_sk`` per product id."""
+    return dim_product.groupBy("product_id").agg(F.max("product_sk").alias("product_sk"))
+
+
 def resolve_orders(
     orders: DataFrame,
     customers: DataFrame,
@@ -172,10 +178,17 @@ def resolve_messages(
     The highest key among a customer's ``versions`` counts and gives the city; so does the highest
     among a product's rows.
     """
-    buyers = greatest_per_key(versions.select("customer_id", "customer_sk", "city"), ["customer_id"])
-    buyers = buyers.join(dim_location.select("city", "location_sk"), "city")
-    products = dim_product.groupBy("product_id").agg(F.max("product_sk").alias("product_sk"))
-    return as_facts(lookup(lookup(orders, buyers, "customer_id"), products, "product_id"))
+    buyers = (
+        versions.join(dim_location.select("city", "location_sk"), "city", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.max("customer_sk").alias("customer_sk"),
+            F.max_by("location_sk", "customer_sk").alias("location_sk"),
+        )
+        .dropna(subset="location_sk")
+    )
+    placed = lookup(orders, buyers, "customer_id")
+    return as_facts(lookup(placed, highest_product_keys(dim_product), "product_id"))
 
 
 def replace_facts(warehouse: Warehouse, orders: DataFrame, facts: DataFrame) -> Written:

@@ -39,15 +39,15 @@ from starloom.model import (
 from starloom.operators.dedup import dedup_by_key
 from starloom.operators.joins import stack
 from starloom.operators.ranking import dense_keys
-from starloom.plans import bronze, extract, gold, repairs, silver
+from starloom.plans import bronze, extract, gold, repairs, share, silver
 from starloom.plans.backfill import backfill
 from starloom.plans.daily import run_daily, run_from_feeds
 from starloom.plans.running_totals import RunningTotals
 from starloom.plans.silver import Field
-from starloom.plans.summary import store_summary, summary_for
+from starloom.plans.summary import key_figures, store_figures, store_summary, summary_for
 from starloom.quality.loads import table_counts
-from starloom.reports.totals import totals_by
-from starloom.sources.scratch import Scratch
+from starloom.reports.totals import dated, totals_by
+from starloom.sources.scratch import Scratch, materialize
 from starloom.sources.snapshot import read_feeds, read_table, read_tables, trial_warehouse
 from starloom.sources.warehouse import Warehouse, Written
 
@@ -297,13 +297,14 @@ def summary_replace_run_date(
     spark: SparkSession, folder: str, today: date = DELIVERY_DATE
 ) -> DataFrame:
     """Report on each of the last three days, then restate the middle one over all facts."""
-    warehouse = trial_warehouse(spark, folder, DIM_PRODUCT)
-    facts, calendar = read_tables(spark, folder, FACT_ORDERS, DIM_DATE)
+    warehouse = trial_warehouse(spark, folder, FACT_ORDERS, DIM_PRODUCT)
+    facts = dated(warehouse.read(FACT_ORDERS), read_table(spark, folder, DIM_DATE))
     run_dates = [today - timedelta(days=back) for back in (3, 2, 1)]
-    for run_date in run_dates:
-        days_so_far = calendar.where(F.col("full_date") <= run_date)
-        store_summary(warehouse, run_date, facts.join(days_so_far, "date_sk", "left_semi"))
-    store_summary(warehouse, run_dates[1], facts)
+    scopes = {day: F.col("full_date") <= day for day in run_dates}
+    figures = materialize(key_figures(facts, warehouse.read(DIM_PRODUCT), scopes))
+    for day in run_dates:
+        store_figures(warehouse, figures.where(F.col("run_date") == day), [day])
+    store_summary(warehouse, run_dates[1])
     return warehouse.read(RUN_SUMMARY)
 
 
@@ -407,6 +408,13 @@ def inferred_dimension_rows(
     return repairs.add_placeholders(warehouse, read_feeds(spark, folder), load_date)
 
 
+def gold_share_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the star schema for outside readers and return its customers, with names removed."""
+    output = Scratch(spark).path
+    share.export_star(trial_warehouse(spark, folder, *STAR_TABLES), output)
+    return read_table(spark, output, DIM_CUSTOMER)
+
+
 def _staged(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     return silver.staged_rows(read_table(spark, folder, dataset.feed), dataset)
 
@@ -431,8 +439,7 @@ def _load_star(
 
 def _is_added_from_now_on(warehouse: Warehouse) -> Column:
     """True for facts that are not stored yet, since those get keys above all present ones."""
-    last_key = warehouse.read(FACT_ORDERS).agg(F.max("order_sk")).scalar()
-    return F.coalesce(F.col("order_sk") > last_key, F.lit(True))
+    return F.col("order_sk") > warehouse.table(FACT_ORDERS).last_key()
 
 
 def _with_merge_counts(warehouse: Warehouse, spec: TableSpec, moves: DataFrame) -> DataFrame:

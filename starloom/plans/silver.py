@@ -53,8 +53,8 @@ def staged_rows(records: DataFrame, dataset: Dataset, strict: bool = False) -> D
 
 def text_fields(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """The data set's fields from raw records that hold only text, with their source file."""
-    fields = F.col("raw_data").cast(f"struct<{dataset.feed.schema}>")
-    return raw.select("source_file", fields.alias("fields")).select("source_file", "fields.*")
+    fields = (F.variant_get("raw_data", f"$.{it}", "string").alias(it) for it in dataset.fields)
+    return raw.select("source_file", *fields)
 
 
 def stage_feeds(
@@ -87,9 +87,7 @@ def stage_json(warehouse: Warehouse, strict: bool = False) -> dict[str, int]:
     raw = warehouse.read(RAW_RECORDS)
 
     def texts(dataset: Dataset) -> DataFrame:
-        values = F.struct(
-            *(F.variant_get("raw_data", f"$.{name}", "variant").alias(name) for name in dataset.fields)
-        )
+        values = _values_at({name: f"$.{name}" for name in dataset.fields})
         records = raw.where(F.col("source_file") == dataset.source_file)
         return records.select(F.inline(F.array(values))).select(
             *(scalar_text(F.col(name)).alias(name) for name in dataset.fields)
@@ -113,7 +111,7 @@ def extract_typed(raw: DataFrame, fields: Sequence[Field], strict: bool = False)
 
     A missing path or JSON null is no misfit. If ``strict``, the first misfit fails the job.
     """
-    found = F.struct(*(F.variant_get("raw_data", it.path, "variant").alias(it.name) for it in fields))
+    found = _values_at({field.name: field.path for field in fields})
     others = [name for name in raw.columns if name != "raw_data"]
     typed, bad_fields = [], F.lit(0)
     for name, _, kind in fields:
@@ -127,3 +125,9 @@ def extract_typed(raw: DataFrame, fields: Sequence[Field], strict: bool = False)
         .withColumn("bad_fields", bad_fields)
         .drop("found")
     )
+
+
+def _values_at(paths: Mapping[str, str]) -> Column:
+    """A struct with the variant at each named path of ``raw_data``."""
+    values = (F.variant_get("raw_data", path, "variant").alias(it) for it, path in paths.items())
+    return F.struct(*values)

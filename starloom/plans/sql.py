@@ -1,6 +1,6 @@
 """What the load jobs compute, stated plainly in DuckDB SQL over the snapshot's tables.
 
-New surrogate keys may be any unused numbers, so they are stated as null. ``created_at`` is left out.
+New surrogate keys may be any unused numbers and are stated as null. ``created_at`` is left out.
 """
 
 from starloom.functions.sql import as_date, as_double, as_int, date_key, exact_total, fold, total
@@ -36,7 +36,9 @@ UNION ALL BY NAME SELECT 'orders.csv' AS source_file, coalesce(COLUMNS(*), '') F
 FEED_COLUMNS = {
     ("customers.csv", "customer_feed"): "customer_id name email city signup_date",
     ("products.csv", "product_feed"): "product_id product_name category price",
-    ("orders.csv", "order_feed"): "order_id customer_id product_id order_date quantity amount status",
+    ("orders.csv", "order_feed"): (
+        "order_id customer_id product_id order_date quantity amount status"
+    ),
 }
 
 CSV_COLUMN_SIZES = "UNION ALL".join(
@@ -55,7 +57,8 @@ CLASSIFIED_JSON = r"""
 SELECT *, CASE
     WHEN raw_json IS NULL OR regexp_full_match(raw_json, '[ \t\r\n]*') THEN 'empty'
     WHEN document IS NULL
-      OR regexp_matches(regexp_replace(raw_json, '"([^"\\]|\\.)*"', '""', 'g'), '(?i)nan|inf|,\s*[\]}]')
+      OR regexp_matches(regexp_replace(raw_json, '"([^"\\]|\\.)*"', '""', 'g'),
+                        '(?i)nan|inf|,\s*[\]}]')
       OR (SELECT count(*) > count(DISTINCT (parent, key)) FROM json_tree(document)) THEN 'malformed'
     WHEN json_type(document) <> 'OBJECT' THEN 'not_object'
     ELSE 'landed' END AS outcome
@@ -100,7 +103,8 @@ SELECT record_id,
        {as_double(_json_text("amount"))} AS amount,
        {as_date(_json_text("order_date"))} AS order_date,
        (len(list_filter(
-            json_type(document, ['$.channel', '$.gift', '$.shipping.floor', '$.amount', '$.order_date']),
+            json_type(document,
+                      ['$.channel', '$.gift', '$.shipping.floor', '$.amount', '$.order_date']),
             lambda kind: kind <> 'NULL'))
         - (channel IS NOT NULL)::INT - (gift IS NOT NULL)::INT - (shipping_floor IS NOT NULL)::INT
         - (amount IS NOT NULL)::INT - (order_date IS NOT NULL)::INT)::INT AS bad_fields
@@ -113,7 +117,8 @@ SELECT * EXCLUDE (copies), sum(copies) OVER (PARTITION BY order_id)::BIGINT AS r
 FROM (SELECT *, count(*) AS copies FROM ({TYPED_ORDERS}) WHERE order_id <> '' GROUP BY ALL)
 QUALIFY row_number() OVER (
     PARTITION BY order_id
-    ORDER BY order_date DESC, customer_id DESC, product_id DESC, quantity DESC, amount DESC, status DESC
+    ORDER BY order_date DESC, customer_id DESC, product_id DESC,
+             quantity DESC, amount DESC, status DESC
 ) = 1
 """
 
@@ -134,7 +139,8 @@ VERSIONED_CUSTOMERS = f"""
 WITH staged AS ({STAGED_CUSTOMERS}),
 judged AS (
     SELECT *, is_current AND EXISTS (
-        FROM staged s WHERE s.customer_id = d.customer_id AND (s.email <> d.email OR s.city <> d.city)
+        FROM staged s
+        WHERE s.customer_id = d.customer_id AND (s.email <> d.email OR s.city <> d.city)
     ) AS expires
     FROM dim_customer d),
 kept AS (
@@ -287,7 +293,8 @@ def _with_categories(facts: str, products: str = "FROM dim_product") -> str:
 
 
 def _facts_until(day: str) -> str:
-    return _with_categories(f"FROM fact_orders JOIN dim_date USING (date_sk) WHERE full_date <= '{day}'")
+    facts = f"FROM fact_orders JOIN dim_date USING (date_sk) WHERE full_date <= '{day}'"
+    return _with_categories(facts)
 
 
 STORED_KEY_FIGURES = key_figures("2025-07-01", _with_categories("FROM fact_orders"))
@@ -303,7 +310,8 @@ SELECT customer_sk::VARCHAR AS customer_sk, product_sk::VARCHAR AS product_sk, t
        category, is_known
 FROM ({_with_categories(SURVIVING_FACTS, MERGED_PRODUCTS)})
 UNION ALL
-SELECT coalesce(customer_sk::VARCHAR, 'new ' || version_no), product_no, amount, status, category, true
+SELECT coalesce(customer_sk::VARCHAR, 'new ' || version_no),
+       product_no, amount, status, category, true
 FROM ({INSERTED_FACTS})
 """
 
@@ -432,3 +440,10 @@ PLACEHOLDERS = "UNION ALL".join(
     """
     for name in ("customer", "product")
 )
+
+MASKED_CUSTOMERS = """
+SELECT * REPLACE (
+    'C' || min(customer_sk) OVER (PARTITION BY customer_id) AS customer_id,
+    NULL::VARCHAR AS customer_name, NULL::VARCHAR AS email)
+FROM dim_customer
+"""

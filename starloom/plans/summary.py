@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.money import rupees
+from starloom.functions.money import paise, rupees
 from starloom.model import DIM_PRODUCT, FACT_ORDERS, RUN_SUMMARY
 from starloom.operators.joins import stack
-from starloom.reports.totals import category_totals, totals_by
+from starloom.reports.totals import roll_up
 from starloom.sources.warehouse import Warehouse, Written
 
 # The summary's wording: one status with its order count and revenue, what stands between two
@@ -20,50 +21,81 @@ STATUS_SEPARATOR = " | "
 NULL_LABEL = "None"
 NO_CATEGORY = "N/A"
 
+# For each run date, the condition that its facts meet.
+Scopes = Mapping[date, Column]
 
-def key_figures(facts: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """One row over all facts of any status, also when there are none.
 
-    ``unique_customers`` counts customer versions, not people.
+def key_figures(facts: DataFrame, dim_product: DataFrame, scopes: Scopes) -> DataFrame:
+    """One row per run date over its facts of any status, also when it has none.
+
+    ``unique_customers`` counts customer versions, not people. Several dates cost no more scans of
+    the facts than one does.
     """
-    # Three small groupings are stacked, so that one last aggregate makes the row without a join.
-    statuses = totals_by(facts, "status").select(
-        "orders",
-        "paise",
-        _ranked_by(F.col("orders"), "status", _status_text().alias("text")).alias("status"),
-    )
-    categories = category_totals(facts, dim_product).select(
-        "products",
-        F.when(
-            F.col("is_known"), _ranked_by(rupees("paise"), "category", F.col("paise"))
-        ).alias("category"),
+    statuses = _totals_per_date(facts, "status", scopes).withColumn(
+        "status", _ranked_by(F.col("orders"), "status", _status_text().alias("text"))
     )
-    customers = facts.select("customer_sk").distinct()
-
+    known = dim_product.selectExpr("product_sk", "category", "true AS is_known")
+    products = _totals_per_date(facts, "product_sk", scopes).join(known, "product_sk", "left")
+    categories = roll_up(products, "run_date", "is_known", "category", sold=F.count("product_sk"))
+    contender = F.when(F.col("is_known"), _ranked_by(rupees("paise"), "category", F.col("paise")))
+    categories = categories.select("run_date", "sold", contender.alias("category"))
+    every_date = facts.sparkSession.tvf.explode(F.lit(list(scopes))).toDF("run_date")
+
+    # The groupings are stacked, so that one last aggregate makes the rows without a join.
+    parts = stack([statuses, categories, _buyers_per_date(facts, scopes), every_date])
     top = F.min("category")
-    top_name = F.when(top.isNull(), NO_CATEGORY).otherwise(_label(top["category"]))
     status_line = F.array_join(F.sort_array(F.collect_list("status"))["text"], STATUS_SEPARATOR)
-    return stack([statuses, categories, customers]).agg(
+    return parts.groupBy("run_date").agg(
         F.expr("coalesce(sum(orders), 0) AS total_orders"),
         rupees(F.sum("paise")).alias("total_revenue"),
         F.expr("count(customer_sk) AS unique_customers"),
-        F.expr("coalesce(sum(products), 0) AS unique_products"),
-        top_name.alias("top_category"),
+        F.expr("coalesce(sum(sold), 0) AS unique_products"),
+        F.when(top.isNull(), NO_CATEGORY).otherwise(_label(top["category"])).alias("top_category"),
         rupees(top["paise"]).alias("top_category_rev"),
         status_line.alias("status_breakdown"),
     )
 
 
-def store_summary(warehouse: Warehouse, run_date: date, facts: DataFrame | None = None) -> Written:
-    """Replace the run date's row with the figures of ``facts``, by default all stored ones."""
-    facts = warehouse.read(FACT_ORDERS) if facts is None else facts
-    row = key_figures(facts, warehouse.read(DIM_PRODUCT)).withColumn("run_date", F.lit(run_date))
-    return warehouse.table(RUN_SUMMARY).replace(row, [run_date.isoformat()])
+def store_summary(warehouse: Warehouse, run_date: date) -> Written:
+    """Replace the run date's row with the figures of all stored facts."""
+    tables = warehouse.read(FACT_ORDERS), warehouse.read(DIM_PRODUCT)
+    return store_figures(warehouse, key_figures(*tables, {run_date: F.lit(True)}), [run_date])
+
+
+def store_figures(warehouse: Warehouse, figures: DataFrame, run_dates: Iterable[date]) -> Written:
+    """Replace the rows of these run dates with ``figures``, leaving all other dates untouched."""
+    return warehouse.table(RUN_SUMMARY).replace(figures, [day.isoformat() for day in run_dates])
+
+
+def summary_for(warehouse: Warehouse, *run_dates: date) -> DataFrame:
+    """The stored row of each run date, as an alert would read it; none where a run is missing."""
+    return warehouse.table(RUN_SUMMARY).read([day.isoformat() for day in run_dates])
+
+
+def _totals_per_date(facts: DataFrame, key: str, scopes: Scopes) -> DataFrame:
+    """``orders`` and ``paise`` per key and ``run_date``. The shuffle has one row per key."""
+    per_date = [
+        F.struct(
+            F.lit(day).alias("run_date"),
+            F.count_if(counts).alias("orders"),
+            F.sum(F.when(counts, F.col("paise"))).alias("paise"),
+        )
+        for day, counts in scopes.items()
+    ]
+    return (
+        facts.withColumn("paise", paise("total_amount"))
+        .groupBy(key)
+        .agg(F.array(*per_date).alias("dates"))
+        .select(key, F.inline("dates"))
+        .where("orders > 0")
+    )
 
 
-def summary_for(warehouse: Warehouse, run_date: date) -> DataFrame:
-    """The stored row of one run date, as an alert would read it; no row if that run is missing."""
-    return warehouse.table(RUN_SUMMARY).read([run_date.isoformat()])
+def _buyers_per_date(facts: DataFrame, scopes: Scopes) -> DataFrame:
+    """Each ``customer_sk`` once per ``run_date`` that has a fact of it."""
+    dates = F.array(*(F.when(F.bool_or(counts), F.lit(day)) for day, counts in scopes.items()))
+    buyers = facts.groupBy("customer_sk").agg(dates.alias("dates"))
+    return buyers.select("customer_sk", F.explode("dates").alias("run_date")).dropna()
 
 
 def _ranked_by(measure: Column, name: str, payload: Column) -> Column:

@@ -3,26 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.casts import parse
 from starloom.functions.text import is_filled
 from starloom.functions.variants import json_type
-from starloom.model import (
-    DATASETS,
-    MAX_ORDER_AGE_DAYS,
-    MAX_QUANTITY,
-    MIN_QUANTITY,
-    PRODUCTS,
-    STATUSES,
-    Dataset,
-    TableSpec,
-)
+from starloom.model import DATASETS, Dataset, TableSpec
 from starloom.operators.joins import lookup, stack
-from starloom.plans.silver import type_fields
 from starloom.sources.scratch import materialize
 
 UNREADABLE_ROWS = TableSpec(
@@ -30,10 +19,6 @@ UNREADABLE_ROWS = TableSpec(
     "unreadable_rows",
     {"source_file": "string", "record": "map<string, string>", "failing_columns": "array<string>"},
 )
-# An amount may be off from quantity times price by half a paisa.
-AMOUNT_TOLERANCE = 0.005
-# Something, an at sign, and a domain with a dot; no white space anywhere.
-EMAIL_FORM = r"\A[^@\s]++@[^@.\s]++(?:\.[^@.\s]++)++\z"
 
 
 class KeyProblem(ValueError):
@@ -50,12 +35,13 @@ def completeness(files: DataFrame) -> DataFrame:
         F.when(usable, F.col("source_file")).alias("name"),
         F.when(usable, F.sha2("content", 256)).alias("digest"),
     )
+    per_name = (F.expr(f"sum(if(name = '{it}', count, 0)) AS {names[it]}") for it in names)
     counted = (
         digests.groupBy("delivery_id", "name", "digest")
         .count()
         .groupBy("delivery_id")
         .agg(
-            *(F.expr(f"sum(if(name = '{it}', count, 0)) AS {total}") for it, total in names.items()),
+            *per_name,
             F.expr("sum(if(name IS NULL, count, 0)) AS other_files"),
             F.expr("sum(if(name IS NULL, 0, count - 1)) AS repeated_files"),
         )
@@ -84,7 +70,7 @@ def key_problems(feeds: Mapping[Dataset, DataFrame], strict: bool = False) -> Da
     )
     problems = stack(map(per_key, feeds)).withColumn("problem", problem).dropna(subset="problem")
     if strict and (found := problems.first()):
-        raise KeyProblem(f"{found.table_name} has a key problem ({found.problem}): {found.key_value!r}")
+        raise KeyProblem(f"{found.table_name}, key {found.key_value!r}: {found.problem}")
     return problems
 
 
@@ -147,82 +133,13 @@ def column_profile(feeds: Mapping[Dataset, DataFrame]) -> DataFrame:
     )
 
 
-def rule_violations(order_feed: DataFrame, product_feed: DataFrame, today: date) -> DataFrame:
-    """Each delivered order's breaches of the rules for quantity, status, date and amount.
-
-    An amount is right if it is quantity times any price that the delivery has for the product.
-    """
-    prices = type_fields(product_feed, PRODUCTS).where(is_filled("product_id"))
-    prices = prices.select("product_id", "price").dropna()
-    quantity, amount = F.col("typed_quantity"), F.col("typed_amount")
-
-    def explains_amount(price: Column) -> Column:
-        return F.abs(amount - quantity * price) <= AMOUNT_TOLERANCE
-
-    # Nearly every amount is explained by its product's only price, and needs no second look.
-    one_price = prices.groupBy("product_id").agg(F.min("price").alias("price"))
-    orders = lookup(order_feed, one_price, "product_id", "left").withColumns(
-        {
-            "typed_quantity": parse(F.col("quantity"), "int"),
-            "typed_amount": parse(F.col("amount"), "double"),
-            "typed_date": parse(F.col("order_date"), "date"),
-        }
-    )
-    holds = {
-        "quantity": quantity.between(MIN_QUANTITY, MAX_QUANTITY),
-        "status": F.col("status").isin(*STATUSES),
-        "order_date": F.col("typed_date").between(today - timedelta(MAX_ORDER_AGE_DAYS), today),
-        "amount": F.coalesce(explains_amount(F.col("price")), amount.isNotNull()),
-    }
-    suspects = _breaches(orders, holds)
-
-    # Another price can explain an amount only if it is within a paisa of amount over quantity.
-    # Filing prices by paisa lets each order look at those few, however many the product has.
-    near = F.explode(F.array(*(F.rint(F.col("price") * 100) + step for step in (-1, 0, 1))))
-    nearby = prices.withColumn("paisa", near).groupBy("product_id", "paisa")
-    nearby = nearby.agg(F.collect_set("price").alias("prices"))
-    suspects = suspects.withColumn("paisa", F.rint(F.try_divide(amount, quantity) * 100))
-    cleared = (F.col("column_name") == "amount") & F.exists("prices", explains_amount)
-    return (
-        lookup(suspects, nearby, ["product_id", "paisa"], "left")
-        .where(~cleared.eqNullSafe(True))
-        .select("order_id", "column_name", "raw_value")
-    )
-
-
-def customer_violations(customer_feed: DataFrame, today: date) -> DataFrame:
-    """Each delivered customer's values that can't be used to name, reach, place or date them.
-
-    A padded city is a breach because it would become a location of its own.
-    """
-    holds = {
-        "customer_id": is_filled("customer_id"),
-        "name": F.trim("name") != "",
-        "email": F.col("email").rlike(EMAIL_FORM),
-        "city": is_filled("city") & (F.trim("city") == F.col("city")),
-        "signup_date": parse(F.col("signup_date"), "date") <= today,
-    }
-    return _breaches(customer_feed, holds).select("customer_id", "column_name", "raw_value")
-
-
-def _breaches(rows: DataFrame, holds: Mapping[str, Column]) -> DataFrame:
-    """Each row once per column whose rule isn't true, with ``column_name`` and ``raw_value``."""
-    breaches = [
-        F.when(
-            ~rule.eqNullSafe(True),
-            F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value")),
-        )
-        for name, rule in holds.items()
-    ]
-    return rows.select("*", F.inline(F.array(*breaches))).dropna(subset="column_name")
-
-
 def schema_drift(raw: DataFrame) -> DataFrame:
     """Which keys and value types occur in raw records, how often, and since when."""
     entries = F.posexplode_outer(F.col("raw_data").cast("map<string, variant>"))
     fields = raw.select("source_file", "landed_at", entries.alias("index", "field_name", "value"))
+    kind = json_type(F.col("value")).alias("json_type")
     usage = materialize(
-        fields.groupBy("source_file", "field_name", json_type(F.col("value")).alias("json_type")).agg(
+        fields.groupBy("source_file", "field_name", kind).agg(
             F.expr("count(*) AS record_count"),
             F.expr("count_if(coalesce(index, 0) = 0) AS records_begun"),
             F.expr("min(landed_at) AS first_seen"),

@@ -12,7 +12,7 @@ from starloom.operators.similarity import near_pairs
 
 
 def near_duplicates(customers: DataFrame) -> DataFrame:
-    """Pairs of ids in one city whose names are at most one edit apart, ignoring case and padding."""
+    """Pairs of ids in one city with names at most one edit apart, ignoring case and padding."""
     people = customers.select(
         F.col("customer_id").alias("id"), fold("city").alias("scope"), fold("name").alias("text")
     )

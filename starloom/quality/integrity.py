@@ -60,7 +60,8 @@ def fact_faults(
         faults[f"missing_{name}"] = F.isnull(f"has_{name}")
     faults["missing_order_id"] = ~is_filled("order_id")
     faults["repeated_order_id"] = F.isnotnull("count")
-    return checked.withColumns(faults).select("order_sk", "order_id", *faults).where(" OR ".join(faults))
+    flagged = checked.withColumns(faults).select("order_sk", "order_id", *faults)
+    return flagged.where(" OR ".join(faults))
 
 
 def price_outliers(facts: DataFrame, factor: float = 3, min_facts: int = 5) -> DataFrame:

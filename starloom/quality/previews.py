@@ -9,10 +9,13 @@ from starloom.functions.calendar import date_key
 from starloom.functions.money import rupees
 from starloom.functions.text import is_filled
 from starloom.operators.dedup import agreed_values, greatest_per_key
-from starloom.operators.joins import having_key, lookup
+from starloom.operators.joins import having_key, lookup, stack
 from starloom.plans.gold import delivered_products
 from starloom.reports.totals import roll_up, totals_by
 
+# Where one band of order amounts ends and the next begins, in rupees.
+AMOUNT_LIMITS = (0, 100, 1_000, 10_000, 50_000)
+
 
 def customer_changes(customers: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """How each delivered or current customer differs, including what the history load ignores."""
@@ -92,6 +95,36 @@ def order_changes(orders: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def mix_drift(orders: DataFrame, facts: DataFrame) -> DataFrame:
+    """The share of each status, quantity and amount band among typed orders and among the facts.
+
+    A large ``shift`` betrays faults that no single row shows, such as amounts sent in paise or a
+    delivery that lacks all cancelled orders.
+    """
+    amount = F.col("amount")
+    band = F.coalesce(
+        *(F.when(amount < limit, f"under {limit}") for limit in AMOUNT_LIMITS),
+        F.when(amount.isNotNull(), f"from {AMOUNT_LIMITS[-1]}"),
+    )
+    sides = {"delivered": orders, "loaded": facts.withColumnRenamed("total_amount", "amount")}
+    counts = [F.sum(f"{side}_rows").alias(f"{side}_rows") for side in sides]
+    shares = {
+        f"{side}_share": F.try_divide(f"{side}_rows", rows.agg(F.count("*")).scalar())
+        for side, rows in sides.items()
+    }
+    return (
+        stack(rows.withColumn(f"{side}_rows", F.lit(1)) for side, rows in sides.items())
+        .groupBy("status", F.expr("string(quantity) AS quantity"), band.alias("amount"))
+        .agg(*counts)
+        .unpivot([f"{side}_rows" for side in sides], None, "measure", "value")
+        .groupBy("measure", "value")
+        .agg(*counts)
+        .fillna(0)
+        .withColumns(shares)
+        .withColumn("shift", F.col("delivered_share") - F.col("loaded_share"))
+    )
+
+
 def category_moves(products: DataFrame, dim_product: DataFrame, facts: DataFrame) -> DataFrame:
     """The past orders and revenue that change category when staged products are merged."""
     delivered = delivered_products(products).selectExpr("product_id", "category AS new_category")

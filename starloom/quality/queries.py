@@ -23,7 +23,7 @@ from starloom.model import (
 from starloom.plans.bronze import json_objects
 from starloom.plans.daily import run_from_feeds
 from starloom.plans.silver import staged_rows, type_fields
-from starloom.quality import deliveries, identities, integrity, loads, order_log, previews
+from starloom.quality import deliveries, identities, integrity, loads, order_log, previews, rules
 from starloom.sources.snapshot import read_feeds, read_table, read_tables, trial_warehouse
 
 
@@ -54,14 +54,19 @@ def order_rule_violations(
 ) -> DataFrame:
     """Check delivered orders against the rules for quantity, status, date range and amount."""
     feeds = read_tables(spark, folder, ORDERS.feed, PRODUCTS.feed)
-    return deliveries.rule_violations(*feeds, today)
+    return rules.order_violations(*feeds, today)
 
 
 def customer_rule_violations(
     spark: SparkSession, folder: str, today: date = DELIVERY_DATE
 ) -> DataFrame:
     """Check delivered customers for unusable ids, names, e-mails, cities and sign-up dates."""
-    return deliveries.customer_violations(read_table(spark, folder, CUSTOMERS.feed), today)
+    return rules.customer_violations(read_table(spark, folder, CUSTOMERS.feed), today)
+
+
+def product_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Check delivered products for malformed ids, blank names or categories, and odd prices."""
+    return rules.product_violations(read_table(spark, folder, PRODUCTS.feed))
 
 
 def bronze_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,6 +92,12 @@ def order_change_kinds(spark: SparkSession, folder: str) -> DataFrame:
     return previews.order_changes(type_fields(orders, ORDERS), facts)
 
 
+def order_mix_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the delivered orders' mix of statuses, quantities and amounts with the facts'."""
+    orders, facts = read_tables(spark, folder, ORDERS.feed, FACT_ORDERS)
+    return previews.mix_drift(type_fields(orders, ORDERS), facts)
+
+
 def category_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """Show how much past revenue moves between categories when products are merged."""
     products, *tables = read_tables(spark, folder, PRODUCTS.feed, DIM_PRODUCT, FACT_ORDERS)

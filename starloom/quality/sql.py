@@ -94,7 +94,8 @@ _EXPECTED_FIELDS = " OR ".join(
 )
 
 SCHEMA_DRIFT = f"""
-WITH objects AS (SELECT *, count(*) OVER (PARTITION BY source_file) AS records FROM ({JSON_OBJECTS}))
+WITH objects AS (
+    SELECT *, count(*) OVER (PARTITION BY source_file) AS records FROM ({JSON_OBJECTS}))
 SELECT source_file, entry.key AS field_name,
        CASE WHEN entry.type = 'VARCHAR' THEN 'string'
             WHEN entry.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
@@ -126,7 +127,8 @@ FROM delivered f FULL JOIN known d USING (customer_id) WHERE customer_id <> ''
 ORDER_CHANGES = f"""
 WITH delivered AS (
     SELECT order_id, count(*) AS n, list_sort(list(DISTINCT status)) AS statuses,
-           list_sort(list(DISTINCT ({date_key("order_date")}, quantity, amount, status))) AS variants
+           list_sort(list(DISTINCT ({date_key("order_date")}, quantity, amount, status)))
+               AS variants
     FROM ({TYPED_ORDERS}) WHERE order_id <> '' GROUP BY order_id),
 loaded AS (
     SELECT order_id, count(*) AS n, list_sort(list(DISTINCT status)) AS statuses,
@@ -153,6 +155,41 @@ CUSTOMER_VIOLATIONS = "UNION ALL".join(
     }.items()
 )
 
+PRODUCT_VIOLATIONS = "UNION ALL".join(
+    f"""
+    SELECT product_id, '{column}' AS column_name, {column} AS raw_value
+    FROM product_feed WHERE ({rule}) IS NOT TRUE
+    """
+    for column, rule in {
+        "product_id": "regexp_full_match(product_id, 'P[0-9]{4,}')",
+        "product_name": "trim(product_name, ' ') <> ''",
+        "category": "category <> '' AND category = trim(category, ' ')",
+        "price": f"{as_double('price')} BETWEEN 99 AND 9999",
+    }.items()
+)
+
+ORDER_MIX = f"""
+WITH orders AS (
+    SELECT true AS delivered, status, quantity, amount FROM ({TYPED_ORDERS})
+    UNION ALL SELECT false, status, quantity, total_amount FROM fact_orders),
+measured AS (
+    SELECT delivered, 'status' AS measure, status AS value FROM orders
+    UNION ALL SELECT delivered, 'quantity', quantity::VARCHAR FROM orders
+    UNION ALL SELECT delivered, 'amount',
+        CASE WHEN amount >= 50000 THEN 'from 50000' WHEN amount >= 10000 THEN 'under 50000'
+             WHEN amount >= 1000 THEN 'under 10000' WHEN amount >= 100 THEN 'under 1000'
+             WHEN amount >= 0 THEN 'under 100' WHEN amount < 0 THEN 'under 0' END
+    FROM orders)
+SELECT measure, value,
+       count(*) FILTER (delivered) AS delivered_rows,
+       count(*) FILTER (NOT delivered) AS loaded_rows,
+       delivered_rows / nullif((SELECT count(*) FROM order_feed), 0) AS delivered_share,
+       loaded_rows / nullif((SELECT count(*) FROM fact_orders), 0) AS loaded_share,
+       delivered_rows / nullif((SELECT count(*) FROM order_feed), 0)
+           - loaded_rows / nullif((SELECT count(*) FROM fact_orders), 0) AS shift
+FROM measured GROUP BY measure, value
+"""
+
 PRODUCT_CHANGES = f"""
 WITH stored AS (
     FROM dim_product QUALIFY product_sk = max(product_sk) OVER (PARTITION BY product_id)),
@@ -186,7 +223,8 @@ REJECTED_ORDERS = f"""
 WITH judged AS (
     SELECT *, unnest([
         if(order_date IS NULL, 'no_date', NULL),
-        (SELECT CASE WHEN count(*) = 0 THEN 'unknown_customer' WHEN count(city) = 0 THEN 'no_city' END
+        (SELECT CASE WHEN count(*) = 0 THEN 'unknown_customer'
+                     WHEN count(city) = 0 THEN 'no_city' END
          FROM customer_feed c WHERE c.customer_id = o.customer_id AND c.customer_id <> ''),
         if(product_id IN (SELECT product_id FROM dim_product
                           UNION SELECT product_id FROM product_feed WHERE product_id <> ''),
@@ -260,7 +298,8 @@ offences AS (
         WHERE effective_end_date < effective_start_date
     UNION ALL SELECT customer_id, 'overlap' FROM following
         WHERE previous_end IS NULL OR previous_end >= effective_start_date
-    UNION ALL SELECT customer_id, 'gap' FROM following WHERE previous_end + 1 < effective_start_date)
+    UNION ALL SELECT customer_id, 'gap' FROM following
+        WHERE previous_end + 1 < effective_start_date)
 SELECT customer_id, rule, count(*) AS row_count FROM offences GROUP BY ALL
 """
 
@@ -291,7 +330,8 @@ WHERE median_price > 0 AND (unit_price > median_price * 3 OR unit_price < median
 
 ORDER_LIFECYCLES = f"""
 WITH steps AS (
-    SELECT *, row_number() OVER sent > 1 AND status IS DISTINCT FROM lag(status) OVER sent AS changes
+    SELECT *, row_number() OVER sent > 1
+              AND status IS DISTINCT FROM lag(status) OVER sent AS changes
     FROM (SELECT DISTINCT * FROM order_updates)
     WINDOW sent AS (PARTITION BY order_id ORDER BY sent_at, update_id))
 SELECT order_id, count(*) AS message_count, min({utc("s.sent_at")}) AS first_sent_at,
@@ -351,6 +391,7 @@ reach(customer_id, member) AS (
     SELECT customer_id, customer_id FROM dim_customer
     UNION
     SELECT reach.customer_id, b.customer_id
-    FROM reach JOIN uses a ON a.customer_id = member JOIN uses b USING (address) WHERE address <> '')
+    FROM reach JOIN uses a ON a.customer_id = member JOIN uses b USING (address)
+    WHERE address <> '')
 SELECT customer_id, min(member) AS group_id, count(*) AS group_size FROM reach GROUP BY customer_id
 """

@@ -64,7 +64,8 @@ def retention(facts: DataFrame, dim_customer: DataFrame, dim_date: DataFrame) ->
     per_version = totals_by(dated(facts, dim_date), "customer_sk", month)
     # Both windows see one row per month.
     active = roll_up(per_version.join(dim_customer, "customer_sk"), "customer_id", "month")
-    active = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    first_month = F.min("month").over(Window.partitionBy("customer_id"))
+    active = active.withColumn("cohort_month", first_month)
     cohorts = roll_up(active, "cohort_month", "month", active_customers=F.count("*"))
     size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return cohorts.select(

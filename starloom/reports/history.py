@@ -40,7 +40,7 @@ def city_moves(dim_customer: DataFrame) -> DataFrame:
 
 
 def rebind_facts(facts: DataFrame, dim_customer: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """For each fact, the customer version valid on its order date beside the one it was loaded with."""
+    """Each fact's customer version as of its order date, beside the one it was loaded with."""
     placed = (
         facts.select("order_sk", "customer_sk", "date_sk")
         .join(dim_date.select("date_sk", "full_date"), "date_sk", "left")

@@ -9,7 +9,7 @@ from starloom.functions.calendar import month_name
 from starloom.functions.money import rupees
 from starloom.model import STATUSES
 from starloom.operators.joins import stack
-from starloom.reports.totals import category_totals, dated, roll_up, totals_by
+from starloom.reports.totals import dated, roll_up, totals_by
 
 # What summing over each axis of the cube adds to a row's level.
 CUBE_AXES = {"period": 4, "category": 2, "city": 1}
@@ -22,7 +22,8 @@ def rank_statuses(facts: DataFrame) -> DataFrame:
 
 def rank_categories(facts: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Orders and revenue per category, numbered from the highest revenue."""
-    return _ranked(category_totals(facts, dim_product).where("is_known"), "category", "revenue")
+    sold = totals_by(facts, "product_sk").join(dim_product, "product_sk")
+    return _ranked(roll_up(sold, "category"), "category", "revenue")
 
 
 def _ranked(totals: DataFrame, name: str, measure: str) -> DataFrame:
@@ -103,9 +104,9 @@ def cube(
 ) -> DataFrame:
     """Orders, exact distinct buyers and revenue by quarter, category and city, with all subtotals.
 
-    A plain cube with a distinct count shuffles eight copies of its input. Here each customer's cells
-    are brought together first. Their eight copies are then made and merged within the task, and the
-    distinct counts of different tasks simply add up.
+    A plain cube with a distinct count shuffles eight copies of its input. Here each customer's
+    cells are brought together first. Their eight copies are then made and merged within the task,
+    and the distinct counts of different tasks simply add up.
     """
     periods = dim_date.selectExpr("date_sk", "concat(year, '-Q', quarter) AS period")
     described = (

@@ -29,14 +29,16 @@ WITH described AS (
     FROM fact_orders JOIN dim_date USING (date_sk) JOIN dim_product USING (product_sk)
     JOIN dim_location USING (location_sk))
 SELECT grouping(period, category, city)::INT AS level, period, category, city,
-       count(*) AS order_count, count(DISTINCT customer_sk) AS unique_customers, {total()} AS revenue
+       count(*) AS order_count, count(DISTINCT customer_sk) AS unique_customers,
+       {total()} AS revenue
 FROM described GROUP BY CUBE (period, category, city) HAVING count(*) > 0
 """
 
 DAILY_SERIES = f"""
 WITH dated AS (FROM fact_orders JOIN dim_date USING (date_sk)),
 calendar AS (
-    SELECT unnest(generate_series(min(full_date), max(full_date), INTERVAL 1 DAY))::DATE AS full_date
+    SELECT unnest(generate_series(min(full_date), max(full_date), INTERVAL 1 DAY))::DATE
+               AS full_date
     FROM dated),
 days AS (
     SELECT full_date, count(order_sk) AS order_count, {exact_total()} AS amount
@@ -136,14 +138,16 @@ CUSTOMER_SCORES = f"""
 SELECT *,
        (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT
            AS recency_score,
-       (1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER ())::INT AS frequency_score,
+       (1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER ())::INT
+           AS frequency_score,
        (1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER ())::INT AS value_score
 FROM ({CUSTOMER_MEASURES})
 """
 
 COHORT_RETENTION = f"""
 WITH dated AS (
-    SELECT *, date_trunc('month', min(full_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+    SELECT *, date_trunc('month', min(full_date) OVER (PARTITION BY customer_id))::DATE
+                  AS cohort_month
     FROM fact_orders JOIN dim_customer USING (customer_sk) JOIN dim_date USING (date_sk)),
 sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM dated GROUP BY ALL)
 SELECT cohort_month, date_diff('month', cohort_month, full_date)::INT AS months_since,
@@ -154,7 +158,8 @@ FROM dated JOIN sizes USING (cohort_month) GROUP BY cohort_month, months_since,
 
 CUSTOMERS_AT_QUARTER_ENDS = """
 SELECT as_of_date, customer_id, customer_sk, customer_name, email, city
-FROM unnest(['2024-03-31', '2024-06-30', '2024-09-30', '2024-12-31', '2025-03-31', '2025-06-30']::DATE[])
+FROM unnest(['2024-03-31', '2024-06-30', '2024-09-30',
+             '2024-12-31', '2025-03-31', '2025-06-30']::DATE[])
      AS days(as_of_date)
 JOIN dim_customer
   ON as_of_date BETWEEN effective_start_date AND coalesce(effective_end_date, 'infinity')

@@ -24,13 +24,6 @@ def roll_up(totals: DataFrame, *keys: Column | str, **more: Column) -> DataFrame
     return totals.groupBy(*keys).agg(*(value.alias(name) for name, value in measures.items()))
 
 
-def category_totals(facts: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Totals and sold ``products`` per category, apart for products that aren't ``is_known``."""
-    known = dim_product.selectExpr("product_sk", "category", "true AS is_known")
-    sold = totals_by(facts, "product_sk").join(known, "product_sk", "left")
-    return roll_up(sold, "is_known", "category", products=F.count("product_sk"))
-
-
 def dated(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
     """The facts that have a calendar row, with its ``full_date``."""
     return facts.join(dim_date.select("date_sk", "full_date"), "date_sk")

@@ -30,13 +30,18 @@ class MissingInput(FileNotFoundError):
 
 
 def write_csv(rows: DataFrame, path: str) -> int:
-    """Write a data set, replacing an earlier one, and return its row count.
+    """Write a data set in the place of an earlier one, and return its row count.
 
-    Every part file has the header. Null becomes an empty field.
+    Every part file has the header, and null becomes an empty field. The earlier data set stays
+    until the new one is whole, and is then kept beside it under a name that ends in ``.replaced``.
     """
-    seen = Observation()
-    writer = rows.observe(seen, F.count("*").alias("rows")).write.mode("overwrite")
-    writer.options(**DIALECT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
+    target, seen = Location(rows.sparkSession, path), Observation()
+    draft = target.hidden_twin("draft")
+    writer = rows.observe(seen, F.count("*").alias("rows")).write
+    writer.options(**DIALECT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE).csv(draft.path)
+    if target.exists():
+        target.move_to(target.hidden_twin("replaced"))
+    draft.move_to(target)
     return seen.get["rows"]
 
 

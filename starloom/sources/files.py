@@ -21,6 +21,11 @@ class Location:
     def __truediv__(self, child: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{child}")
 
+    def hidden_twin(self, suffix: str) -> Location:
+        """An unused path next to this one and named after it, which Spark's readers pass over."""
+        parent, _, name = self.uri().rpartition("/")
+        return Location(self.spark, f"{parent}/_{name}.{uuid4().hex}.{suffix}")
+
     @cached_property
     def _handle(self) -> Any:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

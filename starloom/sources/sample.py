@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from starloom.model import (
     CUSTOMERS,
     MAX_ORDER_AGE_DAYS,
+    MAX_PRICE,
     MAX_QUANTITY,
+    MIN_PRICE,
     MIN_QUANTITY,
     ORDERS,
     PRODUCTS,
@@ -27,7 +29,6 @@ from starloom.model import (
 # The values and ranges that a sample is drawn from.
 CITIES = ("Hyderabad", "Mumbai", "Pune", "Bangalore", "Delhi", "Chennai", "Kolkata")
 CATEGORIES = ("Electronics", "Clothing", "Books", "Home", "Sports")
-MIN_PRICE, MAX_PRICE = 99, 9_999
 MAX_SIGNUP_AGE_DAYS = 730
 GIVEN_NAMES = ("Anvi", "Bodhi", "Charu", "Devan", "Esha", "Farid", "Gauri", "Hemal", "Ira", "Jai")
 FAMILY_NAMES = ("Amberkar", "Belvadi", "Corvane", "Dhavel", "Elwadi", "Fernik", "Gorvel", "Halden")

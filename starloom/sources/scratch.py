@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +11,10 @@ from starloom.sources.files import Location
 
 
 class Scratch(Location):
-    """A newly made folder under ``spark.checkpoint.dir``, removed when the application ends.
+    """A newly made folder under ``spark.checkpoint.dir``.
 
-    These are the only folders that the library ever removes.
+    It is removed at the end of its ``with`` block, or else when the application ends. These are the
+    only folders that the library ever removes.
     """
 
     def __init__(self, spark: SparkSession):
@@ -23,23 +22,18 @@ class Scratch(Location):
         self.make_folder()
         self._system.deleteOnExit(self._handle)
 
-    def hold(self, rows: DataFrame) -> DataFrame:
-        """Write the rows here and read them back."""
-        rows.write.mode("append").parquet(self.path)
-        return self.spark.read.schema(rows.schema).parquet(self.path)
+    def __enter__(self) -> Scratch:
+        return self
 
-    def remove(self) -> None:
+    def __exit__(self, *_: object) -> None:
         self._system.delete(self._handle, True)
         self._system.cancelDeleteOnExit(self._handle)
 
-
-def _shared_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return tempfile.gettempdir()
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Write the rows to a new table in here and read them back."""
+        path = (self / uuid4().hex).path
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,11 +45,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).hold(rows)
 
 
-@contextmanager
-def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but read back through ``spark`` and removed after the block."""
-    scratch = Scratch(spark)
-    try:
-        yield scratch.hold(rows)
-    finally:
-        scratch.remove()
+def _shared_folder(spark: SparkSession) -> str:
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return tempfile.gettempdir()

@@ -1,4 +1,4 @@
-"""Reading a snapshot: a folder that holds each table as ``<name>.parquet``, or a warehouse."""
+"""Snapshots: folders with each table as ``<name>.parquet``. A warehouse can be read like one."""
 
 from __future__ import annotations
 
@@ -9,10 +9,10 @@ from starloom.sources.files import Location
 from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Table, Warehouse
 
-# Parquet bytes that are worth a task of their own when every row needs parsing, and the bytes
-# that a scan gives to one task when it has enough.
+# Parquet bytes that are worth a task of their own when every row needs parsing, and the usual
+# limit of a row group, which a scan can't split.
 SMALLEST_SHARE = 256 * 1024
-FULL_SHARE = 128 * 1024 * 1024
+ROW_GROUP_LIMIT = 128 * 1024 * 1024
 
 
 def read_table(
@@ -20,8 +20,8 @@ def read_table(
 ) -> DataFrame:
     """Read one table with its declared schema.
 
-    Pass ``spread`` ahead of costly work per row. An input whose files and row groups would leave
-    most cores idle is then dealt out over them; a large one is never shuffled for this.
+    Pass ``spread`` ahead of costly work per row. An input so small that it may be a single row
+    group is then dealt out over the cores; a larger one is never shuffled for this.
     """
     file = _exported(spark, folder, spec)
     if not file.exists():
@@ -30,9 +30,8 @@ def read_table(
     if not spread:
         return rows
     files, size = file.usage()
-    busy = max(files, size // FULL_SHARE, 1)
-    worthwhile = min(spark.sparkContext.defaultParallelism, size // SMALLEST_SHARE)
-    return rows.repartition(worthwhile) if worthwhile >= 2 * busy else rows
+    tasks = min(spark.sparkContext.defaultParallelism, size // SMALLEST_SHARE)
+    return rows.repartition(tasks) if size <= ROW_GROUP_LIMIT and tasks > 2 * files else rows
 
 
 def read_tables(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFrame]:
@@ -44,16 +43,32 @@ def read_feeds(spark: SparkSession, folder: str, spread: bool = False) -> dict[D
     return {dataset: read_table(spark, folder, dataset.feed, spread) for dataset in DATASETS}
 
 
-def trial_warehouse(spark: SparkSession, folder: str, *specs: TableSpec) -> Warehouse:
-    """A warehouse in scratch space that starts with these tables of the snapshot.
+def write_table(rows: DataFrame, folder: str, spec: TableSpec) -> None:
+    """Add a table to a snapshot folder. Fails if the folder has it already."""
+    rows.select(*spec.columns).write.parquet(_exported(rows.sparkSession, folder, spec).path)
+
+
+def adopt_tables(warehouse: Warehouse, folder: str, *specs: TableSpec) -> None:
+    """Start these tables of a warehouse, which must not exist yet, from those of the snapshot.
 
-    No rows are copied, and loading it leaves the snapshot as it is.
+    No rows are copied, and loading the warehouse leaves the snapshot as it is.
     """
-    warehouse = Warehouse(spark, Scratch(spark).path)
-    for spec in specs:
+    spark, tables = warehouse.spark, [warehouse.table(spec) for spec in specs]
+    if existing := [table.spec.name for table in tables if table.version]:
+        raise FileExistsError(f"{warehouse.folder} already has {', '.join(existing)}")
+
+    def paths(spec: TableSpec) -> list[str]:
         file = _exported(spark, folder, spec)
-        paths = [file.path] if file.exists() else _stored(spark, folder, spec).paths()
-        warehouse.table(spec).adopt(paths)
+        return [file.path] if file.exists() else _stored(spark, folder, spec).paths()
+
+    for table, found in zip(tables, [paths(spec) for spec in specs]):
+        table.adopt(found)
+
+
+def trial_warehouse(spark: SparkSession, folder: str, *specs: TableSpec) -> Warehouse:
+    """A warehouse in scratch space that starts with these tables of the snapshot."""
+    warehouse = Warehouse(spark, Scratch(spark).path)
+    adopt_tables(warehouse, folder, *specs)
     return warehouse
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
+from copy import copy
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -104,22 +105,38 @@ class Warehouse:
 
 
 class Table:
-    """A table at the version that was newest when it was opened or last written through here."""
+    """A table at one version: by default the newest, and after a write the one that it made."""
 
-    def __init__(self, warehouse: Warehouse, spec: TableSpec):
+    def __init__(self, warehouse: Warehouse, spec: TableSpec, version: int | None = None):
         self.warehouse = warehouse
         self.spec = spec
         self.home = warehouse.root / spec.layer / spec.name
         self._commits = self.home / "_commits"
-        self.version = self._commits.count("*.json")
+        self.version = self._commits.count("*.json") if version is None else version
         self._head = Commit()
         if self.version:
             self._head = Commit(**(self._commits / _commit_name(self.version)).read_json())
 
+    def before_load(self) -> Table:
+        """The table as the running load found it, also if an earlier attempt has written it."""
+        table = copy(self)
+        while table._has_had_load:
+            table = Table(self.warehouse, self.spec, table.version - 1)
+        return table
+
     def mark(self, name: str, default: Any = None) -> Any:
+        """A value that was committed together with the rows, such as a job's position."""
         return self._head.marks.get(name, default)
 
+    def last_key(self) -> int:
+        """The highest surrogate key given out. All later ones lie above it."""
+        if self._head.last_key is None:
+            highest = self.read().agg(F.max(self.spec.identity)).first()[0]
+            self._head = replace(self._head, last_key=highest or 0)
+        return self._head.last_key
+
     def partitions(self) -> set[str]:
+        """The partition values that have rows, as text."""
         return {partition for partition in self._head.folders.values() if partition is not None}
 
     def paths(self, partitions: Collection[str] | None = None) -> list[str]:
@@ -156,6 +173,7 @@ class Table:
             self.version = 1
 
     def append(self, rows: DataFrame) -> Written:
+        """Add ``rows`` in one commit, with defaults and new keys as in :meth:`replace`."""
         return self.replace(rows, partitions=())
 
     def replace(
@@ -183,12 +201,17 @@ class Table:
         log.info("%s.%s: %s", self.spec.layer, self.spec.name, written)
         return written
 
-    def adopt(self, paths: Sequence[str], append: bool = False) -> None:
-        """Take existing Parquet files as the table's rows, without copying or changing them."""
+    def adopt(
+        self, paths: Sequence[str], append: bool = False, last_key: int | None = None
+    ) -> None:
+        """Take existing Parquet files as the table's rows, without copying or changing them.
+
+        Unless ``last_key`` is given, it is looked up in the rows when it is first needed.
+        """
         if self._skips_repeated_load():
             return
         adopted = {Location(self.warehouse.spark, path).uri(): None for path in paths}
-        self._commit(Commit({**(self._head.folders if append else {}), **adopted}, last_key=None))
+        self._commit(Commit({**(self._head.folders if append else {}), **adopted}, last_key))
 
     def compact(self) -> Written:
         """Rewrite the table into few, evenly sized files, as is due after many small appends."""
@@ -198,12 +221,15 @@ class Table:
     def _is_partitioned(self) -> bool:
         return self.spec.partition is not None and None not in self._head.folders.values()
 
-    def _skips_repeated_load(self) -> bool:
+    @property
+    def _has_had_load(self) -> bool:
         load = self.warehouse.load
-        if load is None or self.mark(load.job) != load.position:
-            return False
-        load.skipped.add(self.spec.name)
-        return True
+        return load is not None and self.mark(load.job) == load.position
+
+    def _skips_repeated_load(self) -> bool:
+        if self._has_had_load:
+            self.warehouse.load.skipped.add(self.spec.name)
+        return self._has_had_load
 
     def _partition_value(self) -> Column:
         return F.expr(self.spec.partition).cast("string")
@@ -217,11 +243,6 @@ class Table:
             )
         )
 
-    def _last_key(self) -> int:
-        if self._head.last_key is not None:
-            return self._head.last_key
-        return self.read().agg(F.max(self.spec.identity)).first()[0] or 0
-
     def _write(self, rows: DataFrame) -> tuple[dict[str, str | None], Written, int]:
         """Write a new folder and return its parts, its row counts and the highest key."""
         rows = self._conform(rows, CHANGE)
@@ -233,7 +254,7 @@ class Table:
         # run again replaces its whole output, so no key can come twice and no row count double.
         key, last_key = self.spec.identity, 0
         if key:
-            last_key = self._last_key()
+            last_key = self.last_key()
             if last_key >= KEY_LIMIT:
                 raise OverflowError(f"{self.spec.name} has used up its surrogate keys")
             new_key = F.monotonically_increasing_id() + (last_key + 1)

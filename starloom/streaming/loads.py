@@ -22,11 +22,11 @@ from starloom.model import (
 )
 from starloom.operators.dedup import greatest_per_key
 from starloom.operators.history import START, scd2_replay
-from starloom.operators.joins import having_key, lacking_key, lookup, stack
+from starloom.operators.joins import having_key, stack
 from starloom.plans import gold
 from starloom.plans.bronze import land_json
 from starloom.plans.silver import type_fields
-from starloom.sources.scratch import materialized
+from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.runtime import StreamJob
 from starloom.streaming.state import first_sightings, new_leaders
@@ -41,7 +41,7 @@ def ingest_records(warehouse: Warehouse, records: DataFrame) -> StreamJob:
 
 
 def stage_orders(warehouse: Warehouse, order_feed: DataFrame) -> StreamJob:
-    """Type arriving orders and append those to staging that it has never held."""
+    """Type arriving orders and append each distinct row to staging when it first arrives."""
     unseen = first_sightings(type_fields(order_feed, ORDERS))
     return StreamJob("stage_orders", warehouse, unseen, _append_orders)
 
@@ -58,7 +58,8 @@ def upsert_facts(warehouse: Warehouse, order_log: DataFrame) -> StreamJob:
 
 def _replace_orders(warehouse: Warehouse, batch: DataFrame) -> None:
     versions = warehouse.read(DIM_CUSTOMER).where("is_current")
-    with materialized(warehouse.spark, batch) as orders:
+    with Scratch(warehouse.spark) as scratch:
+        orders = scratch.hold(batch)
         facts = gold.resolve_messages(
             orders, versions, warehouse.read(DIM_PRODUCT), warehouse.read(DIM_LOCATION)
         )
@@ -72,30 +73,31 @@ def version_customers(warehouse: Warehouse, customer_log: DataFrame) -> StreamJo
     it, and all messages since, and works out afresh the history of each customer that a batch
     mentions. While it runs, it must be the dimension's only writer.
     """
-    baseline = warehouse.table(CUSTOMER_BASELINE)
+    baseline, dimension = warehouse.table(CUSTOMER_BASELINE), warehouse.table(DIM_CUSTOMER)
     if not baseline.version:
-        baseline.adopt(warehouse.table(DIM_CUSTOMER).paths())
+        baseline.adopt(dimension.paths(), last_key=dimension.last_key())
     identified = customer_log.where(is_filled("customer_id"))
     return StreamJob("version_customers", warehouse, identified, _rework_histories)
 
 
 def _rework_histories(warehouse: Warehouse, batch: DataFrame) -> None:
-    messages, dimension = warehouse.table(CUSTOMER_MESSAGES), warehouse.table(DIM_CUSTOMER)
-    messages.append(batch)
-
-    def mentioned(rows: DataFrame) -> DataFrame:
-        return having_key(rows, batch, "customer_id")
-
-    dated = mentioned(messages.read()).withColumn("day", utc_day("sent_at"))
-    changes = gold.as_versions(greatest_per_key(dated, ["customer_id", "day"], MESSAGE_ORDER), "day")
-    baseline = warehouse.read(CUSTOMER_BASELINE)
-    reworked = scd2_replay(mentioned(baseline), changes, "customer_id", TRACKED_COLUMNS, "day")
-
-    # A version that an earlier batch opened keeps its key, since facts may point to it by now.
-    last_old_key = baseline.agg(F.max("customer_sk")).scalar()
-    opened = dimension.read().where(F.coalesce(F.col("customer_sk") > last_old_key, F.lit(True)))
-    keys = opened.select("customer_id", START, F.col("customer_sk").alias("given_sk"))
-    rekeyed = lookup(reworked, keys, ["customer_id", START], "left").withColumn(
-        "customer_sk", F.coalesce("customer_sk", "given_sk")
+    messages, baseline, dimension = map(
+        warehouse.table, (CUSTOMER_MESSAGES, CUSTOMER_BASELINE, DIM_CUSTOMER)
     )
-    dimension.replace(stack([lacking_key(dimension.read(), batch, "customer_id"), rekeyed]))
+    messages.append(batch)
+    dated = having_key(messages.read(), batch, "customer_id").withColumn("day", utc_day("sent_at"))
+    last_per_day = greatest_per_key(dated, ["customer_id", "day"], MESSAGE_ORDER)
+
+    with Scratch(warehouse.spark) as scratch:
+        changes = scratch.hold(gold.as_versions(last_per_day, "day"))
+        mentioned = baseline.read().join(changes, "customer_id", "left_semi")
+        reworked = scd2_replay(mentioned, changes, "customer_id", TRACKED_COLUMNS, "day")
+
+        # A version that an earlier batch opened keeps its key, since facts may point to it by now.
+        opened = dimension.read().where(F.col("customer_sk") > baseline.last_key())
+        keys = opened.select("customer_id", START, F.col("customer_sk").alias("given_sk"))
+        rekeyed = reworked.join(keys, ["customer_id", START], "left").withColumn(
+            "customer_sk", F.coalesce("customer_sk", "given_sk")
+        )
+        others = dimension.read().join(changes, "customer_id", "left_anti")
+        dimension.replace(stack([others, rekeyed]))

@@ -17,7 +17,7 @@ from starloom.functions.text import is_filled
 from starloom.model import CLOSING_STATUSES, DIM_CUSTOMER, MESSAGE_HEADER, TableSpec
 from starloom.operators.joins import lacking_key, stack
 from starloom.operators.sequences import with_running
-from starloom.sources.scratch import materialized
+from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.runtime import StreamJob
 
@@ -84,7 +84,8 @@ def watch_deadlines(warehouse: Warehouse, order_log: DataFrame) -> StreamJob:
 
 def _update_deadlines(warehouse: Warehouse, batch: DataFrame) -> None:
     table = warehouse.table(ORDER_DEADLINES)
-    with materialized(warehouse.spark, batch) as orders:
+    with Scratch(warehouse.spark) as scratch:
+        orders = scratch.hold(batch)
         clock = orders.agg(F.greatest(F.max("last_heard"), F.lit(table.mark("clock")))).first()[0]
         has_passed = F.unix_micros("deadline") < F.lit(clock)
 
@@ -147,7 +148,8 @@ def _match(messages: DataFrame) -> DataFrame:
     An order takes its turn at the start of its window, when it has seen all records from there on.
     """
     is_order = F.col("is_order")
-    turn = F.when(is_order, plus_seconds("sent_at", -CUSTOMER_WAIT_LIMIT)).otherwise(F.col("sent_at"))
+    window_start = plus_seconds("sent_at", -CUSTOMER_WAIT_LIMIT)
+    turn = F.when(is_order, window_start).otherwise(F.col("sent_at"))
     swept = with_running(
         messages,
         ["customer_id"],

@@ -17,7 +17,8 @@ CUSTOMER_IDS = ["", " ", "C1", "é", "
 PRODUCT_IDS = ["", "p1", *(f"P{n}" for n in range(10))]
 ORDER_IDS = ["", "O1", "￿", "😀", *(f"o{n}" for n in range(90))]
 NAMES = [
-    *(None, "", " ", "Asha", "asha ", "ASHA", "Asa", "Ashá", "Ash😀", "sAha", "A", "B", "#1", "\\N"),
+    *(None, "", " ", "Asha", "asha ", "ASHA", "Asa", "Ashá", "Ash😀", "sAha", "A", "B"),
+    *("#1", "\\N"),
     *('Rao, "Ravi"', '"', '""', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf", "cr\ronly", "\n"),
     *("nul\0", "﻿mark", "\ttab", "x" * 200, "x" * 64 + "y" + "x" * 135, "x" * 199, "null"),
 ]
@@ -127,7 +128,8 @@ def tables(seed: int) -> dict[str, list[tuple]]:
             for key in product_keys
         ],
         "dim_location": [
-            (key, city, None, "INDIA") for key, city in zip(location_keys, ["Pune", "Goa", "", "Kota"])
+            (key, city, None, "INDIA")
+            for key, city in zip(location_keys, ["Pune", "Goa", "", "Kota"])
         ],
         "dim_date": [
             (date_keys[day], day, f"{day:%a}", f"{day:%b}", (day.month + 2) // 3, day.year)

@@ -35,7 +35,7 @@ ARROW_TYPES = {
 def arrow_table(columns, rows) -> pa.Table:
     """Rows are tuples in column order, or dicts that leave the other columns null."""
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns.items()])
-    records = [row if isinstance(row, dict) else dict(zip(columns, row, strict=True)) for row in rows]
+    records = [it if isinstance(it, dict) else dict(zip(columns, it, strict=True)) for it in rows]
     return pa.Table.from_pylist(records, schema)
 
 

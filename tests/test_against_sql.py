@@ -38,16 +38,19 @@ EXACT = {
     plans.fact_repeat_removal: plans_sql.KEPT_AND_REMOVED_FACTS,
     plans.dim_date_fill: plans_sql.FILLED_CALENDAR,
     plans.fact_reject_recovery: plans_sql.RECOVERED_FACTS,
+    plans.gold_share_export: plans_sql.MASKED_CUSTOMERS,
     quality.delivery_completeness: quality_sql.DELIVERY_COMPLETENESS,
     quality.source_key_uniqueness: quality_sql.KEY_PROBLEMS,
     quality.silver_cast_rejects: quality_sql.UNREADABLE_VALUES,
     quality.feed_column_profile: quality_sql.COLUMN_PROFILE,
     quality.order_rule_violations: quality_sql.RULE_VIOLATIONS,
     quality.customer_rule_violations: quality_sql.CUSTOMER_VIOLATIONS,
+    quality.product_rule_violations: quality_sql.PRODUCT_VIOLATIONS,
     quality.bronze_schema_drift: quality_sql.SCHEMA_DRIFT,
     quality.customer_change_kinds: quality_sql.CUSTOMER_CHANGES,
     quality.product_change_kinds: quality_sql.PRODUCT_CHANGES,
     quality.order_change_kinds: quality_sql.ORDER_CHANGES,
+    quality.order_mix_drift: quality_sql.ORDER_MIX,
     quality.category_restatement: quality_sql.CATEGORY_MOVES,
     quality.fact_rejects: quality_sql.REJECTED_ORDERS,
     quality.layer_count_check: quality_sql.LAYER_COUNTS,

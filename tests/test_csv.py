@@ -46,6 +46,18 @@ def test_writing_again_replaces_the_data_set_even_with_nothing(spark, tmp_path):
     assert read.columns == ["a", "b"] and read.count() == 0
 
 
+def test_an_earlier_data_set_outlasts_a_failed_write_and_is_kept_once_replaced(spark, tmp_path):
+    path, first = str(tmp_path / "orders.csv"), frame(spark, "a string", [("first",)])
+    write_csv(first, path)
+    with pytest.raises(Exception, match="broken"):
+        write_csv(first.selectExpr("string(raise_error('broken')) AS a"), path)
+    assert rows(read_csv(spark, path)) == [("first",)]
+
+    write_csv(frame(spark, "a string", [("second",)]), path)
+    assert rows(read_csv(spark, path)) == [("second",)]
+    assert any("first" in part.read_text() for part in tmp_path.glob("*.replaced/*.csv"))
+
+
 def test_empty_fields_can_be_read_as_null(spark, tmp_path):
     (tmp_path / "in.csv").write_text("a,b\n,x\n")
     assert rows(read_csv(spark, str(tmp_path), empty_as_null=True)) == [(None, "x")]
@@ -69,7 +81,8 @@ def test_uploads_are_landed_as_a_plain_reader_reads_them(spark, snapshot):
         for number, values in enumerate(lines[1:], 1):
             surplus = max(len(values) - len(lines[0]), 0)
             for name, value in zip(lines[0], values + [None] * len(lines[0])):
-                expected.append((file["file_id"], file["source_file"], number, name, value, surplus))
+                origin = file["file_id"], file["source_file"], number
+                expected.append((*origin, name, value, surplus))
     assert_same(queries.bronze_load_any_header(spark, snapshot), expected)
 
 

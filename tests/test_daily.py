@@ -20,9 +20,9 @@ from starloom.model import (
 from starloom.plans import gold
 from starloom.plans.daily import STEPS, StepFailed, run_daily
 from starloom.plans.extract import write_delivery
-from starloom.quality import deliveries, integrity
+from starloom.quality import deliveries, integrity, rules
 from starloom.sources.sample import SampleDelivery
-from starloom.sources.snapshot import read_feeds, trial_warehouse
+from starloom.sources.snapshot import read_feeds, read_table, trial_warehouse
 from tests.support import rows
 
 DAY = date(2025, 7, 1)
@@ -33,7 +33,9 @@ def contents(warehouse):
     return {spec.name: rows(warehouse.read(spec).drop(*free)) for spec in DAILY_TABLES}
 
 
-def test_a_run_that_fails_twice_ends_like_one_that_never_did(spark, snapshots, tmp_path, monkeypatch):
+def test_a_run_that_fails_twice_ends_like_one_that_never_did(
+    spark, snapshots, tmp_path, monkeypatch
+):
     folder, inputs = snapshots["awkward"], str(tmp_path)
     smooth, rough = (trial_warehouse(spark, folder, *STAR_TABLES) for _ in range(2))
     counts = run_daily(spark, inputs, smooth.folder, DAY, feeds=read_feeds(spark, folder))
@@ -62,11 +64,8 @@ def test_days_accumulate_and_a_rerun_adds_nothing(spark, warehouse, tmp_path):
         return contents(warehouse)
 
     first = run(DAY)
-    assert [len(first[name]) for name in ("dim_customer", "stg_orders", "fact_orders")] == [
-        300,
-        1000,
-        1000,
-    ]
+    sizes = [len(first[name]) for name in ("dim_customer", "stg_orders", "fact_orders")]
+    assert sizes == [300, 1000, 1000]
     second = run(date(2025, 7, 2), city=F.lit("Pune"))
     movers = sum(version[3] != "Pune" for version in first["dim_customer"])
     assert len(second["dim_customer"]) == 300 + movers
@@ -101,9 +100,11 @@ def test_samples_are_repeatable_and_keep_the_sources_rules(spark):
     assert rows(feeds[ORDERS]) != rows(replace(sample, seed=6).feeds(spark)[ORDERS])
     assert deliveries.key_problems(feeds).count() == 0
     assert deliveries.unreadable_rows(feeds).count() == 0
-    assert deliveries.rule_violations(feeds[ORDERS], feeds[PRODUCTS], DAY).count() == 0
-    resolved = feeds[ORDERS].join(feeds[CUSTOMERS], "customer_id").join(feeds[PRODUCTS], "product_id")
-    assert resolved.count() == 20_000
+    assert rules.order_violations(feeds[ORDERS], feeds[PRODUCTS], DAY).count() == 0
+    assert rules.product_violations(feeds[PRODUCTS]).count() == 0
+    assert rules.customer_violations(feeds[CUSTOMERS], DAY).count() == 0
+    placed = feeds[ORDERS].join(feeds[CUSTOMERS], "customer_id")
+    assert placed.join(feeds[PRODUCTS], "product_id").count() == 20_000
 
 
 def test_the_command_line_makes_loads_and_reports(spark, warehouse, tmp_path, capsys):
@@ -114,3 +115,14 @@ def test_the_command_line_makes_loads_and_reports(spark, warehouse, tmp_path, ca
     assert warehouse.read(DIM_CUSTOMER).first().effective_start_date == date(2025, 7, 3)
     cli.main(["query", "status_breakdown", warehouse.folder, "--output", report])
     assert spark.read.parquet(report).agg(F.sum("order_count")).first()[0] == 77
+
+
+def test_a_star_schema_comes_out_as_it_was_moved_in(spark, snapshots, warehouse, tmp_path):
+    original, exported = snapshots["awkward"], str(tmp_path / "out")
+    cli.main(["adopt", original, warehouse.folder])
+    with pytest.raises(FileExistsError, match="fact_orders"):
+        cli.main(["adopt", snapshots["empty"], warehouse.folder])
+    cli.main(["compact", warehouse.folder])
+    cli.main(["export", warehouse.folder, exported, "--unmasked"])
+    for spec in STAR_TABLES:
+        assert rows(read_table(spark, exported, spec)) == rows(read_table(spark, original, spec))

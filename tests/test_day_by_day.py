@@ -3,13 +3,25 @@
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
-
-from starloom.model import CUSTOMER_UPDATES, DIM_DATE, ORDER_UPDATES, RUN_SUMMARY, STAR_TABLES
+from functools import partial
+
+import pytest
+
+from starloom.model import (
+    CUSTOMER_UPDATES,
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_LOCATION,
+    FACT_ORDERS,
+    ORDER_UPDATES,
+    RUN_SUMMARY,
+    STAR_TABLES,
+)
 from starloom.plans.backfill import backfill
 from starloom.plans.queries import daily_backfill
 from starloom.sources.snapshot import read_tables, trial_warehouse
 from starloom.streaming.queries import stream_customer_scd2
-from tests.support import assert_same, records, stored, without_new_keys
+from tests.support import assert_same, records, rows, stored, without_new_keys
 
 
 def last_messages_by_day(folder, log, key):
@@ -20,7 +32,8 @@ def last_messages_by_day(folder, log, key):
 
 
 def apply_customer(versions, message, day):
-    own = [it for it in versions if it["customer_id"] == message["customer_id"] and it["is_current"]]
+    customer = message["customer_id"]
+    own = [it for it in versions if it["customer_id"] == customer and it["is_current"]]
     for version in own:
         compared = [(version[name], message[name]) for name in ("email", "city")]
         if any(None not in pair and pair[0] != pair[1] for pair in compared):
@@ -106,6 +119,40 @@ def test_backfill_resumes_after_the_last_finished_day(spark, snapshots):
     assert ordered_on <= {day["full_date"] for day in records(warehouse.read(DIM_DATE))}
 
 
+def backfilled(spark, folder, *attempts):
+    """What a warehouse holds, apart from keys and write times, after these calls on it."""
+    warehouse = trial_warehouse(spark, folder, *STAR_TABLES)
+    for attempt in attempts:
+        attempt(warehouse, *read_tables(spark, folder, CUSTOMER_UPDATES, ORDER_UPDATES))
+    tables = {spec: warehouse.read(spec) for spec in (*STAR_TABLES, RUN_SUMMARY)}
+    for spec in (DIM_CUSTOMER, DIM_LOCATION):
+        tables[FACT_ORDERS] = tables[FACT_ORDERS].join(tables[spec], spec.identity, "left")
+    free = ("order_sk", "customer_sk", "location_sk", "created_at")
+    return {spec.name: rows(table.drop(*free).collect()) for spec, table in tables.items()}
+
+
+@pytest.fixture(scope="module")
+def in_one_pass(spark, snapshots):
+    return backfilled(spark, snapshots["awkward"], backfill)
+
+
+def test_one_day_at_a_time_stores_what_one_pass_does(spark, snapshots, in_one_pass):
+    day_by_day = partial(backfill, days_per_pass=1)
+    assert backfilled(spark, snapshots["awkward"], day_by_day) == in_one_pass
+
+
+@pytest.mark.parametrize("broken", ["_added_facts", "store_figures"])
+def test_a_pass_that_failed_half_way_is_completed(
+    spark, snapshots, in_one_pass, monkeypatch, broken
+):
+    def failing(*arguments):
+        with monkeypatch.context() as patch, pytest.raises(TypeError):
+            patch.setattr(f"starloom.plans.backfill.{broken}", None)
+            backfill(*arguments, days_per_pass=3)
+
+    assert backfilled(spark, snapshots["awkward"], failing, backfill) == in_one_pass
+
+
 def test_streamed_customer_history(spark, snapshot):
     versions = stored(snapshot, "dim_customer")
     old_keys = [version["customer_sk"] for version in versions]

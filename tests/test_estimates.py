@@ -12,7 +12,7 @@ def test_unique_counts(spark, snapshot):
         snapshot,
         """SELECT period, count(*), count(DISTINCT customer_sk), count(DISTINCT product_sk)
            FROM fact_orders JOIN dim_date USING (date_sk),
-                unnest([strftime(full_date, '%Y-%m'), strftime(full_date, '%Y'), 'all']) AS p(period)
+                unnest([strftime(full_date, '%Y-%m'), strftime(full_date, '%Y'), 'all']) p(period)
            GROUP BY ALL""",
     )
     found = queries.approx_unique_counts(spark, snapshot)

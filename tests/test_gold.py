@@ -2,6 +2,8 @@
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from starloom.model import (
     CUSTOMERS,
     DATASETS,
@@ -139,8 +141,9 @@ def test_totals_are_the_same_however_often_and_late_a_log_is_applied(spark, snap
 
 
 def test_key_figures_of_no_facts(warehouse):
-    figures = key_figures(warehouse.read(FACT_ORDERS), warehouse.read(DIM_PRODUCT))
-    assert rows(figures) == [(0, 0.0, 0, 0, "N/A", 0.0, "")]
+    tables = warehouse.read(FACT_ORDERS), warehouse.read(DIM_PRODUCT)
+    figures = key_figures(*tables, {JAN_1: F.lit(True)})
+    assert rows(figures) == [(JAN_1, 0, 0.0, 0, 0, "N/A", 0.0, "")]
 
 
 def test_key_figures_break_ties_by_name_with_null_last(spark):
@@ -155,14 +158,20 @@ def test_key_figures_break_ties_by_name_with_null_last(spark):
         "pending: 1,000 orders (INR 0.00) | Z: 1 orders (INR 1,234.50)"
         " | it's: 1 orders (INR 1,234.50) | None: 1 orders (INR 1,234.50)"
     )
-    assert rows(key_figures(facts, products)) == [(1003, 3703.5, 2, 4, "a", 1234.5, line)]
+    figures = key_figures(facts, products, {JAN_1: F.lit(True), FEB_1: F.isnull("status")})
+    assert rows(figures) == [
+        (JAN_1, 1003, 3703.5, 2, 4, "a", 1234.5, line),
+        (FEB_1, 1, 1234.5, 1, 1, "None", 1234.5, "None: 1 orders (INR 1,234.50)"),
+    ]
 
 
 def test_a_rerun_replaces_only_its_own_summary(spark, warehouse):
     store_summary(warehouse, JAN_1)
     store_summary(warehouse, FEB_1)
     untouched = summary_for(warehouse, FEB_1).first()
-    store_summary(warehouse, JAN_1, frame(spark, FACT_ORDERS, [{"total_amount": 5.0}]))
+    sale = frame(spark, FACT_ORDERS, [{"date_sk": 20250101, "total_amount": 5.0}])
+    warehouse.table(FACT_ORDERS).append(sale)
+    store_summary(warehouse, JAN_1)
     restated = summary_for(warehouse, JAN_1).first()
     assert restated.total_revenue == 5.0 and restated.created_at > untouched.created_at
     assert warehouse.read(RUN_SUMMARY).orderBy("run_date").collect() == [restated, untouched]

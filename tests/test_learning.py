@@ -57,7 +57,8 @@ def test_forecast_is_the_least_squares_fit(spark, snapshot):
     for category in {category for category, _ in revenue}:
         series = [revenue.get((category, first + timedelta(n)), 0) for n in range(length)]
         fitted = design @ np.linalg.lstsq(design[:length], series)[0]
-        expected |= {(category, first + timedelta(n)): fitted[n] for n in range(length, length + 28)}
+        for ahead in range(length, length + 28):
+            expected[category, first + timedelta(ahead)] = fitted[ahead]
     found = {row[:2]: row[2] for row in rows(queries.revenue_forecast(spark, snapshot))}
     assert found == pytest.approx(expected, rel=1e-8, abs=1e-6)
 
@@ -92,7 +93,8 @@ def test_segments_are_tight(spark, data_dir, scale):
 
 
 def test_every_product_gets_a_known_category(spark, snapshot):
-    found, products = rows(queries.product_category_fill(spark, snapshot)), stored(snapshot, "dim_product")
+    found = rows(queries.product_category_fill(spark, snapshot))
+    products = stored(snapshot, "dim_product")
     assert_same([row[:2] for row in found], [(it["product_sk"], it["category"]) for it in products])
     assert {row[2] for row in found} <= {it["category"] for it in products if it["category"]}
 
@@ -132,12 +134,14 @@ def test_recommendations_are_the_top_of_the_whole_catalogue(spark, snapshot):
         }
         best = sorted(weights, key=lambda product: (-weights[product], product))[:5]
         for position, product in enumerate(best, 1):
-            expected.append((customer, position, product, weights[product] / (len(products) + general)))
+            chance = weights[product] / (len(products) + general)
+            expected.append((customer, position, product, chance))
     assert_same(queries.product_recommendations(spark, snapshot), expected)
 
 
 def test_recommendations_foresee_later_orders_better_than_best_sellers(spark, data_dir):
-    facts, *dimensions = read_tables(spark, data_dir / "sf0.1", FACT_ORDERS, DIM_CUSTOMER, DIM_PRODUCT)
+    folder = data_dir / "sf0.1"
+    facts, *dimensions = read_tables(spark, folder, FACT_ORDERS, DIM_CUSTOMER, DIM_PRODUCT)
     earlier = recommendations.purchases(facts.where("date_sk < 20250401"), *dimensions)
     known = {row[:2] for row in rows(earlier)}
     later = {row[:2] for row in rows(recommendations.purchases(facts, *dimensions))} - known

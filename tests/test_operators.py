@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 from itertools import accumulate, combinations, pairwise
 
 import pytest
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from starloom.operators.baskets import frequent_pairs
 from starloom.operators.components import connected_components
+from starloom.operators.history import END, START
+from starloom.operators.intervals import with_valid_version
 from starloom.operators.ranking import with_position
 from starloom.operators.sequences import exact_quantiles, with_previous, with_running
 from starloom.operators.similarity import near_pairs
@@ -23,8 +26,9 @@ def rng():
 
 def sequences(rng):
     """Per key, null included, values at distinct steps in order."""
+    values = [None, *range(-3, 9)]
     return {
-        key: [(step, rng.choice([None, *range(-3, 9)])) for step in sorted(rng.sample(range(300), n))]
+        key: [(step, rng.choice(values)) for step in sorted(rng.sample(range(300), n))]
         for key, n in (("hot", 200), (None, 20), ("one", 1))
     }
 
@@ -143,3 +147,21 @@ def test_frequent_pairs_are_the_same_wherever_crowding_begins(spark, rng, crowde
     ]
     purchases = frame(spark, "buyer string, day bigint, item string", bought)
     assert_same(frequent_pairs(purchases, 2, 90, crowded_items), expected)
+
+
+def test_the_valid_version_is_found_among_very_many(spark, rng):
+    days = [date(2025, 1, 1) + timedelta(n) for n in range(150)]
+    versions = [("few", days[9], None, -1), ("few", days[70], days[71], -2)]
+    for number in range(600):
+        start = rng.choice(days[5:60] + days[80:140])
+        versions.append(("hot", start, start + timedelta(rng.randrange(-1, 12)), number))
+
+    def valid(key, day):
+        own = [it for it in versions if it[0] == key and it[1] <= day <= (it[2] or day)]
+        return max(own, key=lambda it: (it[1], it[3]))[3] if own else None
+
+    wanted = [(key, day) for key in ("hot", "few", "unknown") for day in days]
+    asked = frame(spark, "key string, day date", wanted)
+    history = frame(spark, f"key string, {START} date, {END} date, number int", versions)
+    found = with_valid_version(asked, history, asked, "key", "day", ["number"])
+    assert_same(found.select("key", "day", "version.number"), [(*it, valid(*it)) for it in wanted])

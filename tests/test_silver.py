@@ -83,7 +83,8 @@ def test_keys_that_differ_only_in_case_stay_apart_in_the_raw_table(spark, wareho
 
 
 def test_unusable_records_are_counted(spark, warehouse):
-    records = json_records(spark, "{}", "[]", None).union(json_records(spark, "{}", source_file="x"))
+    foreign = json_records(spark, "{}", source_file="x")
+    records = json_records(spark, "{}", "[]", None).union(foreign)
     bronze.land_json(warehouse, records)
     counts = silver.stage_json(warehouse)
     assert counts == {"stg_customers": 0, "stg_products": 0, "stg_orders": 1, "unusable": 3}
@@ -91,7 +92,11 @@ def test_unusable_records_are_counted(spark, warehouse):
 
 def test_any_paths_can_be_extracted_leniently_or_strictly(spark):
     fields = [silver.Field("first", "$.sizes[0]", "int"), silver.Field("ok", "$.a.b", "boolean")]
-    texts = ['{"sizes": ["4"], "a": {"b": true}}', '{"sizes": [1.5], "a": {"b": "true"}}', '{"a": 1}']
+    texts = [
+        '{"sizes": ["4"], "a": {"b": true}}',
+        '{"sizes": [1.5], "a": {"b": "true"}}',
+        '{"a": 1}',
+    ]
     raw = bronze.json_objects(json_records(spark, *texts)).select("record_id", "raw_data")
     assert rows(silver.extract_typed(raw, fields)) == [
         (0, 4, True, 0),

@@ -33,7 +33,7 @@ class Feeder:
         for (log, inbox), batch in zip(self.inboxes.items(), batches):
             pq.write_table(arrow_table(log.columns, batch), inbox / f"{next(UPDATE_IDS)}.parquet")
         spark = self.warehouse.spark
-        streams = [arriving(spark, str(inbox), log.schema, 9) for log, inbox in self.inboxes.items()]
+        streams = [arriving(spark, str(path), log.schema, 9) for log, path in self.inboxes.items()]
         self.build(self.warehouse, *streams).catch_up()
 
     def repeat_last_batch(self):
@@ -69,7 +69,8 @@ def test_a_late_message_corrects_history_and_given_keys_stay(warehouse):
         return rows(warehouse.read(DIM_CUSTOMER).select(*shown))
 
     feeder = Feeder(warehouse, loads.version_customers, CUSTOMER_UPDATES)
-    feeder.send([message(0, customer_id="c", city="Pune"), message(72, customer_id="c", city="Goa")])
+    moves = {0: "Pune", 72: "Goa"}
+    feeder.send([message(hours, customer_id="c", city=city) for hours, city in moves.items()])
     first, second = history()
     assert second[:3] == (date(2025, 7, 5), None, "Goa")
     feeder.send([message(24, customer_id="c", city="Goa")])

@@ -2,10 +2,11 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starloom.model import DIM_LOCATION, FACT_ORDERS, RUN_SUMMARY, TableSpec
-from starloom.sources.scratch import Scratch, materialized
+from starloom.sources.scratch import Scratch
 from starloom.sources.snapshot import read_table, trial_warehouse
 from tests.support import frame, rows, write_snapshot
 
@@ -38,6 +39,20 @@ def test_keys_are_unique_across_tasks_and_never_reused(spark, warehouse):
     assert warehouse.read(DIM_LOCATION).first().location_sk > max(keys)
 
 
+def test_a_task_that_is_run_again_doubles_no_row_key_or_count(spark, warehouse):
+    def die_once(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.partitionId() % 2 and not task.attemptNumber():
+            raise ConnectionError("executor lost")
+
+    table = warehouse.table(DIM_LOCATION)
+    shaky = cities(spark, *map(str, range(100))).repartition(4).mapInArrow(die_once, "city string")
+    assert table.append(shaky).rows == 100
+    keys = [key for (key,) in rows(table.read().select("location_sk"))]
+    assert len(set(keys)) == len(keys) == 100 and table.last_key() == max(keys)
+
+
 def test_a_table_refuses_keys_that_could_overflow(spark, warehouse):
     table = warehouse.table(DIM_LOCATION)
     table.append(frame(spark, "location_sk bigint", [(2**63 - 2,)]))
@@ -76,6 +91,13 @@ def test_a_load_writes_each_table_once(spark, warehouse):
     assert warehouse.read(BY_DAY).count() == 2
 
 
+def test_a_repeated_load_can_see_what_its_first_attempt_found(spark, warehouse):
+    warehouse.table(BY_DAY).append(frame(spark, BY_DAY, [(1, "before")]))
+    warehouse.during("job", 1).table(BY_DAY).replace(frame(spark, BY_DAY, [(1, "after")]))
+    assert rows(warehouse.during("job", 1).table(BY_DAY).before_load().read()) == [(1, "before")]
+    assert rows(warehouse.during("job", 2).table(BY_DAY).before_load().read()) == [(1, "after")]
+
+
 def test_a_stale_writer_fails_instead_of_undoing_a_commit(spark, warehouse):
     first, second = warehouse.table(BY_DAY), warehouse.table(BY_DAY)
     first.append(frame(spark, BY_DAY, [(1, "first")]))
@@ -98,7 +120,8 @@ def test_a_trial_warehouse_continues_the_keys_and_leaves_its_snapshot_alone(spar
     files = {path: path.read_bytes() for path in tmp_path.iterdir()}
     trial = trial_warehouse(spark, folder, DIM_LOCATION)
     trial.table(DIM_LOCATION).append(cities(spark, "Goa"))
-    assert [row[:2] for row in rows(trial.read(DIM_LOCATION))] == [(2**40, "Pune"), (2**40 + 1, "Goa")]
+    keyed = trial.read(DIM_LOCATION).select("location_sk", "city")
+    assert rows(keyed) == [(2**40, "Pune"), (2**40 + 1, "Goa")]
     assert {path: path.read_bytes() for path in tmp_path.iterdir()} == files
 
 
@@ -110,12 +133,13 @@ def test_a_warehouse_can_be_read_like_a_snapshot(spark, warehouse):
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", None)
-    assert shared is None or Scratch(spark).path.startswith(shared)
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert Scratch(spark).path.startswith(shared)
 
 
 def test_rows_held_for_a_block_are_removed_after_it(spark):
-    with materialized(spark, cities(spark, "Pune")) as held:
+    with Scratch(spark) as scratch:
+        held = scratch.hold(cities(spark, "Pune"))
         (file,) = [Path(uri.removeprefix("file://")) for uri in held.inputFiles()]
         assert rows(held) == [("Pune",)] and file.exists()
     assert not file.parent.exists()
