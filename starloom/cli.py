@@ -14,6 +14,7 @@ from starloom.learning import queries as learning
 from starloom.model import CUSTOMER_UPDATES, JSON_RECORDS, ORDER_UPDATES, ORDERS, STAR_TABLES
 from starloom.plans import queries as plans
 from starloom.plans.backfill import DAYS_PER_PASS, backfill
+from starloom.plans.bronze import RAW_RECORDS, UNPARSED_RECORDS
 from starloom.plans.daily import STEPS, run_daily
 from starloom.plans.extract import write_delivery
 from starloom.plans.share import export_star
@@ -45,6 +46,16 @@ STREAMS = {
     "watch_deadlines": (watches.watch_deadlines, [ORDER_UPDATES]),
     "await_customers": (watches.await_customers, [ORDER_UPDATES, CUSTOMER_UPDATES]),
 }
+# The tables that gain folders with every load or batch.
+GROWING_TABLES = (
+    *STAR_TABLES,
+    RAW_RECORDS,
+    UNPARSED_RECORDS,
+    ORDERS.staging,
+    loads.CUSTOMER_MESSAGES,
+    watches.STRANGER_MESSAGES,
+    watches.ORDER_DEADLINES,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -104,9 +115,9 @@ def _export(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Rewrite the star schema's tables into few, evenly sized files."""
+    """Rewrite the growing tables into few, evenly sized files. Stop their writers first."""
     warehouse = Warehouse(build_session(), args.warehouse)
-    for table in map(warehouse.table, STAR_TABLES):
+    for table in map(warehouse.table, GROWING_TABLES):
         if table.version:
             table.compact()
 

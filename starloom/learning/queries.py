@@ -54,6 +54,7 @@ def product_category_fill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Suggest to each buyer the five unbought products that they are likeliest to order."""
-    tables = read_tables(spark, folder, FACT_ORDERS, DIM_CUSTOMER, DIM_PRODUCT)
-    return recommendations.recommend(recommendations.purchases(*tables))
+    """Suggest to each customer the five unbought products that they are likeliest to order."""
+    facts, customers, products = read_tables(spark, folder, FACT_ORDERS, DIM_CUSTOMER, DIM_PRODUCT)
+    bought = recommendations.purchases(facts, customers, products)
+    return recommendations.recommend(bought, customers)

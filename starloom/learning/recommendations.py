@@ -14,6 +14,10 @@ from starloom.sources.scratch import materialize
 GENERAL_TASTE = 3.0
 # The shelf that holds every product. Each category has another, with a higher number.
 SHOP_SHELF = 1
+# A visit is all that one customer has bought from one shelf. Which of the shelf's first places that
+# includes fits the bits of one number.
+VISIT = ["customer_id", "shelf"]
+FRONT_PLACES = 62
 
 
 def purchases(facts: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -29,65 +33,91 @@ def purchases(facts: DataFrame, dim_customer: DataFrame, dim_product: DataFrame)
     )
 
 
-def recommend(bought: DataFrame, top: int = 5) -> DataFrame:
-    """Each buyer's ``top`` unbought products by the chance that they are ordered next.
+def recommend(
+    bought: DataFrame, customers: DataFrame, top: int = 5, front_places: int = FRONT_PLACES
+) -> DataFrame:
+    """Each customer's ``top`` unbought products by the chance that they are ordered next.
 
     The model has a customer pick a category by their own taste, and a product in it by the number
     of its buyers. The top is exact, although no customer is scored against the catalogue: products
     are ranked on shelves, one per category and one for the whole shop, and only the first few
-    unbought ones on the shelves that a customer has bought from can win.
+    unbought ones on the shop's shelf and on those that a customer has bought from can win. One who
+    has bought nothing gets the best sellers.
     """
     bought = materialize(bought)
     shelves = _shelves(bought)
-    on_shelves = bought.select("customer_id", "product_id").join(
-        shelves.select("product_id", "shelf", "place"), "product_id"
+    taken = bought.join(shelves, "product_id").select(*VISIT, "place")
+    front = F.expr(f"bit_or(if(place <= {front_places}, shiftleft(1L, int(place)), 0)) AS front")
+    in_shop = customers.select("customer_id", F.lit(SHOP_SHELF).alias("shelf"))
+    visits = materialize(
+        stack([taken, in_shop]).groupBy(*VISIT).agg(F.count("place").alias("purchases"), front)
     )
-    visits = on_shelves.groupBy("customer_id", "shelf").agg(F.count("*").alias("taken"))
-
-    # One of the first few unbought places is at the front, or just behind a bought one.
-    taken_early = lookup(on_shelves, visits, ["customer_id", "shelf"])
-    taken_early = taken_early.where(f"place <= taken + {top}")
-    behind = f"posexplode(sequence(place, place + {top})) AS (step, place)"
-    fronts = visits.withColumn("place", F.lit(0))
-    around = stack([fronts, taken_early]).selectExpr("customer_id", "shelf", "taken", behind)
-    open_places = (
-        around.groupBy("customer_id", "shelf", "taken", "place")
-        .agg(F.min("step").alias("step"))
-        .where("step > 0")
+
+    has_room = F.bit_count("front") + top <= front_places
+    open_places = _open_at_front(visits.where(has_room), top).unionByName(
+        _open_anywhere(visits.where(~has_room), taken, top)
     )
 
     # A product reached on the shop's shelf only is scored as if its category were new to the
     # customer. If it isn't, the category's own shelf has enough better products anyway.
     is_shop = F.col("shelf") == SHOP_SHELF
-    own_taste = F.when(~is_shop, F.col("taken") * F.col("category_share")).otherwise(0.0)
-    scored = (
-        open_places.join(shelves, ["shelf", "place"])
-        .groupBy("customer_id", "product_id")
-        .agg(F.max(own_taste + GENERAL_TASTE * F.col("shop_share")).alias("weight"))
+    own_taste = F.when(~is_shop, F.col("purchases") * F.col("category_share")).otherwise(0.0)
+    scored = open_places.join(shelves, ["shelf", "place"]).withColumn(
+        "weight", own_taste + GENERAL_TASTE * F.col("shop_share")
     )
-    ranking = Window.partitionBy("customer_id").orderBy(F.desc("weight"), "product_id")
+    # A product stands on two shelves, so twice the top holds enough different ones.
+    finalists = _best(scored, 2 * top).groupBy("customer_id", "product_id")
+    chance = F.col("weight") / (F.col("purchases") + GENERAL_TASTE)
     return (
-        scored.withColumn("position", F.row_number().over(ranking))
-        .where(F.col("position") <= top)
+        _best(finalists.agg(F.max("weight").alias("weight")), top)
         .join(visits.where(is_shop), "customer_id")
-        .selectExpr(
-            "customer_id", "position", "product_id", f"weight / (taken + {GENERAL_TASTE}D) AS score"
-        )
+        .select("customer_id", "position", "product_id", chance.alias("score"))
+    )
+
+
+def _open_at_front(visits: DataFrame, top: int) -> DataFrame:
+    """At least the first ``top`` unbought places of each visit, read off the bits of ``front``."""
+    places = F.explode(F.sequence(F.lit(1), F.bit_count("front") + top))
+    unbought = visits.withColumn("place", places).where("bit_get(front, place) = 0")
+    return unbought.select(*VISIT, "purchases", "place")
+
+
+def _open_anywhere(visits: DataFrame, taken: DataFrame, top: int) -> DataFrame:
+    """The same for the few buyers who have emptied the front of a shelf.
+
+    One of the first few unbought places lies at the start, or just behind a bought one.
+    """
+    taken_early = taken.join(visits, VISIT).where(f"place <= purchases + {top}")
+    behind = F.posexplode(F.sequence("place", F.col("place") + top)).alias("step", "place")
+    return (
+        stack([visits.withColumn("place", F.lit(0)), taken_early])
+        .select(*VISIT, "purchases", behind)
+        .groupBy(*VISIT, "purchases", "place")
+        .agg(F.min("step").alias("step"))
+        .where("step > 0")
+        .drop("step")
     )
 
 
+def _best(scored: DataFrame, count: int) -> DataFrame:
+    """Each customer's best rows. Spark applies the limit before the shuffle too."""
+    ranking = Window.partitionBy("customer_id").orderBy(F.desc("weight"), "product_id")
+    ranked = scored.withColumn("position", F.row_number().over(ranking))
+    return ranked.where(F.col("position") <= count)
+
+
 def _shelves(bought: DataFrame) -> DataFrame:
     """Every product's ``place`` on its two shelves, and its share of sales."""
     products = bought.groupBy("product_id", "category").agg(F.count("*").alias("buyers"))
     products = products.withColumn("shelf", F.expr("explode(array(array(category), array()))"))
     ranked = with_position(products, ["shelf", F.desc("buyers"), "product_id"])
     extents = ranked.groupBy("shelf").agg(
-        F.min("position").alias("front"), F.sum("buyers").alias("sales")
+        F.min("position").alias("start"), F.sum("buyers").alias("sales")
     )
     return materialize(
         lookup(ranked, extents, "shelf").selectExpr(
-            "front AS shelf",
-            "position - front + 1 AS place",
+            "start AS shelf",
+            "position - start + 1 AS place",
             "product_id",
             "buyers / sales AS category_share",
             f"buyers / {bought.count()} AS shop_share",

@@ -1,14 +1,26 @@
-"""Exact counts of item pairs that often share a basket, also when some baskets are huge."""
+"""Exact counts of item pairs that often share a basket, also when some baskets are huge.
+
+A basket is what one buyer bought on one day. A buyer's days are packed 64 to a *page*, and a *cell*
+holds, as bits, the days of a page on which one item was bought. Two items share as many baskets as
+their cells share bits.
+
+Two things keep the pairs few, and neither loses a result. Rare items are left out, since no pair is
+more frequent than its items. And a *crowded* page proposes only pairs that could qualify through
+crowded pages alone; any other pair that qualifies is also on a small page, and is then merely
+looked up in the crowded ones.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize
 
 CROWDED_ITEMS = 32
+PAGE = ["buyer", "page"]
+PAIR = ["item_a", "item_b", "baskets_a", "baskets_b"]
 
 
 def frequent_pairs(
@@ -19,42 +31,56 @@ def frequent_pairs(
     A pair counts if it is in at least ``min_baskets`` baskets and in one of every ``one_in``. The
     result has ``item_a`` before ``item_b``, ``pair_baskets``, ``baskets_a``, ``baskets_b`` and
     ``lift``. ``day`` is a whole number.
-
-    Three things keep the pairs few, and none loses a result. Rare items are left out, since no pair
-    is more frequent than its items. A buyer's days are packed 64 to a page, as bits, so that daily
-    baskets are compared many at a time. And a crowded page proposes only pairs that could qualify
-    through crowded pages alone; for the others it is merely looked up.
     """
-    page = ["buyer", "page"]
     cells = materialize(
         purchases.groupBy("buyer", F.shiftright("day", 6).alias("page"), "item").agg(
             F.expr("bit_or(shiftleft(1L, int(day & 63))) AS days")
         )
     )
-    baskets = F.sum(F.bit_count("days"))
-    pages = cells.groupBy(*page).agg(F.bit_or("days").alias("days"))
-    total = pages.agg(baskets).first()[0] or 0
-    needed = max(min_baskets, -(-total // one_in))
-
-    # At most ``one_in`` times the mean basket size items are frequent, which bounds every page.
-    frequent = cells.groupBy("item").agg(baskets.alias("baskets")).where(f"baskets >= {needed}")
-    width = F.count("*").over(Window.partitionBy(*page))
-    cells = materialize(
+    pages = cells.groupBy(*PAGE).agg(F.bit_or("days").alias("days"))
+    total = pages.agg(_baskets()).first()[0] or 0
+    needed = max(min_baskets, (total + one_in - 1) // one_in)
+
+    cells = materialize(_frequent_cells(cells, needed, crowded_items))
+    pairs = _count_in_full(_proposed_pairs(cells, needed), cells.where("crowded"), needed)
+    return pairs.where(f"pair_baskets >= {needed}").selectExpr(
+        "item_a",
+        "item_b",
+        "pair_baskets",
+        "baskets_a",
+        "baskets_b",
+        f"double(pair_baskets) * {total} / (double(baskets_a) * baskets_b) AS lift",
+    )
+
+
+def _baskets() -> Column:
+    return F.sum(F.bit_count("days"))
+
+
+def _frequent_cells(cells: DataFrame, needed: int, crowded_items: int) -> DataFrame:
+    """The cells of frequent items that aren't alone on their page, with the item's ``baskets``."""
+    frequent = cells.groupBy("item").agg(_baskets().alias("baskets")).where(f"baskets >= {needed}")
+    # At most ``one_in`` times the mean basket size items are frequent, which bounds this window.
+    width = F.count("*").over(Window.partitionBy(*PAGE))
+    return (
         lookup(cells, frequent, "item")
         .withColumn("width", width)
         .where("width > 1")
         .withColumn("crowded", F.col("width") > crowded_items)
     )
-    crowded = cells.where("crowded")
-    in_crowds = crowded.groupBy("item").agg(baskets.alias("in_crowds"))
+
+
+def _proposed_pairs(cells: DataFrame, needed: int) -> DataFrame:
+    """The pairs that may qualify, with the baskets ``counted`` and at most ``in_crowds`` more."""
+    in_crowds = cells.where("crowded").groupBy("item").agg(_baskets().alias("in_crowds"))
     proposing = (
         lookup(cells, in_crowds, "item", "left")
         .fillna(0, "in_crowds")
         .where(f"NOT crowded OR in_crowds >= {needed}")
     )
-    proposed = (
+    return (
         proposing.alias("a")
-        .join(proposing.alias("b"), page)
+        .join(proposing.alias("b"), PAGE)
         .where("a.item < b.item AND a.days & b.days <> 0")
         .selectExpr(
             "a.item AS item_a",
@@ -64,29 +90,20 @@ def frequent_pairs(
             "least(a.in_crowds, b.in_crowds) AS in_crowds",
             "a.days & b.days AS days",
         )
-    )
-    pair = ["item_a", "item_b", "baskets_a", "baskets_b"]
-    hopeful = (
-        proposed.groupBy(*pair, "in_crowds")
-        .agg(baskets.alias("counted"))
+        .groupBy(*PAIR, "in_crowds")
+        .agg(_baskets().alias("counted"))
         .where(f"counted + in_crowds >= {needed}")
     )
 
-    first = crowded.selectExpr("item AS first", *page, "days AS days_a")
-    second = crowded.selectExpr("item AS item_b", *page, "days AS days_b")
+
+def _count_in_full(proposed: DataFrame, crowded: DataFrame, needed: int) -> DataFrame:
+    """Add the baskets of crowded pages to the pairs that those didn't propose."""
+    first = crowded.selectExpr("item AS first", *PAGE, "days AS days_a")
+    second = crowded.selectExpr("item AS item_b", *PAGE, "days AS days_b")
     uncounted = F.expr(f"first = item_a AND in_crowds BETWEEN 1 AND {needed - 1}")
     return (
-        hopeful.join(first, uncounted, "left")
-        .join(second, ["item_b", *page], "left")
-        .groupBy(*pair)
+        proposed.join(first, uncounted, "left")
+        .join(second, ["item_b", *PAGE], "left")
+        .groupBy(*PAIR)
         .agg(F.expr("max(counted) + coalesce(sum(bit_count(days_a & days_b)), 0) AS pair_baskets"))
-        .where(f"pair_baskets >= {needed}")
-        .selectExpr(
-            "item_a",
-            "item_b",
-            "pair_baskets",
-            "baskets_a",
-            "baskets_b",
-            f"double(pair_baskets) * {total} / (double(baskets_a) * baskets_b) AS lift",
-        )
     )

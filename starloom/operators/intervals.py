@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.operators.history import END, START
 from starloom.operators.joins import lookup
 
-SPAN_DAYS = 64
+SPAN_DAYS = 256
 
 
 def with_valid_version(
@@ -20,6 +20,7 @@ def with_valid_version(
     key: str,
     day: str,
     columns: Sequence[str],
+    span_days: int = SPAN_DAYS,
 ) -> DataFrame:
     """Add ``version``: a struct with ``columns`` of the key's version on ``day``, or null.
 
@@ -32,25 +33,25 @@ def with_valid_version(
     """
 
     def span_of(name: str) -> Column:
-        return F.floor(F.unix_date(name) / SPAN_DAYS)
+        return F.floor(F.unix_date(name) / span_days)
 
-    # Ten thousand years hold fewer than 60,000 spans.
+    # Ten thousand years hold fewer than 15,000 spans.
     spans = calendar.agg(F.collect_set(span_of(day))).scalar()
     covered = F.filter(
         "spans", lambda span: span.between(span_of(START), F.coalesce(span_of(END), span))
     )
-    first_day = F.col("span") * SPAN_DAYS
+    first_day = F.col("span") * span_days
     pieces = versions.withColumn("spans", spans).withColumn("span", F.explode(covered))
     contenders = pieces.groupBy(
         key,
         "span",
         F.greatest(F.unix_date(START), first_day).alias("first"),
-        F.least(F.unix_date(END), first_day + (SPAN_DAYS - 1)).alias("last"),
+        F.least(F.unix_date(END), first_day + (span_days - 1)).alias("last"),
     ).agg(F.max(F.struct(START, *columns)).alias("version"))
     best_first = F.sort_array(F.collect_list(F.struct("version", "first", "last")), asc=False)
-    days = F.sequence(first_day, first_day + (SPAN_DAYS - 1))
+    days = F.sequence(first_day, first_day + (span_days - 1))
     winners = F.sort_array(F.array_distinct(F.transform(days, _best_on)), asc=False)
-    shortened = F.when(F.size("contenders") > SPAN_DAYS, winners).otherwise(F.col("contenders"))
+    shortened = F.when(F.size("contenders") > span_days, winners).otherwise(F.col("contenders"))
     lists = (
         contenders.groupBy(key, "span")
         .agg(best_first.alias("contenders"))

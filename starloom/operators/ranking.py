@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import stack
 from starloom.sources.scratch import materialize
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
@@ -58,10 +59,14 @@ def dense_keys(ids: DataFrame, keyed: DataFrame, natural: str, surrogate: str) -
     order, without gaps, after the highest key in use.
     """
     last_key = F.coalesce(keyed.agg(F.max(surrogate)).scalar(), F.lit(0))
-    known = keyed.groupBy(natural).agg(F.min(surrogate).alias(surrogate))
-    looked_up = materialize(ids.select(natural).distinct().join(known, natural, "left"))
+    wanted = ids.select(natural, F.lit(True).alias("is_wanted"))
+    looked_up = materialize(
+        stack([wanted, keyed.select(natural, surrogate)])
+        .groupBy(natural)
+        .agg(F.min(surrogate).alias(surrogate), F.bool_or("is_wanted").alias("is_wanted"))
+        .where("is_wanted")
+    )
     is_new = F.isnull(surrogate)
+    known = looked_up.where(~is_new).select(natural, surrogate, F.lit(False).alias("is_new"))
     numbered = with_position(looked_up.where(is_new).select(natural), [natural])
-    return looked_up.where(~is_new).withColumn("is_new", F.lit(False)).union(
-        numbered.select(natural, last_key + F.col("position"), F.lit(True))
-    )
+    return known.union(numbered.select(natural, last_key + F.col("position"), F.lit(True)))

@@ -48,7 +48,8 @@ def near_pairs(rows: DataFrame, ids_per_tile: int = IDS_PER_TILE) -> DataFrame:
 
 
 def _one_edit_apart(spellings: DataFrame) -> DataFrame:
-    signatures = _signatures(spellings)
+    # Spark's size estimate ignores that a text has many signatures, so it must not broadcast them.
+    signatures = _signatures(spellings).hint("merge")
     candidates = (
         signatures.alias("a")
         .join(signatures.alias("b"), "signature")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +65,8 @@ def daily_run(spark: SparkSession, folder: str, run_date: date = DELIVERY_DATE)
     """Run the whole daily job, from CSV files to the star schema, and return its summary row."""
     warehouse = trial_warehouse(spark, folder, *STAR_TABLES)
     feeds = read_feeds(spark, folder, spread=True)
-    run_daily(spark, Scratch(spark).path, warehouse.folder, run_date, feeds=feeds)
+    with Scratch(spark) as inputs:
+        run_daily(spark, inputs.path, warehouse.folder, run_date, feeds=feeds)
     return summary_for(warehouse, run_date)
 
 
@@ -72,10 +74,11 @@ def daily_run_restart(
     spark: SparkSession, folder: str, run_date: date = DELIVERY_DATE
 ) -> DataFrame:
     """Stop a daily run before its facts are stored, resume it, and count every table's rows."""
-    warehouse, inputs = trial_warehouse(spark, folder, *STAR_TABLES), Scratch(spark).path
-    feeds = read_feeds(spark, folder, spread=True)
-    run_daily(spark, inputs, warehouse.folder, run_date, feeds=feeds, stop_after="dimensions")
-    run_daily(spark, inputs, warehouse.folder, run_date)
+    warehouse = trial_warehouse(spark, folder, *STAR_TABLES)
+    with Scratch(spark) as inputs:
+        attempt = partial(run_daily, spark, inputs.path, warehouse.folder, run_date)
+        attempt(feeds=read_feeds(spark, folder, spread=True), stop_after="dimensions")
+        attempt()
     return table_counts(warehouse, DAILY_TABLES)
 
 
@@ -113,9 +116,10 @@ def extract_csv_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
     """Land the three CSV inputs as raw records and return the fields that each one holds."""
-    warehouse, inputs = trial_warehouse(spark, folder), Scratch(spark).path
-    extract.write_delivery(spark, read_feeds(spark, folder, spread=True), inputs)
-    bronze.land_csv(warehouse, inputs)
+    warehouse = trial_warehouse(spark, folder)
+    with Scratch(spark) as inputs:
+        extract.write_delivery(spark, read_feeds(spark, folder, spread=True), inputs.path)
+        bronze.land_csv(warehouse, inputs.path)
     return stack(silver.text_fields(warehouse.read(each.raw), each) for each in DATASETS)
 
 
@@ -319,8 +323,7 @@ def fact_month_rewrite(spark: SparkSession, folder: str) -> DataFrame:
     repairs.correct_facts(warehouse, read_table(spark, folder, ORDER_UPDATES))
     after = warehouse.table(FACT_ORDERS)
 
-    months = before.partitions() | after.partitions()
-    rewritten = [int(month) for month in months if before.paths([month]) != after.paths([month])]
+    rewritten = [int(month) for month in after.changed_partitions(before)]
     old = before.read().selectExpr("date_sk", "true AS is_old")
     return (
         stack([old, after.read().select("date_sk", "total_amount")])

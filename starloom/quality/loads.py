@@ -24,6 +24,7 @@ from starloom.model import (
 from starloom.operators.history import scd2_merge
 from starloom.operators.joins import lookup, stack
 from starloom.plans.gold import as_versions
+from starloom.reports.totals import totals_by
 from starloom.sources.warehouse import Warehouse
 
 REJECTED_ORDERS = TableSpec(
@@ -33,8 +34,8 @@ REJECTED_ORDERS = TableSpec(
 )
 DESTINATIONS = {CUSTOMERS: DIM_CUSTOMER, PRODUCTS: DIM_PRODUCT, ORDERS: FACT_ORDERS}
 
-# How often a row counts in each stage of the reconciliation. A distinct order has its delivered
-# ``copies`` and the ``facts`` that it gives; an old fact is ``stored`` and may be ``deleted``.
+# How often rows count in each stage of the reconciliation. A distinct order has its delivered
+# ``copies`` and the ``facts`` that it gives; old facts are ``stored`` and may be ``deleted``.
 STAGE_WEIGHTS = {
     "delivered": "copies",
     "duplicate": "greatest(copies - 1, 0)",
@@ -84,7 +85,7 @@ def rejected_orders(
     dim_product: DataFrame,
     facts: DataFrame,
 ) -> DataFrame:
-    """The staged orders that give no fact, once per reason.
+    """The distinct typed orders that give no fact, once per reason.
 
     ``deletes_old_fact`` marks the worst of them: loading removes their earlier facts for nothing.
     """
@@ -97,7 +98,8 @@ def rejected_orders(
                  if(cities = 0, 'no_city', NULL),
                  if(product_rows IS NULL, 'unknown_product', NULL))"""
     )
-    rejected = judged.withColumn("reason", F.explode(reasons)).dropna(subset="reason")
+    rejected = judged.select(*ORDERS.fields, F.explode(reasons).alias("reason"))
+    rejected = rejected.dropna(subset="reason").distinct()
     loaded = facts.select("order_id").distinct().withColumn("is_loaded", F.lit(True))
     return lookup(rejected, loaded, "order_id", "left").select(
         *ORDERS.fields, "reason", F.isnotnull("is_loaded").alias("deletes_old_fact")
@@ -130,26 +132,34 @@ def reconcile(
     distinct = orders.groupBy(*ORDERS.fields).agg(F.count("*").alias("copies"))
     matched = lookup(distinct, buyers, "customer_id", "left")
     matched = lookup(matched, _product_rows(products, dim_product), "product_id", "left")
-    incoming = matched.selectExpr(
-        "amount", "copies", "if(order_date IS NULL, 0, customer_rows * product_rows) AS facts"
-    )
-    replaced = orders.select("order_id").distinct().withColumn("deleted", F.lit(1))
-    stored = lookup(facts, replaced, "order_id", "left").selectExpr(
-        "total_amount AS amount", "1 AS stored", "deleted"
+    incoming = matched.select(
+        F.lit(1).alias("orders"),
+        paise("amount").alias("paise"),
+        "copies",
+        F.expr("if(order_date IS NULL, 0, customer_rows * product_rows) AS facts"),
     )
 
     stages = [
         F.struct(
             F.lit(stage).alias("stage"),
-            F.expr(f"coalesce(sum({weight}), 0) AS row_count"),
+            F.expr(f"coalesce(sum(({weight}) * orders), 0) AS row_count"),
             rupees(F.expr(f"sum(({weight}) * paise)")).alias("amount"),
         )
         for stage, weight in STAGE_WEIGHTS.items()
     ]
-    rows = stack([incoming, stored]).fillna(0).withColumn("paise", paise("amount"))
+    rows = stack([incoming, _old_facts(facts, orders)]).fillna(0)
     return rows.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
 
 
+def _old_facts(facts: DataFrame, orders: DataFrame) -> DataFrame:
+    """The facts' totals per order id, and whether they are ``deleted`` by loading the orders."""
+    old = facts.select("order_id", "order_sk", "total_amount")
+    replaced = orders.select("order_id").dropna().withColumn("deleted", F.lit(1))
+    return totals_by(
+        stack([old, replaced]), "order_id", orders=F.count("order_sk"), deleted=F.max("deleted")
+    ).withColumn("stored", F.lit(1))
+
+
 def _product_rows(products: DataFrame, dim_product: DataFrame) -> DataFrame:
     """How many dimension rows each product id has once the staged products are merged."""
     delivered = products.where(is_filled("product_id")).select("product_id")

@@ -106,12 +106,15 @@ def category_restatement(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Store and list the orders that the fact load drops, with each reason."""
-    staged = {each: staged_rows(rows, each) for each, rows in read_feeds(spark, folder).items()}
-    tables = read_tables(spark, folder, DIM_PRODUCT, FACT_ORDERS)
-    quarantine = trial_warehouse(spark, folder).table(loads.REJECTED_ORDERS)
-    quarantine.replace(
-        loads.rejected_orders(staged[ORDERS], staged[CUSTOMERS], staged[PRODUCTS], *tables)
+    feeds = read_feeds(spark, folder)
+    rejected = loads.rejected_orders(
+        type_fields(feeds[ORDERS], ORDERS),
+        staged_rows(feeds[CUSTOMERS], CUSTOMERS),
+        staged_rows(feeds[PRODUCTS], PRODUCTS),
+        *read_tables(spark, folder, DIM_PRODUCT, FACT_ORDERS),
     )
+    quarantine = trial_warehouse(spark, folder).table(loads.REJECTED_ORDERS)
+    quarantine.replace(rejected)
     return quarantine.read()
 
 

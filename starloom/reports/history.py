@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import is_filled
-from starloom.operators.dedup import greatest_per_key
 from starloom.operators.history import END, START, with_previous_version
 from starloom.operators.intervals import with_valid_version
 
@@ -17,11 +16,20 @@ from starloom.operators.intervals import with_valid_version
 def versions_on(dim_customer: DataFrame, days: Sequence[date]) -> DataFrame:
     """The customer list as it stood on each day. Of overlapping versions the latest counts."""
     shown = ["customer_sk", "customer_name", "email", "city"]
-    valid = F.filter(F.lit(list(days)), lambda day: day.between(F.col(START), F.coalesce(END, day)))
-    candidates = dim_customer.select(
-        F.explode(valid).alias("as_of_date"), "customer_id", START, *shown
+
+    def best_on(day: date) -> Column:
+        is_valid = F.lit(day).between(F.col(START), F.coalesce(END, F.lit(day)))
+        best = F.max(F.when(is_valid, F.col("version")))
+        return F.struct(F.lit(day).alias("as_of_date"), best.alias("version"))
+
+    return (
+        dim_customer.withColumn("version", F.struct(START, *shown))
+        .groupBy("customer_id")
+        .agg(F.array(*map(best_on, days)).alias("days"))
+        .select("customer_id", F.inline("days"))
+        .where("version IS NOT NULL")
+        .select("as_of_date", "customer_id", *(f"version.{name}" for name in shown))
     )
-    return greatest_per_key(candidates, ["as_of_date", "customer_id"]).drop(START)
 
 
 def city_moves(dim_customer: DataFrame) -> DataFrame:

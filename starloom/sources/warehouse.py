@@ -139,6 +139,11 @@ class Table:
         """The partition values that have rows, as text."""
         return {partition for partition in self._head.folders.values() if partition is not None}
 
+    def changed_partitions(self, earlier: Table) -> set[str]:
+        """The partitions that have gained or lost files since an earlier version."""
+        changed = self._head.folders.items() ^ earlier._head.folders.items()
+        return {partition for _, partition in changed if partition is not None}
+
     def paths(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the given partitions, or the whole table."""
         return [

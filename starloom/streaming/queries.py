@@ -24,15 +24,16 @@ from starloom.model import (
 )
 from starloom.operators.joins import stack
 from starloom.plans.bronze import RAW_RECORDS, UNPARSED_RECORDS
-from starloom.sources.snapshot import read_tables, trial_warehouse
+from starloom.sources.snapshot import read_table, read_tables, trial_warehouse
 from starloom.streaming import loads, totals, watches
-from starloom.streaming.runtime import replay
+from starloom.streaming.replay import replay
 
 
 def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land raw records as they arrive; count landed and quarantined ones per source and day."""
     warehouse = trial_warehouse(spark, folder)
-    replay(read_tables(spark, folder, JSON_RECORDS), partial(loads.ingest_records, warehouse))
+    records = read_table(spark, folder, JSON_RECORDS, spread=True)
+    replay([records], partial(loads.ingest_records, warehouse))
     return (
         stack([warehouse.read(RAW_RECORDS), warehouse.read(UNPARSED_RECORDS)])
         .groupBy("source_file", utc_day("landed_at").alias("landed_day"))

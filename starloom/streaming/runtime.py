@@ -1,21 +1,16 @@
-"""What all streaming jobs share: reading arriving files, exactly-once writes, and replays."""
+"""What all streaming jobs share: reading arriving files, and writing each batch exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starloom.session import run_together
-from starloom.sources.files import Location
-from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
 
 # Messages count however late they come, so no state is ever dropped and it must live on disk.
@@ -73,38 +68,6 @@ def arriving(
     return reader.schema(schema).parquet(folder)
 
 
-def replay(logs: Sequence[DataFrame], build: Callable[..., StreamJob], waves: int = 3) -> None:
-    """Put stored logs through the job that ``build`` makes from one stream per log.
-
-    Rows are dealt into waves like cards, so messages come out of order and copies come apart. The
-    job is stopped before the last wave arrives and then resumed from its checkpoint.
-    """
-    spark = logs[0].sparkSession
-    scratch = Scratch(spark)
-    homes = [scratch / str(number) for number in range(len(logs))]
-    dealing = {home.path: partial(_deal, log, home, waves) for log, home in zip(logs, homes)}
-    files_per_wave = run_together(spark, dealing)
-
-    for due in (range(waves - 1), [waves - 1]):
-        streams = []
-        for log, home in zip(logs, homes):
-            for wave in due:
-                if (waiting := home / "waiting" / f"wave={wave}").exists():
-                    waiting.move_to(home / "arrived" / str(wave))
-            inbox = (home / "arrived").path
-            streams.append(arriving(spark, inbox, log.schema, files_per_wave[home.path]))
-        build(*streams).catch_up()
-
-
-def _deal(log: DataFrame, home: Location, waves: int) -> int:
-    """Write the log in waves and return the most files that one wave has."""
-    waiting = home / "waiting"
-    dealt = log.withColumn("wave", F.monotonically_increasing_id() % waves)
-    dealt.write.partitionBy("wave").parquet(waiting.path)
-    (home / "arrived").make_folder()
-    return max(1, *(waiting.count(f"wave={wave}/*.parquet") for wave in range(waves)))
-
-
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the block, those settings that the session leaves open.

@@ -128,18 +128,16 @@ def await_customers(
 
 def _match_again(warehouse: Warehouse, batch: DataFrame) -> None:
     stored = warehouse.table(STRANGER_MESSAGES)
-    strangers = lacking_key(batch, warehouse.read(DIM_CUSTOMER), "customer_id")
-    stored.append(strangers)
-
-    reach = [
-        period_number(plus_seconds("sent_at", shift), DAY)
-        for shift in (-CUSTOMER_WAIT_LIMIT, CUSTOMER_WAIT_LIMIT)
-    ]
-    days = [day for (day,) in strangers.select(F.explode(F.array(*reach))).distinct().collect()]
-    if days:
-        nearby = stored.read({str(day + step) for day in days for step in (-1, 0, 1)})
-        matched = _match(nearby.distinct()).where(F.expr(SENT_DAY).isin(days))
-        warehouse.table(AWAITING_ORDERS).replace(matched, {str(day) for day in days})
+    stored.append(lacking_key(batch, warehouse.read(DIM_CUSTOMER), "customer_id"))
+    if days := _with_neighbours(stored.changed_partitions(stored.before_load())):
+        matched = _match(stored.read(_with_neighbours(days)).distinct())
+        is_affected = F.expr(SENT_DAY).isin([int(day) for day in days])
+        warehouse.table(AWAITING_ORDERS).replace(matched.where(is_affected), days)
+
+
+def _with_neighbours(days: set[str]) -> set[str]:
+    """These day numbers and those next to them, since a match may cross midnight."""
+    return {str(int(day) + step) for day in days for step in (-1, 0, 1)}
 
 
 def _match(messages: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # For many tiny jobs, large pages and an optimising compiler cost more than they gain.
         "spark.buffer.pageSize": "1m",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         # Far from UTC and with daylight saving, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "Australia/Adelaide",
     }

@@ -109,7 +109,7 @@ def results(request, spark, snapshots):
         return query(spark, snapshots[snapshot]).toArrow()
 
     selected = [test for test in request.session.items if test.path == request.path]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {test.name: pool.submit(run, **test.callspec.params) for test in selected}
     pool.shutdown(cancel_futures=True)
 

@@ -1,6 +1,6 @@
 """Models against a direct fit, or by their accuracy on rows that they did not learn from."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
@@ -120,7 +120,7 @@ def test_recommendations_are_the_top_of_the_whole_catalogue(spark, snapshot):
     tables = read_tables(spark, snapshot, FACT_ORDERS, DIM_CUSTOMER, DIM_PRODUCT)
     bought = rows(recommendations.purchases(*tables))
     buyers, sales = Counter(row[1:] for row in bought), Counter(row[2] for row in bought)
-    owned = defaultdict(dict)
+    owned = {version["customer_id"]: {} for version in stored(snapshot, "dim_customer")}
     for customer, product, category in bought:
         owned[customer][product] = category
 
@@ -139,6 +139,13 @@ def test_recommendations_are_the_top_of_the_whole_catalogue(spark, snapshot):
     assert_same(queries.product_recommendations(spark, snapshot), expected)
 
 
+def test_recommendations_are_the_same_for_buyers_who_emptied_the_front(spark, snapshots):
+    tables = read_tables(spark, snapshots["usual"], FACT_ORDERS, DIM_CUSTOMER, DIM_PRODUCT)
+    bought = recommendations.purchases(*tables)
+    narrow = recommendations.recommend(bought, bought, front_places=5)
+    assert_same(narrow, recommendations.recommend(bought, bought))
+
+
 def test_recommendations_foresee_later_orders_better_than_best_sellers(spark, data_dir):
     folder = data_dir / "sf0.1"
     facts, *dimensions = read_tables(spark, folder, FACT_ORDERS, DIM_CUSTOMER, DIM_PRODUCT)
@@ -152,5 +159,6 @@ def test_recommendations_foresee_later_orders_better_than_best_sellers(spark, da
         for customer in {customer for customer, _ in known}
         for pair in [(customer, it) for it in best_sellers if (customer, it) not in known][:5]
     }
-    suggested = set(rows(recommendations.recommend(earlier).select("customer_id", "product_id")))
+    for_buyers = recommendations.recommend(earlier, customers=earlier)
+    suggested = set(rows(for_buyers.select("customer_id", "product_id")))
     assert len(suggested & later) > len(plain & later)

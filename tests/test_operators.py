@@ -149,7 +149,8 @@ def test_frequent_pairs_are_the_same_wherever_crowding_begins(spark, rng, crowde
     assert_same(frequent_pairs(purchases, 2, 90, crowded_items), expected)
 
 
-def test_the_valid_version_is_found_among_very_many(spark, rng):
+@pytest.mark.parametrize("span_days", [16, 256])
+def test_the_valid_version_is_found_among_very_many(spark, rng, span_days):
     days = [date(2025, 1, 1) + timedelta(n) for n in range(150)]
     versions = [("few", days[9], None, -1), ("few", days[70], days[71], -2)]
     for number in range(600):
@@ -163,5 +164,5 @@ def test_the_valid_version_is_found_among_very_many(spark, rng):
     wanted = [(key, day) for key in ("hot", "few", "unknown") for day in days]
     asked = frame(spark, "key string, day date", wanted)
     history = frame(spark, f"key string, {START} date, {END} date, number int", versions)
-    found = with_valid_version(asked, history, asked, "key", "day", ["number"])
+    found = with_valid_version(asked, history, asked, "key", "day", ["number"], span_days)
     assert_same(found.select("key", "day", "version.number"), [(*it, valid(*it)) for it in wanted])

@@ -64,6 +64,11 @@ def test_no_join_relies_on_a_small_side(spark, snapshots, plan_of, query):
     assert not re.search("Broadcast|Cartesian|EvalPython", plan)
 
 
+def test_exploded_signatures_are_never_broadcast(spark, snapshots, plan_of):
+    plan = plan_of(quality.customer_near_duplicates(spark, snapshots["awkward"]))
+    assert re.search(r"SortMergeJoin.*\nLeft keys \[1\]: \[signature", plan)
+
+
 def test_reports_read_only_the_columns_that_they_use(spark, snapshots, plan_of):
     plan = plan_of(reports.category_revenue(spark, snapshots["usual"]))
     assert set(re.findall("ReadSchema: (.*)", plan)) == {
