@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.learning import queries as learning
 from starloom.model import CUSTOMER_UPDATES, JSON_RECORDS, ORDER_UPDATES, ORDERS, STAR_TABLES
 from starloom.plans import queries as plans
+from starloom.plans import repairs
 from starloom.plans.backfill import DAYS_PER_PASS, backfill
 from starloom.plans.bronze import RAW_RECORDS, UNPARSED_RECORDS
 from starloom.plans.daily import STEPS, run_daily
@@ -46,6 +47,15 @@ STREAMS = {
     "watch_deadlines": (watches.watch_deadlines, [ORDER_UPDATES]),
     "await_customers": (watches.await_customers, [ORDER_UPDATES, CUSTOMER_UPDATES]),
 }
+# The repairs that need nothing but the warehouse.
+REPAIRS = {
+    "repair_history": repairs.repair_history,
+    "merge_product_keys": repairs.merge_product_keys,
+    "merge_city_spellings": repairs.merge_city_spellings,
+    "remove_repeated_facts": repairs.remove_repeated_facts,
+    "fill_calendar": repairs.fill_calendar,
+    "recover_orders": repairs.recover_orders,
+}
 # The tables that gain folders with every load or batch.
 GROWING_TABLES = (
     *STAR_TABLES,
@@ -75,7 +85,7 @@ def _sample(args: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     """Load a delivery of CSV files, or resume its unfinished run."""
     spark = build_session()
-    options = {"strict": args.strict, "multiline": args.multiline, "stop_after": args.stop_after}
+    options = {it: getattr(args, it) for it in ("strict", "multiline", "resume", "stop_after")}
     run_daily(spark, args.input, args.warehouse, args.date, args.load_date, **options)
     summary_for(Warehouse(spark, args.warehouse), args.date).show(truncate=False, vertical=True)
 
@@ -104,6 +114,11 @@ def _stream(args: argparse.Namespace) -> None:
         job.catch_up()
 
 
+def _repair(args: argparse.Namespace) -> None:
+    """Correct the stored star schema."""
+    REPAIRS[args.job](Warehouse(build_session(), args.warehouse))
+
+
 def _adopt(args: argparse.Namespace) -> None:
     """Start a warehouse from a star schema in Parquet, without copying it."""
     adopt_tables(Warehouse(build_session(), args.warehouse), args.snapshot, *STAR_TABLES)
@@ -167,6 +182,9 @@ def _parser() -> argparse.ArgumentParser:
         action="store_false",
         help="no field holds a line break, so large files may be read in splits",
     )
+    run.add_argument(
+        "--fresh", dest="resume", action="store_false", help="abandon the date's unfinished run"
+    )
     run.add_argument("--stop-after", choices=STEPS[1:])
 
     catch_up = command(_backfill)
@@ -182,6 +200,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int, default=1_000)
 
+    repair = command(_repair)
+    repair.add_argument("job", choices=REPAIRS)
+    repair.add_argument("warehouse")
+
     adopt = command(_adopt)
     adopt.add_argument("snapshot", help="folder with fact_orders.parquet and the four dimensions")
     adopt.add_argument("warehouse")

@@ -12,6 +12,7 @@ from starloom.learning import cancellations, categories, forecast, recommendatio
 from starloom.model import DELIVERY_DATE, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_ORDERS
 from starloom.reports.customers import customer_measures
 from starloom.reports.totals import dated
+from starloom.sources.files import Location
 from starloom.sources.scratch import Scratch, materialize
 from starloom.sources.snapshot import read_table, read_tables
 
@@ -21,16 +22,26 @@ SCORED_FROM = date(2025, 4, 1)
 
 
 def cancellation_risk(
-    spark: SparkSession, folder: str, scored_from: date = SCORED_FROM
+    spark: SparkSession,
+    folder: str,
+    scored_from: date = SCORED_FROM,
+    model_folder: str | None = None,
 ) -> DataFrame:
-    """Learn from earlier closed orders how likely each later one is to be cancelled."""
+    """Learn from earlier closed orders how likely each later one is to be cancelled.
+
+    The model and its quality on the later orders go to ``model_folder``, or to scratch space.
+    """
+    home = Location(spark, model_folder) if model_folder else Scratch(spark)
     facts, dim_date, dim_product = read_tables(spark, folder, FACT_ORDERS, DIM_DATE, DIM_PRODUCT)
     orders = dated(facts, dim_date).join(dim_product, "product_sk", "left")
-    is_later, model_folder = F.col("full_date") >= scored_from, (Scratch(spark) / "model").path
-    cancellations.learn(orders.where(~is_later), model_folder)
-    scored = cancellations.score(orders.where(is_later), model_folder)
+    is_later, model = F.col("full_date") >= scored_from, (home / "model").path
+    cancellations.learn(orders.where(~is_later), model)
+    scored = cancellations.score(orders.where(is_later), model)
     scored = materialize(scored.select("order_sk", "status", "cancel_probability"))
-    log.info("area under the ROC curve on later orders: %s", cancellations.area_under_roc(scored))
+
+    quality = {"area_under_roc": cancellations.area_under_roc(scored)}
+    home.publish_json("quality.json", quality)
+    log.info("cancellation model on orders from %s: %s", scored_from, quality)
     return scored
 
 
@@ -40,10 +51,16 @@ def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_revenue(*tables)
 
 
-def customer_segments(spark: SparkSession, folder: str, today: date = DELIVERY_DATE) -> DataFrame:
-    """Divide customers into five segments of similar recency, order count and spend."""
+def customer_segments(
+    spark: SparkSession, folder: str, today: date = DELIVERY_DATE, model_folder: str | None = None
+) -> DataFrame:
+    """Divide customers into five segments of similar recency, order count and spend.
+
+    The scaling and the centres go to ``model_folder``, or to scratch space.
+    """
+    model_folder = model_folder or Scratch(spark).path
     tables = read_tables(spark, folder, FACT_ORDERS, DIM_CUSTOMER, DIM_DATE)
-    customers, model_folder = materialize(customer_measures(*tables, today)), Scratch(spark).path
+    customers = materialize(customer_measures(*tables, today))
     segments.learn(customers, model_folder)
     return segments.assign(customers.drop("first_order_date"), model_folder)
 

@@ -16,12 +16,11 @@ def lookup(
     """Join rows, among which one key may be hot, to a summary that was grouped by the join key.
 
     Spark broadcasts the summary if it measures it as small. Otherwise adaptive execution splits the
-    hot partitions of ``rows``, but only if both sides come straight from a shuffle, and a summary
-    would be joined where it was grouped. Coalescing to more partitions than there are moves no row
-    and makes the planner forget that placement, so the split stays possible.
+    hot partitions of ``rows``, unless the join shares its stage with an aggregate on the same key,
+    before or after it. Hiding how the rows are placed, on both sides, gives the join its own stage.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(summary.coalesce(MORE_THAN_ANY_STAGE), keys, how)
+    return _unplaced(rows.join(_unplaced(summary), keys, how))
 
 
 def having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -37,3 +36,8 @@ def lacking_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, null where a frame lacks a column."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+
+
+def _unplaced(rows: DataFrame) -> DataFrame:
+    """Make the planner forget the partitioning. Coalescing upwards moves no row."""
+    return rows.coalesce(MORE_THAN_ANY_STAGE)

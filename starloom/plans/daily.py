@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +45,7 @@ def run_daily(
     feeds: Mapping[Dataset, DataFrame] | None = None,
     strict: bool = False,
     multiline: bool = True,
+    resume: bool = True,
     stop_after: str | None = None,
 ) -> dict[str, Counts]:
     """Load the CSV files in ``input_folder``, and return the rows that each step wrote.
@@ -56,14 +56,16 @@ def run_daily(
     Turn ``multiline`` off if no field holds a line break, so that large files are read in splits.
 
     If the warehouse's latest run was for the same date and did not finish, it is resumed at its
-    first unfinished step. Otherwise a new run begins.
+    first unfinished step. Turn ``resume`` off to begin anew, as after correcting the input files.
     """
+    warehouse = Warehouse(spark, warehouse_folder)
     steps: dict[str, Step] = {}
     if feeds is not None:
         steps["extract"] = lambda _: write_delivery(spark, feeds, input_folder)
-    steps["bronze"] = partial(land_csv, folder=input_folder, multiline=multiline)
+    # Landing is no part of the run's load, so a second attempt takes all files as they are by then.
+    steps["bronze"] = lambda _: land_csv(warehouse, input_folder, multiline)
     steps |= _steps_after_bronze(run_date, load_date or run_date, strict)
-    return _run(Warehouse(spark, warehouse_folder), run_date, steps, stop_after)
+    return _run(warehouse, run_date, steps, resume, stop_after)
 
 
 def run_from_feeds(
@@ -73,12 +75,13 @@ def run_from_feeds(
     load_date: date | None = None,
     *,
     strict: bool = False,
+    resume: bool = True,
     stop_after: str | None = None,
 ) -> dict[str, Counts]:
     """Like :func:`run_daily`, for a delivery that is already in frames and keeps its nulls."""
-    steps = {"bronze": partial(land_feeds, feeds=feeds)}
+    steps: dict[str, Step] = {"bronze": lambda _: land_feeds(warehouse, feeds)}
     steps |= _steps_after_bronze(run_date, load_date or run_date, strict)
-    return _run(warehouse, run_date, steps, stop_after)
+    return _run(warehouse, run_date, steps, resume, stop_after)
 
 
 def _steps_after_bronze(run_date: date, load_date: date, strict: bool) -> dict[str, Step]:
@@ -101,8 +104,13 @@ def _steps_after_bronze(run_date: date, load_date: date, strict: bool) -> dict[s
 
 
 def _run(
-    warehouse: Warehouse, run_date: date, steps: Mapping[str, Step], stop_after: str | None
+    warehouse: Warehouse,
+    run_date: date,
+    steps: Mapping[str, Step],
+    resume: bool,
+    stop_after: str | None,
 ) -> dict[str, Counts]:
+    """Do the steps in order, keeping each one's row counts as the record that it has finished."""
     if stop_after is not None and stop_after not in steps:
         raise ValueError(f"cannot stop after '{stop_after}'; the steps are {', '.join(steps)}")
     warehouse.check_reachable()
@@ -111,7 +119,7 @@ def _run(
     )
 
     runs = warehouse.root / "_runs"
-    run = _current_run(runs, run_date)
+    run = _current_run(runs, run_date, resume)
     journal, loading = runs / run, warehouse.during("daily", run)
     counts = {}
     for name, step in steps.items():
@@ -128,13 +136,13 @@ def _run(
     return counts
 
 
-def _current_run(runs: Location, run_date: date) -> str:
+def _current_run(runs: Location, run_date: date, resume: bool) -> str:
     """The name of the run to resume, or of a new one.
 
     Only the latest run can be resumed, since any later one has replaced its staging tables.
     """
     number = runs.count("*")
     latest = f"{number:06d}_{run_date}"
-    if (runs / latest).exists() and not (runs / latest / f"{STEPS[-1]}.json").exists():
+    if resume and (runs / latest).exists() and not (runs / latest / f"{STEPS[-1]}.json").exists():
         return latest
     return f"{number + 1:06d}_{run_date}"

@@ -38,7 +38,7 @@ def run_together(
 
     Every job runs to its end even if another fails; the first failure is raised afterwards.
     """
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+    with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:
         running = {
             name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()
         }

@@ -22,7 +22,7 @@ from starloom.model import (
 )
 from starloom.operators.dedup import greatest_per_key
 from starloom.operators.history import START, scd2_replay
-from starloom.operators.joins import having_key, stack
+from starloom.operators.joins import having_key, lookup, stack
 from starloom.plans import gold
 from starloom.plans.bronze import land_json
 from starloom.plans.silver import type_fields
@@ -90,7 +90,7 @@ def _rework_histories(warehouse: Warehouse, batch: DataFrame) -> None:
 
     with Scratch(warehouse.spark) as scratch:
         changes = scratch.hold(gold.as_versions(last_per_day, "day"))
-        mentioned = baseline.read().join(changes, "customer_id", "left_semi")
+        mentioned = lookup(baseline.read(), changes, "customer_id", "left_semi")
         reworked = scd2_replay(mentioned, changes, "customer_id", TRACKED_COLUMNS, "day")
 
         # A version that an earlier batch opened keeps its key, since facts may point to it by now.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom import cli
 from starloom.model import DIM_CUSTOMER, RUN_SUMMARY, STAR_TABLES
 from starloom.plans.bronze import RAW_RECORDS, UNPARSED_RECORDS
+from starloom.quality.integrity import history_faults
 from starloom.sources.snapshot import read_table
 from tests.support import rows, stored
 
@@ -35,6 +36,13 @@ def test_a_star_schema_comes_out_as_it_was_moved_in(spark, snapshots, warehouse,
         assert rows(read_table(spark, exported, spec)) == rows(read_table(spark, original, spec))
 
 
+def test_a_repair_changes_the_warehouse_itself(snapshots, warehouse):
+    cli.main(["adopt", snapshots["awkward"], warehouse.folder])
+    assert history_faults(warehouse.read(DIM_CUSTOMER)).count() > 0
+    cli.main(["repair", "repair_history", warehouse.folder])
+    assert history_faults(warehouse.read(DIM_CUSTOMER)).count() == 0
+
+
 def test_a_backfill_stops_at_the_given_day(snapshots, warehouse, capsys):
     cli.main(["adopt", snapshots["awkward"], warehouse.folder])
     cli.main(["backfill", snapshots["awkward"], warehouse.folder, "--until", "2025-07-02"])

@@ -83,14 +83,23 @@ def test_a_missing_file_stops_the_run_after_the_others_have_landed(spark, wareho
     assert warehouse.read(CUSTOMERS.raw).count() == 300
     assert warehouse.read(CUSTOMERS.staging).count() == 0
 
+    write_delivery(spark, SampleDelivery(DAY, customers=7).feeds(spark), str(tmp_path))
+    counts = run_daily(spark, str(tmp_path), warehouse.folder, DAY, stop_after="bronze")
+    assert counts["bronze"] == {"raw_customers": 7, "raw_products": 50, "raw_orders": 1000}
 
-def test_a_strict_run_stops_at_a_repeated_key(spark, warehouse, tmp_path):
+
+def test_a_strict_run_stops_at_a_repeated_key_and_can_begin_anew(spark, warehouse, tmp_path):
     feeds = SampleDelivery(DAY).feeds(spark)
     feeds[PRODUCTS] = feeds[PRODUCTS].union(feeds[PRODUCTS])
     with pytest.raises(StepFailed, match="silver") as failure:
         run_daily(spark, str(tmp_path), warehouse.folder, DAY, feeds=feeds, strict=True)
     assert isinstance(failure.value.__cause__, deliveries.KeyProblem)
 
+    write_delivery(spark, SampleDelivery(DAY).feeds(spark), str(tmp_path))
+    options = {"strict": True, "multiline": False, "resume": False, "stop_after": "silver"}
+    counts = run_daily(spark, str(tmp_path), warehouse.folder, DAY, **options)
+    assert counts["silver"]["stg_products"] == 50
+
 
 def test_samples_are_repeatable_and_keep_the_sources_rules(spark):
     sample = SampleDelivery(DAY, customers=2_000, products=12_000, orders=20_000, seed=5)

@@ -17,6 +17,7 @@ from tests.support import settings
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "50",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
 }
@@ -56,6 +57,10 @@ def test_a_lookup_splits_the_rows_of_a_hot_key(spark, plan_of, how):
         assert len(joined.collect()) == rows.join(summary, "key", how).count()
         assert "skew=true" in plan_of(joined)
 
+        regrouped = joined.groupBy("key").agg(F.max(F.struct("*")))
+        regrouped.collect()
+        assert "skew=true" in plan_of(regrouped)
+
 
 @pytest.mark.parametrize("query", JOINING_QUERIES)
 def test_no_join_relies_on_a_small_side(spark, snapshots, plan_of, query):
