@@ -131,8 +131,9 @@ def remove_repeated_facts(warehouse: Warehouse) -> None:
 
 def fill_calendar(warehouse: Warehouse) -> Written:
     """Add the calendar rows that facts point to in vain, so that dated reports include them."""
-    keys = warehouse.read(FACT_ORDERS).select("date_sk").distinct()
-    return gold.load_dates(warehouse, keys.select(key_date("date_sk").alias("order_date")))
+    # After a plain distinct, Spark would push the parsing of keys down to every single fact.
+    keys = warehouse.read(FACT_ORDERS).groupBy("date_sk").agg(F.max("date_sk").alias("key"))
+    return gold.load_dates(warehouse, keys.select(key_date("key").alias("order_date")))
 
 
 def recover_orders(warehouse: Warehouse) -> Written:
