@@ -2,75 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count
-from math import ceil
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import Scratch, materialize
 
-EDGES_PER_TASK = 1_000_000
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every ``node`` of the edges ``(a, b)`` with the smallest node of its ``component``.
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label every ``node`` of the edges ``(a, b)`` with one node of its ``component``.
+    Edges with a null end, and those from a node to itself, are ignored.
 
-    In each pass the edges are dealt out evenly, however they cluster, and every task shrinks the
-    pieces that it sees to single nodes. Pieces that share a node are linked for the next pass. The
-    surviving nodes are drawn by hash, so even a long chain loses a fixed share of them per pass.
+    The large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond", alternate until every component is a star. Neither adds an edge, and a chain of n nodes
+    needs about log n passes. A node's neighbours only ever meet in a minimum, so hubs are harmless.
     """
-    merges = []
-    for seed in count():
-        edges = materialize(edges)
-        tasks = ceil(edges.count() / edges_per_task)
-        pieces = materialize(_shrink_pieces(edges.repartition(max(tasks, 1), "a", "b"), seed))
-        if tasks <= 1:
-            break
-        parent = F.min(F.struct(F.xxhash64("root", F.lit(seed)), "root"))["root"]
-        parents = pieces.groupBy("node").agg(parent.alias("parent"))
-        merges.append(parents)
-        links = lookup(pieces, parents, "node").where("root <> parent")
-        edges = links.selectExpr("root AS a", "parent AS b").distinct()
+    with Scratch(edges.sparkSession) as scratch:
+        links = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+        links = scratch.hold(links.distinct())
+        while not _are_stars(links):
+            links = scratch.hold(_small_star(_large_star(links)))
+        leaves = links.selectExpr("high AS node", "low AS component")
+        centres = links.select("low").distinct().select("low", "low")
+        return materialize(leaves.union(centres))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to its smallest neighbour, if that is below it."""
+    above = _lowest_neighbours(links).withColumnRenamed("high", "low")
+    return lookup(links, above, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
-    labels = pieces.selectExpr("node", "root AS component")
-    for parents in reversed(merges):
-        above = labels.withColumnRenamed("node", "parent")
-        labels = materialize(
-            lookup(parents, above, "parent", "left").select(
-                "node", F.coalesce("component", "parent").alias("component")
-            )
-        )
-    return labels
 
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    moved = lookup(links, _lowest_neighbours(links), "high")
+    return moved.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
-def _shrink_pieces(edges: DataFrame, seed: int) -> DataFrame:
-    """Per partition, each ``node`` with the ``root`` of its piece: the member of lowest hash."""
 
-    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share = list(batches)
-        if not share:
-            return
-        table = pa.Table.from_batches(share)
-        ends = pa.chunked_array(table["a"].chunks + table["b"].chunks).combine_chunks()
-        hashes = np.concatenate([table["hash_a"].to_numpy(), table["hash_b"].to_numpy()])
-        by_hash = np.argsort(hashes)
-        encoded = ends.take(by_hash).dictionary_encode()
-        numbers = np.empty(len(ends), dtype=np.int64)
-        numbers[by_hash] = encoded.indices.to_numpy()
-        a, b = np.split(numbers, 2)
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low").alias("lowest"))
 
-        roots = np.arange(len(encoded.dictionary))
-        while (roots[a] != roots[b]).any():
-            np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-        yield pa.record_batch({"node": encoded.dictionary, "root": encoded.dictionary.take(roots)})
 
-    kind = edges.schema["a"].dataType.simpleString()
-    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
-    return hashed.mapInArrow(shrink, f"node {kind}, root {kind}")
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other."""
+    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_leaf)")
+    tangled = ends.groupBy("node").agg(F.expr("bool_or(is_leaf) AND count(1) > 1 AS is_tangled"))
+    return not tangled.where("is_tangled").count()

@@ -32,13 +32,11 @@ def identity_groups(dim_customer: DataFrame) -> DataFrame:
     )
     links = lookup(uses, shared, "address").selectExpr("customer_id AS a", "first_user AS b")
 
-    members = connected_components(links.where("a <> b")).withColumnRenamed("node", "customer_id")
-    groups = members.groupBy("component").agg(
-        F.min("customer_id").alias("group_id"), F.count("*").alias("group_size")
-    )
+    members = connected_components(links).withColumnRenamed("node", "customer_id")
+    groups = members.groupBy("component").agg(F.count("*").alias("group_size"))
     everyone = dim_customer.select("customer_id").distinct()
     return everyone.join(lookup(members, groups, "component"), "customer_id", "left").selectExpr(
         "customer_id",
-        "coalesce(group_id, customer_id) AS group_id",
+        "coalesce(component, customer_id) AS group_id",
         "coalesce(group_size, 1) AS group_size",
     )

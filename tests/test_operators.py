@@ -87,17 +87,22 @@ def test_positions_and_totals_run_on_across_ranges(spark):
     assert_same(placed, list(zip(falling, range(1, 5001), accumulate(falling), [12502500] * 5000)))
 
 
-@pytest.mark.parametrize("edges_per_task", [100, 10_000])
-def test_components_of_a_long_chain_a_hub_and_pairs(spark, edges_per_task):
+def test_components_of_a_long_chain_a_hub_and_pairs(spark):
     chain = [f"chain{n:04d}" for n in range(300)]
     groups = [chain, ["hub", *(f"spoke{n}" for n in range(150))]]
     groups += [[f"left{n}", f"right{n}"] for n in range(20)]
     edges = [*pairwise(chain), *((group[0], other) for group in groups[1:] for other in group)]
     found = defaultdict(list)
-    labels = connected_components(frame(spark, "a string, b string", edges), edges_per_task)
+    labels = connected_components(frame(spark, "a string, b string", edges))
     for node, component in rows(labels):
         found[component].append(node)
-    assert sorted(found.values()) == sorted(map(sorted, groups))
+    assert found == {min(group): sorted(group) for group in groups}
+
+
+def test_components_ignore_loops_and_nulls(spark):
+    edges = frame(spark, "a int, b int", [(1, 1), (2, None), (4, 3), (3, 4), (4, 3)])
+    assert rows(connected_components(edges)) == [(3, 3), (4, 3)]
+    assert rows(connected_components(edges.limit(0))) == []
 
 
 def distance(a, b):
