@@ -39,3 +39,12 @@ def among(rows: DataFrame, hashes: DataFrame, broadcast_keys: int = BROADCAST_KE
     """
     side = F.broadcast(hashes) if hashes.count() <= broadcast_keys else hashes
     return lookup(rows, side, hashes.columns, "left_semi")
+
+
+def tiles(member: Column, bucket_size: Column, side: int) -> tuple[Column, Column]:
+    """A member's own part of its bucket, and an array of all parts, each of about ``side`` members.
+
+    Comparing a bucket part against part spreads it over many tasks of bounded size.
+    """
+    parts = F.ceil(bucket_size / side).cast("int")
+    return F.pmod(F.hash(member), parts), F.sequence(F.lit(0), parts - 1)

@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import bpe, quality_rules, secret_scan
-from starloom.llm.corpus import VOCABULARY, read_documents
+from starloom.llm import bpe, classifier, pii, quality_rules, secret_scan
+from starloom.llm.corpus import VOCABULARY, read_documents, read_labels
+from starloom.llm.line_dedup import dedup_lines
 from starloom.llm.mixing import mix
+from starloom.llm.simhash import near_duplicate_groups
+
+# The session setting with the key for surrogates. The fallback is public, and only fit for trials.
+SECRET_SETTING, TRIAL_SECRET = "spark.starloom.surrogates.secret", "trial"
 
 
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,6 +42,11 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text without the lines that repeat earlier ones, and how many those were."""
+    return dedup_lines(_texts(spark, folder))
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the known forms."""
 
@@ -57,5 +67,32 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash in hex, and the smallest id that it reaches in steps of four bits."""
+    groups = near_duplicate_groups(_texts(spark, folder))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being good, by a model that never saw a third of the labels."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    labels = read_labels(spark, folder).where(~held_out).selectExpr("doc_id", "quality AS label")
+    docs = read_documents(spark, folder)
+    scored = classifier.fit(docs, labels, metadata=["n_chars"]).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text with surrogates for its personal data, and how much of each kind it had."""
+    secret = spark.conf.get(SECRET_SETTING, TRIAL_SECRET)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("replaced", lambda it: it.kind == kind)).alias(f"n_{kind}")
+
+    return pii.replace_pii(_texts(spark, folder), secret).select(
+        "doc_id", "text", F.size("replaced").alias("n_replaced"), *map(count, pii.KINDS)
+    )
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_documents(spark, folder).select("doc_id", "text")
