@@ -7,6 +7,7 @@ that dictionary or the code around them and add few bytes. A random key adds abo
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -41,7 +42,7 @@ SENSITIVE = re.compile(
     re.ASCII | re.IGNORECASE,
 )
 CANDIDATE = re.compile(r"(?<![\w+/~-])[A-Za-z0-9+/_~-]{12,}={0,2}(?![\w+/~-])")
-PLAIN_WORDS = re.compile(r"[A-Z]?[a-z_/-]+|[A-Z_/-]+")
+PLAIN_WORDS = re.compile(r"[a-z_/-]*(?:[A-Z][a-z_/-]{2,})*|[A-Z_/-]+")
 
 # Words of which the names in code and configuration are usually made.
 IDENTIFIERS = tuple(
@@ -61,6 +62,7 @@ IDENTIFIERS = tuple(
     update user username utf8 validate value variable version with write your
     """.split()
 )
+WARM_UP_LETTERS = 256
 SECRETS = "secrets array<struct<kind: string, start: long, end: long, novelty: double>>"
 
 
@@ -68,12 +70,12 @@ SECRETS = "secrets array<struct<kind: string, start: long, end: long, novelty: d
 class NoveltyTest:
     """When a string that has no known form is reported.
 
-    It must start at most ``reach`` characters after a sensitive word on its line, and not be words
-    in a single case. Compressed after the ``surroundings`` on either side of it, it must add at
+    It must start at most ``reach`` characters after a sensitive word on its line, and not be spelt
+    like plain words. Compressed after the ``surroundings`` on either side of it, it must add at
     least ``threshold`` bytes per character. Add a code base's own names to ``identifiers``.
     """
 
-    threshold: float = 0.65
+    threshold: float = 0.75
     reach: int = 40
     surroundings: int = 512
     identifiers: Sequence[str] = IDENTIFIERS
@@ -149,4 +151,8 @@ def _scales(identifiers: Sequence[str]) -> Callable[[str], int]:
         "_".join(spellings).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT
     )
     compressor = zstandard.ZstdCompressor(level=19, dict_data=dictionary, write_content_size=False)
-    return lambda text: len(compressor.compress(text.encode()))
+    # A short text would be stored as it is, and every string would seem novel. With some letters
+    # in front, the block and its code table are always worth their headers.
+    letters = "".join(map(str.title, IDENTIFIERS)).encode()
+    warm_up = bytes(random.Random(0).choices(letters, k=WARM_UP_LETTERS)) * 2
+    return lambda text: len(compressor.compress(warm_up + text.encode()))
