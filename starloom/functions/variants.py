@@ -5,6 +5,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.casts import parse
 
+# Text in which every escaped half of a surrogate pair stands with its other half.
+WHOLE_ESCAPES = (
+    r"(?is)\A(?:[^\\]++|\\ud[89ab]\p{XDigit}{2}\\ud[c-f]\p{XDigit}{2}|\\(?!ud[89a-f]).)*+\z"
+)
+
 
 def parse_strict_json(text: Column) -> Column:
     """The variant for text that is exactly one JSON value with no key twice; otherwise null.
@@ -12,10 +17,14 @@ def parse_strict_json(text: Column) -> Column:
     Spark's parser stops after the first value and would accept ``{"a": 1} junk``. So the text is
     parsed as the first element of an array whose second is the text's own hash: the hash is found
     in second place only if nothing follows the value.
+
+    Half a surrogate pair has no form in UTF-8, so it gives null too. So does what exceeds the
+    parser's limits: about 1,000 digits or levels of nesting, or 50,000 characters in a key.
     """
     seal = F.xxhash64(text)
+    storable = F.when(~text.contains("\\u") | text.rlike(WHOLE_ESCAPES), text)
     sealed = F.try_parse_json(
-        F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+        F.concat(F.lit("["), storable, F.lit(","), seal.cast("string"), F.lit("]"))
     )
     intact = F.filter(F.array(sealed), lambda it: F.try_variant_get(it, "$[1]", "bigint") == seal)
     return F.variant_get(F.get(intact, 0), "$[0]", "variant")
@@ -33,13 +42,17 @@ def json_type(value: Column) -> Column:
 
 
 def scalar_text(value: Column) -> Column:
-    """A string unescaped, or a number as plain decimal text; null for all other values."""
+    """A string unescaped, or a number as plain decimal text; null for all other values.
+
+    An integer stays as it is. A number with a fraction or an exponent gets as few decimals as its
+    value needs, but one at least: ``2.0``, ``2.00`` and ``2e0`` all read ``2.0``.
+    """
     spark_type = F.schema_of_variant(value)
     text = value.try_cast("string")
-    # A whole decimal that would fit a BIGINT was written with a fraction, such as 2.0.
+    # A whole decimal that would fit a BIGINT was written with a fraction.
     lost_fraction = spark_type.endswith(",0)") & value.try_cast("bigint").isNotNull()
     without_exponent = F.regexp_replace(
-        F.format_string("%.340f", value.try_cast("double")), r"\.?0+$", ""
+        F.format_string("%.340f", value.try_cast("double")), r"(?<!\.)0+$", ""
     )
     return (
         F.when(spark_type.isin("STRING", "BIGINT"), text)
