@@ -74,4 +74,4 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Suggest to each customer the five unbought products that they are likeliest to order."""
     facts, customers, products = read_tables(spark, folder, FACT_ORDERS, DIM_CUSTOMER, DIM_PRODUCT)
     bought = recommendations.purchases(facts, customers, products)
-    return recommendations.recommend(bought, customers)
+    return recommendations.recommend(bought, customers, recommendations.catalogue(products))

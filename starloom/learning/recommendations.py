@@ -12,6 +12,8 @@ from starloom.sources.scratch import materialize
 
 # How many purchases' worth of the general taste is mixed into each customer's own.
 GENERAL_TASTE = 3.0
+# Every product counts this many buyers more than it has had.
+PRIOR_BUYERS = 0.5
 # The shelf that holds every product. Each category has another, with a higher number.
 SHOP_SHELF = 1
 # A visit is all that one customer has bought from one shelf. Which of the shelf's first places that
@@ -20,32 +22,39 @@ VISIT = ["customer_id", "shelf"]
 FRONT_PLACES = 62
 
 
-def purchases(facts: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """The distinct ``(customer_id, product_id, category)`` that were ever ordered."""
+def catalogue(dim_product: DataFrame) -> DataFrame:
+    """Each ``product_id`` with the ``category`` of its highest key."""
     products = dim_product.select("product_id", "product_sk", "category")
-    latest = greatest_per_key(products, ["product_id"]).drop("product_sk")
-    products = lookup(products.drop("category"), latest, "product_id")
+    return greatest_per_key(products, ["product_id"]).drop("product_sk").fillna("", "category")
+
+
+def purchases(facts: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The distinct ``(customer_id, product_id)`` that were ever ordered."""
     return (
-        facts.join(products, "product_sk")
+        facts.join(dim_product, "product_sk")
         .join(dim_customer, "customer_sk")
-        .selectExpr("customer_id", "product_id", "coalesce(category, '') AS category")
+        .select("customer_id", "product_id")
         .distinct()
     )
 
 
 def recommend(
-    bought: DataFrame, customers: DataFrame, top: int = 5, front_places: int = FRONT_PLACES
+    bought: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    top: int = 5,
+    front_places: int = FRONT_PLACES,
 ) -> DataFrame:
-    """Each customer's ``top`` unbought products by the chance that they are ordered next.
+    """Each customer's ``top`` unbought ``products`` of a :func:`catalogue`, likeliest first.
 
     The model has a customer pick a category by their own taste, and a product in it by the number
     of its buyers. The top is exact, although no customer is scored against the catalogue: products
     are ranked on shelves, one per category and one for the whole shop, and only the first few
     unbought ones on the shop's shelf and on those that a customer has bought from can win. One who
-    has bought nothing gets the best sellers.
+    has bought nothing gets the best sellers. A product that has never sold keeps a small chance.
     """
     bought = materialize(bought)
-    shelves = _shelves(bought)
+    shelves = _shelves(bought, products)
     taken = bought.join(shelves, "product_id").select(*VISIT, "place")
     front = F.expr(f"bit_or(if(place <= {front_places}, shiftleft(1L, int(place)), 0)) AS front")
     in_shop = customers.select("customer_id", F.lit(SHOP_SHELF).alias("shelf"))
@@ -106,20 +115,22 @@ def _best(scored: DataFrame, count: int) -> DataFrame:
     return ranked.where(F.col("position") <= count)
 
 
-def _shelves(bought: DataFrame) -> DataFrame:
+def _shelves(bought: DataFrame, products: DataFrame) -> DataFrame:
     """Every product's ``place`` on its two shelves, and its share of sales."""
-    products = bought.groupBy("product_id", "category").agg(F.count("*").alias("buyers"))
+    products = products.join(bought.groupBy("product_id").count(), "product_id", "left")
+    products = products.withColumn("buyers", F.coalesce("count", F.lit(0)) + PRIOR_BUYERS)
     products = products.withColumn("shelf", F.expr("explode(array(array(category), array()))"))
     ranked = with_position(products, ["shelf", F.desc("buyers"), "product_id"])
     extents = ranked.groupBy("shelf").agg(
         F.min("position").alias("start"), F.sum("buyers").alias("sales")
     )
+    ranked = ranked.withColumn("shop_sales", extents.agg(F.max("sales")).scalar())
     return materialize(
         lookup(ranked, extents, "shelf").selectExpr(
             "start AS shelf",
             "position - start + 1 AS place",
             "product_id",
             "buyers / sales AS category_share",
-            f"buyers / {bought.count()} AS shop_share",
+            "buyers / shop_sales AS shop_share",
         )
     )

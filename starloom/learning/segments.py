@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.session import run_together
 from starloom.sources.files import Location
 from starloom.sources.scratch import materialize
 
@@ -16,9 +18,8 @@ MEASURES = ("recency_days", "order_count", "revenue")
 MODEL_FILE = "segments.json"
 # Customers are pooled in cells this many standard deviations wide before they are clustered.
 CELL_WIDTH = 0.05
-# K-means can settle badly. Further seeds are tried while this much of the variance is left.
+# K-means can settle badly. So each of these seeds is fitted, and the best fit is kept.
 SEEDS = (1, 2, 3)
-ACCEPTED_RESIDUE = 0.3
 
 Scaling = Mapping[str, Sequence[float]]
 
@@ -34,13 +35,13 @@ def learn(customers: DataFrame, model_folder: str, segments: int = 5) -> None:
     ).first()
     scaling = {name: (moments[name][0] or 0.0, moments[name][1] or 1.0) for name in MEASURES}
     centres = [[0.0] * len(MEASURES)]
-    if total := moments[-1]:
+    if moments[-1]:
         point = _point(scaling)
         cells = customers.groupBy(*(F.rint(axis / CELL_WIDTH) for axis in point)).agg(
             array_to_vector(F.array(*map(F.avg, point))).alias("features"),
             F.count("*").alias("weight"),
         )
-        centres = _centres(materialize(cells), segments, ACCEPTED_RESIDUE * total * len(MEASURES))
+        centres = _centres(materialize(cells), segments)
     folder = Location(customers.sparkSession, model_folder)
     folder.publish_json(MODEL_FILE, {"scaling": scaling, "centres": centres})
 
@@ -64,11 +65,10 @@ def _point(scaling: Scaling) -> list[Column]:
     return [(_log(name) - mean) / deviation for name, (mean, deviation) in scaling.items()]
 
 
-def _centres(cells: DataFrame, segments: int, accepted_cost: float) -> list[list[float]]:
-    fits = []
-    for seed in SEEDS:
+def _centres(cells: DataFrame, segments: int) -> list[list[float]]:
+    def fit(seed: int) -> tuple[float, list[list[float]]]:
         model = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=60, tol=0.005).fit(cells)
-        fits.append((model.summary.trainingCost, [it.tolist() for it in model.clusterCenters()]))
-        if min(fits)[0] <= accepted_cost:
-            break
-    return sorted(min(fits)[1], key=lambda centre: centre[MEASURES.index("revenue")])
+        return model.summary.trainingCost, [it.tolist() for it in model.clusterCenters()]
+
+    fits = run_together(cells.sparkSession, {seed: partial(fit, seed) for seed in SEEDS})
+    return sorted(min(fits.values())[1], key=lambda centre: centre[MEASURES.index("revenue")])

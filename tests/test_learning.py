@@ -119,16 +119,20 @@ def test_a_lone_label_teaches_others_but_not_itself(spark):
 def test_recommendations_are_the_top_of_the_whole_catalogue(spark, snapshot):
     tables = read_tables(spark, snapshot, FACT_ORDERS, DIM_CUSTOMER, DIM_PRODUCT)
     bought = rows(recommendations.purchases(*tables))
-    buyers, sales = Counter(row[1:] for row in bought), Counter(row[2] for row in bought)
+    filed, sold = dict(rows(recommendations.catalogue(tables[2]))), Counter(it for _, it in bought)
+    buyers = {entry: sold[entry[0]] + recommendations.PRIOR_BUYERS for entry in filed.items()}
+    sales = Counter()
+    for (_, category), n in buyers.items():
+        sales[category] += n
     owned = {version["customer_id"]: {} for version in stored(snapshot, "dim_customer")}
-    for customer, product, category in bought:
-        owned[customer][product] = category
+    for customer, product in bought:
+        owned[customer][product] = filed[product]
 
-    expected, general = [], recommendations.GENERAL_TASTE
+    expected, general, all_sales = [], recommendations.GENERAL_TASTE, sales.total()
     for customer, products in owned.items():
         taste = Counter(products.values())
         weights = {
-            product: taste[category] * (n / sales[category]) + general * (n / len(bought))
+            product: taste[category] * (n / sales[category]) + general * (n / all_sales)
             for (product, category), n in buyers.items()
             if product not in products
         }
@@ -141,9 +145,17 @@ def test_recommendations_are_the_top_of_the_whole_catalogue(spark, snapshot):
 
 def test_recommendations_are_the_same_for_buyers_who_emptied_the_front(spark, snapshots):
     tables = read_tables(spark, snapshots["usual"], FACT_ORDERS, DIM_CUSTOMER, DIM_PRODUCT)
-    bought = recommendations.purchases(*tables)
-    narrow = recommendations.recommend(bought, bought, front_places=5)
-    assert_same(narrow, recommendations.recommend(bought, bought))
+    bought, products = recommendations.purchases(*tables), recommendations.catalogue(tables[2])
+    narrow = recommendations.recommend(bought, bought, products, front_places=5)
+    assert_same(narrow, recommendations.recommend(bought, bought, products))
+
+
+def test_products_that_have_never_sold_fill_up_the_five(spark):
+    products = frame(spark, DIM_PRODUCT, [(n, f"P{n}", None, "ab"[n % 2], None) for n in range(10)])
+    bought = frame(spark, "customer_id string, product_id string", [("buyer", "P1")])
+    customers = frame(spark, "customer_id string", [("buyer",), ("newcomer",)])
+    found = rows(recommendations.recommend(bought, customers, recommendations.catalogue(products)))
+    assert [row[2] for row in found] == "P3 P5 P7 P9 P0 P1 P0 P2 P3 P4".split()
 
 
 def test_recommendations_foresee_later_orders_better_than_best_sellers(spark, data_dir):
@@ -159,6 +171,8 @@ def test_recommendations_foresee_later_orders_better_than_best_sellers(spark, da
         for customer in {customer for customer, _ in known}
         for pair in [(customer, it) for it in best_sellers if (customer, it) not in known][:5]
     }
-    for_buyers = recommendations.recommend(earlier, customers=earlier)
+    for_buyers = recommendations.recommend(
+        earlier, earlier, recommendations.catalogue(dimensions[1])
+    )
     suggested = set(rows(for_buyers.select("customer_id", "product_id")))
     assert len(suggested & later) > len(plain & later)
