@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,10 +58,11 @@ def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.daily_series(*read_tables(spark, folder, FACT_ORDERS, DIM_DATE))
 
 
-def daily_revenue_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def daily_revenue_alerts(
+    spark: SparkSession, folder: str, as_of: date = DELIVERY_DATE - timedelta(days=1)
+) -> DataFrame:
     """Flag the days whose revenue is far above or below what is usual for their weekday."""
-    series = revenue.daily_series(*read_tables(spark, folder, FACT_ORDERS, DIM_DATE))
-    return revenue.unusual_days(series)
+    return revenue.unusual_days(read_table(spark, folder, FACT_ORDERS), as_of)
 
 
 def monthly_category_growth(spark: SparkSession, folder: str) -> DataFrame:

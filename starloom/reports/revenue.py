@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.calendar import month_name
+from starloom.functions.calendar import key_date, month_name
 from starloom.functions.money import rupees
 from starloom.model import STATUSES
 from starloom.operators.joins import stack
+from starloom.operators.ranking import with_position
 from starloom.reports.totals import dated, roll_up, totals_by
 
 # What summing over each axis of the cube adds to a row's level.
@@ -27,18 +30,22 @@ def rank_categories(facts: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 
 def _ranked(totals: DataFrame, name: str, measure: str) -> DataFrame:
-    """Number the totals of a short code list, ties by name."""
-    ranking = Window.orderBy(F.desc(measure), F.asc_nulls_last(name))
+    """Number the totals, ties by name. The names are free text, so there may be any number."""
     shown = totals.select(
         name, F.col("orders").alias("order_count"), rupees("paise").alias("revenue")
     )
-    return shown.withColumn("position", F.row_number().over(ranking))
+    ranked = with_position(shown, [F.desc(measure), F.asc_nulls_last(name)])
+    return ranked.withColumn("position", F.col("position").cast("int"))
 
 
 def daily_series(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Every day from the first order to the last, with seven-day and running revenue."""
-    # From here on there is one row per day, so the windows are bounded by the calendar.
-    days = dated(totals_by(facts, "date_sk"), dim_date).withColumnRenamed("full_date", "busy_day")
+    return _gapless(dated(totals_by(facts, "date_sk"), dim_date))
+
+
+def _gapless(totals: DataFrame) -> DataFrame:
+    """The series for totals by ``full_date``. The calendar bounds its windows."""
+    days = totals.withColumnRenamed("full_date", "busy_day")
     quiet_until = F.date_sub(F.lead("busy_day").over(Window.orderBy("busy_day")), 1)
     gapless = days.withColumn("until", F.coalesce(quiet_until, "busy_day")).select(
         "*", F.posexplode(F.sequence("busy_day", "until")).alias("days_later", "full_date")
@@ -59,12 +66,17 @@ def daily_series(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
-def unusual_days(series: DataFrame, factor: float = 1.5, weeks: int = 5) -> DataFrame:
-    """The days of a :func:`daily_series` whose revenue is more than ``factor`` off the usual.
+def unusual_days(facts: DataFrame, as_of: date, factor: float = 1.5, weeks: int = 5) -> DataFrame:
+    """The days up to ``as_of`` whose revenue is more than ``factor`` off the usual.
 
     Usual is the median of that weekday in the ``weeks`` before, so weekends raise no alarm and one
     bad day doesn't hide the next. A missing or doubled delivery shows as a ``drop`` or a ``spike``.
+    Days come from the facts' own keys, so a gap in the date dimension raises no alarm either.
     """
+    # Parsing an aggregate of the key keeps Spark from doing so for every single fact.
+    days = totals_by(facts, "date_sk", key=F.max("date_sk")).withColumn("full_date", key_date("key"))
+    last_day = facts.sparkSession.sql("SELECT :day AS full_date, 0L AS orders", {"day": as_of})
+    series = _gapless(roll_up(stack([days.where(days.full_date <= as_of), last_day]), "full_date"))
     weekday = Window.partitionBy(F.dayofweek("full_date")).orderBy("full_date")
     earlier = F.sort_array(F.collect_list("revenue").over(weekday.rowsBetween(-weeks, -1)))
     revenue, usual = F.col("revenue"), F.col("usual_revenue")

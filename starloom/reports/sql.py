@@ -50,7 +50,16 @@ FROM days
 """
 
 UNUSUAL_DAYS = f"""
-WITH series AS ({DAILY_SERIES})
+WITH dated AS (
+    SELECT *, try_strptime(date_sk::VARCHAR, '%Y%m%d')::DATE AS full_date
+    FROM fact_orders WHERE date_sk BETWEEN 10000000 AND 20250630),
+calendar AS (
+    SELECT unnest(generate_series(min(full_date), DATE '2025-06-30', INTERVAL 1 DAY))::DATE
+               AS full_date
+    FROM dated),
+series AS (
+    SELECT full_date, count(order_sk) AS order_count, {total()} AS revenue
+    FROM calendar LEFT JOIN dated USING (full_date) GROUP BY full_date)
 SELECT day.full_date, day.order_count, day.revenue, median(earlier.revenue) AS usual_revenue,
        CASE WHEN day.revenue > usual_revenue * 1.5 THEN 'spike'
             WHEN day.revenue < usual_revenue / 1.5 THEN 'drop' END AS alert
