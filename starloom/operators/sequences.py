@@ -4,7 +4,7 @@ A window over a key sends all its rows to one task. These operators cut each key
 blocks, work on the blocks in parallel, and pass only one value per block from block to block.
 
 ``block`` is an expression that is never null and never falls as rows advance in ``order``, such as
-the minute of a timestamp.
+the ``range`` that :func:`with_range` adds.
 """
 
 from __future__ import annotations
@@ -15,11 +15,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import stack
+from starloom.sources.scratch import Scratch
 
 # Values in one block of a quantile search differ by about a thousandth.
 BLOCKS_PER_LOG_UNIT = 1024
 
 
+def with_range(rows: DataFrame, order: Sequence[Column | str], scratch: Scratch) -> DataFrame:
+    """Add ``range``, which rises with ``order`` and cuts the rows into about equal shares.
+
+    The cuts are drawn from the rows themselves, so they also divide a flood within one instant. The
+    result is written out, because sorting again could draw other cuts.
+    """
+    return scratch.hold(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],

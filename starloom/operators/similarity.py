@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup, stack
@@ -25,20 +25,28 @@ def near_pairs(rows: DataFrame, ids_per_tile: int = IDS_PER_TILE) -> DataFrame:
         .withColumn("spelling", F.monotonically_increasing_id())
     )
     shared = spellings.where("holders > 1").selectExpr(
-        "spelling AS spelling_a", "spelling AS spelling_b", "holders", "0 AS edits"
+        "spelling AS spelling_a",
+        "spelling AS spelling_b",
+        "holders",
+        "holders AS holders_b",
+        "0 AS edits",
     )
     matches = stack([shared, _one_edit_apart(spellings)])
 
-    # The holders of a common spelling are cut into tiles, so that many tasks share its pairs.
-    tiles = F.ceil(F.col("holders") / ids_per_tile)
+    # The holders of a common spelling are cut into tiles. Its pairs of tiles are dealt out before
+    # any holder is joined, so no task makes more than one tile's pairs for each tile that it meets.
+    def tiles(count: str) -> Column:
+        return F.ceil(F.col(count) / ids_per_tile)
+
     holders = materialize(
         lookup(rows, spellings, ["scope", "text"]).select(
-            "spelling", "id", F.pmod(F.xxhash64("id"), tiles).alias("tile")
+            "spelling", "id", F.pmod(F.xxhash64("id"), tiles("holders")).alias("tile")
         )
     )
     pairs = (
-        matches.join(holders.selectExpr("spelling AS spelling_b", "id AS other"), "spelling_b")
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        matches.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles("holders") - 1)))
+        .withColumn("tile_b", F.explode(F.sequence(F.lit(0), tiles("holders_b") - 1)))
+        .join(holders.toDF("spelling_b", "other", "tile_b"), ["spelling_b", "tile_b"])
         .join(holders.withColumnRenamed("spelling", "spelling_a"), ["spelling_a", "tile"])
         .where("id < other OR (edits = 1 AND id > other)")
     )
@@ -58,13 +66,13 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
     )
     # Signatures are hashes, so the texts have the last word.
     left = spellings.withColumnRenamed("spelling", "spelling_a")
-    right = spellings.selectExpr("spelling AS spelling_b", "scope AS scope_b", "text AS text_b")
+    right = spellings.toDF(*(f"{name}_b" for name in spellings.columns))
     return (
         candidates.distinct()
         .join(left, "spelling_a")
         .join(right, "spelling_b")
         .where("scope = scope_b AND levenshtein(text, text_b, 1) = 1")
-        .selectExpr("spelling_a", "spelling_b", "holders", "1 AS edits")
+        .selectExpr("spelling_a", "spelling_b", "holders", "holders_b", "1 AS edits")
     )
 
 

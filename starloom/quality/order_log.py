@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.calendar import MINUTE, period_number, seconds_between, utc_day
+from starloom.functions.calendar import seconds_between, utc_day
 from starloom.model import CLOSING_STATUSES, MESSAGE_ORDER
-from starloom.operators.sequences import with_previous, with_running
+from starloom.operators.sequences import with_previous, with_range, with_running
+from starloom.sources.scratch import Scratch
 
 
 def lifecycles(order_log: DataFrame) -> DataFrame:
@@ -45,9 +46,8 @@ def _steps(order_log: DataFrame, *columns: str) -> DataFrame:
     """Each message once, with its order's ``previous`` status and whether it ``is_change``."""
     messages = order_log.select("order_id", *MESSAGE_ORDER, "status", *columns)
     messages = messages.dropna(subset="order_id").distinct()
-    steps = with_previous(
-        messages, ["order_id"], MESSAGE_ORDER, period_number("sent_at", MINUTE), ["status"]
-    )
+    messages = with_range(messages, ["order_id", *MESSAGE_ORDER], Scratch(order_log.sparkSession))
+    steps = with_previous(messages, ["order_id"], MESSAGE_ORDER, F.col("range"), ["status"])
     return steps.withColumn("is_change", F.expr("previous <> struct(status)"))
 
 

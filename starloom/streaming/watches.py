@@ -5,18 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.calendar import (
-    DAY,
-    HOUR,
-    MINUTE,
-    period_number,
-    plus_seconds,
-    seconds_between,
-)
+from starloom.functions.calendar import DAY, HOUR, plus_seconds, seconds_between
 from starloom.functions.text import is_filled
 from starloom.model import CLOSING_STATUSES, DIM_CUSTOMER, MESSAGE_HEADER, TableSpec
 from starloom.operators.joins import lacking_key, stack
-from starloom.operators.sequences import with_running
+from starloom.operators.sequences import with_range, with_running
 from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.runtime import StreamJob
@@ -130,9 +123,10 @@ def _match_again(warehouse: Warehouse, batch: DataFrame) -> None:
     stored = warehouse.table(STRANGER_MESSAGES)
     stored.append(lacking_key(batch, warehouse.read(DIM_CUSTOMER), "customer_id"))
     if days := _with_neighbours(stored.changed_partitions(stored.before_load())):
-        matched = _match(stored.read(_with_neighbours(days)).distinct())
         is_affected = F.expr(SENT_DAY).isin([int(day) for day in days])
-        warehouse.table(AWAITING_ORDERS).replace(matched.where(is_affected), days)
+        with Scratch(warehouse.spark) as scratch:
+            matched = _match(stored.read(_with_neighbours(days)).distinct(), scratch)
+            warehouse.table(AWAITING_ORDERS).replace(matched.where(is_affected), days)
 
 
 def _with_neighbours(days: set[str]) -> set[str]:
@@ -140,7 +134,7 @@ def _with_neighbours(days: set[str]) -> set[str]:
     return {str(int(day) + step) for day in days for step in (-1, 0, 1)}
 
 
-def _match(messages: DataFrame) -> DataFrame:
+def _match(messages: DataFrame, scratch: Scratch) -> DataFrame:
     """Go backwards through each customer's time, carrying the earliest record seen so far.
 
     An order takes its turn at the start of its window, when it has seen all records from there on.
@@ -148,11 +142,12 @@ def _match(messages: DataFrame) -> DataFrame:
     is_order = F.col("is_order")
     window_start = plus_seconds("sent_at", -CUSTOMER_WAIT_LIMIT)
     turn = F.when(is_order, window_start).otherwise(F.col("sent_at"))
+    backwards = [turn.desc(), "is_order", "update_id"]
     swept = with_running(
-        messages,
+        with_range(messages, ["customer_id", *backwards], scratch),
         ["customer_id"],
-        order=[turn.desc()],
-        block=-period_number(turn, MINUTE),
+        order=backwards,
+        block=F.col("range"),
         aggregate=F.min,
         value=F.when(~is_order, F.struct("sent_at", "update_id", "city")),
     )
