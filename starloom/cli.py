@@ -11,14 +11,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.learning import queries as learning
-from starloom.model import CUSTOMER_UPDATES, JSON_RECORDS, ORDER_UPDATES, ORDERS, STAR_TABLES
+from starloom.model import (
+    CUSTOMER_UPDATES,
+    ERASURE_REQUESTS,
+    JSON_RECORDS,
+    ORDER_UPDATES,
+    ORDERS,
+    STAR_TABLES,
+)
 from starloom.plans import queries as plans
 from starloom.plans import repairs
 from starloom.plans.backfill import DAYS_PER_PASS, backfill
 from starloom.plans.bronze import RAW_RECORDS, UNPARSED_RECORDS
 from starloom.plans.daily import STEPS, run_daily
+from starloom.plans.erasure import erase_customers
 from starloom.plans.extract import write_delivery
-from starloom.plans.share import export_star
+from starloom.plans.reclaim import reclaim
+from starloom.plans.share import Share, export_star
 from starloom.plans.summary import summary_for
 from starloom.quality import queries as quality
 from starloom.reports import queries as reports
@@ -62,7 +71,6 @@ GROWING_TABLES = (
     RAW_RECORDS,
     UNPARSED_RECORDS,
     ORDERS.staging,
-    loads.CUSTOMER_MESSAGES,
     watches.STRANGER_MESSAGES,
     watches.ORDER_DEADLINES,
 )
@@ -85,7 +93,7 @@ def _sample(args: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     """Load a delivery of CSV files, or resume its unfinished run."""
     spark = build_session()
-    options = {it: getattr(args, it) for it in ("strict", "multiline", "resume", "stop_after")}
+    options = {it: getattr(args, it) for it in ("strict", "resume", "stop_after")}
     run_daily(spark, args.input, args.warehouse, args.date, args.load_date, **options)
     summary_for(Warehouse(spark, args.warehouse), args.date).show(truncate=False, vertical=True)
 
@@ -129,6 +137,25 @@ def _export(args: argparse.Namespace) -> None:
     export_star(Warehouse(build_session(), args.warehouse), args.output, args.masked)
 
 
+def _share(args: argparse.Namespace) -> None:
+    """Publish the gold tables to a standing share, or bring it up to date."""
+    spark = build_session()
+    copied = Share(spark, args.output).refresh(Warehouse(spark, args.warehouse))
+    print("refreshed:", ", ".join(copied) or "nothing")
+
+
+def _erase(args: argparse.Namespace) -> None:
+    """Erase the requested customers, and list the unused folders that may still hold them."""
+    spark = build_session()
+    (requests,) = read_tables(spark, args.requests, ERASURE_REQUESTS)
+    print(*erase_customers(Warehouse(spark, args.warehouse), requests).left, sep="\n")
+
+
+def _unused(args: argparse.Namespace) -> None:
+    """Apply pending removals, and list the folders that no table uses any more."""
+    print(*reclaim(Warehouse(build_session(), args.warehouse), args.input).left, sep="\n")
+
+
 def _compact(args: argparse.Namespace) -> None:
     """Rewrite the growing tables into few, evenly sized files. Stop their writers first."""
     warehouse = Warehouse(build_session(), args.warehouse)
@@ -176,12 +203,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--date", default=date.today(), help="run date; default today", **day)
     run.add_argument("--load-date", help="start of new customer versions; default run date", **day)
     run.add_argument("--strict", action="store_true", help="fail on bad values and repeated keys")
-    run.add_argument(
-        "--single-line",
-        dest="multiline",
-        action="store_false",
-        help="no field holds a line break, so large files may be read in splits",
-    )
     run.add_argument(
         "--fresh", dest="resume", action="store_false", help="abandon the date's unfinished run"
     )
@@ -215,6 +236,18 @@ def _parser() -> argparse.ArgumentParser:
         "--unmasked", dest="masked", action="store_false", help="keep names, e-mails and ids"
     )
 
+    share = command(_share)
+    share.add_argument("warehouse")
+    share.add_argument("output", help="the share's folder, created if absent")
+
+    erase = command(_erase)
+    erase.add_argument("requests", help="folder with erasure_requests.parquet")
+    erase.add_argument("warehouse")
+
+    unused = command(_unused)
+    unused.add_argument("warehouse")
+    unused.add_argument("--input", help="also list the replaced CSV data sets in this folder")
+
     command(_compact).add_argument("warehouse")
 
     query = command(_query)

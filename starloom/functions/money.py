@@ -1,21 +1,26 @@
 """Sums of money that don't depend on the order of adding.
 
-Amounts are added as paise held in doubles. Whole numbers add exactly up to 2**53, which is also
-where a double result stops being able to show paise. So totals are as exact as their type allows,
-can't overflow, and avoid the cost of decimal arithmetic on every row.
+Amounts are added as decimal paise, and become a double only at the end. An amount or a total of
+10**32 rupees or more fails the job.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PAISE = "decimal(38,4)"
+
 
 def paise(amount: str) -> Column:
-    """The column of rupees as paise, null as 0. Fractions of a paisa are kept."""
-    scaled = F.col(amount) * 100
-    whole = F.rint(scaled)
-    return F.coalesce(F.when(whole / 100 == F.col(amount), whole), scaled, F.lit(0.0))
+    """The column of rupees as paise, null as 0. Fractions of a paisa are kept to four places."""
+    whole = f"rint({amount} * 100)"
+    # Spark turns a double into a decimal by way of text. Whole paise can take a shorter way.
+    return F.expr(
+        f"CASE WHEN {whole} / 100 = {amount} AND abs({amount}) < 1e13 "
+        f"THEN CAST(bigint({whole}) AS {PAISE}) "
+        f"ELSE CAST(coalesce({amount}, 0) * 100 AS {PAISE}) END"
+    )
 
 
 def rupees(total: Column | str) -> Column:
     """A total of paise as rupees, rounded to two decimals; 0 if there was nothing to add."""
-    return F.coalesce(F.round(total) / 100, F.lit(0.0))
+    return F.coalesce((F.round(total) / 100).cast("double"), F.lit(0.0))

@@ -32,7 +32,7 @@ def forecast_revenue(
     mean_days = [sum(days) / len(days) for days in weekdays]
     spread = sum((day - mean) ** 2 for days, mean in zip(weekdays, mean_days) for day in days)
 
-    day, revenue = F.col("day"), F.col("paise") / 100
+    day, revenue = F.col("day"), F.col("paise").cast("double") / 100
     start = F.lit(first_day).cast("date")
     from_mean_day = day - F.lit(mean_days)[day % 7]
     levels = (

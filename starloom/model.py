@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 # The delivery that jobs on a snapshot folder assume unless they are given another date.
@@ -25,7 +25,8 @@ class TableSpec:
     ``columns`` maps names to SQL types. ``identity`` names a column that gets a new surrogate key
     wherever a write leaves it null. ``defaults`` holds SQL expressions for columns that a write
     omits. ``partition`` is a SQL expression, never null, that gives a number or a date; rows with
-    the same value are stored together and can be replaced without touching the others.
+    the same value are stored together and can be replaced without touching the others. ``key``
+    names a column by whose values rows can be replaced, wherever they are stored.
     """
 
     layer: str
@@ -34,6 +35,7 @@ class TableSpec:
     identity: str | None = None
     defaults: Mapping[str, str] = field(default_factory=dict)
     partition: str | None = None
+    key: str | None = None
 
     @property
     def schema(self) -> str:
@@ -61,7 +63,7 @@ class Dataset:
 
     @property
     def raw(self) -> TableSpec:
-        columns = {"raw_data": "variant", "source_file": "string"}
+        columns = {"raw_data": "variant", "source_file": "string", "surplus": "array<string>"}
         return TableSpec("bronze", f"raw_{self.name}", columns)
 
     @property
@@ -125,6 +127,11 @@ JSON_RECORDS = TableSpec(
         "raw_json": "string",
     },
 )
+ERASURE_REQUESTS = TableSpec(
+    "source",
+    "erasure_requests",
+    {"request_id": "bigint", "customer_id": "string", "requested_at": "timestamp"},
+)
 
 # Change messages start with these columns. Of two messages, the one that is greater by
 # MESSAGE_ORDER is the later one, whichever arrived first.
@@ -151,7 +158,10 @@ DIM_CUSTOMER = TableSpec(
     },
     identity="customer_sk",
     defaults={"is_current": "true"},
+    key="customer_id",
 )
+# The customer dimension as the stream of changes found it.
+CUSTOMER_BASELINE = replace(DIM_CUSTOMER, layer="silver", name="customer_baseline")
 DIM_LOCATION = TableSpec(
     "gold",
     "dim_location",
@@ -187,6 +197,7 @@ FACT_ORDERS = TableSpec(
     },
     identity="order_sk",
     partition="date_sk div 100",
+    key="order_id",
 )
 RUN_SUMMARY = TableSpec(
     "gold",
@@ -210,9 +221,9 @@ RUN_SUMMARY = TableSpec(
 TRACKED_COLUMNS = ("email", "city")
 
 STAR_TABLES = (DIM_PRODUCT, DIM_CUSTOMER, DIM_LOCATION, DIM_DATE, FACT_ORDERS)
+GOLD_TABLES = (*STAR_TABLES, RUN_SUMMARY)
 DAILY_TABLES = (
     *(dataset.raw for dataset in DATASETS),
     *(dataset.staging for dataset in DATASETS),
-    *STAR_TABLES,
-    RUN_SUMMARY,
+    *GOLD_TABLES,
 )

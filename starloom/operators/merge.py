@@ -40,8 +40,3 @@ def scd1_merge(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
         }
     )
     return stack([merged.drop("delivered"), missing_rows(target, source, key)])
-
-
-def replace_by_key(target: DataFrame, replaced: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """The target without the keys of ``replaced``, and with the ``new`` rows."""
-    return stack([lacking_key(target, replaced, key), as_inserts(new)])

@@ -41,6 +41,8 @@ from starloom.sources.warehouse import Table, Warehouse
 
 JOB = "backfill"
 DAYS_PER_PASS = 7
+# All that a summary needs of a fact.
+SUMMARISED = ("customer_sk", "product_sk", "total_amount", "status")
 
 
 def backfill(
@@ -77,6 +79,11 @@ def backfill(
     return due
 
 
+def backlog_table(dataset: Dataset) -> TableSpec:
+    columns = {"day": "date", **dataset.fields}
+    return TableSpec("silver", f"backlog_{dataset.name}", columns, partition="day")
+
+
 def _last_day(table: Table) -> date:
     return date.fromisoformat(table.mark(JOB, date.min.isoformat()))
 
@@ -89,10 +96,8 @@ def _passes(due: Sequence[date], begun: date, size: int) -> list[Sequence[date]]
 
 def _stage_by_day(warehouse: Warehouse, dataset: Dataset, log: DataFrame, is_due: Column) -> Table:
     """Reduce a log once, so that each pass reads only the last messages of its own days."""
-    columns = {"day": "date", **dataset.fields}
-    spec = TableSpec("silver", f"backlog_{dataset.name}", columns, partition="day")
     due = log.withColumn("day", utc_day("sent_at")).where(is_due)
-    table = warehouse.table(spec)
+    table = warehouse.table(backlog_table(dataset))
     table.replace(greatest_per_key(due, [dataset.key, "day"], MESSAGE_ORDER))
     return table
 
@@ -119,17 +124,16 @@ def _load_facts_and_summaries(
     table = warehouse.table(FACT_ORDERS)
     before = table.before_load()
     first_messages = orders.groupBy("order_id").agg(F.min("day").alias("until"))
+    withdrawn = lookup(before.read(), first_messages, "order_id").select(*SUMMARISED, "until")
     with Scratch(warehouse.spark) as scratch:
         jobs = {
-            "withdrawn": partial(scratch.hold, lookup(before.read(), first_messages, "order_id")),
+            "withdrawn": partial(scratch.hold, withdrawn),
             "added": partial(scratch.hold, _added_facts(warehouse, orders, days)),
             "last_old_key": before.last_key,
         }
         withdrawn, added, last_old_key = run_together(warehouse.spark, jobs).values()
 
-        months = table.partitions_of(withdrawn)
-        kept = table.read(months).join(withdrawn, "order_sk", "left_anti")
-        table.replace(stack([kept, added.where("until IS NULL")]), months)
+        table.replace_keys(orders, added.where("until IS NULL"))
 
         untouched = table.read().where(F.col("order_sk") <= last_old_key)
         scopes = {day: _stands_on(day) for day in days}

@@ -3,22 +3,37 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.text import is_filled
 from starloom.functions.variants import parse_strict_json
 from starloom.model import DATASETS, JSON_RECORDS, Dataset, TableSpec
+from starloom.operators.joins import lookup, stack
 from starloom.plans.extract import csv_path
 from starloom.session import run_together
-from starloom.sources.csv_files import read_csv, split_records
+from starloom.sources.csv_files import UnreadableInput, parse_csv
+from starloom.sources.csv_text import Parsed, parse_whole, split_records
+from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Every file of the latest landing. One with a ``problem`` was not loaded.
+RECEIVED_FILES = TableSpec(
+    "quarantine",
+    "received_files",
+    {
+        "file": "string",
+        "source_file": "string",
+        "problem": "string",
+        "names": "array<string>",
+        "row_count": "bigint",
+    },
+)
 RAW_UPLOADS = TableSpec(
     "bronze",
     "raw_uploads",
@@ -53,39 +68,101 @@ def as_raw_records(records: DataFrame, source_file: str) -> DataFrame:
     )
 
 
-def land_csv(warehouse: Warehouse, folder: str, multiline: bool = True) -> dict[str, int]:
-    """Replace the raw tables from the CSV inputs in ``folder``, whatever columns those have.
+def land_csv(warehouse: Warehouse, folder: str, strict: bool = False) -> dict[str, int]:
+    """Replace the raw tables from the CSV inputs in ``folder``, each file by its own header.
+
+    Short and long records land whole. A file that can't be read without guessing is listed in
+    quarantine instead, or fails its table's load if ``strict``. Returns the rows read per input, the
+    rows stored per table, and the number of files set aside.
 
     Each table commits on its own: a missing input fails the step but not the other two tables.
     """
 
-    def land(dataset: Dataset) -> int:
-        records = read_csv(warehouse.spark, csv_path(folder, dataset), multiline=multiline)
-        return _land(warehouse, dataset, records)
+    def parse(dataset: Dataset, scratch: Scratch) -> Parsed:
+        parsed = parse_csv(csv_path(folder, dataset), scratch)
+        if strict and (odd := parsed.files.dropna(subset="problem").first()):
+            raise UnreadableInput(f"{odd.file}: {odd.problem}")
+        return parsed
+
+    return _land_files(warehouse, parse)
 
-    jobs = {dataset.raw.name: partial(land, dataset) for dataset in DATASETS}
-    return run_together(warehouse.spark, jobs)
+
+def land_deliveries(warehouse: Warehouse, uploads: DataFrame) -> dict[str, int]:
+    """Like :func:`land_csv`, for whole files held in ``content`` and grouped by ``delivery_id``.
+
+    Also set aside are files of an unknown name, and all files of a delivery that lacks an input.
+    """
+    is_known = F.col("source_file").isin([dataset.source_file for dataset in DATASETS])
+    inputs = F.count_distinct(F.when(is_known & is_filled("content"), F.col("source_file")))
+    deliveries = uploads.groupBy("delivery_id").agg(inputs.alias("inputs"))
+    problem = (
+        F.when(~is_known, "unknown_name")
+        .when(~is_filled("content"), "empty")
+        .when(F.isnotnull("inputs"), "incomplete_delivery")
+    )
+    with Scratch(warehouse.spark) as held:
+        incomplete = held.hold(deliveries.where(F.col("inputs") < len(DATASETS)))
+        files = lookup(uploads, incomplete, "delivery_id", "left").withColumn("problem", problem)
+        files = files.selectExpr("string(file_id) AS file", "source_file", "content AS text", "problem")
+
+        def parse(dataset: Dataset, scratch: Scratch) -> Parsed:
+            own = files.where(F.isnull("problem") & (F.col("source_file") == dataset.source_file))
+            return parse_whole(own.select("file", "text"), scratch)
+
+        return _land_files(warehouse, parse, files.dropna(subset="problem"))
+
+
+def _land_files(
+    warehouse: Warehouse, parse: Callable[[Dataset, Scratch], Parsed], *rejected: DataFrame
+) -> dict[str, int]:
+    def land(dataset: Dataset) -> tuple[DataFrame, int]:
+        files, records = parse(dataset, scratch)
+        source_file = F.lit(dataset.source_file)
+        raw_data = F.to_variant_object(F.map_from_arrays("names", "values"))
+        raw = records.withColumns({"raw_data": raw_data, "source_file": source_file})
+        stored = warehouse.table(dataset.raw).replace(raw).rows
+        return files.withColumn("source_file", source_file), stored
+
+    with Scratch(warehouse.spark) as scratch:
+        jobs = {dataset.raw.name: partial(land, dataset) for dataset in DATASETS}
+        landed = run_together(warehouse.spark, jobs)
+        receipts = warehouse.table(RECEIVED_FILES)
+        receipts.replace(stack([*(files for files, _ in landed.values()), *rejected]))
+
+    rows_read = (
+        f"coalesce(sum(row_count) FILTER (WHERE problem IS NULL AND source_file = '{it}'), 0) `{it}`"
+        for it in (dataset.source_file for dataset in DATASETS)
+    )
+    read = receipts.read().selectExpr(*rows_read, "count(problem) AS files_set_aside").first()
+    if read.files_set_aside:
+        log.warning("%d files were set aside; see %s", read.files_set_aside, RECEIVED_FILES.name)
+    return read.asDict() | {name: stored for name, (_, stored) in landed.items()}
+
+
+def set_aside_files(warehouse: Warehouse) -> DataFrame:
+    """The files that the latest landing left where they are, each with its ``problem``."""
+    return warehouse.read(RECEIVED_FILES).dropna(subset="problem").drop("names", "row_count")
 
 
 def land_feeds(warehouse: Warehouse, feeds: Mapping[Dataset, DataFrame]) -> dict[str, int]:
     """Replace the raw tables from frames of text. Unlike CSV, this tells null from empty."""
-    jobs = {each.raw.name: partial(_land, warehouse, each, rows) for each, rows in feeds.items()}
-    return run_together(warehouse.spark, jobs)
 
+    def land(dataset: Dataset) -> int:
+        raw = as_raw_records(feeds[dataset], dataset.source_file)
+        return warehouse.table(dataset.raw).replace(raw).rows
 
-def _land(warehouse: Warehouse, dataset: Dataset, records: DataFrame) -> int:
-    table = warehouse.table(dataset.raw)
-    read = table.replace(as_raw_records(records, dataset.source_file)).rows
-    stored = table.read().count()
-    log.info("%s: %d rows read, %d stored", dataset.raw.name, read, stored)
-    return stored
+    return run_together(warehouse.spark, {each.raw.name: partial(land, each) for each in feeds})
 
 
-def land_uploads(warehouse: Warehouse, files: DataFrame) -> int:
-    """Replace the raw table of uploads with the records of whole CSV files held in ``content``."""
+def as_raw_uploads(files: DataFrame) -> DataFrame:
+    """The records of whole CSV files held in ``content``, whatever their names and faults."""
     records = split_records(files.select("file_id", "source_file", "content"), "content")
-    raw = records.withColumn("raw_data", F.to_variant_object("fields"))
-    return warehouse.table(RAW_UPLOADS).replace(raw).rows
+    return records.withColumn("raw_data", F.to_variant_object("fields"))
+
+
+def land_uploads(warehouse: Warehouse, files: DataFrame) -> int:
+    """Replace the raw table of uploads with the records of all these files."""
+    return warehouse.table(RAW_UPLOADS).replace(as_raw_uploads(files)).rows
 
 
 def classify_json(records: DataFrame) -> DataFrame:
@@ -125,7 +202,7 @@ def land_json(warehouse: Warehouse, records: DataFrame, append: bool = False) ->
             "raw_json": F.expr("if(outcome = 'landed', NULL, raw_json)"),
         }
     )
-    written = warehouse.root / RAW_RECORDS.layer / "json_landings" / uuid4().hex
+    written = (warehouse.root / RAW_RECORDS.layer / "json_landings").own_child()
     classified.write.partitionBy("landed").parquet(written.path)
     for spec, part in ((RAW_RECORDS, "landed=true"), (UNPARSED_RECORDS, "landed=false")):
         paths = [(written / name).path for name in written.names(part)]

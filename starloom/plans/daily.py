@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import DAILY_TABLES, DATASETS, FACT_ORDERS, RUN_SUMMARY, Dataset
-from starloom.plans.bronze import land_csv, land_feeds
+from starloom.plans.bronze import land_csv, land_deliveries, land_feeds
 from starloom.plans.extract import write_delivery
 from starloom.plans.gold import load_dimensions, load_facts
 from starloom.plans.silver import stage_raw, text_fields
@@ -44,7 +44,6 @@ def run_daily(
     *,
     feeds: Mapping[Dataset, DataFrame] | None = None,
     strict: bool = False,
-    multiline: bool = True,
     resume: bool = True,
     stop_after: str | None = None,
 ) -> dict[str, Counts]:
@@ -52,8 +51,8 @@ def run_daily(
 
     ``run_date`` names the run and its summary row. ``load_date``, by default the same, is the day
     on which changed customers get a new version. If ``feeds`` are given, they are first written to
-    the input folder. ``strict`` fails the run on unreadable values and on missing or repeated keys.
-    Turn ``multiline`` off if no field holds a line break, so that large files are read in splits.
+    the input folder. ``strict`` fails the run on unreadable files and values, and on missing or
+    repeated keys.
 
     If the warehouse's latest run was for the same date and did not finish, it is resumed at its
     first unfinished step. Turn ``resume`` off to begin anew, as after correcting the input files.
@@ -63,7 +62,7 @@ def run_daily(
     if feeds is not None:
         steps["extract"] = lambda _: write_delivery(spark, feeds, input_folder)
     # Landing is no part of the run's load, so a second attempt takes all files as they are by then.
-    steps["bronze"] = lambda _: land_csv(warehouse, input_folder, multiline)
+    steps["bronze"] = lambda _: land_csv(warehouse, input_folder, strict)
     steps |= _steps_after_bronze(run_date, load_date or run_date, strict)
     return _run(warehouse, run_date, steps, resume, stop_after)
 
@@ -84,6 +83,20 @@ def run_from_feeds(
     return _run(warehouse, run_date, steps, resume, stop_after)
 
 
+def run_from_uploads(
+    warehouse: Warehouse,
+    uploads: DataFrame,
+    run_date: date,
+    load_date: date | None = None,
+    *,
+    resume: bool = True,
+) -> dict[str, Counts]:
+    """Like :func:`run_daily`, for all complete deliveries in a table of uploaded files."""
+    steps: dict[str, Step] = {"bronze": lambda _: land_deliveries(warehouse, uploads)}
+    steps |= _steps_after_bronze(run_date, load_date or run_date, strict=False)
+    return _run(warehouse, run_date, steps, resume, stop_after=None)
+
+
 def _steps_after_bronze(run_date: date, load_date: date, strict: bool) -> dict[str, Step]:
     def silver(warehouse: Warehouse) -> Counts:
         if strict:

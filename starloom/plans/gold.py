@@ -24,8 +24,8 @@ from starloom.model import (
 )
 from starloom.operators.dedup import agreed_values, greatest_per_key
 from starloom.operators.history import scd2_merge, scd2_merge_null_safe
-from starloom.operators.joins import having_key, lookup, stack
-from starloom.operators.merge import missing_rows, replace_by_key, scd1_merge
+from starloom.operators.joins import lookup, stack
+from starloom.operators.merge import as_inserts, missing_rows, scd1_merge
 from starloom.session import run_together
 from starloom.sources.warehouse import Warehouse, Written
 
@@ -157,28 +157,21 @@ def resolve_orders(
     An order binds to its customer's current version, and to the city in the staged ``customers``.
     Where a key is repeated, the order gives one fact per combination.
     """
-    # Versions are combined with cities only for customers who ordered, and copies of a customer
-    # row are carried as a count. So repeated keys multiply nothing that no order needs.
+    # Copies of a customer row are carried as a count, so they multiply nothing that no order needs.
     dated = orders.where("order_date IS NOT NULL")
     places = customers.groupBy("customer_id", "city").agg(F.count("*").alias("copies"))
     places = places.join(dim_location.select("city", "location_sk"), "city")
     versions = dim_customer.where("is_current").select("customer_id", "customer_sk")
-    buyers = lookup(versions, having_key(places, dated, "customer_id"), "customer_id")
+    buyers = versions.join(places, "customer_id")
     resolved = lookup(dated, buyers, "customer_id").join(
         dim_product.select("product_id", "product_sk"), "product_id"
     )
     return as_facts(resolved.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
-def resolve_messages(
-    orders: DataFrame, versions: DataFrame, dim_product: DataFrame, dim_location: DataFrame
-) -> DataFrame:
-    """At most one fact per order, for orders that come without a customer list.
-
-    The highest key among a customer's ``versions`` counts and gives the city; so does the highest
-    among a product's rows.
-    """
-    buyers = (
+def highest_buyer_keys(versions: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """Per customer id, the highest ``customer_sk`` among ``versions``, if it has a ``location_sk``."""
+    return (
         versions.join(dim_location.select("city", "location_sk"), "city", "left")
         .groupBy("customer_id")
         .agg(
@@ -187,18 +180,16 @@ def resolve_messages(
         )
         .dropna(subset="location_sk")
     )
-    placed = lookup(orders, buyers, "customer_id")
-    return as_facts(lookup(placed, highest_product_keys(dim_product), "product_id"))
 
 
-def replace_facts(warehouse: Warehouse, orders: DataFrame, facts: DataFrame) -> Written:
-    """Delete the stored facts with an id among ``orders`` and insert ``facts``, in one commit.
+def resolve_messages(orders: DataFrame, buyer_keys: DataFrame, product_keys: DataFrame) -> DataFrame:
+    """At most one fact per order, for orders that come without a customer list."""
+    return as_facts(lookup(lookup(orders, buyer_keys, "customer_id"), product_keys, "product_id"))
 
-    Only months that lose a fact are rewritten.
-    """
-    table = warehouse.table(FACT_ORDERS)
-    months = table.partitions_of(having_key(table.read(), orders, "order_id"))
-    return table.replace(replace_by_key(table.read(months), orders, facts, "order_id"), months)
+
+def replace_facts(warehouse: Warehouse, orders: DataFrame, facts: DataFrame) -> Written:
+    """Delete the stored facts with an id among ``orders`` and insert ``facts``, in one commit."""
+    return warehouse.table(FACT_ORDERS).replace_keys(orders, as_inserts(facts))
 
 
 def load_facts(warehouse: Warehouse) -> Written:

@@ -26,7 +26,9 @@ from starloom.model import (
     DIM_DATE,
     DIM_LOCATION,
     DIM_PRODUCT,
+    ERASURE_REQUESTS,
     FACT_ORDERS,
+    GOLD_TABLES,
     JSON_RECORDS,
     ORDER_UPDATES,
     ORDERS,
@@ -40,14 +42,16 @@ from starloom.model import (
 from starloom.operators.dedup import dedup_by_key
 from starloom.operators.joins import stack
 from starloom.operators.ranking import dense_keys
-from starloom.plans import bronze, extract, gold, repairs, share, silver
+from starloom.plans import bronze, erasure, extract, gold, repairs, share, silver
 from starloom.plans.backfill import backfill
-from starloom.plans.daily import run_daily, run_from_feeds
+from starloom.plans.daily import run_daily, run_from_feeds, run_from_uploads
+from starloom.plans.reclaim import reclaim, rows_on_disk
 from starloom.plans.running_totals import RunningTotals
 from starloom.plans.silver import Field
 from starloom.plans.summary import key_figures, store_figures, store_summary, summary_for
 from starloom.quality.loads import table_counts
 from starloom.reports.totals import dated, totals_by
+from starloom.session import run_together
 from starloom.sources.scratch import Scratch, materialize
 from starloom.sources.snapshot import read_feeds, read_table, read_tables, trial_warehouse
 from starloom.sources.warehouse import Warehouse, Written
@@ -64,7 +68,7 @@ ORDER_DETAILS = (
 def daily_run(spark: SparkSession, folder: str, run_date: date = DELIVERY_DATE) -> DataFrame:
     """Run the whole daily job, from CSV files to the star schema, and return its summary row."""
     warehouse = trial_warehouse(spark, folder, *STAR_TABLES)
-    feeds = read_feeds(spark, folder, spread=True)
+    feeds = read_feeds(spark, folder)
     with Scratch(spark) as inputs:
         run_daily(spark, inputs.path, warehouse.folder, run_date, feeds=feeds)
     return summary_for(warehouse, run_date)
@@ -77,7 +81,7 @@ def daily_run_restart(
     warehouse = trial_warehouse(spark, folder, *STAR_TABLES)
     with Scratch(spark) as inputs:
         attempt = partial(run_daily, spark, inputs.path, warehouse.folder, run_date)
-        attempt(feeds=read_feeds(spark, folder, spread=True), stop_after="dimensions")
+        attempt(feeds=read_feeds(spark, folder), stop_after="dimensions")
         attempt()
     return table_counts(warehouse, DAILY_TABLES)
 
@@ -85,7 +89,7 @@ def daily_run_restart(
 def first_run(spark: SparkSession, folder: str, run_date: date = DELIVERY_DATE) -> DataFrame:
     """Create a warehouse from one delivery and return its facts, read through the dimensions."""
     warehouse = trial_warehouse(spark, folder)
-    run_from_feeds(warehouse, read_feeds(spark, folder, spread=True), run_date)
+    run_from_feeds(warehouse, read_feeds(spark, folder), run_date)
     return _facts_by_natural_keys(warehouse).select(
         "order_sk",
         "order_id",
@@ -100,6 +104,56 @@ def first_run(spark: SparkSession, folder: str, run_date: date = DELIVERY_DATE)
     )
 
 
+def uploads_run(spark: SparkSession, folder: str, run_date: date = DELIVERY_DATE) -> DataFrame:
+    """Run the daily job on the branches' uploads; report what each layer read and stored."""
+    warehouse = trial_warehouse(spark, folder, *STAR_TABLES)
+    run_from_uploads(warehouse, read_table(spark, folder, CSV_FILES), run_date)
+
+    def measures(dataset: Dataset, target: TableSpec) -> DataFrame:
+        loaded = F.isnull("problem") & (F.col("source_file") == dataset.source_file)
+        texts = ", ".join(name for name, kind in dataset.fields.items() if kind == "string")
+        values = "map_values(CAST(raw_data AS map<string, string>))"
+        table = warehouse.table(target)
+        layers = [
+            warehouse.read(bronze.RECEIVED_FILES)
+            .where(loaded)
+            .selectExpr("1L AS files_read", "row_count AS rows_read"),
+            warehouse.read(dataset.raw).selectExpr(
+                f"bigint(exists({values}, value -> value IS NULL)) AS short_rows",
+                "bigint(size(surplus) > 0) AS long_rows",
+                "1L AS raw_rows",
+            ),
+            warehouse.read(dataset.staging).selectExpr(
+                "1L AS staged_rows", f"length(concat_ws('', {texts})) AS staged_chars"
+            ),
+            spark.sql("SELECT :rows AS gold_inserted", {"rows": table.last_write().inserted}),
+            table.read().selectExpr("1L AS gold_rows"),
+        ]
+        return stack(layers).select(F.lit(dataset.source_file).alias("source_file"), "*")
+
+    parts = stack(map(measures, DATASETS, (DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS)))
+    totals = (F.sum(name).alias(name) for name in parts.columns[1:])
+    return parts.groupBy("source_file").agg(*totals).fillna(0)
+
+
+def storage_reclaim(spark: SparkSession, folder: str, first_day: date = DELIVERY_DATE) -> DataFrame:
+    """Load two days, free the space of all that they replaced, and count what is left."""
+    warehouse = trial_warehouse(spark, folder)
+    _store_copies(warehouse, {spec: read_table(spark, folder, spec) for spec in STAR_TABLES})
+    with Scratch(spark) as inputs:
+        run_daily(spark, inputs.path, warehouse.folder, first_day, feeds=read_feeds(spark, folder))
+        uploads = read_table(spark, folder, CSV_FILES)
+        run_from_uploads(warehouse, uploads, first_day + timedelta(days=1))
+        freed = reclaim(warehouse, inputs.path).freed
+    on_disk = stack(
+        rows_on_disk(warehouse, spec).withColumn("bytes_freed", F.lit(freed[spec.name]).cast("long"))
+        for spec in DAILY_TABLES
+    )
+    return table_counts(warehouse, DAILY_TABLES).join(on_disk, "table_name").select(
+        "layer", "table_name", "row_count", "rows_on_disk", "bytes_freed"
+    )
+
+
 def daily_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Catch up on every day of the change logs and return one summary row per day."""
     warehouse = trial_warehouse(spark, folder, *STAR_TABLES)
@@ -110,7 +164,7 @@ def daily_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def extract_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the three feeds as CSV and measure every column of what is read back."""
     output = Scratch(spark).path
-    extract.write_delivery(spark, read_feeds(spark, folder, spread=True), output)
+    extract.write_delivery(spark, read_feeds(spark, folder), output)
     return extract.measure_delivery(spark, output)
 
 
@@ -118,7 +172,7 @@ def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
     """Land the three CSV inputs as raw records and return the fields that each one holds."""
     warehouse = trial_warehouse(spark, folder)
     with Scratch(spark) as inputs:
-        extract.write_delivery(spark, read_feeds(spark, folder, spread=True), inputs.path)
+        extract.write_delivery(spark, read_feeds(spark, folder), inputs.path)
         bronze.land_csv(warehouse, inputs.path)
     return stack(silver.text_fields(warehouse.read(each.raw), each) for each in DATASETS)
 
@@ -139,7 +193,7 @@ def bronze_load_any_header(spark: SparkSession, folder: str) -> DataFrame:
 def json_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land or quarantine each staged JSON text, and say which."""
     warehouse = trial_warehouse(spark, folder)
-    bronze.land_json(warehouse, read_table(spark, folder, JSON_RECORDS, spread=True))
+    bronze.land_json(warehouse, read_table(spark, folder, JSON_RECORDS))
     landed = warehouse.read(bronze.RAW_RECORDS).selectExpr(
         "record_id",
         "source_file",
@@ -168,7 +222,7 @@ def silver_orders(spark: SparkSession, folder: str, strict: bool = False) -> Dat
 def silver_from_json(spark: SparkSession, folder: str) -> DataFrame:
     """Build all three staging tables from JSON records and return their rows together."""
     warehouse = trial_warehouse(spark, folder)
-    bronze.land_json(warehouse, read_table(spark, folder, JSON_RECORDS, spread=True))
+    bronze.land_json(warehouse, read_table(spark, folder, JSON_RECORDS))
     silver.stage_json(warehouse)
     return stack(
         warehouse.read(each.staging).select(F.lit(each.source_file).alias("source_file"), "*")
@@ -180,13 +234,13 @@ def typed_field_extract(
     spark: SparkSession, folder: str, fields: Sequence[Field] = ORDER_DETAILS, strict: bool = False
 ) -> DataFrame:
     """Take typed columns from JSON records by path, counting the values that don't fit."""
-    raw = bronze.json_objects(read_table(spark, folder, JSON_RECORDS, spread=True))
+    raw = bronze.json_objects(read_table(spark, folder, JSON_RECORDS))
     return silver.extract_typed(raw.select("record_id", "raw_data"), fields, strict)
 
 
 def orders_dedup_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Keep exactly one typed row per order id: of conflicting rows, the latest by date."""
-    orders = silver.type_fields(read_table(spark, folder, ORDERS.feed, spread=True), ORDERS)
+    orders = silver.type_fields(read_table(spark, folder, ORDERS.feed), ORDERS)
     kept = dedup_by_key(orders.where(is_filled("order_id")), ["order_id"], ["order_date"])
     return kept.select(*ORDERS.fields, "row_count", "variant_count")
 
@@ -240,7 +294,7 @@ def fact_orders_load(
     dimensions = (DIM_PRODUCT, DIM_CUSTOMER, DIM_LOCATION)
     warehouse = trial_warehouse(spark, folder, *dimensions, FACT_ORDERS)
     is_new = _is_added_from_now_on(warehouse)
-    _load_star(warehouse, read_feeds(spark, folder, spread=True), load_date, dimensions)
+    _load_star(warehouse, read_feeds(spark, folder), load_date, dimensions)
     return _facts_by_natural_keys(warehouse).select(
         "order_sk",
         "order_id",
@@ -260,7 +314,7 @@ def gold_load(spark: SparkSession, folder: str, load_date: date = DELIVERY_DATE)
     """Load one delivery into the star schema and report what changed in each table."""
     warehouse = trial_warehouse(spark, folder, *STAR_TABLES)
     before = table_counts(warehouse, STAR_TABLES).withColumnRenamed("row_count", "rows_before")
-    written = _load_star(warehouse, read_feeds(spark, folder, spread=True), load_date)
+    written = _load_star(warehouse, read_feeds(spark, folder), load_date)
     after = table_counts(warehouse, STAR_TABLES).withColumnRenamed("row_count", "rows_after")
 
     changes = F.create_map(
@@ -387,7 +441,7 @@ def fact_reject_recovery(
 ) -> DataFrame:
     """After a load, add the dropped orders whose customer the warehouse knows, and list them."""
     warehouse = trial_warehouse(spark, folder, *STAR_TABLES)
-    _load_star(warehouse, read_feeds(spark, folder, spread=True), load_date)
+    _load_star(warehouse, read_feeds(spark, folder), load_date)
     is_new = _is_added_from_now_on(warehouse)
     repairs.recover_orders(warehouse)
     recovered = _facts_by_natural_keys(warehouse).where(is_new)
@@ -418,13 +472,68 @@ def gold_share_export(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, output, DIM_CUSTOMER)
 
 
+def share_refresh(spark: SparkSession, folder: str, run_date: date = DELIVERY_DATE) -> DataFrame:
+    """Share the gold tables, refresh them after a daily run, and report what changed for readers."""
+    warehouse = trial_warehouse(spark, folder, *STAR_TABLES)
+    shared = share.Share(spark, Scratch(spark).path)
+    shared.refresh(warehouse)
+    before = {spec: shared.read(spec) for spec in GOLD_TABLES}
+    with Scratch(spark) as inputs:
+        run_daily(spark, inputs.path, warehouse.folder, run_date, feeds=read_feeds(spark, folder))
+    shared.refresh(warehouse)
+    return stack(share.changes(spec, before[spec], shared.read(spec)) for spec in GOLD_TABLES)
+
+
+def customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Store customer records in all six forms, erase those asked for, and list what remains."""
+    warehouse = trial_warehouse(spark, folder, DIM_CUSTOMER, FACT_ORDERS)
+    feed, uploads, messages, texts, requests = read_tables(
+        spark, folder, CUSTOMERS.feed, CSV_FILES, CUSTOMER_UPDATES, JSON_RECORDS, ERASURE_REQUESTS
+    )
+    copies = {
+        CUSTOMERS.raw: bronze.as_raw_records(feed, CUSTOMERS.source_file),
+        CUSTOMERS.staging: silver.staged_rows(feed, CUSTOMERS),
+        bronze.RAW_UPLOADS: bronze.as_raw_uploads(uploads),
+        erasure.CUSTOMER_MESSAGES: messages,
+        erasure.JSON_TEXTS: texts,
+    }
+    _store_copies(warehouse, copies)
+    erasure.erase_customers(warehouse, requests)
+
+    def of_customers(spec: TableSpec) -> DataFrame:
+        return warehouse.read(spec).where(F.lower("source_file") == CUSTOMERS.source_file)
+
+    shown = ("customer_id", "name", "email", "city")
+    unpacked = {name: F.variant_get("raw_data", f"$.{name}", "string") for name in shown}
+    uses = warehouse.read(FACT_ORDERS).groupBy("customer_sk").agg(F.count("*").alias("fact_rows"))
+    versions = warehouse.read(DIM_CUSTOMER).join(uses, "customer_sk", "left").fillna(0, "fact_rows")
+    stores = {
+        "raw": (warehouse.read(CUSTOMERS.raw).withColumns(unpacked), "NULL"),
+        "staged": (warehouse.read(CUSTOMERS.staging), "NULL"),
+        "messages": (warehouse.read(erasure.CUSTOMER_MESSAGES), "update_id"),
+        "uploads": (of_customers(bronze.RAW_UPLOADS).withColumns(unpacked), "file_id"),
+        "json": (of_customers(erasure.JSON_TEXTS), "record_id"),
+        "dimension": (versions.withColumnRenamed("customer_name", "name"), "customer_sk"),
+    }
+    records = stack(
+        rows.drop("raw_data").selectExpr("*", f"'{store}' AS store", f"bigint({key}) AS record_key")
+        for store, (rows, key) in stores.items()
+    )
+    return records.select("store", "record_key", *shown, "fact_rows")
+
+
+def _store_copies(warehouse: Warehouse, tables: Mapping[TableSpec, DataFrame]) -> None:
+    jobs = {spec: partial(warehouse.table(spec).replace, rows) for spec, rows in tables.items()}
+    run_together(warehouse.spark, jobs)
+
+
 def _staged(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     return silver.staged_rows(read_table(spark, folder, dataset.feed), dataset)
 
 
 def _land_and_stage(spark: SparkSession, folder: str, dataset: Dataset, strict: bool) -> DataFrame:
     warehouse = trial_warehouse(spark, folder)
-    bronze.land_feeds(warehouse, {dataset: read_table(spark, folder, dataset.feed, spread=True)})
+    bronze.land_feeds(warehouse, {dataset: read_table(spark, folder, dataset.feed)})
     silver.stage_raw(warehouse, [dataset], strict)
     return warehouse.read(dataset.staging)
 

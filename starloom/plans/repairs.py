@@ -150,8 +150,9 @@ def recover_orders(warehouse: Warehouse) -> Written:
     versions = warehouse.read(DIM_CUSTOMER).where("is_current AND city IS NOT NULL")
     versions = having_key(versions, dropped, "customer_id")
     gold.load_locations(warehouse, versions)
-    dimensions = warehouse.read(DIM_PRODUCT), warehouse.read(DIM_LOCATION)
-    return table.append(gold.resolve_messages(dropped, versions, *dimensions))
+    buyers = gold.highest_buyer_keys(versions, warehouse.read(DIM_LOCATION))
+    products = gold.highest_product_keys(warehouse.read(DIM_PRODUCT))
+    return table.append(gold.resolve_messages(dropped, buyers, products))
 
 
 def add_placeholders(

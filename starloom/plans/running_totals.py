@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import date_key
-from starloom.functions.money import paise, rupees
+from starloom.functions.money import PAISE, paise, rupees
 from starloom.model import FACT_ORDERS, MESSAGE_HEADER, MESSAGE_ORDER, TableSpec
 from starloom.operators.joins import having_key, lookup, stack
 from starloom.reports.totals import roll_up, totals_by
 from starloom.sources.warehouse import Table, Warehouse
 
-MEASURES = {"orders": "bigint", "paise": "double"}
+MEASURES = {"orders": "bigint", "paise": PAISE}
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ class RunningTotals:
             {
                 "date_sk": date_key("order_date"),
                 "orders": counts.cast("bigint"),
-                "paise": F.when(counts, paise("amount")).otherwise(0.0),
+                "paise": F.when(counts, paise("amount")).otherwise(0),
             }
         )
         return measured.select("order_id", *MESSAGE_ORDER, *self._columns())

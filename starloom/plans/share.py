@@ -2,18 +2,102 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
+from hashlib import sha256
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.model import DIM_CUSTOMER, STAR_TABLES
-from starloom.operators.joins import lookup
+from starloom.functions.money import paise, rupees
+from starloom.model import DIM_CUSTOMER, FACT_ORDERS, GOLD_TABLES, STAR_TABLES, TableSpec
+from starloom.operators.joins import lookup, stack
 from starloom.session import run_together
+from starloom.sources.files import Location
 from starloom.sources.snapshot import write_table
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Table, Warehouse
 
 PERSONAL_COLUMNS = ("customer_name", "email")
+MONTH = "month_key"
+
+
+@dataclass(frozen=True)
+class Share:
+    """A standing copy of the gold tables that needs nothing but a Parquet reader.
+
+    The highest-numbered file in ``releases/`` names each table's folder. Facts have one subfolder
+    per month. That file appears last and whole, so readers see all of a refresh or none of it.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def release(self) -> dict[str, dict]:
+        """Per shared table, its ``folder`` in the share and a digest of its ``source``."""
+        names = self._releases.names("*.json")
+        return (self._releases / names[-1]).read_json() if names else {}
+
+    def read(self, spec: TableSpec, month: int | None = None) -> DataFrame:
+        """A table of the present release, or one month of the facts. One that it lacks is empty."""
+        entry, reader = self.release().get(spec.name), self.spark.read.schema(spec.schema)
+        if entry is None:
+            return reader.parquet()
+        home = Location(self.spark, self.folder) / entry["folder"]
+        parts = [home] if month is None else home.find(f"{MONTH}={month}")
+        return reader.parquet(*(part.path for part in parts)).select(*spec.columns)
+
+    def refresh(self, warehouse: Warehouse) -> list[str]:
+        """Publish the gold tables that have changed since the last release, and name them."""
+        earlier = self.release()
+        # The facts are opened first. Should a load be running, the dimensions are then no older.
+        tables = [table for table in map(warehouse.table, reversed(GOLD_TABLES)) if table.version]
+        jobs = {
+            table.spec.name: partial(self._copy, table)
+            for table in tables
+            if earlier.get(table.spec.name, {}).get("source") != _digest(table)
+        }
+        if copied := run_together(self.spark, jobs):
+            name = f"{self._releases.count('*.json') + 1:08d}.json"
+            self._releases.publish_json(name, earlier | copied)
+        return sorted(copied)
+
+    @property
+    def _releases(self) -> Location:
+        return Location(self.spark, self.folder) / "releases"
+
+    def _copy(self, table: Table) -> dict[str, str]:
+        rows, folder = table.read(), f"{table.spec.name}/{uuid4().hex}"
+        writer = rows.write
+        if table.spec is FACT_ORDERS:
+            by_month = rows.withColumn(MONTH, F.expr(FACT_ORDERS.partition)).hint("rebalance", MONTH)
+            writer = by_month.write.partitionBy(MONTH)
+        writer.parquet((Location(self.spark, self.folder) / folder).path)
+        return {"folder": folder, "source": _digest(table)}
+
+
+def changes(spec: TableSpec, before: DataFrame, after: DataFrame) -> DataFrame:
+    """How a table differs between two releases, by whole rows; the facts month by month."""
+    is_facts = spec is FACT_ORDERS
+    counted = (
+        stack([before.withColumn("old", F.lit(True)), after.withColumn("old", F.lit(False))])
+        .groupBy(*spec.columns)
+        .agg(F.expr("count_if(old) AS before"), F.expr("count_if(NOT old) AS after"))
+    )
+    month = F.expr(spec.partition if is_facts else "bigint(NULL)")
+    revenue = rupees(F.sum(paise("total_amount") * F.col("after"))) if is_facts else F.lit(None)
+    return counted.groupBy(F.lit(spec.name).alias("table_name"), month.alias(MONTH)).agg(
+        F.expr("sum(before) AS rows_before"),
+        F.expr("sum(after) AS rows_after"),
+        F.expr("sum(if(after = 0, before, 0)) AS rows_removed"),
+        F.expr("sum(if(before = 0, after, 0)) AS rows_added"),
+        revenue.cast("double").alias("revenue"),
+    )
+
+
+def _digest(table: Table) -> str:
+    """Folders never change, so equal folders mean equal rows."""
+    return sha256("\n".join(sorted(it.uri() for it in table.folders())).encode()).hexdigest()
 
 
 def masked_customers(dim_customer: DataFrame) -> DataFrame:

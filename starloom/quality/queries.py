@@ -46,7 +46,7 @@ def silver_cast_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile every delivered column for gaps, distinct values, long values and skew."""
-    return deliveries.column_profile(read_feeds(spark, folder, spread=True))
+    return deliveries.column_profile(read_feeds(spark, folder))
 
 
 def order_rule_violations(
@@ -71,7 +71,7 @@ def product_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Show which keys and value types occur in raw records, and since when."""
-    records = read_table(spark, folder, JSON_RECORDS, spread=True)
+    records = read_table(spark, folder, JSON_RECORDS)
     return deliveries.schema_drift(json_objects(records))
 
 
@@ -123,7 +123,7 @@ def layer_count_check(
 ) -> DataFrame:
     """Make a first load and compare each layer's row count with the count delivered."""
     warehouse = trial_warehouse(spark, folder)
-    run_from_feeds(warehouse, read_feeds(spark, folder, spread=True), run_date, stop_after="facts")
+    run_from_feeds(warehouse, read_feeds(spark, folder), run_date, stop_after="facts")
     return loads.check_layer_counts(warehouse, read_feeds(spark, folder))
 
 

@@ -1,130 +1,114 @@
-"""RFC 4180 CSV: data sets on a file system, and whole files held in a column."""
+"""RFC 4180 CSV data sets on a file system: a file, or a folder of part files.
+
+Spark's own reader takes one kind of line end per file, cuts long records, guesses at broken quotes,
+and can't split a file with quoted line breaks. So files are read as plain lines, in splits, and
+bundled into chunks. Whether a chunk starts within quotes follows from the quotes before it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.sources.csv_text import Parsed, parse_chunks
 from starloom.sources.files import Location
+from starloom.sources.scratch import Scratch
 
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A file with quoted line breaks can't be split among readers, so none may grow large.
-RECORDS_PER_FILE = 1_000_000
+LINES_PER_CHUNK = 1024
 
-# All repetitions are possessive, so matching needs no stack however long a field or record is.
-QUOTED = r'"(?:[^"]++|"")*+"'
-RECORD = rf'(?:(?<![^,\n]){QUOTED}|[^"\r\n]++|\r(?!\n)|")++'
-FIELD_AFTER_COMMA = rf",((?:{QUOTED})?+[^,]*+)"
+# The part files of each data set that this run has written.
+_WRITTEN: dict[str, list[str]] = {}
 
 
 class MissingInput(FileNotFoundError):
     """A CSV input of the load isn't there."""
 
 
+class UnreadableInput(ValueError):
+    """A CSV file can't be read without guessing or losing something."""
+
+
 def write_csv(rows: DataFrame, path: str) -> int:
     """Write a data set in the place of an earlier one, and return its row count.
 
     Every part file has the header, and null becomes an empty field. The earlier data set stays
     until the new one is whole, and is then kept beside it under a name that ends in ``.replaced``.
+    Only if this run wrote it may it be removed from there.
     """
     target, seen = Location(rows.sparkSession, path), Observation()
-    draft = target.hidden_twin("draft")
-    writer = rows.observe(seen, F.count("*").alias("rows")).write
-    writer.options(**DIALECT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE).csv(draft.path)
+    draft = target.hidden_twin("draft").claim()
+    rows.observe(seen, F.count("*").alias("rows")).write.options(**DIALECT).csv(draft.path)
     if target.exists():
-        target.move_to(target.hidden_twin("replaced"))
+        aside = target.hidden_twin("replaced")
+        is_own = target.names("*") == _WRITTEN.get(target.uri())
+        target.move_to(aside.claim() if is_own else aside)
+    _WRITTEN[target.uri()] = draft.names("*")
     draft.move_to(target)
     return seen.get["rows"]
 
 
+def parse_csv(path: str, scratch: Scratch, lines_per_chunk: int = LINES_PER_CHUNK) -> Parsed:
+    """Read every file of a data set by its own header. The result lasts as long as ``scratch``."""
+    if not Location(scratch.spark, path).exists():
+        raise MissingInput(f"{path} is missing; the extract step writes it")
+    # Line numbers start anew in each split, and may differ between scans. So there is one scan.
+    lines = scratch.spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line",
+        "value",
+    )
+    chunks = scratch.hold(
+        lines.groupBy("file", "split", F.expr(f"line div {lines_per_chunk} AS number"))
+        .agg(F.expr("array_join(sort_array(collect_list((line, value))).value, '\n') AS text"))
+        .selectExpr(
+            "file",
+            "array(split, number) AS chunk",
+            "text || '\n' AS text",
+            """octet_length(text) - octet_length(replace(text, '"')) AS quotes""",
+        )
+    )
+    so_far = F.sum("quotes").over(Window.partitionBy("file").orderBy("chunk"))
+    cuts = chunks.select(
+        "file",
+        "chunk",
+        ((so_far - F.col("quotes")) % 2 == 1).alias("starts_quoted"),
+        (so_far % 2 == 1).alias("ends_quoted"),
+    )
+    cuts = scratch.hold(cuts.where("starts_quoted OR ends_quoted"))
+    return parse_chunks(chunks.join(cuts, ["file", "chunk"], "left").fillna(False), scratch)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     columns: Iterable[str] | None = None,
-    multiline: bool = True,
     empty_as_null: bool = False,
 ) -> DataFrame:
-    """Read a CSV file or folder of part files, every field as text.
+    """Read a data set whose files have the same header, with one column of text per field.
 
-    Without ``columns`` the header names them. A file whose header disagrees fails the read. Turn
-    ``multiline`` off for large files without quoted line breaks, so that they are read in splits.
+    A field that a short record lacks is null. A long record, a file that can't be read, and a header
+    other than ``columns`` fail the read; :func:`parse_csv` copes with all three.
     """
-    if not Location(spark, path).exists():
-        raise MissingInput(f"{path} is missing; the extract step writes it")
-    reader = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False)
-    if multiline and _has_crlf_lines(spark, path):
-        # Left to detect the line end itself, Spark would also turn CRLF within quotes into LF.
-        reader = reader.option("lineSep", "\r\n")
-    if columns is not None:
-        reader = reader.schema(", ".join(f"{_quoted(name)} string" for name in columns))
-    rows = reader.csv(path)
+    files, records = parse_csv(path, Scratch(spark))
+    names = list(columns or files.agg(F.min("names")).first()[0] or ())
+    fits = F.isnull("problem") & (F.col("names") == F.lit(names).cast("array<string>"))
+    if odd := files.where(~fits).first():
+        raise UnreadableInput(f"{odd.file}: {odd.problem or f'the header is not {names}'}")
+
+    complaint = F.format_string("%s: a record has more fields than the header", "file")
+    values = F.when(F.size("surplus") == 0, F.col("values")).otherwise(F.raise_error(complaint))
+    fields = (F.col("values")[place] for place in range(len(names)))
     if empty_as_null:
-        return rows
-    names = map(_quoted, rows.columns)
-    return rows.selectExpr(*(f"coalesce({name}, '') AS {name}" for name in names))
-
-
-def split_records(files: DataFrame, content: str) -> DataFrame:
-    """Turn a column of whole CSV files into one row per data record, each by its file's header.
-
-    ``content`` gives way to ``record_no``, from 1 per file; ``fields``, a map from header names to
-    text, null where the record is short; and ``surplus``, the values beyond the header. Where a
-    header has a name twice, its last column counts.
-    """
-    others = [name for name in files.columns if name != content]
-    # Exploding a single element makes Spark scan each file once, not once per use of the result.
-    scanned = files.select(
-        *others, F.explode(F.array(F.regexp_extract_all(content, F.lit(RECORD), 0))).alias("lines")
-    )
-    records = scanned.withColumn("header", F.get("lines", 0)).select(
-        *others, "header", F.posexplode("lines").alias("record_no", "record")
-    )
-    # Finding the ends of records is cheap; the rest of the work on a long file is shared out.
-    records = records.where("record_no > 0").hint("rebalance")
-    records = records.select(
-        *others, "record_no", _fields("header").alias("names"), _fields("record").alias("values")
-    )
-    names, values = F.col("names"), F.col("values")
-    unique = F.array_distinct(names)
-    by_position = F.transform(names, lambda _, index: F.get(values, index))
-    by_last_use = F.transform(
-        unique,
-        lambda name: F.get(
-            values, (F.size(names) - F.array_position(F.reverse(names), name)).cast("int")
-        ),
-    )
-    aligned = F.when(F.size(unique) == F.size(names), by_position).otherwise(by_last_use)
-    return records.select(
-        *others,
-        "record_no",
-        F.map_from_arrays(unique, aligned).alias("fields"),
-        F.slice(values, F.size(names) + 1, F.size(values)).alias("surplus"),
-    )
-
-
-def _has_crlf_lines(spark: SparkSession, path: str) -> bool:
-    header = spark.read.text(path, lineSep="\n").first()
-    return header is not None and header.value.endswith("\r")
-
-
-def _fields(record: str) -> Column:
-    def unquote(field: Column) -> Column:
-        inner = F.substring(field, F.lit(2), F.length(field) - 2)
-        is_quoted = field.rlike(rf"\A{QUOTED}\z")
-        return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_AFTER_COMMA), 1)
-    has_quotes = F.col(record).contains('"')
-    return F.when(has_quotes, F.transform(as_written, unquote)).otherwise(F.split(record, ","))
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+        fields = (F.nullif(field, F.lit("")) for field in fields)
+    return records.select(values.alias("values")).select(*fields).toDF(*names)

@@ -10,6 +10,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has named and filled itself. Nothing else is ever removed.
+_OWN_FOLDERS: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Location:
@@ -21,6 +24,28 @@ class Location:
     def __truediv__(self, child: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{child}")
 
+    def own_child(self, prefix: str = "") -> Location:
+        """A new, unique path in this folder, which this run may fill and later remove."""
+        return (self / f"{prefix}{uuid4().hex}").claim()
+
+    def claim(self) -> Location:
+        """Note that this run is about to create this path."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        _OWN_FOLDERS.add(self.uri())
+        return self
+
+    def is_own(self) -> bool:
+        """Whether this run created this folder, or the one that it lies in."""
+        uri = self.uri()
+        return not _OWN_FOLDERS.isdisjoint((uri, uri.rpartition("/")[0]))
+
+    def remove(self) -> None:
+        if not self.is_own():
+            raise PermissionError(f"{self.path} was not made by this run")
+        self._system.delete(self._handle, True)
+        _OWN_FOLDERS.discard(self.uri())
+
     def hidden_twin(self, suffix: str) -> Location:
         """An unused path next to this one and named after it, which Spark's readers pass over."""
         parent, _, name = self.uri().rpartition("/")
@@ -40,10 +65,13 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
-    def usage(self) -> tuple[int, int]:
-        """How many files lie at or below this path, and their bytes."""
-        summary = self._system.getContentSummary(self._handle)
-        return summary.getFileCount(), summary.getLength()
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._system.getContentSummary(self._handle).getLength()
+
+    def find(self, pattern: str) -> list[Location]:
+        """What matches a glob below this folder."""
+        return [Location(self.spark, it.getPath().toString()) for it in self._matches(pattern)]
 
     def count(self, pattern: str) -> int:
         """How many of the folder's entries match the glob; 0 if there is no such folder."""

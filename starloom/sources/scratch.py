@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +12,11 @@ from starloom.sources.files import Location
 class Scratch(Location):
     """A newly made folder under ``spark.checkpoint.dir``.
 
-    It is removed at the end of its ``with`` block, or else when the application ends. These are the
-    only folders that the library ever removes.
+    It is removed at the end of its ``with`` block, or else when the application ends.
     """
 
     def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"{_shared_folder(spark).rstrip('/')}/starloom-{uuid4().hex}")
+        super().__init__(spark, Location(spark, _shared_folder(spark)).own_child("starloom-").path)
         self.make_folder()
         self._system.deleteOnExit(self._handle)
 
@@ -26,7 +24,7 @@ class Scratch(Location):
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._system.delete(self._handle, True)
+        self.remove()
         self._system.cancelDeleteOnExit(self._handle)
 
     def hold(self, rows: DataFrame) -> DataFrame:
@@ -46,9 +44,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return tempfile.gettempdir()
+    """Without a checkpoint folder, Spark's own warehouse is the one place that all executors reach."""
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )

@@ -9,38 +9,22 @@ from starloom.sources.files import Location
 from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Table, Warehouse
 
-# Parquet bytes that are worth a task of their own when every row needs parsing, and the usual
-# limit of a row group, which a scan can't split.
-SMALLEST_SHARE = 256 * 1024
-ROW_GROUP_LIMIT = 128 * 1024 * 1024
 
-
-def read_table(
-    spark: SparkSession, folder: str, spec: TableSpec, spread: bool = False
-) -> DataFrame:
-    """Read one table with its declared schema.
-
-    Pass ``spread`` ahead of costly work per row. An input so small that it may be a single row
-    group is then dealt out over the cores; a larger one is never shuffled for this.
-    """
+def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """Read one table with its declared schema."""
     file = _exported(spark, folder, spec)
     if not file.exists():
         return _stored(spark, folder, spec).read()
-    rows = spark.read.schema(spec.schema).parquet(file.path)
-    if not spread:
-        return rows
-    files, size = file.usage()
-    tasks = min(spark.sparkContext.defaultParallelism, size // SMALLEST_SHARE)
-    return rows.repartition(tasks) if size <= ROW_GROUP_LIMIT and tasks > 2 * files else rows
+    return spark.read.schema(spec.schema).parquet(file.path)
 
 
 def read_tables(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFrame]:
     return [read_table(spark, folder, spec) for spec in specs]
 
 
-def read_feeds(spark: SparkSession, folder: str, spread: bool = False) -> dict[Dataset, DataFrame]:
+def read_feeds(spark: SparkSession, folder: str) -> dict[Dataset, DataFrame]:
     """The delivered customers, products and orders, all fields still text."""
-    return {dataset: read_table(spark, folder, dataset.feed, spread) for dataset in DATASETS}
+    return {dataset: read_table(spark, folder, dataset.feed) for dataset in DATASETS}
 
 
 def write_table(rows: DataFrame, folder: str, spec: TableSpec) -> None:
@@ -57,12 +41,13 @@ def adopt_tables(warehouse: Warehouse, folder: str, *specs: TableSpec) -> None:
     if existing := [table.spec.name for table in tables if table.version]:
         raise FileExistsError(f"{warehouse.folder} already has {', '.join(existing)}")
 
-    def paths(spec: TableSpec) -> list[str]:
-        file = _exported(spark, folder, spec)
-        return [file.path] if file.exists() else _stored(spark, folder, spec).paths()
-
-    for table, found in zip(tables, [paths(spec) for spec in specs]):
-        table.adopt(found)
+    files = {spec: _exported(spark, folder, spec) for spec in specs}
+    stored = {spec: _stored(spark, folder, spec) for spec in specs if not files[spec].exists()}
+    for table in tables:
+        if table.spec in stored:
+            table.start_from(stored[table.spec])
+        else:
+            table.adopt([files[table.spec].path])
 
 
 def trial_warehouse(spark: SparkSession, folder: str, *specs: TableSpec) -> Warehouse:

@@ -7,9 +7,8 @@ up the table::
     <root>/<layer>/<table>/<write id>/[part=<value>/]*.parquet
     <root>/<layer>/<table>/_commits/00000007.json
 
-Nothing is changed in place or removed. A failed write is never seen, a job may read the table that
-it replaces, and a DataFrame keeps showing the version that it was read from. A table has one writer
-at a time.
+Nothing is changed in place. A failed write is never seen, a job may read the table that it replaces,
+and a DataFrame keeps showing the version that it was read from. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -19,19 +18,24 @@ from collections.abc import Collection, Mapping, Sequence
 from copy import copy
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import DAILY_TABLES, TableSpec
 from starloom.operators.merge import CHANGE, INSERTED, UPDATED
+from starloom.operators.ranking import ROW_BITS
+from starloom.session import run_together
 from starloom.sources.files import Location
 
 log = logging.getLogger(__name__)
 
 PARTITION = "part"
-# One write may raise the highest key by its task count times 2**33, so this leaves ample room.
+# In a table with a key, the number of the write that stored a row or removed a key.
+GENERATION = "generation"
+# Removed keys may wait while Spark would still broadcast them to readers, and while they are few
+# folders. Then the rows go for good.
+PENDING_BYTES, PENDING_FOLDERS = 8 * 2**20, 24
 KEY_LIMIT = 2**62
 
 
@@ -49,13 +53,16 @@ class Commit:
 
     ``folders`` maps each path to the partition that it holds, or to None if it may hold any row.
     ``last_key`` is the highest surrogate key given out, if known. ``marks`` records how far each
-    job that writes the table has come.
+    job that writes the table has come. ``removals`` has the folders of keys whose earlier rows no
+    longer count, with their bytes.
     """
 
     folders: Mapping[str, str | None] = field(default_factory=dict)
     last_key: int | None = 0
     marks: Mapping[str, Any] = field(default_factory=dict)
     written: Sequence[int] = Written()
+    removals: Mapping[str, int] = field(default_factory=dict)
+    generation: int = 0
 
 
 @dataclass(frozen=True)
@@ -128,6 +135,9 @@ class Table:
         """A value that was committed together with the rows, such as a job's position."""
         return self._head.marks.get(name, default)
 
+    def last_write(self) -> Written:
+        return Written(*self._head.written)
+
     def last_key(self) -> int:
         """The highest surrogate key given out. All later ones lie above it."""
         if self._head.last_key is None:
@@ -147,20 +157,20 @@ class Table:
     def paths(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the given partitions, or the whole table."""
         return [
-            path if ":/" in path else (self.home / path).path
+            self._locate(path).path
             for path, partition in self._head.folders.items()
             if partitions is None or partition is None or partition in partitions
         ]
 
+    def folders(self) -> list[Location]:
+        """All that this version needs: the folders of its rows and of its removed keys."""
+        return [self._locate(path) for path in (*self._head.folders, *self._head.removals)]
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
-        spark, paths = self.warehouse.spark, self.paths(partitions)
-        if not paths:
-            return self._conform(spark.range(0)).limit(0)
-        rows = spark.read.schema(self.spec.schema).parquet(*paths)
-        if partitions is not None and not self._is_partitioned:
-            return rows.where(self._partition_value().isin(list(partitions)))
-        return rows
+        if self._head.removals:
+            return self._against_removals(partitions, "left_anti")
+        return self._scan(partitions)
 
     def partitions_of(self, rows: DataFrame) -> set[str] | None:
         """The partitions that must be replaced to change these stored rows; None if all must.
@@ -193,30 +203,56 @@ class Table:
         partition that gets no rows is emptied; rows of other partitions are added to them.
         """
         if self._skips_repeated_load():
-            return Written(*self._head.written)
-        if partitions and not self._is_partitioned:
-            raise ValueError(f"{self.spec.name} must be replaced whole before it is by partition")
-        kept = {
-            path: partition
-            for path, partition in self._head.folders.items()
-            if partitions is not None and partition not in partitions
-        }
-        added, written, last_key = self._write(rows)
-        self._commit(Commit({**kept, **added}, last_key, marks or {}, written))
-        log.info("%s.%s: %s", self.spec.layer, self.spec.name, written)
-        return written
+            return self.last_write()
+        return self._commit(replace(self._replaced(rows, partitions), marks=marks or {}))
 
-    def adopt(
-        self, paths: Sequence[str], append: bool = False, last_key: int | None = None
-    ) -> None:
-        """Take existing Parquet files as the table's rows, without copying or changing them.
+    def replace_keys(
+        self, keys: DataFrame, rows: DataFrame, pending_bytes: int = PENDING_BYTES
+    ) -> Written:
+        """Drop the stored rows whose key occurs in ``keys`` and add ``rows``, in one commit.
 
-        Unless ``last_key`` is given, it is looked up in the rows when it is first needed.
+        No stored row is read or written for this. The keys are noted, and readers pass over their
+        earlier rows. Once more than ``pending_bytes`` of keys wait, this also does :meth:`settle`.
         """
+        if self._skips_repeated_load():
+            return self.last_write()
+        if not self._head.folders:
+            return self.append(rows)
+
+        def note_keys() -> dict[str, int]:
+            target = self.home.own_child()
+            self._stamped(keys.select(self.spec.key).dropna().distinct()).write.parquet(target.path)
+            return {**self._head.removals, _name(target): target.size()}
+
+        jobs = {"keys": note_keys, "rows": lambda: self._write(rows)}
+        removals, (added, written, last_key) = run_together(self.warehouse.spark, jobs).values()
+        noted = copy(self)
+        noted._head = old = replace(self._head, removals=removals, last_key=last_key)
+        if sum(removals.values()) > pending_bytes or len(removals) > PENDING_FOLDERS:
+            old = noted._settled()
+        return self._commit(replace(old, folders={**old.folders, **added}, written=written))
+
+    def settle(self) -> None:
+        """Rewrite the partitions that hold rows of removed keys without them."""
+        if self._head.removals:
+            self._commit(self._settled())
+
+    def adopt(self, paths: Sequence[str], append: bool = False) -> None:
+        """Take existing Parquet files as the table's rows, without copying or changing them."""
         if self._skips_repeated_load():
             return
+        if append and self._head.removals:
+            raise ValueError(f"{self.spec.name} must be settled before it adopts more files")
         adopted = {Location(self.warehouse.spark, path).uri(): None for path in paths}
-        self._commit(Commit({**(self._head.folders if append else {}), **adopted}, last_key))
+        self._commit(Commit({**(self._head.folders if append else {}), **adopted}, last_key=None))
+
+    def start_from(self, other: Table) -> None:
+        """Take over another table's present rows and keys, without copying them."""
+        folders, removals = (
+            {other._locate(path).uri(): value for path, value in listed.items()}
+            for listed in (other._head.folders, other._head.removals)
+        )
+        self._commit(replace(other._head, folders=folders, removals=removals, marks={}))
 
     def compact(self) -> Written:
         """Rewrite the table into few, evenly sized files, as is due after many small appends."""
@@ -248,9 +284,50 @@ class Table:
             )
         )
 
+    def _locate(self, path: str) -> Location:
+        return Location(self.warehouse.spark, path) if ":/" in path else self.home / path
+
+    def _scan(self, partitions: Collection[str] | None, *extra: str) -> DataFrame:
+        spark, paths = self.warehouse.spark, self.paths(partitions)
+        schema = ", ".join([self.spec.schema, *extra])
+        if not paths:
+            return spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{schema}>>))").limit(0)
+        rows = spark.read.schema(schema).parquet(*paths)
+        if partitions is not None and not self._is_partitioned:
+            return rows.where(self._partition_value().isin(list(partitions)))
+        return rows
+
+    def _against_removals(self, partitions: Collection[str] | None, how: str) -> DataFrame:
+        key, stamp = self.spec.key, f"{GENERATION} int"
+        reader = self.warehouse.spark.read.schema(f"{key} {self.spec.columns[key]}, {stamp}")
+        removed = reader.parquet(*(self._locate(path).path for path in self._head.removals))
+        is_removed = F.expr(f"{key} = removed_key AND coalesce({GENERATION}, 0) < removed_in")
+        rows = self._scan(partitions, stamp)
+        return rows.join(removed.toDF("removed_key", "removed_in"), is_removed, how).drop(GENERATION)
+
+    def _settled(self) -> Commit:
+        touched = self.partitions_of(self._against_removals(None, "left_semi"))
+        return replace(self._replaced(self.read(touched), touched), removals={})
+
+    def _replaced(self, rows: DataFrame, partitions: Collection[str] | None) -> Commit:
+        if partitions and not self._is_partitioned:
+            raise ValueError(f"{self.spec.name} must be replaced whole before it is by partition")
+        kept = {
+            path: partition
+            for path, partition in self._head.folders.items()
+            if partitions is not None and partition not in partitions
+        }
+        added, written, last_key = self._write(rows)
+        removals = self._head.removals if kept else {}
+        return Commit({**kept, **added}, last_key, written=written, removals=removals)
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        stamp = F.lit(self._head.generation + 1)
+        return rows.withColumn(GENERATION, stamp) if self.spec.key else rows
+
     def _write(self, rows: DataFrame) -> tuple[dict[str, str | None], Written, int]:
         """Write a new folder and return its parts, its row counts and the highest key."""
-        rows = self._conform(rows, CHANGE)
+        spark, rows = self.warehouse.spark, self._stamped(self._conform(rows, CHANGE))
         if self.spec.partition:
             rows = rows.withColumn(PARTITION, F.expr(self.spec.partition))
             rows = rows.hint("rebalance", PARTITION)
@@ -262,8 +339,12 @@ class Table:
             last_key = self.last_key()
             if last_key >= KEY_LIMIT:
                 raise OverflowError(f"{self.spec.name} has used up its surrogate keys")
-            new_key = F.monotonically_increasing_id() + (last_key + 1)
-            rows = rows.withColumn(key, F.coalesce(key, new_key))
+            shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            tasks = max(shuffled, spark.sparkContext.defaultParallelism)
+            # The tasks take turns, so keys rise with the rows that are written.
+            row = F.monotonically_increasing_id().bitwiseAND(2**ROW_BITS - 1)
+            new_key = row * tasks + F.spark_partition_id() + (last_key + 1)
+            rows = rows.coalesce(tasks).withColumn(key, F.coalesce(key, new_key))
         seen = Observation()
         rows = rows.observe(
             seen,
@@ -273,8 +354,8 @@ class Table:
             F.expr(f"greatest(max({key or 0}), {last_key}) AS last_key"),
         )
 
-        name = uuid4().hex
-        target = self.home / name
+        target = self.home.own_child()
+        name = _name(target)
         rows.drop(CHANGE).write.parquet(target.path, partitionBy=self.spec.partition and PARTITION)
         *counts, last_key = seen.get.values()
         written = Written(*counts)
@@ -283,15 +364,22 @@ class Table:
             return {f"{name}/{part}": part.partition("=")[2] for part in parts}, written, last_key
         return ({name: None} if written.rows else {}), written, last_key
 
-    def _commit(self, commit: Commit) -> None:
+    def _commit(self, commit: Commit) -> Written:
         """Publish the next version. Fails if another writer has done so in the meantime."""
         marks = {**self._head.marks, **commit.marks}
         if load := self.warehouse.load:
             marks[load.job] = load.position
-        commit = replace(commit, marks=marks)
+        generation = max(self._head.generation, commit.generation) + 1
+        commit = replace(commit, marks=marks, generation=generation)
         self._commits.publish_json(_commit_name(self.version + 1), asdict(commit))
         self.version += 1
         self._head = commit
+        log.info("%s.%s: %s", self.spec.layer, self.spec.name, commit.written)
+        return self.last_write()
+
+
+def _name(folder: Location) -> str:
+    return folder.path.rpartition("/")[2]
 
 
 def _commit_name(version: int) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.calendar import utc_day
 from starloom.functions.text import is_filled
 from starloom.model import (
-    CUSTOMER_UPDATES,
+    CUSTOMER_BASELINE,
     DIM_CUSTOMER,
     DIM_LOCATION,
     DIM_PRODUCT,
@@ -21,18 +21,23 @@ from starloom.model import (
     TableSpec,
 )
 from starloom.operators.dedup import greatest_per_key
-from starloom.operators.history import START, scd2_replay
-from starloom.operators.joins import having_key, lookup, stack
+from starloom.operators.history import CURRENT, START, scd2_replay
+from starloom.operators.joins import lookup
 from starloom.plans import gold
 from starloom.plans.bronze import land_json
 from starloom.plans.silver import type_fields
+from starloom.session import run_together
 from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.runtime import StreamJob
-from starloom.streaming.state import first_sightings, new_leaders
+from starloom.streaming.state import first_sightings, last_message_changes
 
-CUSTOMER_MESSAGES = TableSpec("silver", "customer_messages", CUSTOMER_UPDATES.columns)
-CUSTOMER_BASELINE = replace(DIM_CUSTOMER, layer="silver", name="customer_baseline")
+BUYER_KEYS = TableSpec(
+    "silver",
+    "buyer_keys",
+    {"customer_id": "string", "customer_sk": "bigint", "location_sk": "bigint"},
+)
+PRODUCT_KEYS = TableSpec("silver", "product_keys", {"product_id": "string", "product_sk": "bigint"})
 
 
 def ingest_records(warehouse: Warehouse, records: DataFrame) -> StreamJob:
@@ -51,53 +56,67 @@ def _append_orders(warehouse: Warehouse, orders: DataFrame) -> None:
 
 
 def upsert_facts(warehouse: Warehouse, order_log: DataFrame) -> StreamJob:
-    """Replace an order's facts whenever a message arrives that is later than all before it."""
-    latest = new_leaders(order_log.dropna(subset="order_id"), "order_id", MESSAGE_ORDER)
+    """Replace the facts of each order that a batch mentions by that of its last message so far."""
+    latest = greatest_per_key(order_log.dropna(subset="order_id"), ["order_id"], MESSAGE_ORDER)
     return StreamJob("upsert_facts", warehouse, latest, _replace_orders)
 
 
 def _replace_orders(warehouse: Warehouse, batch: DataFrame) -> None:
-    versions = warehouse.read(DIM_CUSTOMER).where("is_current")
+    def current_buyers(dim_customer: DataFrame, dim_location: DataFrame) -> DataFrame:
+        return gold.highest_buyer_keys(dim_customer.where(CURRENT), dim_location)
+
     with Scratch(warehouse.spark) as scratch:
-        orders = scratch.hold(batch)
-        facts = gold.resolve_messages(
-            orders, versions, warehouse.read(DIM_PRODUCT), warehouse.read(DIM_LOCATION)
-        )
-        gold.replace_facts(warehouse, orders, facts)
+        derived = partial(_derived, warehouse)
+        jobs = {
+            "orders": partial(scratch.hold, batch),
+            "buyers": partial(derived, BUYER_KEYS, current_buyers, DIM_CUSTOMER, DIM_LOCATION),
+            "products": partial(derived, PRODUCT_KEYS, gold.highest_product_keys, DIM_PRODUCT),
+        }
+        orders, *keys = run_together(warehouse.spark, jobs).values()
+        gold.replace_facts(warehouse, orders, gold.resolve_messages(orders, *keys))
+
+
+def _derived(
+    warehouse: Warehouse, spec: TableSpec, derive: Callable[..., DataFrame], *sources: TableSpec
+) -> DataFrame:
+    """A table that is computed anew only when one of its sources has changed."""
+    table, inputs = warehouse.table(spec), [warehouse.table(source) for source in sources]
+    versions = [source.version for source in inputs]
+    if table.mark("sources") != versions:
+        table.replace(derive(*(source.read() for source in inputs)), marks={"sources": versions})
+    return table.read()
 
 
 def version_customers(warehouse: Warehouse, customer_log: DataFrame) -> StreamJob:
     """Keep customer history as if each day's last message had been applied on that day.
 
     A late message can move, add or undo later versions. So the job keeps the dimension as it found
-    it, and all messages since, and works out afresh the history of each customer that a batch
-    mentions. While it runs, it must be the dimension's only writer.
+    it, and each customer's last message per day as stream state. It works out afresh, and replaces,
+    just the histories that a batch changes. While it runs, it must be the dimension's only writer.
     """
     baseline, dimension = warehouse.table(CUSTOMER_BASELINE), warehouse.table(DIM_CUSTOMER)
     if not baseline.version:
-        baseline.adopt(dimension.paths(), last_key=dimension.last_key())
-    identified = customer_log.where(is_filled("customer_id"))
-    return StreamJob("version_customers", warehouse, identified, _rework_histories)
+        dimension.last_key()
+        baseline.start_from(dimension)
+    dated = customer_log.where(is_filled("customer_id")).withColumn("day", utc_day("sent_at"))
+    kept = ["day", "name", *TRACKED_COLUMNS]
+    changes = last_message_changes(dated, "customer_id", kept, period=F.unix_date("day"))
+    timelines = gold.as_versions(changes.select("customer_id", F.inline("after")), "day")
+    return StreamJob("version_customers", warehouse, timelines, _rework_histories)
 
 
 def _rework_histories(warehouse: Warehouse, batch: DataFrame) -> None:
-    messages, baseline, dimension = map(
-        warehouse.table, (CUSTOMER_MESSAGES, CUSTOMER_BASELINE, DIM_CUSTOMER)
-    )
-    messages.append(batch)
-    dated = having_key(messages.read(), batch, "customer_id").withColumn("day", utc_day("sent_at"))
-    last_per_day = greatest_per_key(dated, ["customer_id", "day"], MESSAGE_ORDER)
-
+    baseline, dimension = warehouse.table(CUSTOMER_BASELINE), warehouse.table(DIM_CUSTOMER)
     with Scratch(warehouse.spark) as scratch:
-        changes = scratch.hold(gold.as_versions(last_per_day, "day"))
+        changes = scratch.hold(batch)
         mentioned = lookup(baseline.read(), changes, "customer_id", "left_semi")
         reworked = scd2_replay(mentioned, changes, "customer_id", TRACKED_COLUMNS, "day")
 
         # A version that an earlier batch opened keeps its key, since facts may point to it by now.
         opened = dimension.read().where(F.col("customer_sk") > baseline.last_key())
+        opened = opened.join(changes, "customer_id", "left_semi")
         keys = opened.select("customer_id", START, F.col("customer_sk").alias("given_sk"))
         rekeyed = reworked.join(keys, ["customer_id", START], "left").withColumn(
             "customer_sk", F.coalesce("customer_sk", "given_sk")
         )
-        others = dimension.read().join(changes, "customer_id", "left_anti")
-        dimension.replace(stack([others, rekeyed]))
+        dimension.replace_keys(changes, rekeyed)

@@ -32,7 +32,7 @@ from starloom.streaming.replay import replay
 def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land raw records as they arrive; count landed and quarantined ones per source and day."""
     warehouse = trial_warehouse(spark, folder)
-    records = read_table(spark, folder, JSON_RECORDS, spread=True)
+    records = read_table(spark, folder, JSON_RECORDS)
     replay([records], partial(loads.ingest_records, warehouse))
     return (
         stack([warehouse.read(RAW_RECORDS), warehouse.read(UNPARSED_RECORDS)])
@@ -70,7 +70,7 @@ def stream_status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Keep live order counts and revenue per status."""
     warehouse = trial_warehouse(spark, folder)
     replay(read_tables(spark, folder, ORDER_UPDATES), partial(totals.track_statuses, warehouse))
-    return totals.status_totals(warehouse).read()
+    return totals.status_totals(warehouse)
 
 
 def stream_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:

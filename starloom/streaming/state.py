@@ -1,20 +1,30 @@
-"""Stateful stream operators that pass on only what is news.
+"""Stateful stream operators.
 
-Both are aggregates. Unlike ``dropDuplicates``, they reduce copies before the shuffle, so a flood of
-one key doesn't fall on one task. In a stream, ``current_timestamp`` is the time of the batch and
-stays the same when a batch is repeated; it tells which batch brought a row.
+Unlike ``dropDuplicates``, all of them reduce a key's rows before the shuffle, so a flood of one key
+doesn't fall on one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# A 64-bit number as text that sorts like the number has this many characters.
+DIGITS = 16
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it."""
+    """Each distinct row once, in the batch that first brings it.
+
+    ``current_timestamp`` is the same throughout a batch, also a repeated one. It only tells batches
+    apart, so it may run in any direction.
+    """
     return (
         stream.withColumn("batch", F.current_timestamp())
         .groupBy(*stream.columns)
@@ -24,16 +34,53 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     )
 
 
-def new_leaders(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """A key's greatest row by ``order`` so far, in each batch that changes which row that is."""
-    others = [name for name in stream.columns if name not in (key, *order)]
-    # Of two copies the earlier arrival leads, so that a copy is no change.
-    contender = F.struct(*order, (-F.col("batch")).alias("seniority"), *others)
-    return (
-        stream.withColumn("batch", F.unix_micros(F.current_timestamp()))
+def last_message_changes(
+    log: DataFrame, key: str, columns: Sequence[str], period: Column | None = None
+) -> DataFrame:
+    """Keep each key's last message, or its last one per numbered ``period``, and report changes.
+
+    A batch gives one row for each key of which it changes any. ``before`` and ``after`` are arrays
+    with the ``columns`` of all the key's last messages. A copy or an older message gives no row.
+    """
+    fields = log.select(*columns).schema
+    ranks = (F.lit(0) if period is None else period, F.unix_micros("sent_at"), F.col("update_id"))
+    # As text that starts with its ranks, a message passes through Python whole and compares right.
+    packed = F.concat(*map(_sortable, ranks), F.to_json(F.struct(*columns)))
+    offered = log.select(key, _sortable(ranks[0]).alias("period"), packed.alias("message"))
+
+    def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by([key, "period"], use_threads=False)
+            last = groups.aggregate([("message", "max")]).select([key, "message_max"])
+            yield from last.rename_columns([key, "message"]).to_batches()
+
+    header = pd.Index([key, "before", "after"])
+
+    def advance(name: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        before = state.get[0] if state.exists else ""
+        known = chain(before.split("\n"), *(part["message"].values for part in parts))
+        after = "\n".join({it[:DIGITS]: it for it in sorted(known) if it}.values())
+        if after != before:
+            state.update((after,))
+            yield pd.DataFrame([(*name, before, after)], columns=header, dtype=object)
+
+    def unpacked(name: str) -> Column:
+        messages = F.array_remove(F.split(name, "\n"), "")
+        return F.transform(messages, lambda it: F.from_json(F.substr(it, F.lit(3 * DIGITS + 1)), fields))
+
+    changes = (
+        offered.mapInArrow(shortlist, f"{key} string, message string")
         .groupBy(key)
-        .agg(F.max(contender).alias("leader"), F.max("batch").alias("batch"))
-        .where("leader.seniority = -batch")
-        .select(key, "leader.*")
-        .drop("seniority")
+        .applyInPandasWithState(
+            advance,
+            f"{key} string, before string, after string",
+            "messages string",
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
     )
+    return changes.withColumns({name: unpacked(name) for name in ("before", "after")})
+
+
+def _sortable(number: Column) -> Column:
+    return F.lpad(F.hex(number.cast("bigint").bitwiseXOR(-(2**63))), DIGITS, "0")

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import utc_hour
-from starloom.functions.money import paise, rupees
+from starloom.functions.money import PAISE, paise, rupees
 from starloom.model import DIM_PRODUCT, TableSpec
 from starloom.operators.dedup import greatest_per_key
 from starloom.operators.joins import stack
-from starloom.plans.running_totals import RunningTotals
+from starloom.reports.totals import roll_up
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.runtime import StreamJob
-from starloom.streaming.state import first_sightings
+from starloom.streaming.state import first_sightings, last_message_changes
 
+STATUS_TOTALS = TableSpec(
+    "gold", "status_totals", {"status": "string", "orders": "bigint", "paise": PAISE}
+)
 HOURLY_ACTIVITY = TableSpec(
     "gold",
     "hourly_activity",
@@ -23,22 +26,34 @@ HOURLY_ACTIVITY = TableSpec(
         "category": "string",
         "message_count": "bigint",
         "cancelled_count": "bigint",
-        "completed_paise": "double",
+        "completed_paise": PAISE,
     },
 )
 
 
-def status_totals(warehouse: Warehouse) -> RunningTotals:
-    return RunningTotals(warehouse, "status_totals", ["status"])
+def track_statuses(warehouse: Warehouse, order_log: DataFrame) -> StreamJob:
+    """Keep :func:`status_totals` current, moving an order between statuses as it changes.
 
+    Each order's last message is stream state, so a batch touches only its own orders.
+    """
+    identified = order_log.dropna(subset="order_id")
+    changes = last_message_changes(identified, "order_id", ["status", "amount"])
+    moves = changes.selectExpr("stack(2, -1L, before, 1L, after) AS (orders, messages)")
+    moves = moves.select("orders", F.inline("messages"))
+    moves = moves.withColumn("paise", paise("amount") * F.col("orders"))
+    return StreamJob("track_statuses", warehouse, moves, _move_orders)
 
-def track_statuses(warehouse: Warehouse, order_log: DataFrame) -> StreamJob:
-    """Keep :func:`status_totals` current, moving an order between statuses as it changes."""
-    return StreamJob("track_statuses", warehouse, order_log, _move_orders)
 
+def _move_orders(warehouse: Warehouse, moves: DataFrame) -> None:
+    table = warehouse.table(STATUS_TOTALS)
+    table.replace(roll_up(stack([table.read(), moves]), "status").where("orders <> 0"))
 
-def _move_orders(warehouse: Warehouse, batch: DataFrame) -> None:
-    status_totals(warehouse).apply(batch)
+
+def status_totals(warehouse: Warehouse) -> DataFrame:
+    """The number of orders that now have each status, and their revenue."""
+    return warehouse.read(STATUS_TOTALS).select(
+        "status", F.col("orders").alias("order_count"), rupees("paise").alias("revenue")
+    )
 
 
 def track_activity(warehouse: Warehouse, order_log: DataFrame) -> StreamJob:

@@ -19,6 +19,7 @@ SNAPSHOT_TABLES = (
     model.JSON_RECORDS,
     model.CUSTOMER_UPDATES,
     model.ORDER_UPDATES,
+    model.ERASURE_REQUESTS,
     *model.STAR_TABLES,
 )
 ARROW_TYPES = {

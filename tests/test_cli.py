@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from starloom import cli
 from starloom.model import DIM_CUSTOMER, RUN_SUMMARY, STAR_TABLES
 from starloom.plans.bronze import RAW_RECORDS, UNPARSED_RECORDS
+from starloom.plans.share import Share
 from starloom.quality.integrity import history_faults
 from starloom.sources.snapshot import read_table
-from tests.support import rows, stored
+from tests.support import rows, stored, write_snapshot
 
 
 def test_the_command_line_makes_loads_and_reports(spark, warehouse, tmp_path, capsys):
@@ -36,6 +37,19 @@ def test_a_star_schema_comes_out_as_it_was_moved_in(spark, snapshots, warehouse,
         assert rows(read_table(spark, exported, spec)) == rows(read_table(spark, original, spec))
 
 
+def test_a_customer_is_erased_from_the_warehouse_and_the_next_release(
+    spark, snapshots, warehouse, tmp_path
+):
+    erased = stored(snapshots["usual"], "dim_customer")[0]["customer_id"]
+    requests = write_snapshot(tmp_path / "requests", erasure_requests=[{"customer_id": erased}])
+    cli.main(["adopt", snapshots["usual"], warehouse.folder])
+    cli.main(["erase", requests, warehouse.folder])
+    cli.main(["unused", warehouse.folder])
+    cli.main(["share", warehouse.folder, str(tmp_path / "share")])
+    shared = Share(spark, str(tmp_path / "share")).read(DIM_CUSTOMER)
+    assert set(rows(shared.where(shared.customer_id == erased).select("email"))) == {(None,)}
+
+
 def test_a_repair_changes_the_warehouse_itself(snapshots, warehouse):
     cli.main(["adopt", snapshots["awkward"], warehouse.folder])
     assert history_faults(warehouse.read(DIM_CUSTOMER)).count() > 0

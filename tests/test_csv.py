@@ -1,12 +1,15 @@
 import csv
 import io
+import random
 
 import pytest
 
 from starloom.plans import bronze, queries
-from starloom.sources.csv_files import MissingInput, read_csv, split_records, write_csv
+from starloom.sources.csv_files import MissingInput, UnreadableInput, parse_csv, read_csv, write_csv
+from starloom.sources.csv_text import split_records
+from starloom.sources.scratch import Scratch
 from tests.awkward import NAMES
-from tests.support import assert_same, frame, rows, stored
+from tests.support import assert_same, frame, rows, settings, stored
 
 
 def split(spark, content):
@@ -112,3 +115,46 @@ def test_landing_uploads_again_replaces_them(spark, warehouse):
     bronze.land_uploads(warehouse, files)
     bronze.land_uploads(warehouse, files)
     assert warehouse.read(bronze.RAW_UPLOADS).count() == 1
+
+
+@pytest.mark.parametrize("lines_per_chunk", [2, 1024])
+def test_records_are_whole_wherever_splits_and_chunks_cut_them(spark, tmp_path, lines_per_chunk):
+    rng, header = random.Random(3), ["id", 'two\r\n"lines"']
+    texts = [it or "" for it in NAMES] + ["\n" * 9, "a\n\n,b\r\n" * 60]
+    written = [[str(number), *rng.choices(texts, k=rng.randrange(4))] for number in range(600)]
+    for part in range(2):
+        with (tmp_path / f"{part}.csv").open("w", newline="", encoding="utf-8-sig") as text:
+            for values in (header, *written[part::2]):
+                csv.writer(text, lineterminator=rng.choice(["\n", "\r\n", "\n\n"])).writerow(values)
+    with Scratch(spark) as scratch, settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        files, records = parse_csv(str(tmp_path), scratch, lines_per_chunk)
+        assert rows(files.drop("file")) == [(header, 300, None)] * 2
+        found = sorted(records.select("values", "surplus").collect(), key=lambda it: int(it[0][0]))
+    assert found == [((values + [None])[:2], values[2:]) for values in written]
+
+
+def test_files_that_would_need_guessing_are_set_aside_whole(spark, tmp_path):
+    # Deliberately corrupted, made up for the test.
+    contents = {
+        b'a\n1\n5" disk\n2\n3\n7" disk\n': "broken_quoting",
+        b'a\n1\n"never closed\n2\n3\n': "broken_quoting",
+        b'a\n"x"y\n': "broken_quoting",
+        b"a,b,a\n1,2,3\n": "repeated_header_name",
+        b"a\ncaf\xe9\n": "not_utf8",
+        b"\n\r\n": None,
+        b"a\nfine": None,
+    }
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    with Scratch(spark) as scratch:
+        files, records = parse_csv(str(tmp_path), scratch, lines_per_chunk=2)
+        assert [it for _, it in rows(files.select("file", "problem"))] == list(contents.values())
+        assert rows(records.select("values")) == [(["fine"],)]
+    with pytest.raises(UnreadableInput):
+        read_csv(spark, str(tmp_path))
+
+
+def test_reading_into_columns_refuses_to_cut_a_long_record(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("id,name\n1,a,EXTRA\n")
+    with pytest.raises(Exception, match="more fields than the header"):
+        read_csv(spark, str(tmp_path)).collect()

@@ -16,7 +16,7 @@ from starloom.model import (
     RUN_SUMMARY,
     STAR_TABLES,
 )
-from starloom.plans import gold
+from starloom.plans import bronze, gold
 from starloom.plans.daily import STEPS, StepFailed, run_daily
 from starloom.plans.extract import write_delivery
 from starloom.quality import deliveries, integrity, rules
@@ -85,7 +85,38 @@ def test_a_missing_file_stops_the_run_after_the_others_have_landed(spark, wareho
 
     write_delivery(spark, SampleDelivery(DAY, customers=7).feeds(spark), str(tmp_path))
     counts = run_daily(spark, str(tmp_path), warehouse.folder, DAY, stop_after="bronze")
-    assert counts["bronze"] == {"raw_customers": 7, "raw_products": 50, "raw_orders": 1000}
+    assert counts["bronze"] == {
+        **{"customers.csv": 7, "products.csv": 50, "orders.csv": 1000, "files_set_aside": 0},
+        **{"raw_customers": 7, "raw_products": 50, "raw_orders": 1000},
+    }
+
+
+def test_hand_written_files_land_record_for_record(spark, warehouse, tmp_path):
+    # Made up for the test; the last file is deliberately corrupted.
+    files = {
+        "customers.csv": b'customer_id,name\r\n1,a\n2,"b\r\nb"\r\n3\n4,d,EXTRA\n',
+        "products.csv": b"product_id,product_name\n1,a\r\n2,b\r\n",
+        "orders.csv/lf.csv": b"order_id,status\n1,a\n",
+        "orders.csv/crlf.csv": b'status,order_id\r\n"b\r\nb",2\r\n',
+        "orders.csv/torn.csv": b'order_id,status\n3,"c',
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    counts = run_daily(spark, str(tmp_path), warehouse.folder, DAY, stop_after="silver")["bronze"]
+    assert list(counts.values()) == [4, 2, 2, 1, 4, 2, 2]
+
+    def staged(dataset, column):
+        return [value for _, value in rows(warehouse.read(dataset.staging)[[dataset.key, column]])]
+
+    assert staged(CUSTOMERS, "name") == ["a", "b\r\nb", None, "d"]
+    assert staged(PRODUCTS, "product_name") == ["a", "b"]
+    assert staged(ORDERS, "status") == ["a", "b\r\nb"]
+    assert rows(warehouse.read(CUSTOMERS.raw).select(F.explode("surplus"))) == [("EXTRA",)]
+    ((file, _, problem),) = rows(bronze.set_aside_files(warehouse))
+    assert file.endswith("torn.csv") and problem == "broken_quoting"
+    with pytest.raises(StepFailed, match="bronze"):
+        run_daily(spark, str(tmp_path), warehouse.folder, DAY, strict=True, resume=False)
 
 
 def test_a_strict_run_stops_at_a_repeated_key_and_can_begin_anew(spark, warehouse, tmp_path):
@@ -96,7 +127,7 @@ def test_a_strict_run_stops_at_a_repeated_key_and_can_begin_anew(spark, warehous
     assert isinstance(failure.value.__cause__, deliveries.KeyProblem)
 
     write_delivery(spark, SampleDelivery(DAY).feeds(spark), str(tmp_path))
-    options = {"strict": True, "multiline": False, "resume": False, "stop_after": "silver"}
+    options = {"strict": True, "resume": False, "stop_after": "silver"}
     counts = run_daily(spark, str(tmp_path), warehouse.folder, DAY, **options)
     assert counts["silver"]["stg_products"] == 50
 

@@ -5,12 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.model import DIM_CUSTOMER, FACT_ORDERS, ORDERS
+from starloom.model import CUSTOMERS, DIM_CUSTOMER, DIM_LOCATION, DIM_PRODUCT, FACT_ORDERS, ORDERS
 from starloom.operators.joins import lookup
-from starloom.plans import bronze, silver
+from starloom.operators.sequences import with_range
+from starloom.plans import bronze, gold, silver
 from starloom.quality import queries as quality
+from starloom.quality.order_log import status_transitions
 from starloom.reports import queries as reports
-from starloom.sources.snapshot import read_table
+from starloom.sources.scratch import Scratch
+from starloom.sources.snapshot import read_table, read_tables
 from tests.support import settings
 
 # Limits so low that a few thousand rows are treated like terabytes.
@@ -19,6 +22,7 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "50",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
 }
 JOINING_QUERIES = (
@@ -74,6 +78,34 @@ def test_exploded_signatures_are_never_broadcast(spark, snapshots, plan_of):
     assert re.search(r"SortMergeJoin.*\nLeft keys \[1\]: \[signature", plan)
 
 
+def test_the_holders_of_a_common_name_are_joined_tile_by_tile(spark, snapshots, plan_of):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(quality.customer_near_duplicates(spark, snapshots["awkward"]))
+    for side, tile in (("a", "tile"), ("b", "tile_b")):
+        assert re.search(rf"hashpartitioning\(spelling_{side}#\d+L, {tile}#", plan)
+
+
+def test_a_flood_on_one_order_in_one_instant_is_shared_by_many_tasks(spark):
+    log = spark.range(30_000, numPartitions=4).selectExpr(
+        "id AS update_id",
+        "timestamp_seconds(0) AS sent_at",
+        "if(id % 3 = 0, 'hot', string(id)) AS order_id",
+        "string(id div 30 % 2) AS status",
+    )
+    with settings(spark, AS_IF_LARGE), Scratch(spark) as scratch:
+        ranged = with_range(log, ["order_id", "sent_at", "update_id"], scratch)
+        shares = ranged.where("order_id = 'hot'").groupBy("range").count().collect()
+        changes = status_transitions(log).agg(F.sum("change_count")).first()[0]
+    assert max(size for _, size in shares) < 2_000 and changes == 999
+
+
+def test_orders_are_resolved_with_one_scan_per_table_and_few_shuffles(spark, snapshots, plan_of):
+    specs = ORDERS.feed, CUSTOMERS.feed, DIM_CUSTOMER, DIM_PRODUCT, DIM_LOCATION
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(gold.resolve_orders(*read_tables(spark, snapshots["usual"], *specs)))
+    assert plan.count(") Scan parquet") == 5 and plan.count(") Exchange") <= 9
+
+
 def test_reports_read_only_the_columns_that_they_use(spark, snapshots, plan_of):
     plan = plan_of(reports.category_revenue(spark, snapshots["usual"]))
     assert set(re.findall("ReadSchema: (.*)", plan)) == {

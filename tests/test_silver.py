@@ -30,7 +30,8 @@ def test_only_whole_well_formed_text_is_read(spark, kind):
 
 
 def test_bare_numbers_become_plain_decimal_text(spark):
-    expected = {"7": "7", "2.0": "2.0", "-1.25": "-1.25", "1e3": "1000", "1.5E-7": "0.00000015"}
+    expected = {"7": "7", "2.0": "2.0", "-1.25": "-1.25", "1e3": "1000.0", "1.5E-7": "0.00000015"}
+    expected |= {"2e0": "2.0", "2.00": "2.0", "12.50": "12.5", "1.25e1": "12.5", "100.0": "100.0"}
     expected |= {"1" * 30: "1" * 30, '" x"': " x", "true": None, "[1]": None, "null": None}
     texts = frame(spark, "json string", [(text,) for text in expected])
     assert dict(rows(texts.withColumn("text", scalar_text(F.parse_json("json"))))) == expected
@@ -42,6 +43,8 @@ def test_money_adds_exactly_and_is_rounded_only_at_the_end(spark):
 
     assert total(spark.range(3_000_000).selectExpr("12345678.07D AS amount")) == 37037034210000.0
     assert total(frame(spark, "amount double", [(0.004,), (0.004,), (None,)])) == 0.01
+    beyond_doubles = [(1e15,), (0.01,), (-1e15,), (0.01,)]
+    assert total(frame(spark, "amount double", beyond_doubles).coalesce(1)) == 0.02
 
 
 @pytest.mark.parametrize(
@@ -66,6 +69,14 @@ def test_text_after_a_json_value_makes_it_malformed(spark):
     assert [outcome for _, outcome in rows(outcomes)] == ["landed"] + ["malformed"] * 5
 
 
+def test_half_a_surrogate_pair_is_quarantined_and_stops_nothing(spark, warehouse):
+    halves = [r'{"\ud800":1,"\ud801":2}', r'{"status":"\uDC00"}', r'{"a":["\ud83d\\ude00"]}']
+    whole = [r'{"status":"\ud83d\uDE00"}', r'{"status":"\\ud800"}']
+    bronze.land_json(warehouse, json_records(spark, *halves, *whole))
+    assert silver.stage_json(warehouse)["unusable"] == len(halves)
+    assert rows(warehouse.read(ORDERS.staging).select("status")) == [("\\ud800",), ("😀",)]
+
+
 def test_quarantine_keeps_the_text_and_is_replaced_with_the_raw_table(spark, warehouse):
     bronze.land_json(warehouse, json_records(spark, "{}", "{oops"))
     quarantined = warehouse.read(bronze.UNPARSED_RECORDS).select("raw_json", "outcome")

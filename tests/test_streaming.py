@@ -1,16 +1,26 @@
 """Streaming jobs between batches: late messages, restarts and repeated batches."""
 
+import re
 from datetime import date, datetime, timedelta, timezone
 from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from starloom.model import CUSTOMER_UPDATES, DIM_CUSTOMER, JSON_RECORDS, ORDER_UPDATES, ORDERS
+from starloom.model import (
+    CUSTOMER_UPDATES,
+    DIM_CUSTOMER,
+    DIM_LOCATION,
+    DIM_PRODUCT,
+    FACT_ORDERS,
+    JSON_RECORDS,
+    ORDER_UPDATES,
+    ORDERS,
+)
 from starloom.plans.bronze import RAW_RECORDS, UNPARSED_RECORDS
 from starloom.streaming import loads, totals, watches
 from starloom.streaming.runtime import STATE_SETTINGS, arriving
-from tests.support import arrow_table, rows
+from tests.support import arrow_table, frame, rows
 
 UPDATE_IDS = count(1)
 
@@ -36,12 +46,17 @@ class Feeder:
         streams = [arriving(spark, str(path), log.schema, 9) for log, path in self.inboxes.items()]
         self.build(self.warehouse, *streams).catch_up()
 
-    def repeat_last_batch(self):
+    def repeat_last_batch(self, clock_ahead=timedelta()):
         """As after a crash between writing the tables and Spark's note that the batch is done."""
         notes = Path(self.warehouse.folder).glob("_streams/*/commits/[0-9]*")
         last = max(note for note in notes if note.name.isdigit())
         for file in last.parent.glob(f"*{last.name}*"):
             file.unlink()
+        plan = last.parents[1] / "offsets" / last.name
+        plan.with_name(f".{plan.name}.crc").unlink(missing_ok=True)
+        shift = clock_ahead // timedelta(milliseconds=1)
+        clock = re.compile(r'(?<="batchTimestampMs":)\d+')
+        plan.write_text(clock.sub(lambda time: str(int(time[0]) + shift), plan.read_text()))
         self.send()
         assert last.exists()
 
@@ -63,6 +78,38 @@ def test_a_row_is_staged_once_across_restarts_and_repeats(spark, warehouse):
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_facts_follow_the_last_message_whatever_the_arrival_or_the_clock(spark, warehouse):
+    def order(hours, status, product="p"):
+        known = {"customer_id": "c", "product_id": product, "order_date": date(2025, 7, 2)}
+        return message(hours, order_id="o", status=status, **known)
+
+    def statuses_after(*messages):
+        feeder.send(messages)
+        return [status for (status,) in rows(warehouse.read(FACT_ORDERS).select("status"))]
+
+    known = frame(spark, "customer_id string, product_id string, city string", [("c", "p", "Goa")])
+    for spec in (DIM_CUSTOMER, DIM_PRODUCT, DIM_LOCATION):
+        warehouse.table(spec).append(known)
+    feeder, completed = Feeder(warehouse, loads.upsert_facts, ORDER_UPDATES), order(3, "completed")
+    assert statuses_after(order(1, "pending")) == ["pending"]
+    feeder.repeat_last_batch(clock_ahead=timedelta(minutes=5))
+    assert statuses_after(completed) == ["completed"]
+    assert statuses_after(order(2, "late"), completed) == ["completed"]
+    assert warehouse.table(loads.PRODUCT_KEYS).version == 1
+
+    warehouse.table(DIM_PRODUCT).append(frame(spark, "product_id string", [("new",)]))
+    assert statuses_after(order(4, "amended", product="new")) == ["amended"]
+
+
+def test_a_batch_writes_only_the_histories_that_it_changes(warehouse):
+    feeder, sent = Feeder(warehouse, loads.version_customers, CUSTOMER_UPDATES), []
+    for batch in range(4):
+        sent += [message(0, customer_id=f"{batch}-{number}", city="Goa") for number in range(5)]
+        feeder.send(sent)
+        assert warehouse.table(DIM_CUSTOMER).last_write().rows == 5
+    assert warehouse.read(DIM_CUSTOMER).count() == 20
+
+
 def test_a_late_message_corrects_history_and_given_keys_stay(warehouse):
     def history():
         shown = ("effective_start_date", "effective_end_date", "city", "customer_sk")
@@ -83,11 +130,11 @@ def test_a_late_message_corrects_history_and_given_keys_stay(warehouse):
 def test_an_order_moves_between_statuses_but_not_back(warehouse):
     feeder = Feeder(warehouse, totals.track_statuses, ORDER_UPDATES)
     feeder.send([message(1, order_id="o", status="pending", amount=5.0)])
-    assert rows(totals.status_totals(warehouse).read()) == [("pending", 1, 5.0)]
+    assert rows(totals.status_totals(warehouse)) == [("pending", 1, 5.0)]
     feeder.send([message(3, order_id="o", status="completed", amount=7.0)])
     feeder.repeat_last_batch()
     feeder.send([message(2, order_id="o", status="pending", amount=6.0)])
-    assert rows(totals.status_totals(warehouse).read()) == [("completed", 1, 7.0)]
+    assert rows(totals.status_totals(warehouse)) == [("completed", 1, 7.0)]
 
 
 def test_a_late_message_corrects_its_hour_and_a_copy_does_not(warehouse):

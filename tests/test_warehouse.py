@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.model import DIM_LOCATION, FACT_ORDERS, RUN_SUMMARY, TableSpec
 from starloom.sources.scratch import Scratch
 from starloom.sources.snapshot import read_table, trial_warehouse
+from starloom.sources.warehouse import PENDING_BYTES
 from tests.support import frame, rows, write_snapshot
 
 BY_DAY = TableSpec("gold", "by_day", {"day": "int", "value": "string"}, partition="day")
@@ -39,6 +40,52 @@ def test_keys_are_unique_across_tasks_and_never_reused(spark, warehouse):
     assert warehouse.read(DIM_LOCATION).first().location_sk > max(keys)
 
 
+def test_keys_rise_with_the_rows_written(spark, warehouse):
+    table = warehouse.table(DIM_LOCATION)
+    for _ in range(3):
+        table.append(spark.range(4000, numPartitions=40).selectExpr("string(id) AS city"))
+    assert table.read().select("location_sk").distinct().count() == 12_000
+    assert table.last_key() <= 12_000 * max(2, spark.sparkContext.defaultParallelism / 40)
+
+
+@pytest.mark.parametrize("pending_bytes", [0, PENDING_BYTES])
+def test_replacing_keys_gives_the_same_rows_at_once_or_later(spark, warehouse, pending_bytes):
+    def load(*listed, dropped=()):
+        batch = frame(spark, "order_id string, date_sk bigint, status string", listed)
+        keys = frame(spark, "order_id string", [(it[0],) for it in (*listed, *dropped)])
+        table.replace_keys(keys, batch, pending_bytes)
+        return shown(warehouse)
+
+    def shown(source):
+        return rows(source.read(FACT_ORDERS).select("order_id", "status"))
+
+    table = warehouse.table(FACT_ORDERS)
+    load(("a", 101, "1"), ("a", 201, "1"), ("b", 101, "1"), ("c", 301, "1"), (None, 101, "1"))
+    second = load(("a", 301, "2"), (None, 101, "2"), dropped="c")
+    assert second == [(None, "1"), (None, "2"), ("a", "2"), ("b", "1")]
+    third = load(("a", 101, "3"), ("c", 101, "3"))
+    assert third == [(None, "1"), (None, "2"), ("a", "3"), ("b", "1"), ("c", "3")]
+    assert table.read().select("order_sk").distinct().count() == 5
+
+    table.replace(table.read(["1"]), ["1"])
+    assert shown(trial_warehouse(spark, warehouse.folder, FACT_ORDERS)) == third
+    table.settle()
+    assert shown(warehouse) == third and spark.read.parquet(*table.paths()).count() == 5
+
+
+def test_a_small_batch_neither_reads_nor_rewrites_stored_facts(spark, warehouse):
+    table = warehouse.table(FACT_ORDERS)
+    table.append(spark.range(1000).selectExpr("string(id) AS order_id", "20250101 AS date_sk"))
+    files = {file: file.read_bytes() for file in Path(table.home.path).rglob("*.parquet")}
+    for file in files:
+        file.write_bytes(b"unreadable for now")
+    batch = frame(spark, "order_id string, date_sk bigint", [("7", 20250102)])
+    assert table.replace_keys(batch, batch).rows == 1
+    for file, content in files.items():
+        file.write_bytes(content)
+    assert rows(table.read().groupBy("date_sk").count()) == [(20250101, 999), (20250102, 1)]
+
+
 def test_a_task_that_is_run_again_doubles_no_row_key_or_count(spark, warehouse):
     def die_once(batches):
         yield from batches
