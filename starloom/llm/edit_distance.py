@@ -69,13 +69,14 @@ def _sweep(rows: Column, columns: Column, limit: int) -> Column:
     """Move the band along the columns, adding up the diagonal that ends in the last cell.
 
     In column j, bit t stands for row j - limit + t. Rows above the matrix count down to its corner.
+    ``up`` and ``down`` mark the cells that are one more and one less than the cell above them.
     """
     band, above = (1 << 2 * limit + 1) - 1, (1 << limit) - 1
     slant = F.size(rows) - F.size(columns)
 
     def state(at: Column, score: Column, up: Column, down: Column) -> Column:
-        bits = (it.bitwiseAND(band).cast("long").alias(name) for it, name in ((up, "up"), (down, "down")))
-        return F.struct(at.alias("at"), score.alias("score"), *bits)
+        up, down = (bits.bitwiseAND(band).cast("long") for bits in (up, down))
+        return F.struct(at.alias("at"), score.alias("score"), up.alias("up"), down.alias("down"))
 
     def step(old: Column, char: Column) -> Column:
         def level_cells(equal: Column) -> Column:

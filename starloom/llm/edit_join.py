@@ -2,8 +2,8 @@
 
 Cut a line into k + 1 segments. Whatever k edits do to it, one segment survives them, with at most i
 edits before it and k - i after it if it is the i-th. So each line is indexed by its segments, and
-probes the index with the few substrings that could be another line's surviving one. Lines of similar
-length are cut alike, which lets one probe serve several lengths.
+probes the index with the few substrings that could be another line's surviving one. Lines of
+similar length are cut alike, which lets one probe serve several lengths.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ def segment_probes(text: Column, max_edits: int) -> Column:
     With each come its ``start`` and ``size``, and whether it ``is_segment`` of the text itself.
     """
     count = max_edits + 1
+    reach = {segment: min(segment, max_edits - segment) for segment in range(count)}
+    shifts = [(segment, shift) for segment, far in reach.items() for shift in range(-far, far + 1)]
 
     def for_length(length: Column) -> Column:
         def for_class(shortest: Column) -> Column:
@@ -46,10 +48,7 @@ def segment_probes(text: Column, max_edits: int) -> Column:
                     is_segment.alias("is_segment"),
                 )
 
-            reach = [min(segment, max_edits - segment) for segment in range(count)]
-            return F.array(
-                *(probe(at, shift) for at, far in enumerate(reach) for shift in range(-far, far + 1))
-            )
+            return F.array(*(probe(segment, shift) for segment, shift in shifts))
 
         lengths = F.sequence(F.greatest(length - max_edits, F.lit(0)), length + max_edits)
         classes = F.array_distinct(F.transform(lengths, _length_class))

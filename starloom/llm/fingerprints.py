@@ -1,9 +1,10 @@
 """Document fingerprints: the k smallest hashes of a text's word shingles.
 
-Those hashes are a uniform sample of the distinct shingles, and the same sample wherever it is drawn.
-So the sketch of a union follows from the sketches of its parts, and two sketches tell how far their
-sets overlap (Broder 1997; Beyer et al. 2007). A sketch is an ascending array of 64-bit integers. One
-with fewer than k entries holds its whole set, and what is derived from such sketches is exact.
+Those hashes are a uniform sample of the distinct shingles, and the same sample wherever it is
+drawn. So the sketch of a union follows from the sketches of its parts, and two sketches tell how
+far their sets overlap (Broder 1997; Beyer et al. 2007). A sketch is an ascending array of 64-bit
+integers. One with fewer than k entries holds its whole set, and what is derived from such sketches
+is exact.
 """
 
 from __future__ import annotations
@@ -56,8 +57,8 @@ def merge(a: Column, b: Column, size: int = SKETCH_SIZE) -> Column:
 def merge_groups(sketched: DataFrame, by: Sequence[str], size: int = SKETCH_SIZE) -> DataFrame:
     """One ``sketch`` per group, such as the parts of a book or all documents of a source.
 
-    Spark applies the limit on the rank before the shuffle too, so each task sends on only its own
-    smallest hashes. Null is a group like any other.
+    Up to a size of 1,000, Spark applies the limit on the rank before the shuffle too, so each task
+    sends on only its own smallest hashes. Null is a group like any other.
     """
     value, rank = unused_name(sketched, "value"), unused_name(sketched, "rank")
     ascending = Window.partitionBy(*by).orderBy(F.asc_nulls_last(value))
@@ -113,6 +114,7 @@ def _smallest(hashes: Column, size: int) -> Column:
         share = F.least(2.0 * size / (F.size(every) + 1), F.lit(0.999))
         guess = (share * 2.0**64 + float(LOWEST_HASH)).cast("long")
         low = let(guess, lambda most: F.array_distinct(F.filter(every, lambda it: it <= most)))
-        return let(low, lambda it: F.when(F.size(it) >= size, it).otherwise(F.array_distinct(every)))
+        enough = let(low, lambda found: F.when(F.size(found) >= size, found))
+        return F.coalesce(enough, F.array_distinct(every))
 
     return F.slice(F.sort_array(let(hashes, pick)), 1, size)

@@ -10,7 +10,7 @@ def _gnu(name: str, short: str, version: str) -> tuple[str, ...]:
     return (
         f"Licensed under the GNU {name}, version {version}.",
         f"Released under the GNU {short} v{version}.",
-        f"This program is free software: you can redistribute it and/or modify it under the terms of"
+        "This program is free software: you can redistribute it and/or modify it under the terms of"
         f" the GNU {name} as published by the Free Software Foundation, either version {version} of"
         " the License, or (at your option) any later version.",
     )
@@ -44,8 +44,8 @@ TEMPLATES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
         ' software and associated documentation files (the "Software"), to deal in the Software'
         " without restriction, including without limitation the rights to use, copy, modify, merge,"
-        " publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons"
-        " to whom the Software is furnished to do so, subject to the following conditions:",
+        " publish, distribute, sublicense, and/or sell copies of the Software, and to permit"
+        " persons to whom the Software is furnished to do so, subject to the following conditions:",
     ),
     "ISC": (
         "Licensed under the ISC License.",

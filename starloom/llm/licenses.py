@@ -71,7 +71,7 @@ def scan_licenses(
 
 
 def _passages(text: Column, path: Column) -> Column:
-    """What may state a licence: each sentence with a cue, each line of it, and all of them together.
+    """What may state a licence: each sentence with a cue, each of its lines, and all together.
 
     A licence file is also taken whole.
     """
@@ -121,7 +121,7 @@ def _idf(holders: Column, templates: int) -> Column:
 def _best_templates(
     passages: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float
 ) -> DataFrame:
-    """Each passage's closest ``license`` and its ``similarity``, or ``UNKNOWN`` if none is close."""
+    """Each passage's closest ``license`` and its ``similarity``; ``UNKNOWN`` if none is close."""
     wordings = [(name, text) for name, texts in templates.items() for text in texts]
     postings = _postings(passages.sparkSession, wordings)
     # After this one shuffle, all terms of a passage stay in the same task.

@@ -19,7 +19,7 @@ def dedup_lines(
     bucket_size: int = BUCKET_SIZE,
     broadcast_keys: int = BROADCAST_KEYS,
 ) -> DataFrame:
-    """Remove repeated lines from ``text``, and count them in ``n_equal_lines`` and ``n_near_lines``.
+    """Remove repeated lines from ``text``; count them in ``n_equal_lines`` and ``n_near_lines``.
 
     A line goes if it equals an earlier one, in its own document or one before. It also goes if it
     lies within ``max_edits`` of an earlier one and both have ``min_chars`` characters; in shorter
@@ -37,8 +37,9 @@ def dedup_lines(
         hashes = scratch.hold(lines.select("place", "hash", "check", buckets))
 
         # Most lines share no segment with another, and their texts never need to move.
+        sharing = scratch.hold(_sharing_a_bucket(hashes, scratch, broadcast_keys))
         suspects = (
-            among(lines, scratch.hold(_sharing_a_bucket(hashes, scratch, broadcast_keys)), broadcast_keys)
+            among(lines, sharing, broadcast_keys)
             .where(F.length("line") >= min_chars)
             .groupBy("line")
             .agg(F.min("place").alias("place"))

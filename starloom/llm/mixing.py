@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.columns import whole_text
+from starloom.llm.columns import let, whole_text
 from starloom.llm.joins import attach
 from starloom.sources.scratch import Scratch, materialize
 
@@ -36,7 +36,8 @@ def source_rates(
     source weighs its size to the power of 1 / ``temperature``. The mix is to be ``epochs`` times as
     large as the corpus. The weight of a source without any text goes to the others.
     """
-    if not temperature > 0 or not all(0 <= it < math.inf for it in (epochs, *(weights or {}).values())):
+    amounts = (epochs, *(weights or {}).values())
+    if not temperature > 0 or not all(0 <= amount < math.inf for amount in amounts):
         raise ValueError("temperature must be positive, weights and epochs finite and not negative")
     size = F.col("n_bytes")
     wish = F.pow(size, 1 / temperature) if weights is None else _named_weight(weights)
@@ -69,22 +70,23 @@ def mix(
         rates = source_rates(scratch.hold(sizes), weights, temperature, epochs)
         tables = materialize(_poisson_tables(rates))
 
-    identity = (F.lit(seed), "doc_id", "text")
-    draw = _uniform(F.xxhash64(*identity))
-
     def invert(found: Column) -> Column:
-        passed = F.filter(found["cumulative"], lambda chance: chance <= F.col("shuffle_key"))
-        count = found["lowest"] + F.size(passed)
+        def steps_below(draw: Column) -> Column:
+            return F.size(F.filter(found["cumulative"], lambda chance: chance <= draw))
+
+        hashed = F.xxhash64(F.lit(seed), "doc_id", "text")
+        count = found["lowest"] + let(_uniform(hashed), steps_below)
         return F.struct(
             found["target_weight"].alias("target_weight"),
             found["rate"].alias("rate"),
             count.alias("n_copies"),
         )
 
-    drawn = attach(docs.withColumn("shuffle_key", draw), F.struct("source"), tables, invert)
+    drawn = attach(docs, F.struct("source"), tables, invert)
     numbers = F.when(F.col("n_copies") > 0, F.sequence(F.lit(1), "n_copies"))
     copies = drawn.withColumn("copy", F.explode(numbers))
-    copies = copies.withColumn("shuffle_key", _uniform(F.xxhash64("shuffle_key", "copy")))
+    hashed = F.xxhash64(F.lit(seed), "doc_id", "text", "copy")
+    copies = copies.withColumn("shuffle_key", _uniform(hashed))
 
     # The key is uniform, so equal ranges of it are equally full and no sampling pass is needed.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

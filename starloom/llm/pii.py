@@ -24,8 +24,8 @@ from starloom.sources.scratch import Scratch, materialize
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 # The forms of personal data, in Java's syntax. Where several match, the first counts.
 FORMS = {
-    "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.){1,16}\p{L}{2,}+",
-    "card": r"(?<![0-9]\.)(?:[0-9]{13,19}+|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})",
+    "email": r"(?<![._%+-])[\p{LC}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.){1,16}\p{LC}{2,}+",
+    "card": r"(?<!\d\.)(?:\d{13,19}+|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "ip": rf"(?<![0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.[0-9])",
     "phone": (
@@ -36,7 +36,8 @@ FORMS = {
 NAME = "name"
 KINDS = (*FORMS, NAME)
 
-_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# Only cased letters and digits continue a word, as scripts without case may not use spaces.
+_START, _END = r"(?<![\p{LC}\p{N}])", r"(?![\p{LC}\p{N}])"
 _ANY_FORM = "|".join(FORMS.values())
 _PROPER = r"\p{Lu}\p{Ll}++(?:[-']?\p{Lu}\p{Ll}++)?"
 
@@ -75,7 +76,7 @@ def replace_pii(
             .select("key", entry.alias("entry"))
             .unionByName(found.select("key", "names"), allowMissingColumns=True)
             .groupBy("key")
-            .agg(F.sort_array(F.collect_set("entry")).alias("entries"), F.max("names").alias("names"))
+            .agg(F.expr("sort_array(collect_set(entry)) AS entries"), F.expr("max(names) AS names"))
         )
         return attach(docs, document_key(), materialize(in_order), _rewritten)
 
@@ -88,7 +89,8 @@ def _pattern(names: Column) -> Column:
 def _findings(text: Column, given_names: Sequence[str]) -> Column:
     """An array with a document's ``names`` and ``mentions``, or with nothing if it has none."""
     given, titles = "|".join(rf"\Q{name}\E" for name in given_names) or "(?!)", "|".join(TITLES)
-    full_name = rf"(?=\p{{Lu}}){_START}(?:(?:{titles})\.?|{given})(?: (?:{given})){{0,3}} {_PROPER}{_END}"
+    opening = rf"(?:(?:{titles})\.?|{given})(?: (?:{given})){{0,3}}"
+    full_name = rf"(?=\p{{Lu}}){_START}{opening} {_PROPER}{_END}"
     parts = F.split(F.array_join(F.regexp_extract_all(text, F.lit(full_name), 0), " "), r"\.? ")
     names = F.array_except(parts, F.lit(["", *TITLES]))
 

@@ -48,22 +48,19 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known forms."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known forms."""
 
     def listed(secrets: Column) -> Column:
         spans = F.transform(secrets, lambda it: F.concat_ws(":", it.kind, it.start, it.end))
         return F.array_join(spans, ",")
 
-    def count(kind: str) -> Column:
-        return F.size(F.filter("secrets", lambda it: it.kind == kind)).cast("long").alias(f"n_{kind}")
-
     known = F.filter("secrets", lambda it: it.kind != secret_scan.NOVEL)
     return secret_scan.scan_secrets(_texts(spark, folder)).select(
         "doc_id",
-        *map(count, secret_scan.FORMS),
+        *(_count("secrets", kind) for kind in secret_scan.FORMS),
         F.sha2(listed(known), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
-        count(secret_scan.NOVEL),
+        _count("secrets", secret_scan.NOVEL),
     )
 
 
@@ -85,14 +82,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each text with surrogates for its personal data, and how much of each kind it had."""
     secret = spark.conf.get(SECRET_SETTING, TRIAL_SECRET)
-
-    def count(kind: str) -> Column:
-        return F.size(F.filter("replaced", lambda it: it.kind == kind)).alias(f"n_{kind}")
-
+    counts = (_count("replaced", kind) for kind in pii.KINDS)
     return pii.replace_pii(_texts(spark, folder), secret).select(
-        "doc_id", "text", F.size("replaced").alias("n_replaced"), *map(count, pii.KINDS)
+        "doc_id", "text", F.size("replaced").cast("long").alias("n_replaced"), *counts
     )
 
 
+def _count(findings: str, kind: str) -> Column:
+    return F.size(F.filter(findings, lambda it: it.kind == kind)).cast("long").alias(f"n_{kind}")
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_documents(spark, folder).select("doc_id", "text")

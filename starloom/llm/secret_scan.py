@@ -1,8 +1,9 @@
 """Finding credentials in text: by their usual forms, and by how badly they compress.
 
 Patterns catch the well-known shapes. Any other string that follows a sensitive word is a candidate,
-and is weighed with zstandard, primed with a dictionary of common identifiers. Names and prose repeat
-that dictionary or the code around them and add few bytes. A random key adds about its own length.
+and is weighed with zstandard, primed with a dictionary of common identifiers. Names and prose
+repeat that dictionary or the code around them and add few bytes. A random key adds about its own
+length.
 """
 
 from __future__ import annotations
@@ -123,9 +124,9 @@ def _novel_strings(
         value = text[start:end]
         if all(reported[start:end]) or PLAIN_WORDS.fullmatch(value):
             continue
-        around = text[end : end + test.surroundings] + text[max(start - test.surroundings, 0) : start]
+        before = text[max(start - test.surroundings, 0) : start]
         # A key that is written twice must not vouch for itself.
-        around = around.replace(value, "")
+        around = (text[end : end + test.surroundings] + before).replace(value, "")
         novelty = (weigh(around + value) - weigh(around)) / len(value)
         if novelty >= test.threshold:
             yield NOVEL, start, end, novelty

@@ -42,7 +42,7 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
 
 
 def covering_masks(radius: int) -> list[int]:
-    """2^(radius + 1) - 1 masks, as signed integers. Any ``radius`` bits are clear in one of them."""
+    """2^(radius + 1) - 1 signed masks. Any ``radius`` bits are all clear in one of them."""
     vectors = range(1, 2 ** (radius + 1))
     of_position = [vectors[position % len(vectors)] for position in range(64)]
     return [_pack([(own & vector).bit_count() % 2 for own in of_position]) for vector in vectors]

@@ -96,7 +96,8 @@ def in_style_of(mention: Column, kind: Column, surrogate: Column) -> Column:
         lambda state: F.concat(F.substring(surrogate, 1, state.left), state.text),
     )
     shouted = (mention == F.upper(mention)) & (mention != F.lower(mention))
-    return F.when(kind.isin(*NUMBERS), number).when(shouted, F.upper(surrogate)).otherwise(surrogate)
+    cased = F.when(shouted, F.upper(surrogate)).otherwise(surrogate)
+    return F.when(kind.isin(*NUMBERS), number).otherwise(cased)
 
 
 def _random(seed: Column, place: Column, choices: Column) -> Column:

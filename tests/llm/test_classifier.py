@@ -26,8 +26,9 @@ def test_it_learns_an_interaction_that_no_linear_model_can(spark, tmp_path):
     listed = [(n, ["cat", "dog"][n % 2], [None, "forum"][n // 2 % 2]) for n in range(2000)]
     docs = frame(spark, "doc_id bigint, text string, site string", listed)
     labels = frame(spark, LABELS, [(n, (n + n // 2) % 2) for n in range(4, 2000)])
-    fit(docs, labels, ["site"], Training(slots=2**12, shards=2)).save(spark, str(tmp_path / "model"))
-    model = FactorisationMachine.load(spark, str(tmp_path / "model"))
+    path = str(tmp_path / "model")
+    fit(docs, labels, ["site"], Training(slots=2**12, shards=2)).save(spark, path)
+    model = FactorisationMachine.load(spark, path)
     assert by_id(model.score(docs), "predicted")[:4] == [0, 1, 1, 0]
 
 
@@ -51,6 +52,7 @@ def test_query_is_accurate_on_the_held_out_third(spark, data_dir):
     for name, row in result.items():
         assert row.held_out == (zlib.crc32(str(name).encode()) % 3 == 1)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
+    labels = stored(folder, "labels")
     for quality in (0, 1):
-        labelled = [result[it["doc_id"]] for it in stored(folder, "labels") if it["quality"] == quality]
+        labelled = [result[it["doc_id"]] for it in labels if it["quality"] == quality]
         assert np.mean([row.predicted == quality for row in labelled if row.held_out]) >= 0.9

@@ -37,7 +37,8 @@ def test_small_sets_are_compared_exactly(spark):
 
 def test_large_sets_are_estimated_within_the_sampling_error(spark):
     words = prose(1, 9000).split()
-    pairs = [(" ".join(words[:4000]), " ".join(words[at : at + 5000])) for at in range(0, 4001, 500)]
+    first = " ".join(words[:4000])
+    pairs = [(first, " ".join(words[at : at + 5000])) for at in range(0, 4001, 500)]
     for pair, found in zip(pairs, compared(spark, pairs, 512), strict=True):
         assert found[:2] == pytest.approx(exact(*pair)[:2], abs=0.08)
         assert found[2] == pytest.approx(exact(*pair)[2], rel=0.15)

@@ -51,8 +51,8 @@ def test_close_texts_always_meet_in_a_bucket(spark, max_edits):
 
 def test_first_lines_and_blank_lines_stay(spark):
     notice = "Printed from the archive on page {}"
-    texts = [f"{notice.format(1)}\n\nyes\nyes\n", f"yet\n \n{notice.format(27)}\n\nyes", "yes", None]
-    texts.append(notice.format(3456))
+    texts = [f"{notice.format(1)}\n\nyes\nyes\n", f"yet\n \n{notice.format(27)}\n\nyes"]
+    texts += ["yes", None, notice.format(3456)]
     result = sorted(map(tuple, dedup_lines(documents(spark, texts)).collect()))
     assert [row[1:] for row in result] == [
         (f"{notice.format(1)}\n\nyes\n", 1, 0),

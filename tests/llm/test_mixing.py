@@ -57,7 +57,9 @@ def test_order_depends_on_the_seed_but_not_on_partitioning(spark, docs):
     assert sum(a[0] == b[0] for a, b in zip(usual, usual[1:])) < 20
 
 
-@pytest.mark.parametrize("wrong", [{"weights": {"web": -1}}, {"temperature": 0}, {"epochs": math.nan}])
+@pytest.mark.parametrize(
+    "wrong", [{"weights": {"web": -1}}, {"temperature": 0}, {"epochs": math.nan}]
+)
 def test_senseless_targets_are_refused(docs, wrong):
     with pytest.raises(ValueError):
         mix(docs, **wrong)

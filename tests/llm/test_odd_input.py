@@ -13,10 +13,9 @@ from starloom.llm.mixing import mix
 from starloom.llm.pii import replace_pii
 from starloom.llm.quality_rules import apply_policy, ledger
 from starloom.llm.secret_scan import scan_secrets
-from tests.llm.texts import prose
+from tests.llm.texts import SCHEMA, prose
 from tests.support import frame
 
-SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 # The address and the password are made up for the test.
 RICH = f"{prose(1)}\nann@example.com password=hunter22\nReleased under the MIT License."
 ODD_ROWS = [

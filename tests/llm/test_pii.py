@@ -35,7 +35,7 @@ def digits(text):
 
 def test_each_kind_keeps_its_layout_and_the_text_around_it(spark):
     long = prose(1, 20_000)
-    texts = [f"{long} ({mention}), 😀 {mention}." for mention in MENTIONS]
+    texts = [f"{long} ({mention}), 😀 请用{mention}联系." for mention in MENTIONS]
     result = sorted(replace_pii(documents(spark, texts), "key").collect())
     for (mention, kind), text, row in zip(MENTIONS.items(), texts, result):
         first, second = row.replaced
@@ -57,8 +57,8 @@ def test_one_entity_has_one_surrogate_however_it_is_written(spark):
 
 
 def test_names_keep_gender_and_script_and_are_followed_through_a_document(spark):
-    texts = ["Mary Smith met John Smith. Ms. Smith left, and Mary too.", "Ольга Петрова и Иван Петров"]
-    texts += ["Ελένη Παππά", "Dr. Smith", "Smith and Mary are just words here."]
+    texts = ["Mary Smith met John Smith. Ms. Smith left, and Mary too."]
+    texts += ["Ольга Петрова и Иван Петров", "Ελένη Παππά", "Dr. Smith", "Smith is a word here."]
     english, russian, greek, titled, plain = replaced(spark, texts)
     woman, surname, man = re.fullmatch(
         r"(\w+) ([A-Z][a-z]{4}) met (\w+) \2\. Ms\. \2 left, and \1 too\.", english
@@ -79,8 +79,8 @@ def test_surrogates_stay_distinct_and_unreal_where_a_form_is_crowded(spark):
 
 
 def test_what_only_looks_personal_stays(spark):
-    texts = ["version 1.2.3.4.5", "999.1.1.1", "pi 3.1415926535897932", "2024-01-15", "a@b", "", None]
-    texts.append("ab4111111111111111cd")
+    texts = ["version 1.2.3.4.5", "999.1.1.1", "pi 3.1415926535897932", "2024-01-15"]
+    texts += ["ab4111111111111111cd", "a@b", "", None]
     assert replaced(spark, texts) == texts
 
 

@@ -1,7 +1,7 @@
 import corpus_pipeline
 from starloom.llm import bpe
 from starloom.llm.corpus import VOCABULARY
-from tests.llm.texts import prose
+from tests.llm.texts import SCHEMA, prose
 from tests.support import frame
 
 
@@ -10,9 +10,8 @@ def test_the_decisions_of_every_stage_reach_the_tokens(spark, tmp_path):
     texts = [f"{prose(n)}\n{footer.format(n % 10)}" for n in range(100)]
     texts += [f"{long} {prose(n, 3)}" for n in range(100, 130)]
     texts += [prose(n).replace(" ", "### ") for n in range(130, 160)]
-    listed = [(n, text, "en", "rare" if n < 5 else "web", len(text)) for n, text in enumerate(texts)]
-    docs = frame(spark, "doc_id bigint, text string, lang string, source string, n_chars bigint", listed)
-    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    listed = [(n, it, "en", "rare" if n < 5 else "web", len(it)) for n, it in enumerate(texts)]
+    frame(spark, SCHEMA, listed).write.parquet(str(tmp_path / "documents.parquet"))
 
     tokens = corpus_pipeline.run(spark, str(tmp_path))
     result = bpe.decode(tokens, bpe.Vocabulary.read(VOCABULARY)).collect()

@@ -26,7 +26,8 @@ def measured(text):
 def test_measurements_equal_brute_force(spark):
     rng = random.Random(1)
     pieces = ["a ", "b ", "a\n", "😀#\t", "\n", " \n", "\r", " ", "\x0b", "\x1c"]
-    texts = ["".join(rng.choices(pieces, [9, 3, *[1] * 8], k=rng.randrange(120))) for _ in range(200)]
+    weights = [9, 3, *[1] * 8]
+    texts = ["".join(rng.choices(pieces, weights, k=rng.randrange(120))) for _ in range(200)]
     texts += [None, "", "x " * 8, "x " * 9, f"{prose(1, 8)} gap {prose(1, 8)}"]
     texts.append(" ".join([prose(2, 40_000), prose(3, 9_000), prose(2, 40_000)]))
     result = sorted(rules.ledger(documents(spark, texts)).select("doc_id", *BASE_COLUMNS).collect())

@@ -29,7 +29,7 @@ def smallest_reachable(prints: dict) -> dict:
 
 
 def test_any_four_bits_are_hidden_by_some_mask():
-    differences = np.array([sum(bits) for bits in combinations([1 << n for n in range(64)], 4)], "u8")
+    differences = np.fromiter(map(sum, combinations([1 << bit for bit in range(64)], 4)), "u8")
     masks = np.array(simhash.covering_masks(4), "i8").view("u8")
     assert np.any([differences & mask == 0 for mask in masks], axis=0).all()
     assert np.bitwise_count(masks).min() >= 32
