@@ -22,6 +22,7 @@ from starloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+SET_ASIDE = "files_set_aside"
 # Every file of the latest landing. One with a ``problem`` was not loaded.
 RECEIVED_FILES = TableSpec(
     "quarantine",
@@ -72,8 +73,8 @@ def land_csv(warehouse: Warehouse, folder: str, strict: bool = False) -> dict[st
     """Replace the raw tables from the CSV inputs in ``folder``, each file by its own header.
 
     Short and long records land whole. A file that can't be read without guessing is listed in
-    quarantine instead, or fails its table's load if ``strict``. Returns the rows read per input, the
-    rows stored per table, and the number of files set aside.
+    quarantine instead, or fails its table's load if ``strict``. Returns the rows read per input,
+    the rows stored per table, and the number of files set aside.
 
     Each table commits on its own: a missing input fails the step but not the other two tables.
     """
@@ -102,8 +103,9 @@ def land_deliveries(warehouse: Warehouse, uploads: DataFrame) -> dict[str, int]:
     )
     with Scratch(warehouse.spark) as held:
         incomplete = held.hold(deliveries.where(F.col("inputs") < len(DATASETS)))
-        files = lookup(uploads, incomplete, "delivery_id", "left").withColumn("problem", problem)
-        files = files.selectExpr("string(file_id) AS file", "source_file", "content AS text", "problem")
+        files = lookup(uploads, incomplete, "delivery_id", "left").withColumns(
+            {"file": F.col("file_id").cast("string"), "text": F.col("content"), "problem": problem}
+        )
 
         def parse(dataset: Dataset, scratch: Scratch) -> Parsed:
             own = files.where(F.isnull("problem") & (F.col("source_file") == dataset.source_file))
@@ -129,14 +131,13 @@ def _land_files(
         receipts = warehouse.table(RECEIVED_FILES)
         receipts.replace(stack([*(files for files, _ in landed.values()), *rejected]))
 
-    rows_read = (
-        f"coalesce(sum(row_count) FILTER (WHERE problem IS NULL AND source_file = '{it}'), 0) `{it}`"
-        for it in (dataset.source_file for dataset in DATASETS)
-    )
-    read = receipts.read().selectExpr(*rows_read, "count(problem) AS files_set_aside").first()
-    if read.files_set_aside:
-        log.warning("%d files were set aside; see %s", read.files_set_aside, RECEIVED_FILES.name)
-    return read.asDict() | {name: stored for name, (_, stored) in landed.items()}
+    names = [dataset.source_file for dataset in DATASETS]
+    loaded_as = F.when(F.isnull("problem"), F.col("source_file")).otherwise(SET_ASIDE)
+    totals = receipts.read().groupBy(loaded_as).agg(F.expr("sum(nvl2(problem, 1, row_count))"))
+    read = dict.fromkeys([*names, SET_ASIDE], 0) | dict(totals.collect())
+    if read[SET_ASIDE]:
+        log.warning("%d files were set aside; see %s", read[SET_ASIDE], RECEIVED_FILES.name)
+    return read | {name: stored for name, (_, stored) in landed.items()}
 
 
 def set_aside_files(warehouse: Warehouse) -> DataFrame:

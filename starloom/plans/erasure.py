@@ -40,8 +40,8 @@ def erase_customers(warehouse: Warehouse, requests: DataFrame) -> Reclaimed:
     """Erase each ``customer_id`` of the requests, then free the files that held their records.
 
     Their versions stay without name, e-mail and city; all their other records are deleted. Each
-    table changes all at once, and erasing again changes nothing. The result lists the unused folders
-    of earlier runs, which may still hold their records and which this run will not remove.
+    table changes all at once, and erasing again changes nothing. The result lists the unused
+    folders of earlier runs, which may still hold their records and which this run will not remove.
     """
     erasers = {
         CUSTOMERS.raw: partial(_without_records, "raw_data:customer_id::string"),
@@ -78,10 +78,11 @@ def _without_records(owner: str, records: DataFrame, erased: DataFrame) -> DataF
 
 def _without_texts(text: Column, records: DataFrame, erased: DataFrame) -> DataFrame:
     mentioned = F.explode(F.regexp_extract_all(text, F.lit(MENTION), 1)).alias("erased_id")
-    doomed = records.where(_IS_CUSTOMER_FILE).select("record_id", mentioned).join(erased, "erased_id")
-    return records.join(doomed, "record_id", "left_anti")
+    mentions = records.where(_IS_CUSTOMER_FILE).select("record_id", mentioned)
+    return records.join(mentions.join(erased, "erased_id"), "record_id", "left_anti")
 
 
 def _blanked(versions: DataFrame, erased: DataFrame) -> DataFrame:
     judged = versions.join(erased, F.col("customer_id") == F.col("erased_id"), "left")
-    return judged.withColumns({it: F.when(F.isnull("erased_id"), F.col(it)) for it in ERASED_COLUMNS})
+    stays = F.isnull("erased_id")
+    return judged.withColumns({name: F.when(stays, F.col(name)) for name in ERASED_COLUMNS})

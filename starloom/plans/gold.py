@@ -170,7 +170,7 @@ def resolve_orders(
 
 
 def highest_buyer_keys(versions: DataFrame, dim_location: DataFrame) -> DataFrame:
-    """Per customer id, the highest ``customer_sk`` among ``versions``, if it has a ``location_sk``."""
+    """Each customer's highest ``customer_sk`` among ``versions``, if it has a ``location_sk``."""
     return (
         versions.join(dim_location.select("city", "location_sk"), "city", "left")
         .groupBy("customer_id")
@@ -182,7 +182,9 @@ def highest_buyer_keys(versions: DataFrame, dim_location: DataFrame) -> DataFram
     )
 
 
-def resolve_messages(orders: DataFrame, buyer_keys: DataFrame, product_keys: DataFrame) -> DataFrame:
+def resolve_messages(
+    orders: DataFrame, buyer_keys: DataFrame, product_keys: DataFrame
+) -> DataFrame:
     """At most one fact per order, for orders that come without a customer list."""
     return as_facts(lookup(lookup(orders, buyer_keys, "customer_id"), product_keys, "product_id"))
 

@@ -146,7 +146,7 @@ def storage_reclaim(spark: SparkSession, folder: str, first_day: date = DELIVERY
         run_from_uploads(warehouse, uploads, first_day + timedelta(days=1))
         freed = reclaim(warehouse, inputs.path).freed
     on_disk = stack(
-        rows_on_disk(warehouse, spec).withColumn("bytes_freed", F.lit(freed[spec.name]).cast("long"))
+        rows_on_disk(warehouse, spec).withColumn("bytes_freed", F.expr(f"{freed[spec.name]}L"))
         for spec in DAILY_TABLES
     )
     return table_counts(warehouse, DAILY_TABLES).join(on_disk, "table_name").select(
@@ -473,7 +473,7 @@ def gold_share_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def share_refresh(spark: SparkSession, folder: str, run_date: date = DELIVERY_DATE) -> DataFrame:
-    """Share the gold tables, refresh them after a daily run, and report what changed for readers."""
+    """Share the gold tables, refresh them after a daily run, and report what changed in them."""
     warehouse = trial_warehouse(spark, folder, *STAR_TABLES)
     shared = share.Share(spark, Scratch(spark).path)
     shared.refresh(warehouse)

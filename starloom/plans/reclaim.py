@@ -21,7 +21,7 @@ INPUTS = "inputs"
 
 @dataclass
 class Reclaimed:
-    """The bytes ``freed`` per table or for the ``inputs``, and the unused folders that are ``left``."""
+    """The bytes ``freed`` per table or for the ``inputs``, and the unused folders ``left``."""
 
     freed: Counter[str] = field(default_factory=Counter)
     left: list[str] = field(default_factory=list)

@@ -70,8 +70,8 @@ class Share:
         rows, folder = table.read(), f"{table.spec.name}/{uuid4().hex}"
         writer = rows.write
         if table.spec is FACT_ORDERS:
-            by_month = rows.withColumn(MONTH, F.expr(FACT_ORDERS.partition)).hint("rebalance", MONTH)
-            writer = by_month.write.partitionBy(MONTH)
+            by_month = rows.withColumn(MONTH, F.expr(FACT_ORDERS.partition))
+            writer = by_month.hint("rebalance", MONTH).write.partitionBy(MONTH)
         writer.parquet((Location(self.spark, self.folder) / folder).path)
         return {"folder": folder, "source": _digest(table)}
 

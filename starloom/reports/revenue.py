@@ -74,7 +74,8 @@ def unusual_days(facts: DataFrame, as_of: date, factor: float = 1.5, weeks: int
     Days come from the facts' own keys, so a gap in the date dimension raises no alarm either.
     """
     # Parsing an aggregate of the key keeps Spark from doing so for every single fact.
-    days = totals_by(facts, "date_sk", key=F.max("date_sk")).withColumn("full_date", key_date("key"))
+    days = totals_by(facts, "date_sk", key=F.max("date_sk"))
+    days = days.withColumn("full_date", key_date("key"))
     last_day = facts.sparkSession.sql("SELECT :day AS full_date, 0L AS orders", {"day": as_of})
     series = _gapless(roll_up(stack([days.where(days.full_date <= as_of), last_day]), "full_date"))
     weekday = Window.partitionBy(F.dayofweek("full_date")).orderBy("full_date")

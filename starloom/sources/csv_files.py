@@ -97,8 +97,8 @@ def read_csv(
 ) -> DataFrame:
     """Read a data set whose files have the same header, with one column of text per field.
 
-    A field that a short record lacks is null. A long record, a file that can't be read, and a header
-    other than ``columns`` fail the read; :func:`parse_csv` copes with all three.
+    A field that a short record lacks is null. A long record, a file that can't be read, and a
+    header other than ``columns`` fail the read; :func:`parse_csv` copes with all three.
     """
     files, records = parse_csv(path, Scratch(spark))
     names = list(columns or files.agg(F.min("names")).first()[0] or ())

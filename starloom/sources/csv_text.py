@@ -78,7 +78,8 @@ def parse_chunks(chunks: DataFrame, scratch: Scratch) -> Parsed:
         )
     )
     records = stack([pieces.where(~is_fragment), mended]).where("NOT is_header")
-    return Parsed(files.drop("header_chunk"), _with_values(records.select("file", "names", "record")))
+    records = _with_values(records.select("file", "names", "record"))
+    return Parsed(files.drop("header_chunk"), records)
 
 
 def split_records(files: DataFrame, content: str) -> DataFrame:
@@ -109,7 +110,8 @@ def split_records(files: DataFrame, content: str) -> DataFrame:
 
 def _with_lines(rows: DataFrame, text: str) -> DataFrame:
     # Exploding a single element makes Spark scan each text once, not once per use of the result.
-    return rows.withColumn("lines", F.explode(F.array(F.regexp_extract_all(text, F.lit(RECORD), 0))))
+    lines = F.regexp_extract_all(text, F.lit(RECORD), 0)
+    return rows.withColumn("lines", F.explode(F.array(lines)))
 
 
 def _survey(chunks: DataFrame) -> DataFrame:
@@ -154,7 +156,7 @@ def _survey(chunks: DataFrame) -> DataFrame:
 
 
 def _with_values(records: DataFrame) -> DataFrame:
-    """Replace ``record`` by one of its ``values`` for each of the ``names``, and the ``surplus``."""
+    """Replace ``record`` by as many ``values`` as there are ``names``, and the ``surplus``."""
     padded = "concat(fields, array_repeat(NULL, size(names) - size(fields)))"
     columns = {
         "values": F.expr(f"slice({padded}, 1, size(names))"),

@@ -44,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """Without a checkpoint folder, Spark's own warehouse is the one place that all executors reach."""
+    """Without a checkpoint folder, Spark's own warehouse is the place that all executors reach."""
     return (
         spark.conf.get("spark.checkpoint.dir", None)
         or spark.sparkContext.getCheckpointDir()

@@ -7,8 +7,9 @@ up the table::
     <root>/<layer>/<table>/<write id>/[part=<value>/]*.parquet
     <root>/<layer>/<table>/_commits/00000007.json
 
-Nothing is changed in place. A failed write is never seen, a job may read the table that it replaces,
-and a DataFrame keeps showing the version that it was read from. A table has one writer at a time.
+Nothing is changed in place. A failed write is never seen, a job may read the table that it
+replaces, and a DataFrame keeps showing the version that it was read from. A table has one writer at
+a time.
 """
 
 from __future__ import annotations
@@ -291,7 +292,8 @@ class Table:
         spark, paths = self.warehouse.spark, self.paths(partitions)
         schema = ", ".join([self.spec.schema, *extra])
         if not paths:
-            return spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{schema}>>))").limit(0)
+            no_rows = f"inline(CAST(NULL AS array<struct<{schema}>>))"
+            return spark.range(0).selectExpr(no_rows).limit(0)
         rows = spark.read.schema(schema).parquet(*paths)
         if partitions is not None and not self._is_partitioned:
             return rows.where(self._partition_value().isin(list(partitions)))
@@ -302,8 +304,8 @@ class Table:
         reader = self.warehouse.spark.read.schema(f"{key} {self.spec.columns[key]}, {stamp}")
         removed = reader.parquet(*(self._locate(path).path for path in self._head.removals))
         is_removed = F.expr(f"{key} = removed_key AND coalesce({GENERATION}, 0) < removed_in")
-        rows = self._scan(partitions, stamp)
-        return rows.join(removed.toDF("removed_key", "removed_in"), is_removed, how).drop(GENERATION)
+        removed = removed.toDF("removed_key", "removed_in")
+        return self._scan(partitions, stamp).join(removed, is_removed, how).drop(GENERATION)
 
     def _settled(self) -> Commit:
         touched = self.partitions_of(self._against_removals(None, "left_semi"))

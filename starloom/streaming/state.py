@@ -66,7 +66,8 @@ def last_message_changes(
 
     def unpacked(name: str) -> Column:
         messages = F.array_remove(F.split(name, "\n"), "")
-        return F.transform(messages, lambda it: F.from_json(F.substr(it, F.lit(3 * DIGITS + 1)), fields))
+        after_ranks = F.lit(len(ranks) * DIGITS + 1)
+        return F.transform(messages, lambda it: F.from_json(F.substr(it, after_ranks), fields))
 
     changes = (
         offered.mapInArrow(shortlist, f"{key} string, message string")

@@ -65,7 +65,7 @@ def test_an_order_of_a_known_but_undelivered_customer_is_recovered(run):
         plans.fact_reject_recovery,
         *("order_id", "customer_sk", "city"),
         order_feed=[{"order_id": it, "customer_id": it, **order} for it in ("known", "stranger")],
-        dim_customer=[{"customer_sk": 7, "customer_id": "known", "city": "Goa", "is_current": True}],
+        dim_customer=[(7, "known", None, None, "Goa", JUNE_30, None, True)],
         dim_product=[{"product_sk": 1, "product_id": "p"}],
     ) == [("known", 7, "Goa")]
 

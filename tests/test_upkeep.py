@@ -36,7 +36,8 @@ def sales(spark, *months):
 
 def test_uploads_load_like_the_feeds_that_a_plain_reader_makes_of_them(spark, snapshot, tmp_path):
     names = [dataset.source_file for dataset in DATASETS]
-    usable = [it for it in stored(snapshot, "csv_files") if it["content"] and it["source_file"] in names]
+    uploads = stored(snapshot, "csv_files")
+    usable = [it for it in uploads if it["content"] and it["source_file"] in names]
     present = {(it["delivery_id"], it["source_file"]) for it in usable}
     ready = [it for it in usable if all((it["delivery_id"], name) in present for name in names)]
 
@@ -54,8 +55,8 @@ def test_uploads_load_like_the_feeds_that_a_plain_reader_makes_of_them(spark, sn
 
     gold = {it["table_name"]: it for it in records(run_sql(plain, sql.STAR_CHANGES))}
     stagings = sql.STAGED_CUSTOMERS, sql.STAGED_PRODUCTS, sql.STAGED_ORDERS
-    expected = []
-    for dataset, staging, target in zip(DATASETS, stagings, ("dim_customer", "dim_product", "fact_orders")):
+    expected, targets = [], ("dim_customer", "dim_product", "fact_orders")
+    for dataset, staging, target in zip(DATASETS, stagings, targets):
         staged = rows(run_sql(plain, staging))
         chars = sum(len(value) for row in staged for value in row if isinstance(value, str))
         loaded = gold[target]["rows_inserted"], gold[target]["rows_after"]
@@ -89,7 +90,7 @@ def test_a_refresh_reports_what_changed_for_readers(spark, tmp_path):
     ]
 
 
-def test_a_share_changes_all_at_once_and_needs_no_warehouse(spark, warehouse, tmp_path, monkeypatch):
+def test_a_share_changes_all_at_once_and_stands_alone(spark, warehouse, tmp_path, monkeypatch):
     share = Share(spark, str(tmp_path / "share"))
     warehouse.table(FACT_ORDERS).append(sales(spark, 202501, 202502))
     assert share.refresh(warehouse) == ["fact_orders"] and share.refresh(warehouse) == []
@@ -115,7 +116,7 @@ def test_erasure_reaches_all_six_stores_and_nobody_else(spark, tmp_path):
         erasure_requests=[{"customer_id": it} for it in ("x", "x", "", None, "unknown")],
         customer_feed=people,
         customer_updates=[{"update_id": n, **it} for n, it in enumerate(people[:2])],
-        csv_files=[(5, 1, "Customers.CSV", "name,customer_id\nN,x\nN"), (6, 1, "orders.csv", "a\n1")],
+        csv_files=[(5, 1, "Customers.CSV", "name,customer_id\nN,x\nN"), (6, 1, "b.csv", "a\n1")],
         json_records=[(n, None, "customers.csv", it) for n, it in enumerate(texts)],
         dim_customer=[(n, it, "N", "E", "C", None, None, True) for n, it in ((1, "x"), (2, "X"))],
         fact_orders=[{"customer_sk": 1}] * 2,
@@ -150,7 +151,7 @@ def test_after_two_days_only_readable_rows_are_left_on_disk(spark, snapshots):
     report = records(queries.storage_reclaim(spark, snapshots["awkward"]))
     assert len(report) == 12 and all(it["rows_on_disk"] == it["row_count"] > 0 for it in report)
     only_added_to = {it["table_name"] for it in report if not it["bytes_freed"]}
-    assert "run_summary" in only_added_to and only_added_to <= {"run_summary", "dim_date", "dim_location"}
+    assert {"run_summary"} <= only_added_to <= {"run_summary", "dim_date", "dim_location"}
 
 
 def test_reclaiming_spares_what_is_in_use_and_what_others_wrote(spark, warehouse):
