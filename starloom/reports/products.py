@@ -39,7 +39,7 @@ def abc_classes(facts: DataFrame) -> DataFrame:
         "product_sk",
         rupees("paise").alias("revenue"),
         "position",
-        (F.col("running_total") / total).alias("cumulative_share"),
+        (F.col("running_total").cast("double") / total).alias("cumulative_share"),
         F.when(percent_before < total * CLASS_A_PERCENT, "A")
         .when(percent_before < total * CLASS_B_PERCENT, "B")
         .otherwise("C")
