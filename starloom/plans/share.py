@@ -19,61 +19,83 @@ from starloom.sources.snapshot import write_table
 from starloom.sources.warehouse import Table, Warehouse
 
 PERSONAL_COLUMNS = ("customer_name", "email")
-MONTH = "month_key"
+MONTH, WHOLE = "month_key", "whole"
+
+# Each month of a shared table, or the whole: its ``folder``, and a digest of its ``source``.
+Parts = dict[str, dict[str, str]]
 
 
 @dataclass(frozen=True)
 class Share:
     """A standing copy of the gold tables that needs nothing but a Parquet reader.
 
-    The highest-numbered file in ``releases/`` names each table's folder. Facts have one subfolder
-    per month. That file appears last and whole, so readers see all of a refresh or none of it.
+    The highest-numbered file in ``releases/`` names the folder of each table, and of each month of
+    the facts. That file appears last and whole, so readers see all of a refresh or none of it.
     """
 
     spark: SparkSession
     folder: str
 
-    def release(self) -> dict[str, dict]:
-        """Per shared table, its ``folder`` in the share and a digest of its ``source``."""
+    def release(self) -> dict[str, Parts]:
         names = self._releases.names("*.json")
         return (self._releases / names[-1]).read_json() if names else {}
 
     def read(self, spec: TableSpec, month: int | None = None) -> DataFrame:
         """A table of the present release, or one month of the facts. One that it lacks is empty."""
-        entry, reader = self.release().get(spec.name), self.spark.read.schema(spec.schema)
-        if entry is None:
-            return reader.parquet()
-        home = Location(self.spark, self.folder) / entry["folder"]
-        parts = [home] if month is None else home.find(f"{MONTH}={month}")
-        return reader.parquet(*(part.path for part in parts)).select(*spec.columns)
+        paths = [
+            (self._root / part["folder"]).path
+            for name, part in self.release().get(spec.name, {}).items()
+            if month is None or name == str(month)
+        ]
+        return self.spark.read.schema(spec.schema).parquet(*paths)
 
     def refresh(self, warehouse: Warehouse) -> list[str]:
-        """Publish the gold tables that have changed since the last release, and name them."""
+        """Copy the tables and months that have changed since the last release; name the tables.
+
+        This settles the tables first, so call it between loads.
+        """
         earlier = self.release()
-        # The facts are opened first. Should a load be running, the dimensions are then no older.
-        tables = [table for table in map(warehouse.table, reversed(GOLD_TABLES)) if table.version]
         jobs = {
-            table.spec.name: partial(self._copy, table)
-            for table in tables
-            if earlier.get(table.spec.name, {}).get("source") != _digest(table)
+            table.spec.name: partial(self._refreshed, table, earlier.get(table.spec.name, {}))
+            for table in map(warehouse.table, GOLD_TABLES)
+            if table.version
         }
-        if copied := run_together(self.spark, jobs):
-            name = f"{self._releases.count('*.json') + 1:08d}.json"
-            self._releases.publish_json(name, earlier | copied)
-        return sorted(copied)
+        release = run_together(self.spark, jobs)
+        if release != earlier:
+            self._releases.publish_json(f"{self._releases.count('*.json') + 1:08d}.json", release)
+        return sorted(name for name, parts in release.items() if parts != earlier.get(name))
+
+    @property
+    def _root(self) -> Location:
+        return Location(self.spark, self.folder)
 
     @property
     def _releases(self) -> Location:
-        return Location(self.spark, self.folder) / "releases"
-
-    def _copy(self, table: Table) -> dict[str, str]:
-        rows, folder = table.read(), f"{table.spec.name}/{uuid4().hex}"
-        writer = rows.write
-        if table.spec is FACT_ORDERS:
-            by_month = rows.withColumn(MONTH, F.expr(FACT_ORDERS.partition))
-            writer = by_month.hint("rebalance", MONTH).write.partitionBy(MONTH)
-        writer.parquet((Location(self.spark, self.folder) / folder).path)
-        return {"folder": folder, "source": _digest(table)}
+        return self._root / "releases"
+
+    def _refreshed(self, table: Table, earlier: Parts) -> Parts:
+        def source(name: str) -> str:
+            """Folders never change, so equal folders mean equal rows."""
+            paths = table.paths(None if name == WHOLE else [name])
+            return sha256("\n".join(sorted(paths)).encode()).hexdigest()
+
+        table.settle()
+        kept = {name: part for name, part in earlier.items() if part["source"] == source(name)}
+        folder = f"{table.spec.name}/{uuid4().hex}"
+        target = self._root / folder
+        if table.spec is not FACT_ORDERS:
+            if not kept:
+                table.read().write.parquet(target.path)
+            return kept or {WHOLE: {"folder": folder, "source": source(WHOLE)}}
+
+        stale = (earlier.keys() | table.partitions()) - kept.keys() if kept else None
+        if stale is None or stale:
+            by_month = table.read(stale).withColumn(MONTH, F.expr(FACT_ORDERS.partition))
+            by_month.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(target.path)
+        for name in target.names(f"{MONTH}=*"):
+            month = name.partition("=")[2]
+            kept[month] = {"folder": f"{folder}/{name}", "source": source(month)}
+        return kept
 
 
 def changes(spec: TableSpec, before: DataFrame, after: DataFrame) -> DataFrame:

@@ -94,8 +94,9 @@ def test_a_share_changes_all_at_once_and_stands_alone(spark, warehouse, tmp_path
     share = Share(spark, str(tmp_path / "share"))
     warehouse.table(FACT_ORDERS).append(sales(spark, 202501, 202502))
     assert share.refresh(warehouse) == ["fact_orders"] and share.refresh(warehouse) == []
+    (february,) = share.read(FACT_ORDERS, month=202502).inputFiles()
 
-    warehouse.table(FACT_ORDERS).append(sales(spark, 202503))
+    warehouse.table(FACT_ORDERS).replace_keys(sales(spark, 202501), sales(spark, 202503, 202504))
     warehouse.table(DIM_LOCATION).append(frame(spark, "city string", [("Goa",)]))
     with monkeypatch.context() as patch, pytest.raises(TypeError):
         patch.setattr(Location, "publish_json", None)
@@ -104,8 +105,8 @@ def test_a_share_changes_all_at_once_and_stands_alone(spark, warehouse, tmp_path
 
     share.refresh(warehouse)
     assert [share.read(it).count() for it in (FACT_ORDERS, DIM_LOCATION, RUN_SUMMARY)] == [3, 1, 0]
-    (file,) = share.read(FACT_ORDERS, month=202502).inputFiles()
-    assert "/share/" in file and "month_key=202502" in file
+    assert share.read(FACT_ORDERS, month=202502).inputFiles() == [february]
+    assert "/share/" in february and share.read(FACT_ORDERS, month=202501).count() == 0
 
 
 def test_erasure_reaches_all_six_stores_and_nobody_else(spark, tmp_path):
