@@ -25,8 +25,12 @@ def rank_statuses(facts: DataFrame) -> DataFrame:
 
 def rank_categories(facts: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Orders and revenue per category, numbered from the highest revenue."""
-    sold = totals_by(facts, "product_sk").join(dim_product, "product_sk")
-    return _ranked(roll_up(sold, "category"), "category", "revenue")
+    return _ranked(category_totals(facts, dim_product), "category", "revenue")
+
+
+def category_totals(facts: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """``orders`` and ``paise`` per category, of the facts whose product is known."""
+    return roll_up(totals_by(facts, "product_sk").join(dim_product, "product_sk"), "category")
 
 
 def _ranked(totals: DataFrame, name: str, measure: str) -> DataFrame:

@@ -88,7 +88,9 @@ def test_reloading_an_order_rewrites_only_its_month_and_deletes_even_if_it_fails
     before = load(*((f"o{month}", "c", "p", f"2024-0{month}-05") for month in (1, 2, 3)))
     after = load(("o2", "c", "p", "2024-04-05"), ("o3", "c", "unknown", "2024-03-05"))
     assert rows(after.read().select("order_id", "date_sk")) == [("o1", 20240105), ("o2", 20240405)]
-    assert after.partitions() == {"202401", "202404"}
+    loaded = rows(after.read())
+    after.settle()
+    assert rows(after.read()) == loaded and after.partitions() == {"202401", "202404"}
     assert after.paths(["202401"]) == before.paths(["202401"])
 
 

@@ -12,6 +12,7 @@ from starloom.plans import bronze, gold, silver
 from starloom.quality import queries as quality
 from starloom.quality.order_log import status_transitions
 from starloom.reports import queries as reports
+from starloom.reports import revenue
 from starloom.sources.scratch import Scratch
 from starloom.sources.snapshot import read_table, read_tables
 from tests.support import settings
@@ -25,8 +26,15 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
 }
+
+
+def category_totals(spark, folder):
+    """The part of the category ranking that reads the tables. The rest reads what this gives."""
+    return revenue.category_totals(*read_tables(spark, folder, FACT_ORDERS, DIM_PRODUCT))
+
+
 JOINING_QUERIES = (
-    reports.category_revenue,
+    category_totals,
     reports.revenue_cube,
     reports.city_scorecard,
     reports.cohort_retention,
@@ -107,7 +115,7 @@ def test_orders_are_resolved_with_one_scan_per_table_and_few_shuffles(spark, sna
 
 
 def test_reports_read_only_the_columns_that_they_use(spark, snapshots, plan_of):
-    plan = plan_of(reports.category_revenue(spark, snapshots["usual"]))
+    plan = plan_of(category_totals(spark, snapshots["usual"]))
     assert set(re.findall("ReadSchema: (.*)", plan)) == {
         "struct<product_sk:bigint,total_amount:double>",
         "struct<product_sk:bigint,category:string>",
