@@ -78,7 +78,8 @@ def replace_pii(
             .groupBy("key")
             .agg(F.expr("sort_array(collect_set(entry)) AS entries"), F.expr("max(names) AS names"))
         )
-        return attach(docs, document_key(), materialize(in_order), _rewritten)
+        # These rows grow with the corpus and have no bounded width, so they are never broadcast.
+        return attach(docs, document_key(), materialize(in_order).hint("merge"), _rewritten)
 
 
 def _pattern(names: Column) -> Column:
