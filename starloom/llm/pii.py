@@ -93,7 +93,8 @@ def _findings(text: Column, given_names: Sequence[str]) -> Column:
     opening = rf"(?:(?:{titles})\.?|{given})(?: (?:{given})){{0,3}}"
     full_name = rf"(?=\p{{Lu}}){_START}{opening} {_PROPER}{_END}"
     parts = F.split(F.array_join(F.regexp_extract_all(text, F.lit(full_name), 0), " "), r"\.? ")
-    names = F.array_except(parts, F.lit(["", *TITLES]))
+    # Descending, so that a double name is tried before its first half.
+    names = F.sort_array(F.array_except(parts, F.lit(["", *TITLES])), asc=False)
 
     def search(listed: Column) -> Column:
         may_have = (listed != "") | text.rlike("[@0-9]")

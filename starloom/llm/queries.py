@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import bpe, classifier, pii, quality_rules, secret_scan
+from starloom.llm import bpe, classifier, fingerprints, pii, quality_rules, secret_scan
 from starloom.llm.corpus import VOCABULARY, read_documents, read_labels
 from starloom.llm.line_dedup import dedup_lines
 from starloom.llm.mixing import mix
@@ -26,6 +26,11 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(*first, *(name for name in judged.columns if name not in first))
 
 
+def quality_ablations(spark: SparkSession, folder: str) -> DataFrame:
+    """What each rule costs under each policy, to decide which to keep."""
+    return quality_rules.ablations(quality_rules.ledger(_texts(spark, folder)))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """One shuffled epoch in which each source weighs the square root of its size."""
     return mix(read_documents(spark, folder))
@@ -70,6 +75,17 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def source_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source's merged sketch, and how many distinct shingles it contributes."""
+    sketched = fingerprints.with_sketch(read_documents(spark, folder))
+    merged = F.col("sketch")
+    return fingerprints.merge_groups(sketched, ["source"]).select(
+        "source",
+        fingerprints.distinct_count(merged).alias("n_shingles"),
+        fingerprints.to_hex(merged).alias("fingerprint"),
+    )
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being good, by a model that never saw a third of the labels."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)

@@ -66,7 +66,7 @@ def draw(entity: Column, kind: Column, key: str, attempt: int) -> Column:
     email = F.concat(
         scrambled(part("^[^@]*"), "ab"),
         _scrambled(domain, F.concat(F.lit(key), domain)),
-        part("[^.]*$"),
+        F.substring_index(entity, ".", -1),
     )
     card = F.concat(part("^."), scrambled(part("(?<=.).*(?=.)"), "0"))
     ending = part(f"(?<=..)(?:{'|'.join(SURNAME_ENDINGS)})$")

@@ -1,9 +1,12 @@
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm import fingerprints as prints
+from starloom.llm import queries
 from tests.llm.texts import by_id, documents, prose
-from tests.support import frame
+from tests.support import frame, stored
 
 
 def shingles(text):
@@ -59,3 +62,11 @@ def test_sketches_of_parts_merge_to_that_of_the_whole(spark):
     merged = dict(prints.merge_groups(sketched, ["value"]).collect())
     assert merged[None] == merged[1] and len(merged[1]) == prints.SKETCH_SIZE
     assert merged[2] == []
+
+
+def test_query_estimates_the_distinct_shingles_of_each_source(spark, data_dir):
+    folder, seen = str(data_dir / "sf0.01"), defaultdict(set)
+    for doc in stored(folder, "documents"):
+        seen[doc["source"]] |= shingles(doc["text"])
+    found = {row.source: row.n_shingles for row in queries.source_sketches(spark, folder).collect()}
+    assert found == pytest.approx({source: len(it) for source, it in seen.items()}, rel=0.3)

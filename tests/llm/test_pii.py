@@ -71,6 +71,11 @@ def test_names_keep_gender_and_script_and_are_followed_through_a_document(spark)
     assert (titled, plain) == (f"Dr. {surname}", texts[4])
 
 
+def test_a_double_name_is_replaced_whole_although_its_first_half_is_a_name_too(spark):
+    (text,) = replaced(spark, ["Dr. Smith and Dr. Smith-Jones"])
+    assert layout(text) == "Aa. Aaaaa aaa Aa. Aaaaa-Aaaaa" and not re.search("Smith|Jones", text)
+
+
 def test_surrogates_stay_distinct_and_unreal_where_a_form_is_crowded(spark):
     texts = [f"{a}.{b}.{c}.1" for a in range(1, 10) for b in range(1, 10) for c in range(1, 5)]
     texts += [f"Mr. {a}{b}" for a in "AEIOU" for b in "aeiou"]

@@ -85,3 +85,6 @@ def test_query_keeps_the_good_documents_and_rejects_the_bad(spark, data_dir):
     judged = [(it["quality"], result[it["doc_id"]]) for it in stored(folder, "labels")]
     agreed = [row.kept == quality for quality, row in judged if not row.base_failed]
     assert sum(agreed) >= 0.98 * len(agreed)
+
+    ablated = queries.quality_ablations(spark, folder).where("policy_version = 2").collect()
+    assert {row.n_kept for row in ablated} == {sum(row.kept for row in result.values())}
