@@ -7,6 +7,8 @@ operator describes.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from starloom.llm.corpus import DOCUMENT_COLUMNS, VOCABULARY, read_documents
 from starloom.llm.line_dedup import dedup_lines
 from starloom.llm.mixing import mix
 from starloom.llm.simhash import drop_near_duplicates
+from starloom.session import build_session
 from starloom.sources.scratch import Scratch, materialize
 
 
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = scratch.hold(stage(spark, docs, sf_dir))
         docs = materialize(last_on_text(spark, docs, sf_dir))
     return encode(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).write.parquet(arguments.output)
