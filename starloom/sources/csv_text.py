@@ -48,7 +48,7 @@ def parse_chunks(chunks: DataFrame, scratch: Scratch) -> Parsed:
     """
     closed = """if(starts_quoted, '"', '') || text || if(ends_quoted, '"', '')"""
     cut = _with_lines(chunks.withColumn("text", F.expr(closed)), "text")
-    files = scratch.hold(_survey(cut))
+    files = scratch.hold(_file_verdicts(cut))
     readable = files.where("problem IS NULL").select("file", "names", "header_chunk")
 
     pieces = (
@@ -114,7 +114,7 @@ def _with_lines(rows: DataFrame, text: str) -> DataFrame:
     return rows.withColumn("lines", F.explode(F.array(lines)))
 
 
-def _survey(chunks: DataFrame) -> DataFrame:
+def _file_verdicts(chunks: DataFrame) -> DataFrame:
     """One row per file. A header may be cut once; one that outlasts a whole chunk is broken."""
     first = "struct(chunk, get(lines, 0) AS record, ends_quoted AND size(lines) = 1 AS is_open)"
     header = """
