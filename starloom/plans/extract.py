@@ -36,7 +36,8 @@ def write_delivery(
 
 def measure_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Read the CSV files back and count records, empty fields and characters per column."""
-    return stack(_measure(spark, folder, dataset) for dataset in DATASETS)
+    jobs = {dataset: partial(_measure, spark, folder, dataset) for dataset in DATASETS}
+    return stack(run_together(spark, jobs).values())
 
 
 def _measure(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
