@@ -8,10 +8,12 @@ similar length are cut alike, which lets one probe serve several lengths.
 
 from __future__ import annotations
 
+from math import comb
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.columns import let
+from starloom.llm.columns import let, with_fields
 from starloom.llm.edit_distance import banded_distance, common_prefix
 from starloom.llm.joins import tiles
 from starloom.operators.joins import lookup, stack
@@ -19,38 +21,38 @@ from starloom.sources.scratch import Scratch
 
 BUCKET_SIZE = 512
 REFINEMENTS = 2
+MOST_REMAINDERS = 200
+# Texts shorter than this are cut by their exact length.
+EXACT_LENGTHS = 16
 
 
-def segment_probes(text: Column, max_edits: int) -> Column:
+def segment_probes(text: Column, max_edits: int, shortest: int = 0) -> Column:
     """An array of the ``bucket`` of each substring that must be looked up for this text.
 
     With each come its ``start`` and ``size``, and whether it ``is_segment`` of the text itself.
+    Texts of fewer than ``shortest`` characters are not looked for.
     """
     count = max_edits + 1
     reach = {segment: min(segment, max_edits - segment) for segment in range(count)}
     shifts = [(segment, shift) for segment, far in reach.items() for shift in range(-far, far + 1)]
 
     def for_length(length: Column) -> Column:
-        def for_class(shortest: Column) -> Column:
-            size = (shortest / count).cast("int")
+        def for_class(length_class: Column) -> Column:
+            size = (length_class / count).cast("int")
 
             def probe(segment: int, shift: int) -> Column:
                 # A segment is placed from the nearer end, as fewer edits can move it from there.
                 from_front = 2 * segment <= max_edits
                 start = segment * size if from_front else length - (count - segment) * size
                 start = F.greatest(start + shift, F.lit(0))
-                bucket = F.xxhash64(shortest, F.lit(segment), F.substring(text, start + 1, size))
-                is_segment = F.lit(False) if shift else shortest == _length_class(length)
-                return F.struct(
-                    bucket.alias("bucket"),
-                    start.alias("start"),
-                    size.alias("size"),
-                    is_segment.alias("is_segment"),
-                )
+                piece = F.substring(text, start + 1, size)
+                is_own = F.lit(False) if shift else length_class == _length_class(length)
+                return _probe(F.xxhash64(length_class, F.lit(segment), piece), start, size, is_own)
 
             return F.array(*(probe(segment, shift) for segment, shift in shifts))
 
-        lengths = F.sequence(F.greatest(length - max_edits, F.lit(0)), length + max_edits)
+        lengths = F.sequence(length - max_edits, length + max_edits)
+        lengths = F.filter(lengths, lambda other: other >= shortest)
         classes = F.array_distinct(F.transform(lengths, _length_class))
         return F.flatten(F.transform(classes, for_class))
 
@@ -62,35 +64,44 @@ def with_earlier_neighbour(
 ) -> DataFrame:
     """The ``place`` of each ``line`` that lies within ``max_edits`` of one with a smaller place.
 
-    No pairs are emitted: a probe stops at its first match. Where more than ``bucket_size`` entries
-    share a segment, as the lines of one template do, they are indexed anew by what they don't
-    share. Buckets that stay crowded are compared in tiles. Neither step loses a match.
+    No pairs are emitted: a probe stops at its first match. Where more than ``bucket_size`` lines
+    share a segment, as those of one template do, they are indexed anew by what they don't share.
+    Each then tries the first lines of its buckets, which settles most near copies at once. The rest
+    are compared in tiles. None of these steps loses a match.
     """
     entries = lines.select(
         "place",
         "line",
         F.col("line").alias("core"),
+        F.lit(True).alias("is_probe"),
         F.inline(segment_probes(F.col("line"), max_edits)),
     )
     found = []
-    for refinements_left in range(REFINEMENTS, -1, -1):
-        sizes = entries.groupBy("bucket").agg(F.count("*").alias("members"))
-        crowded = scratch.hold(sizes.where(F.col("members") > bucket_size))
+    for _ in range(REFINEMENTS):
+        sizes = entries.where("is_segment").groupBy("bucket").count()
+        crowded = scratch.hold(sizes.where(F.col("count") > bucket_size).select("bucket"))
         if crowded.isEmpty():
-            found.append(_verified(entries, max_edits))
-            break
+            return stack([*found, _verified(entries, max_edits)]).distinct()
         found.append(_verified(lookup(entries, crowded, "bucket", "left_anti"), max_edits))
-        entries = scratch.hold(lookup(entries, crowded, "bucket"))
-        if refinements_left:
-            entries = _refined(entries, max_edits)
-        else:
-            found.append(_verified_in_tiles(entries, max_edits, bucket_size))
-    return stack(found).distinct()
+        entries = scratch.hold(_refined(lookup(entries, crowded, "bucket"), max_edits))
+        found.append(settled := scratch.hold(_near_a_first_line(entries, max_edits)))
+        entries = (
+            lookup(entries, settled.withColumn("is_settled", F.lit(True)), "place", "left")
+            .withColumn("is_probe", F.expr("is_probe AND is_settled IS NULL"))
+            .where("is_probe OR is_segment")
+            .drop("is_settled")
+        )
+    return stack([*found, _verified_in_tiles(entries, max_edits, bucket_size)]).distinct()
 
 
 def _length_class(length: Column) -> Column:
     """The shortest length that is cut like this one."""
-    return length - F.when(length >= 64, length % 16).when(length >= 16, length % 4).otherwise(0)
+    return length - length % F.when(length < EXACT_LENGTHS, 1).when(length < 64, 4).otherwise(16)
+
+
+def _probe(bucket: Column, start: Column, size: Column, is_segment: Column) -> Column:
+    fields = {"bucket": bucket, "start": start, "size": size, "is_segment": is_segment}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _refined(entries: DataFrame, max_edits: int) -> DataFrame:
@@ -98,9 +109,10 @@ def _refined(entries: DataFrame, max_edits: int) -> DataFrame:
 
     If two lines are close by way of a segment, they stay so without it, and without common ends.
     """
-    rests = entries.selectExpr(
+    rests = entries.where("size > 0").selectExpr(
         "place",
         "line",
+        "is_probe",
         "bucket AS parent",
         "is_segment AS was_segment",
         "concat(substring(core, 1, start), substring(core, start + size + 1)) AS core",
@@ -110,43 +122,95 @@ def _refined(entries: DataFrame, max_edits: int) -> DataFrame:
         F.expr("array(min(core), max(core)) AS forwards"),
         F.expr("array(min(reverse(core)), max(reverse(core))) AS backwards"),
         F.expr("min(length(core)) AS shortest"),
+        F.expr("min(if(was_segment, place, NULL)) < max(if(is_probe, place, NULL)) AS is_open"),
     )
     head, tail = (common_prefix(F.col(it)[0], F.col(it)[1]) for it in ("forwards", "backwards"))
-    ends = extremes.select(
+    ends = extremes.where("is_open").select(
         "parent", head.alias("head"), F.least(head + tail, "shortest").alias("shared")
     )
-    return (
+    split = (
         lookup(rests, ends, "parent")
         .withColumn("core", F.expr("substring(core, head + 1, length(core) - shared)"))
-        .select("*", F.inline(segment_probes(F.col("core"), max_edits)))
+        .select("*", F.inline(_core_probes(F.col("core"), max_edits)))
         .withColumn("bucket", F.xxhash64("parent", "bucket"))
         .withColumn("is_segment", F.col("was_segment") & F.col("is_segment"))
-        .drop("parent", "was_segment", "head", "shared")
+        .where("is_probe OR is_segment")
+        .select(*entries.columns)
+    )
+    return split.union(entries.where("size = 0"))
+
+
+def _core_probes(core: Column, max_edits: int) -> Column:
+    """Like ``segment_probes``, but the segments of a short core, such as a counter, tell little.
+
+    It is indexed by all that can remain of it after ``max_edits`` deletions instead. Two close
+    texts always have such a remainder in common.
+    """
+
+    def remainders(length: int) -> int:
+        return sum(comb(length + max_edits, deleted) for deleted in range(max_edits + 1))
+
+    def with_one_less(text: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(text) + 1)
+        return F.transform(places, lambda place: F.overlay(text, F.lit(""), place, 1))
+
+    short = sum(remainders(length) <= MOST_REMAINDERS for length in range(EXACT_LENGTHS))
+    texts = F.array(core)
+    for _ in range(max_edits if short else 0):
+        texts = F.array_distinct(F.flatten(F.transform(texts, with_one_less)))
+    is_short, nothing = F.length(core) < short, F.lit(0)
+    whole = F.transform(texts, lambda text: _probe(F.xxhash64(text), nothing, nothing, is_short))
+    near_short = F.when(F.length(core) < short + max_edits, whole).otherwise(F.array())
+    return F.concat(segment_probes(core, max_edits, shortest=short), near_short)
+
+
+def _near_a_first_line(entries: DataFrame, max_edits: int) -> DataFrame:
+    index = entries.where("is_segment")
+    firsts = index.groupBy("bucket").agg(F.min(F.struct("place", "line")).alias("first"))
+    return (
+        lookup(entries.where("is_probe"), firsts, "bucket")
+        .where("first.place < place")
+        .groupBy("place", "line")
+        .agg(F.collect_set("first.line").alias("firsts"))
+        .where(F.exists("firsts", lambda first: _is_close(F.col("line"), first, max_edits)))
+        .select("place")
     )
 
 
 def _verified(entries: DataFrame, max_edits: int) -> DataFrame:
-    return _matches(entries, entries.where("is_segment"), F.lit(True), max_edits)
+    return _matches(entries.where("is_probe"), entries.where("is_segment"), F.lit(True), max_edits)
 
 
 def _verified_in_tiles(entries: DataFrame, max_edits: int, side: int) -> DataFrame:
-    own, every = tiles(F.col("place"), F.col("members"), side)
-    spread = entries.withColumns({"own": own, "parity": _bigram_parity(F.col("line"))})
-    spread = spread.withColumn("other", F.explode(every))
-    probes = spread.withColumn("bucket", F.xxhash64("bucket", "own", "other"))
-    index = spread.where("is_segment").withColumn("bucket", F.xxhash64("bucket", "other", "own"))
+    sizes = entries.groupBy("bucket").agg(
+        F.expr("count_if(is_probe) AS rows"),
+        F.expr("count_if(is_segment) AS columns"),
+        F.expr("min(if(is_segment, place, NULL)) < max(if(is_probe, place, NULL)) AS is_open"),
+    )
+    sized = lookup(entries, sizes.where("is_open"), "bucket")
+    sized = with_fields(sized, F.struct(_bigram_parity(F.col("line")).alias("parity")))
+    row, all_rows = tiles(F.col("place"), F.col("rows"), side)
+    column, all_columns = tiles(F.col("place"), F.col("columns"), side)
+    probes = sized.where("is_probe").withColumn("column", F.explode(all_columns))
+    probes = probes.withColumn("bucket", F.xxhash64("bucket", row, "column"))
+    index = sized.where("is_segment").withColumn("row", F.explode(all_rows))
+    index = index.withColumn("bucket", F.xxhash64("bucket", "row", column))
     # One edit takes away at most two bigrams and adds at most two.
     alike = F.expr("bit_count(probe.parity ^ earlier.parity)") <= 4 * max_edits
     return _matches(probes, index, alike, max_edits)
 
 
 def _matches(probes: DataFrame, index: DataFrame, alike: Column, max_edits: int) -> DataFrame:
-    close = banded_distance(F.col("probe.line"), F.col("earlier.line"), max_edits) <= max_edits
+    close = _is_close(F.col("probe.line"), F.col("earlier.line"), max_edits)
     meet = F.expr("probe.bucket = earlier.bucket") & alike & F.expr("earlier.place < probe.place")
     matched = probes.alias("probe").join(index.alias("earlier"), meet & close, "left_semi")
     return matched.select("place")
 
 
+def _is_close(a: Column, b: Column, max_edits: int) -> Column:
+    return banded_distance(a, b, max_edits) <= max_edits
+
+
 def _bigram_parity(text: Column) -> Column:
     """64 bits, each flipped once by every pair of neighbouring characters that hashes to it."""
 

@@ -55,7 +55,8 @@ def dedup_lines(
                 F.expr("collect_set(place.number) FILTER (WHERE NOT is_equal) AS near"),
             )
         )
-    return attach(docs, document_key(), removals, _without_lines)
+    # These rows grow with the corpus and have no bounded width, so they are never broadcast.
+    return attach(docs, document_key(), removals.hint("merge"), _without_lines)
 
 
 def _lines(docs: DataFrame) -> DataFrame:

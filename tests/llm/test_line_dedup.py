@@ -7,7 +7,7 @@ from starloom.llm.edit_distance import banded_distance
 from starloom.llm.edit_join import segment_probes
 from starloom.llm.line_dedup import dedup_lines
 from tests.llm.texts import by_id, documents, edited, levenshtein, prose
-from tests.support import frame
+from tests.support import frame, rows
 
 
 def random_pairs(spark, most_edits, letters):
@@ -81,3 +81,12 @@ def test_very_long_lines_are_compared_to_their_ends(spark):
     line = prose(1, 20_000)
     texts = [line, f"A{line}Z", f"BC{line}XY"]
     assert by_id(dedup_lines(documents(spark, texts)), "n_near_lines") == [0, 1, 0]
+
+
+def test_thousands_of_lines_from_one_template(spark):
+    numbers = random.Random(1).sample(range(10**5, 10**6), 3000)
+    docs = documents(spark, [f"You are visitor number {it} on this page" for it in numbers])
+    a, b = (documents(spark, map(str, numbers)).alias(name) for name in "ab")
+    later = a.join(b, F.expr("b.doc_id < a.doc_id AND levenshtein(a.text, b.text) <= 2"), "semi")
+    emptied = dedup_lines(docs).where("text = ''")
+    assert rows(emptied.select("doc_id")) == rows(later.select("doc_id"))
