@@ -2,7 +2,9 @@
 
 import csv
 import io
+import re
 import shutil
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -134,6 +136,40 @@ def test_erasure_reaches_all_six_stores_and_nobody_else(spark, tmp_path):
     ]
 
 
+def test_erasure_of_the_usual_requests_equals_brute_force(spark, snapshots):
+    def table(name):
+        listed, wanted = stored(snapshots["usual"], name), "customers.csv"
+        return [it for it in listed if it.get("source_file", wanted).lower() == wanted]
+
+    erased = {it["customer_id"] for it in table("erasure_requests")} - {None, ""}
+    uploaded = [
+        {**record, "file_id": file["file_id"]}
+        for file in table("csv_files")
+        for record in csv.DictReader(io.StringIO((file["content"] or "").lstrip("\r\n"), ""))
+    ]
+    stores = {
+        ("raw", ""): table("customer_feed"),
+        ("staged", ""): [it for it in table("customer_feed") if it["customer_id"]],
+        ("messages", "update_id"): table("customer_updates"),
+        ("uploads", "file_id"): uploaded,
+    }
+    expected = [
+        (store, *map(it.get, (key, "customer_id", "name", "email", "city")), None)
+        for (store, key), listed in stores.items()
+        for it in listed
+        if it.get("customer_id") not in erased
+    ]
+    mention = re.compile(rf'(?i:"customer_id")[\s:\[]*"(?:{"|".join(map(re.escape, erased))})"')
+    for it in table("json_records"):
+        if not mention.search(it["raw_json"] or ""):
+            expected.append(("json", it["record_id"], *[None] * 5))
+    uses = Counter(fact["customer_sk"] for fact in table("fact_orders"))
+    for key, name, *personal in (list(it.values())[:5] for it in table("dim_customer")):
+        personal = [None] * 3 if name in erased else personal
+        expected.append(("dimension", key, name, *personal, uses[key]))
+    assert erased and rows(queries.customer_erasure(spark, snapshots["usual"])) == rows(expected)
+
+
 def test_erasure_leaves_no_copy_in_superseded_files(spark, warehouse):
     texts = ['{"customer_id": "x"}', '{"customer_id": "x"', '{"customer_id": "y"}']
     listed = [(number, None, "customers.csv", text) for number, text in enumerate(texts)]
