@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -19,13 +17,15 @@ from pyspark.sql import functions as F
 
 from starloom.llm.batches import with_computed
 from starloom.llm.columns import whole_text
+from starloom.llm.merge_tree import NO_TOKEN, merge_piece, merge_rows, pair_ranks
 
 # The pattern that the rank files were trained with. No token spans two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-NO_MERGE = 2**31
-# Each task remembers the ids of this many recent pieces, if they are no longer than that.
-REMEMBERED_PIECES = 2**18
-REMEMBERED_LENGTH = 64
+IDS = pa.list_(pa.int32())
+# Pieces are grouped by the width of their tree. One that is a token needs none.
+IS_TOKEN, WIDEST_ROW = 0, 128
+# So many trees fit the processor's cache.
+ROWS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -88,75 +88,52 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_computed(rows, F.coalesce("ids", F.array()), "decoded binary", start)
 
 
-def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """Merge the neighbouring parts of lowest rank, leftmost first, until no pair has a rank.
-
-    A segment tree over the byte positions holds ``rank * width + position`` of the pair that starts
-    at each, so its root is always the next merge. A merge changes three leaves: those of the merged
-    part, of the part that it swallowed and of the live part before it.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    width = 1 << (size - 1).bit_length()
-    never = NO_MERGE * width
-    tree = [never] * (2 * width)
-    for at in range(size - 1):
-        tree[width + at] = rank_of(piece[at : at + 2], NO_MERGE) * width + at
-    for node in range((width + size) // 2 - 1, 0, -1):
-        left, right = tree[2 * node], tree[2 * node + 1]
-        tree[node] = left if left < right else right
-
-    def update(at: int, rank: int) -> None:
-        node, lowest = width + at, rank * width + at
-        while node and tree[node] != lowest:
-            tree[node] = lowest
-            if tree[node ^ 1] < lowest:
-                lowest = tree[node ^ 1]
-            node >>= 1
-
-    before, after = list(range(-1, size)), list(range(1, size + 1))
-    while tree[1] < never:
-        at = tree[1] % width
-        swallowed = after[at]
-        after[at] = end = after[swallowed]
-        before[end] = at
-        update(swallowed, NO_MERGE)
-        if at:
-            update(before[at], rank_of(piece[before[at] : end], NO_MERGE))
-        update(at, rank_of(piece[at : after[end]], NO_MERGE) if end < size else NO_MERGE)
-
-    ids, at = [], 0
-    while at < size:
-        ids.append(ranks[piece[at : after[at]]])
-        at = after[at]
-    return ids
-
-
 def _encoder(ranks: Mapping[bytes, int], pattern: str) -> Callable[[pa.Array], pa.ListArray]:
-    split = regex.compile(pattern).findall
+    """Each distinct piece among some texts is merged once, together with those of like length."""
+    split, tokens, rank_of = regex.compile(pattern).findall, _tokens(ranks), pair_ranks(ranks)
+    byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+
+    def merged(pieces: pa.Array, width: int) -> pa.ListArray:
+        if width == IS_TOKEN:
+            return _lists(pc.index_in(pieces, tokens), np.ones(len(pieces), int))
+        if width > WIDEST_ROW:
+            return pa.array([merge_piece(it, ranks) for it in pieces.to_pylist()], IDS)
+        places, sizes = np.arange(width), pc.binary_length(pieces).to_numpy()
+        joined = pc.binary_join(_lists(pieces, [len(pieces)]), b"")[0].as_buffer()
+        rows = np.full((len(pieces), width), NO_TOKEN, np.int32)
+        rows[(places > 0) & (places <= sizes[:, None])] = byte_ids[np.frombuffer(joined, np.uint8)]
+        for first in range(0, len(rows), ROWS_AT_ONCE):
+            merge_rows(rows[first : first + ROWS_AT_ONCE], rank_of)
+        return _lists(rows[rows != NO_TOKEN], np.count_nonzero(rows != NO_TOKEN, axis=1))
 
-    def packed_ids(piece: str) -> bytes:
-        return array("i", merge_piece(piece.encode(), ranks)).tobytes()
+    def to_ids(texts: pa.Array) -> pa.ListArray:
+        readable = (text.decode(errors="replace") for text in texts.to_pylist())
+        per_text = [pa.array(split(text, concurrent=False), pa.binary()) for text in readable]
+        pieces = pa.concat_arrays(per_text).dictionary_encode()
+        distinct = pieces.dictionary
+        widths = 2 ** np.ceil(np.log2(pc.binary_length(distinct).to_numpy() + 2)).astype(int)
+        widths[np.asarray(pc.is_in(distinct, tokens))] = IS_TOKEN
+        groups = [merged(distinct.filter(widths == it), it) for it in np.unique(widths).tolist()]
+        place_in_groups = np.argsort(np.argsort(widths, kind="stable"))
+        ids = pa.chunked_array(groups, IDS).combine_chunks().take(place_in_groups[pieces.indices])
+        ends = np.cumsum([0, *map(len, per_text)])
+        return pa.ListArray.from_arrays(ids.offsets.take(ends), ids.values)
 
-    remembered = lru_cache(REMEMBERED_PIECES)(packed_ids)
+    return to_ids
 
-    def pack(text: bytes) -> bytes:
-        pieces = split(text.decode(errors="replace"))
-        return b"".join(
-            [remembered(it) if len(it) <= REMEMBERED_LENGTH else packed_ids(it) for it in pieces]
-        )
 
-    def to_ids(texts: pa.Array) -> pa.ListArray:
-        packed = [np.frombuffer(pack(text), np.int32) for text in texts.to_pylist()]
-        return pa.array(packed, pa.list_(pa.int32()))
+def _lists(values: pa.Array | np.ndarray, sizes: Sequence[int] | np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), values)
 
-    return to_ids
+
+def _tokens(ranks: Mapping[bytes, int]) -> pa.BinaryArray:
+    """The bytes of each id in turn, null for an id that is not in use."""
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
 
 def _decoder(ranks: Mapping[bytes, int]) -> Callable[[pa.ListArray], pa.BinaryArray]:
-    by_id = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+    tokens = _tokens(ranks)
 
     def to_bytes(sequences: pa.ListArray) -> pa.BinaryArray:
         ids = sequences.flatten()

@@ -2,12 +2,14 @@ import hashlib
 import random
 import unicodedata
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings, strategies
 
 from starloom.llm import bpe, queries
 from starloom.llm.corpus import VOCABULARY
+from starloom.llm.merge_tree import NO_TOKEN, merge_piece, merge_rows, pair_ranks
 from tests.llm.texts import by_id, documents, prose
 from tests.support import stored
 
@@ -33,13 +35,17 @@ def expected_ids(vocabulary):
 )
 def test_the_tree_merges_like_a_search_of_all_pairs(tokens, text):
     ranks = BYTES | {token.encode(): 256 + place for place, token in enumerate(tokens)}
-    parts = [text.encode()] if text.encode() in ranks else [char.encode() for char in text]
+    parts = [char.encode() for char in text]
     while pairs := [
         (ranks[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks
     ]:
         at = min(pairs)[1]
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    assert bpe.merge_piece(text.encode(), ranks) == [ranks[part] for part in parts]
+    row = np.full((1, 128), NO_TOKEN)
+    row[0, 1 : len(text) + 1] = list(text.encode())
+    merge_rows(row, pair_ranks(ranks))
+    expected = [ranks[part] for part in parts]
+    assert merge_piece(text.encode(), ranks) == row[row != NO_TOKEN].tolist() == expected
 
 
 def test_odd_and_long_texts_encode_as_in_tiktoken_and_come_back(spark, vocabulary, expected_ids):
@@ -61,6 +67,12 @@ def test_unknown_ids_decode_to_null_and_no_ids_to_nothing(spark):
     assert decoded == [b"hi", b"", b"", None, None, None, b"\xc3"]
 
 
+def test_a_piece_that_is_a_token_is_not_merged_and_empty_texts_may_be_alone(spark):
+    vocabulary = bpe.Vocabulary(BYTES | {b"abc": 300})
+    for texts, ids in ((["abc", "abca"], [[300], [97, 98, 99, 97]]), ([""], [[]])):
+        assert by_id(bpe.encode(documents(spark, texts), vocabulary), "ids") == ids
+
+
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError):
         bpe.Vocabulary({b"a": 0})
