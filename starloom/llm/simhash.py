@@ -106,7 +106,9 @@ def linked_fingerprints(
     """
     masks = F.array(*(F.lit(mask).cast("long") for mask in covering_masks(max_distance)))
     with Scratch(fingerprints.sparkSession) as scratch:
-        distinct = scratch.hold(fingerprints.select("fingerprint").distinct())
+        # Going by bytes, Spark would give a task too many of these, for each becomes many rows.
+        tasks = int(scratch.spark.conf.get("spark.sql.shuffle.partitions"))
+        distinct = fingerprints.select("fingerprint").distinct().repartition(tasks)
         entries = distinct.withColumn("mask", F.explode(masks)).selectExpr(
             "fingerprint", "xxhash64(mask, fingerprint & mask) AS bucket"
         )
