@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.columns import let, whole_text
+from starloom.llm.columns import let, unused_name, whole_text
 from starloom.llm.joins import attach
 from starloom.sources.scratch import Scratch, materialize
 
@@ -22,6 +22,8 @@ from starloom.sources.scratch import Scratch, materialize
 # than the smallest step of a 53-bit draw.
 TAIL_DEVIATIONS = 9
 TAIL_MARGIN = 25
+# Up to this rate, the task that reads a document also makes its copies.
+SPREAD_RATE = 16
 
 
 def source_rates(
@@ -54,12 +56,14 @@ def mix(
     temperature: float = 2.0,
     epochs: float = 1.0,
     seed: int = 0,
+    spread_rate: float = SPREAD_RATE,
 ) -> DataFrame:
     """Repeat and shuffle documents so that each ``source`` has its target share of the bytes.
 
     The targets are those of ``source_rates``, and are met in expectation. Each row of the result
     is number ``copy`` of a document's ``n_copies``, with its source's ``target_weight`` and
     ``rate``. Rows are ordered by ``shuffle_key`` across all partitions, however many there are.
+    Sources with a rate above ``spread_rate`` are copied by many tasks, with the same result.
 
     Null is a source like any other. Null and empty texts weigh nothing but are repeated with their
     source. Rows equal in id and text draw the same count. Columns with the names of the added ones
@@ -83,17 +87,39 @@ def mix(
         )
 
     drawn = attach(docs, F.struct("source"), tables, invert)
-    numbers = F.when(F.col("n_copies") > 0, F.sequence(F.lit(1), "n_copies"))
-    copies = drawn.withColumn("copy", F.explode(numbers))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_heavy = F.col("rate") > spread_rate
+    copies = _copied(drawn.where(~is_heavy), first=F.lit(1), step=F.lit(1))
+    if not tables.where(is_heavy).isEmpty():
+        copies = copies.union(copied_in_lanes(drawn.where(is_heavy), parts))
     hashed = F.xxhash64(F.lit(seed), "doc_id", "text", "copy")
     copies = copies.withColumn("shuffle_key", _uniform(hashed))
 
     # The key is uniform, so equal ranges of it are equally full and no sampling pass is needed.
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part = F.floor(F.col("shuffle_key") * parts).cast("int")
     return copies.repartitionById(parts, part).sortWithinPartitions("shuffle_key")
 
 
+def copied_in_lanes(drawn: DataFrame, tasks: int) -> DataFrame:
+    """Each ``copy`` from 1 to a row's ``n_copies``, made by any of the tasks.
+
+    A small source may lie in one file and yet fill a third of the mix. So a row with n copies is
+    first sent down sqrt(n) lanes, and each lane makes its share of them.
+    """
+    lane, lanes = unused_name(drawn, "lane"), F.ceil(F.sqrt("n_copies"))
+    dealt = (
+        drawn.where("n_copies > 0")
+        .withColumn(lane, F.explode(F.sequence(F.lit(1), lanes)))
+        .repartition(tasks, "doc_id", "text", lane)
+    )
+    return _copied(dealt, first=F.col(lane), step=lanes).drop(lane)
+
+
+def _copied(drawn: DataFrame, first: Column, step: Column) -> DataFrame:
+    numbers = F.when(F.col("n_copies") >= first, F.sequence(first, "n_copies", step.cast("long")))
+    return drawn.withColumn("copy", F.explode(numbers))
+
+
 def _named_weight(weights: Mapping[str | None, float]) -> Column:
     named = {name: float(weight) for name, weight in weights.items() if name is not None}
     table = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values())))

@@ -2,8 +2,9 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from starloom.llm.mixing import mix
+from starloom.llm.mixing import copied_in_lanes, mix
 from tests.support import frame, settings
 
 SCHEMA = "doc_id bigint, text string, source string"
@@ -46,6 +47,19 @@ def test_a_huge_rate_is_neither_capped_nor_lost_to_underflow(spark):
     assert mixed.count() == pytest.approx(40_000, abs=800)
 
 
+def test_the_copies_of_one_document_are_made_by_all_tasks(spark):
+    drawn = frame(spark, "doc_id bigint, text string, n_copies bigint", [(1, "text", 40_001)])
+    copies = copied_in_lanes(drawn, tasks=8).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.copy for row in copies) == list(range(1, 40_002))
+    assert max(Counter(row.task for row in copies).values()) < 10_000
+
+
+def test_spreading_the_copies_changes_neither_rows_nor_order(docs):
+    clashing = docs.withColumns({"lane": F.create_map(F.lit("a"), F.lit(1)), "copy": F.lit("old")})
+    weights = {"web": 2, "books": 6, None: 2}
+    assert mix(clashing, weights, spread_rate=1).collect() == mix(clashing, weights).collect()
+
+
 def test_order_depends_on_the_seed_but_not_on_partitioning(spark, docs):
     def order(rows, seed=0):
         return [(row.doc_id, row.copy) for row in mix(rows, seed=seed).collect()]
