@@ -17,11 +17,16 @@ from pyspark.sql import functions as F
 from starloom.llm import surrogates
 from starloom.llm.columns import document_key, let, whole_text
 from starloom.llm.joins import attach
-from starloom.llm.pii_lexicon import GIVEN_NAMES, TITLES
+from starloom.llm.pii_lexicon import GIVEN_NAMES, IBAN_COUNTRIES, TITLES
 from starloom.operators.joins import lookup, stack
 from starloom.sources.scratch import Scratch, materialize
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_GROUP = r"(?::\p{XDigit}{1,4})"
+_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
 # The forms of personal data, in Java's syntax. Where several match, the first counts.
 FORMS = {
     "email": r"(?<![._%+-])[\p{LC}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.){1,16}\p{LC}{2,}+",
@@ -32,6 +37,11 @@ FORMS = {
         r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
         r"|\+[1-9](?:[ -]?[0-9]){7,14}"
     ),
+    "iban": rf"(?=[A-Z]{{2}}[0-9])(?:{_IBAN})",
+    "ipv6": (
+        r"[23]\p{XDigit}{3}"
+        rf"(?:{_GROUP}{{7}}|{_GROUP}{{1,5}}:{_GROUP}{{1,5}})(?!:\p{{XDigit}}|\.[0-9])"
+    ),
 }
 NAME = "name"
 KINDS = (*FORMS, NAME)
@@ -47,7 +57,9 @@ def replace_pii(
 ) -> DataFrame:
     """Replace the personal data in ``text``, and list the ``replaced`` kinds and surrogates.
 
-    E-mail addresses, card, social security and phone numbers, IPv4 addresses and names are found.
+    Names, e-mail addresses, IPv4 and global IPv6 addresses are found, and so are card, bank account
+    (IBAN), social security and phone numbers, whether or not their check digits are right.
+
     A name is a capitalised word after a title or one of the ``given_names``; its parts are then
     replaced wherever they stand in that document. A given name becomes another of its list. Any
     other surrogate keeps the layout and script of the original, and is no entity of the corpus.

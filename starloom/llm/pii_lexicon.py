@@ -1,4 +1,4 @@
-"""The given names, titles and alphabets with which personal data is found and replaced."""
+"""The names, titles, formats and alphabets with which personal data is found and replaced."""
 
 # Common given names by script and gender.
 GIVEN_NAMES = {
@@ -21,6 +21,24 @@ GIVEN_NAMES = {
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sra".split()
 # Endings of surnames that show gender, and which a surrogate therefore keeps.
 SURNAME_ENDINGS = "ова ева ина ская ов ев ин ский ska ski ová ου ος ης".split()
+# The lengths of international bank account numbers, with the countries that use each.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE RS",
+    23: "AE IL",
+    24: "CZ ES PK RO SA SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC",
+    28: "CY HU PL",
+    29: "BR EG UA",
+    31: "MT",
+}
 # A character is replaced from the first of these alphabets whose pattern it matches.
 ALPHABETS = {
     r"\p{Nd}": "0123456789",

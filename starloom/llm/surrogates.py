@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.llm.columns import let
 from starloom.llm.pii_lexicon import ALPHABETS, SURNAME_ENDINGS
 
-NUMBERS = ("card", "ssn", "phone")
+NUMBERS = ("card", "iban", "ssn", "phone")
 # A form with few values, such as a two-letter surname, may have no free one left. So after this
 # many collisions, draws get more room.
 ATTEMPTS_IN_FORM = 6
@@ -23,12 +23,13 @@ ATTEMPTS_IN_FORM = 6
 
 def entity_of(mention: Column, kind: Column) -> Column:
     """What a mention names. Of a phone number, the last ten digits count; the rest is a prefix."""
-    digits = F.regexp_replace(mention, "[^0-9]", "")
+    digits = F.regexp_replace(mention, "[^0-9A-Z]", "")
     return (
         F.when(kind == "phone", F.right(digits, F.lit(10)))
         .when(kind.isin(*NUMBERS), digits)
         .when(kind == "email", F.lower(mention))
         .when(kind == "ip", F.regexp_replace(mention, r"\b0+(?=[0-9])", ""))
+        .when(kind == "ipv6", _all_groups(mention))
         .otherwise(mention)
     )
 
@@ -51,7 +52,8 @@ def draw(entity: Column, kind: Column, key: str, attempt: int) -> Column:
     """A made-up entity of the same kind and shape.
 
     An address keeps its top-level domain, and addresses of one domain stay together. A card keeps
-    its first digit and gets a valid check digit. A surname keeps an ending that shows gender.
+    its first digit and a bank account its country; both get valid check digits. A surname keeps an
+    ending that shows gender.
     """
     seed = F.concat_ws(":", F.lit(f"{key}:{attempt}"), kind, entity)
     room = max(attempt + 1 - ATTEMPTS_IN_FORM, 0)
@@ -69,22 +71,25 @@ def draw(entity: Column, kind: Column, key: str, attempt: int) -> Column:
         F.substring_index(entity, ".", -1),
     )
     card = F.concat(part("^."), scrambled(part("(?<=.).*(?=.)"), "0"))
+    account = scrambled(part("(?<=.{4}).+"), "0")
     ending = part(f"(?<=..)(?:{'|'.join(SURNAME_ENDINGS)})$")
     stem = F.substring(entity, 1, F.length(entity) - F.length(ending))
     return (
         F.when(kind == "email", email)
         .when(kind == "card", let(card, _with_check_digit))
+        .when(kind == "iban", let(account, lambda it: _iban(part("^.."), it)))
         .when(kind.isin(*NUMBERS), scrambled(entity, "0"))
         .when(kind == "ip", _address(entity, seed, room))
+        .when(kind == "ipv6", _long_address(entity, seed, room))
         .otherwise(F.concat(scrambled(stem, "ab"), ending))
     )
 
 
 def in_style_of(mention: Column, kind: Column, surrogate: Column) -> Column:
-    """The surrogate with the mention's punctuation if it is a number, or else in its capitals."""
+    """The surrogate with the mention's punctuation, abbreviation and capitals."""
 
     def fill(state: Column, char: Column) -> Column:
-        takes = char.between("0", "9") & (state.left > 0)
+        takes = char.rlike("[0-9A-Z]") & (state.left > 0)
         written = F.when(takes, F.substring(surrogate, state.left, 1)).otherwise(char)
         left = state.left - takes.cast("int")
         return F.struct(F.concat(written, state.text).alias("text"), left.alias("left"))
@@ -96,7 +101,8 @@ def in_style_of(mention: Column, kind: Column, surrogate: Column) -> Column:
         lambda state: F.concat(F.substring(surrogate, 1, state.left), state.text),
     )
     shouted = (mention == F.upper(mention)) & (mention != F.lower(mention))
-    cased = F.when(shouted, F.upper(surrogate)).otherwise(surrogate)
+    spelt = F.when(kind == "ipv6", _abbreviated_like(mention, surrogate)).otherwise(surrogate)
+    cased = F.when(shouted, F.upper(spelt)).otherwise(spelt)
     return F.when(kind.isin(*NUMBERS), number).otherwise(cased)
 
 
@@ -132,6 +138,16 @@ def _with_check_digit(digits: Column) -> Column:
     return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def _iban(country: Column, account: Column) -> Column:
+    """An account's international number, with the check digits of ISO 7064, modulo 97."""
+
+    def extend(remainder: Column, char: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(char, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), extend)
+    return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)
+
+
 def _address(entity: Column, seed: Column, room: int) -> Column:
     """An IPv4 address whose parts are as long as before. Given room, any address will do.
 
@@ -146,3 +162,40 @@ def _address(entity: Column, seed: Column, room: int) -> Column:
         return lowest + _random(seed, place, F.least(9 * lowest, F.lit(155)))
 
     return F.array_join(F.transform(F.split(entity, r"\."), octet).cast("array<string>"), ".")
+
+
+def _long_address(entity: Column, seed: Column, room: int) -> Column:
+    """An IPv6 address with the same first group, zero groups and lengths of groups.
+
+    Given room, only the first group stays.
+    """
+
+    def group(old: Column, place: Column) -> Column:
+        lowest = F.lit(0x1000) if room else F.pow(16, F.length(old) - 1).cast("int")
+        stays = place == 0 if room else (place == 0) | (old == "0")
+        drawn = F.lower(F.hex(lowest + _random(seed, place, 15 * lowest)))
+        return F.when(stays, old).otherwise(drawn)
+
+    return F.array_join(F.transform(F.split(entity, ":"), group), ":")
+
+
+def _all_groups(address: Column) -> Column:
+    """An IPv6 address in lower case, with its ``::`` written out and no leading zeros."""
+    left_out = F.repeat(F.lit("0:"), 8 - F.regexp_count(address, F.lit(":")))
+    whole = F.replace(F.lower(address), F.lit("::"), F.concat(F.lit(":"), left_out))
+    return F.regexp_replace(whole, r"\b0+(?=[0-9a-f])", "")
+
+
+def _abbreviated_like(mention: Column, address: Column) -> Column:
+    """An IPv6 address with the mention's padding and ``::``, unless that hides a group in use."""
+    head, groups = F.substring_index(mention, "::", 1), F.split(address, ":")
+
+    def group(old: Column, place: Column) -> Column:
+        from_front = place <= F.regexp_count(head, F.lit(":"))
+        from_back = place - F.regexp_count(mention, F.lit(":")) - 1
+        new = F.try_element_at(groups, F.when(from_front, place + 1).otherwise(from_back))
+        padded = F.lpad(new, F.greatest(F.length(old), F.length(new)), "0")
+        return F.when(old == "", old).otherwise(padded)
+
+    short = F.array_join(F.transform(F.split(mention, ":"), group), ":")
+    return let(short, lambda it: F.when(_all_groups(it) == address, it).otherwise(address))

@@ -1,6 +1,7 @@
 """All people, addresses and numbers in here are made up for the tests."""
 
 import re
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -18,6 +19,7 @@ MENTIONS = {
     "192.0.2.17": "ip",
     "+1 (017) 555-0113": "phone",
     "+44 20 7946 0958": "phone",
+    "GB82 WEST 1234 5698 7654 32": "iban",
 }
 
 
@@ -56,6 +58,29 @@ def test_one_entity_has_one_surrogate_however_it_is_written(spark):
     assert not set(result) & set(replaced(spark, texts, "another key"))
 
 
+def test_bank_accounts_keep_their_country_and_get_valid_check_digits(spark):
+    texts = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "NO9386011117947"]
+    texts += ["FR14 2004 1010 0505 0001 3M02 606", "BE68 5390 0754 7034 BIC"]
+    grouped, plain, *others, followed = result = replaced(spark, texts)
+    assert grouped.replace(" ", "") == plain and followed.endswith(" BIC")
+    for old, new in zip(texts, result):
+        assert new != old and new[:2] == old[:2] and layout(new) == layout(old)
+    for account in (it.replace(" ", "") for it in (plain, *others, followed[:-4])):
+        assert int("".join(str(int(it, 36)) for it in account[4:] + account[:4])) % 97 == 1
+
+
+def test_long_addresses_are_one_entity_in_every_spelling_and_stay_distinct(spark):
+    spellings = ["2001:db8::8a2e:370:7334", "2001:0DB8:0000:0000:0000:8A2E:0370:7334"]
+    spellings += ["2001:db8:0::0:8a2e:0370:7334"]
+    crowded = [f"3fff:0::{number:x}" for number in range(16)]
+    result = replaced(spark, spellings + crowded)
+    old, new = (list(map(IPv6Address, it)) for it in (spellings + crowded, result))
+    assert len(set(new[:3])) == 1 and len(set(new)) == len(set(old)) and not set(new) & set(old)
+    for before, after in zip(spellings, result):
+        assert re.sub(r"\w", "x", after) == re.sub(r"\w", "x", before)
+    assert result[1] == result[1].upper()
+
+
 def test_names_keep_gender_and_script_and_are_followed_through_a_document(spark):
     texts = ["Mary Smith met John Smith. Ms. Smith left, and Mary too."]
     texts += ["Ольга Петрова и Иван Петров", "Ελένη Παππά", "Dr. Smith", "Smith is a word here."]
@@ -86,6 +111,7 @@ def test_surrogates_stay_distinct_and_unreal_where_a_form_is_crowded(spark):
 def test_what_only_looks_personal_stays(spark):
     texts = ["version 1.2.3.4.5", "999.1.1.1", "pi 3.1415926535897932", "2024-01-15"]
     texts += ["ab4111111111111111cd", "a@b", "", None]
+    texts += ["20:15:30", "2024:01:15", "face::add", "XX89370400440532013000", "DE89 3704"]
     assert replaced(spark, texts) == texts
 
 
