@@ -6,10 +6,12 @@ Keys are SPDX identifiers. Pass full licence texts to the scan to recognise furt
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
-def _gnu(name: str, short: str, version: str) -> tuple[str, ...]:
+def _gnu(name: str, short: str, version: str, issued: str) -> tuple[str, ...]:
     return (
+        f"GNU {name}, Version {version}, {issued}",
         f"Licensed under the GNU {name}, version {version}.",
         f"Released under the GNU {short} v{version}.",
+        f"Licensed under {short}v{version}.",
         "This program is free software: you can redistribute it and/or modify it under the terms of"
         f" the GNU {name} as published by the Free Software Foundation, either version {version} of"
         " the License, or (at your option) any later version.",
@@ -31,12 +33,29 @@ _BSD_CONDITIONS = (
     " conditions and the following disclaimer in the documentation and/or other materials provided"
     " with the distribution."
 )
+_BSD_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to"
+    " endorse or promote products derived from this software without specific prior written"
+    " permission."
+)
+_BSD_DISCLAIMER = (
+    'This software is provided by the copyright holders and contributors "as is" and any express or'
+    " implied warranties, including, but not limited to, the implied warranties of merchantability"
+    " and fitness for a particular purpose are disclaimed. In no event shall the copyright holder"
+    " or contributors be liable for any direct, indirect, incidental, special, exemplary, or"
+    " consequential damages (including, but not limited to, procurement of substitute goods or"
+    " services; loss of use, data, or profits; or business interruption) however caused and on any"
+    " theory of liability, whether in contract, strict liability, or tort (including negligence or"
+    " otherwise) arising in any way out of the use of this software, even if advised of the"
+    " possibility of such damage."
+)
 
 TEMPLATES = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file'
         " except in compliance with the License.",
+        "Apache License, Version 2.0, January 2004, http://www.apache.org/licenses/",
     ),
     "MIT": (
         "Released under the MIT License.",
@@ -53,22 +72,35 @@ TEMPLATES = {
         " without fee is hereby granted, provided that the above copyright notice and this"
         " permission notice appear in all copies.",
     ),
-    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", _BSD_CONDITIONS),
+    "BSD-2-Clause": (
+        "Licensed under the BSD 2-Clause License.",
+        _BSD_CONDITIONS,
+        f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}",
+    ),
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License.",
-        f"{_BSD_CONDITIONS} Neither the name of the copyright holder nor the names of its"
-        " contributors may be used to endorse or promote products derived from this software"
-        " without specific prior written permission.",
+        f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT}",
+        f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}",
+    ),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the"
+        " Eclipse Public License 2.0.",
+    ),
+    "MPL-1.1": (
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the"
+        ' "License"); you may not use this file except in compliance with the License.',
     ),
     "MPL-2.0": (
         "Licensed under the Mozilla Public License, version 2.0.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
-    "GPL-2.0": _gnu("General Public License", "GPL", "2"),
-    "GPL-3.0": _gnu("General Public License", "GPL", "3"),
-    "LGPL-2.1": _gnu("Lesser General Public License", "LGPL", "2.1"),
-    "LGPL-3.0": _gnu("Lesser General Public License", "LGPL", "3"),
-    "AGPL-3.0": _gnu("Affero General Public License", "AGPL", "3"),
+    "GPL-2.0": _gnu("General Public License", "GPL", "2", "June 1991"),
+    "GPL-3.0": _gnu("General Public License", "GPL", "3", "29 June 2007"),
+    "LGPL-2.0": _gnu("Library General Public License", "LGPL", "2", "June 1991"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "LGPL", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "LGPL", "3", "29 June 2007"),
+    "AGPL-3.0": _gnu("Affero General Public License", "AGPL", "3", "19 November 2007"),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),

@@ -21,9 +21,19 @@ from starloom.sources.scratch import materialize
 UNKNOWN = "NOASSERTION"
 LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/]*|\.(?:txt|md|rst|lesser))?\z"
 # A sentence with one of these may be part of a notice.
-CUE = r"(?i)licen[cs]|rights reserved|copyright|permission|redistribut|public domain|\bgnu\b"
+CUE = r"(?i)licen[cs]|rights reserved|copyright|permission|redistribut|public domain|\bgnu\b|cc0"
 SENTENCE_END = r"(?<=[.!?])(?<!\bv\.)\s+|\n[^\p{L}\p{N}\n]*\n"
 TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
+# Spellings that count as one term, each with what it is read as.
+SPELLINGS = {
+    r"\.0\b(?<=[0-9]\.0)": "",
+    r"v(?<=\bv|gplv)\.? ?(?=[0-9])": " version ",
+    "licenc": "licens",
+}
+# A tag names licences outright, as in "MIT OR (GPL-2.0-only WITH Classpath-exception-2.0)".
+TAG_LABEL = "SPDX-License-Identifier:"
+IDENTIFIER = r"[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?"
+TAG = rf"{TAG_LABEL}([ \t(]*+{IDENTIFIER}(?:[ +)]++(?:AND|OR|WITH)[ (]++{IDENTIFIER})*+)"
 # The templates are broadcast, so their total length is limited.
 TEMPLATE_CHARS = 5_000_000
 
@@ -39,6 +49,8 @@ def scan_licenses(
     licence file of the nearest enclosing folder does, and ``none`` otherwise. ``license_path`` is
     the deciding file, ``similarity`` its cosine, and ``licenses`` all that the file or folder
     names. A grant wins over "all rights reserved", then the higher cosine, then the first name.
+    A wording with its licence's version matches only passages that have this number. What an SPDX
+    tag names counts with similarity 1, also without a template; "only" and "or later" are left out.
 
     A null or empty text has no notice, and a null path no folder. Rows equal in path and text get
     the same result. Columns with the names of the added ones are replaced.
@@ -73,7 +85,7 @@ def scan_licenses(
 def _passages(text: Column, path: Column) -> Column:
     """What may state a licence: each sentence with a cue, each of its lines, and all together.
 
-    A licence file is also taken whole.
+    A licence file is also taken whole. A tag becomes one passage for each licence that it names.
     """
 
     def with_cue(parts: Column) -> Column:
@@ -83,14 +95,29 @@ def _passages(text: Column, path: Column) -> Column:
         header = F.array_join(sentences, "\n")
         return F.concat(F.array(header), sentences, with_cue(F.split(header, "\n")))
 
-    notices = F.when(text.rlike(CUE), let(with_cue(F.split(text, SENTENCE_END)), readings))
+    sentences = F.split(F.regexp_replace(text, TAG, ""), SENTENCE_END)
+    notices = F.when(text.rlike(CUE), F.concat(let(with_cue(sentences), readings), _tags(text)))
     whole = F.when(path.rlike(LICENSE_FILE), F.array(text))
     return F.array_union(notices.otherwise(F.array()), whole.otherwise(F.array()))
 
 
+def _tags(text: Column) -> Column:
+    listed = F.array_join(F.regexp_extract_all(text, F.lit(TAG), 1), " ")
+    names = F.regexp_replace(listed, r"-(?:only|or-later)\b|[ )](?:AND|OR|WITH +\S+)(?![\w-])", " ")
+    identifiers = F.regexp_extract_all(names, F.lit(IDENTIFIER), 0)
+    return F.transform(identifiers, lambda name: F.concat(F.lit(TAG_LABEL), name))
+
+
+def _terms(text: Column) -> Column:
+    text = F.lower(text)
+    for spelling, reading in SPELLINGS.items():
+        text = F.regexp_replace(text, spelling, reading)
+    return F.regexp_extract_all(text, F.lit(TERM), 0)
+
+
 def _term_weights(passages: DataFrame, *key: str) -> DataFrame:
     """Each ``term`` of each passage with its damped frequency ``tf``; null if it has none."""
-    terms = F.explode_outer(F.regexp_extract_all(F.lower("passage"), F.lit(TERM), 0))
+    terms = F.explode_outer(_terms(F.col("passage")))
     counted = passages.select(*key, terms.alias("term")).groupBy(*key, "term")
     return counted.agg((1 + F.log(F.count("*"))).alias("tf"))
 
@@ -103,14 +130,19 @@ def _postings(spark: SparkSession, wordings: list[tuple[str, str]]) -> DataFrame
     )
     named = templates.selectExpr("template", "pair[0] AS license", "pair[1] AS passage")
     holders = F.count("*").over(Window.partitionBy("term"))
-    norm = F.sqrt(F.sum(F.pow("weight", 2)).over(Window.partitionBy("template")))
+    template = Window.partitionBy("template")
+    norm = F.sqrt(F.sum(F.pow("weight", 2)).over(template))
+    version = _terms(F.regexp_extract("license", "-([0-9.]+)$", 1))
+    posting = F.struct("template", "license", "weight", "is_version", "has_version")
     return (
         _term_weights(named, "template", "license")
         .withColumn("idf", _idf(holders, len(wordings)))
         .withColumn("weight", F.col("tf") * F.col("idf"))
         .withColumn("weight", F.col("weight") / norm)
+        .withColumn("is_version", F.array_contains(version, F.col("term")))
+        .withColumn("has_version", F.bool_or("is_version").over(template))
         .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("template", "license", "weight")).alias("postings"))
+        .agg(F.collect_list(posting).alias("postings"))
     )
 
 
@@ -126,23 +158,26 @@ def _best_templates(
     postings = _postings(passages.sparkSession, wordings)
     # After this one shuffle, all terms of a passage stay in the same task.
     distinct = passages.groupBy("key", "number").agg(F.min("passage").alias("passage"))
+    tagged = F.regexp_extract("passage", rf"\A{TAG_LABEL}({IDENTIFIER})\z", 1)
+    distinct = distinct.withColumn("tagged", F.nullif(tagged, F.lit("")))
     norm = F.sqrt(F.sum(F.pow("own", 2)).over(Window.partitionBy("key", "number")))
-    similarity = F.round(F.sum(F.col("own") * F.col("weight")), 9)
-    is_close = F.col("best.similarity") >= min_similarity
+    version_fits = F.bool_or("is_version") == F.bool_or("has_version")
+    similarity = F.when(version_fits, F.round(F.sum(F.col("own") * F.col("weight")), 9))
+    close = F.when(F.col("best.similarity") >= min_similarity, F.col("best"))
     return (
-        _term_weights(distinct, "key", "number")
+        _term_weights(distinct, "key", "number", "tagged")
         .join(F.broadcast(postings), "term", "left")
         .withColumn("own", F.col("tf") * F.coalesce("idf", _idf(F.lit(1), len(wordings))))
-        .select("key", "number", (F.col("own") / norm).alias("own"), "postings")
-        .select("key", "number", "own", F.inline_outer("postings"))
-        .groupBy("key", "number", "template", "license")
+        .select("key", "number", "tagged", (F.col("own") / norm).alias("own"), "postings")
+        .select("key", "number", "tagged", "own", F.inline_outer("postings"))
+        .groupBy("key", "number", "tagged", "template", "license")
         .agg(F.coalesce(similarity, F.lit(0.0)).alias("similarity"))
-        .groupBy("key", "number")
+        .groupBy("key", "number", "tagged")
         .agg(F.expr("min(struct(-similarity, license, similarity)) AS best"))
         .select(
             "key",
-            F.when(is_close, F.col("best.license")).otherwise(UNKNOWN).alias("license"),
-            F.when(is_close, F.col("best.similarity")).alias("similarity"),
+            F.coalesce("tagged", close["license"], F.lit(UNKNOWN)).alias("license"),
+            F.when(F.isnotnull("tagged"), 1.0).otherwise(close["similarity"]).alias("similarity"),
         )
     )
 

@@ -38,6 +38,46 @@ import os"""
     assert tuple(found["b.txt"])[2:] == (None, "none", None, None, [])
 
 
+def test_a_tag_names_its_licences_even_without_a_template_and_stops_inheritance(spark):
+    tags = {
+        "Apache-2.0": ["Apache-2.0"],
+        "GPL-3.0-or-later */": ["GPL-3.0"],
+        "LGPL-2.1+ AND CC-BY-NC-4.0-->": ["CC-BY-NC-4.0", "LGPL-2.1"],
+        "(GPL-2.0-only WITH Linux-syscall-note) OR ISC": ["GPL-2.0", "ISC"],
+        "SSPL-1.0": ["SSPL-1.0"],
+    }
+    files = {f"{n}.c": f"/* SPDX-License-Identifier: {it}\nint a;" for n, it in enumerate(tags)}
+    found = scan(spark, {"LICENSE": MIT, **files})
+    assert [found[path].licenses for path in files] == list(tags.values())
+    assert {(found[path].license_origin, found[path].similarity) for path in files} == {("own", 1)}
+
+
+def test_versions_are_read_in_any_spelling_and_never_taken_for_another(spark):
+    notices = {
+        "Licensed under the GNU General Public Licence v2.0": "GPL-2.0",
+        "Licensed under the GNU General Public License v. 3.0": "GPL-3.0",
+        "Licensed under the GPLv3.": "GPL-3.0",
+        GPL.replace("version 3", "version 1"): None,
+        "Licensed under the Apache License, Version 1.1.": None,
+        "Licensed under CC BY-SA 3.0.": None,
+        "Licensed under the Elastic License 2.0.": None,
+        "Licensed under the Acme License, Version 2.0.": None,
+        "This file is not licensed.": None,
+    }
+    found = scan(spark, {it: it for it in notices})
+    assert {notice: row.license for notice, row in found.items()} == notices
+
+
+def test_a_whole_licence_is_not_taken_for_the_shorter_one_that_it_contains(spark):
+    whole = {name: TEMPLATES[name][-1] for name in ("BSD-2-Clause", "BSD-3-Clause")}
+    files = {
+        f"{name}/LICENSE": "Copyright 2020 Acme.\n\n" + it.replace("the copyright holder ", "Acme ")
+        for name, it in whole.items()
+    }
+    found = scan(spark, files)
+    assert [found[path].license for path in files] == list(whole)
+
+
 def test_files_inherit_from_the_nearest_folder_with_a_licence_file(spark):
     files = {
         "repo/LICENSE": MIT,
