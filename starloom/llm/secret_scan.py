@@ -43,6 +43,10 @@ SENSITIVE = re.compile(
     re.ASCII | re.IGNORECASE,
 )
 CANDIDATE = re.compile(r"(?<![\w+/~-])[A-Za-z0-9+/_~-]{12,}={0,2}(?![\w+/~-])")
+# What may lie between such a word and its value: no line break, unless the line is left open.
+GAP = re.compile(r"""[^\n]*(?:[:=(\[|>\\-][ \t\r]*\n[\s"']*)?""")
+# What joins the parts of one value: a dot, or a line break, plain or escaped, after a full line.
+JOINT = re.compile(r"\.|(?<=\S{60})(?:\r?\n[ \t]*|\\)")
 PLAIN_WORDS = re.compile(r"[a-z_/-]*(?:[A-Z][a-z_/-]{2,})*|[A-Z_/-]+")
 
 # Words of which the names in code and configuration are usually made.
@@ -71,7 +75,8 @@ SECRETS = "secrets array<struct<kind: string, start: long, end: long, novelty: d
 class NoveltyTest:
     """When a string that has no known form is reported.
 
-    It must start at most ``reach`` characters after a sensitive word on its line, and not be spelt
+    It must start at most ``reach`` characters after a sensitive word, or continue a string that
+    does, as the parts of a signed token and the lines of a private key do. It must not be spelt
     like plain words. Compressed after the ``surroundings`` on either side of it, it must add at
     least ``threshold`` bytes per character. Add a code base's own names to ``identifiers``.
     """
@@ -120,29 +125,35 @@ def _novel_strings(
     reported = bytearray(len(text))
     for _, start, end, _ in known:
         reported[start:end] = b"\1" * (end - start)
-    for start, end in _candidates(text, test.reach):
-        value = text[start:end]
-        if all(reported[start:end]) or PLAIN_WORDS.fullmatch(value):
-            continue
-        before = text[max(start - test.surroundings, 0) : start]
-        # A key that is written twice must not vouch for itself.
-        around = (text[end : end + test.surroundings] + before).replace(value, "")
-        novelty = (weigh(around + value) - weigh(around)) / len(value)
-        if novelty >= test.threshold:
-            yield NOVEL, start, end, novelty
-
-
-def _candidates(text: str, reach: int) -> Iterator[tuple[int, int]]:
-    """The spans of long unbroken strings that closely follow a sensitive word on their line."""
+    for parts in _candidates(text, test.reach):
+        first, last = parts[0][0], parts[-1][1]
+        before = text[max(first - test.surroundings, 0) : first]
+        for start, end in parts:
+            value = text[start:end]
+            if all(reported[start:end]) or PLAIN_WORDS.fullmatch(value):
+                continue
+            # Neither its other parts nor a second mention may vouch for a key.
+            around = (text[last : last + test.surroundings] + before).replace(value, "")
+            novelty = (weigh(around + value) - weigh(around)) / len(value)
+            if novelty >= test.threshold:
+                yield NOVEL, start, end, novelty
+
+
+def _candidates(text: str, reach: int) -> list[list[tuple[int, int]]]:
+    """Each value that closely follows a sensitive word, as the spans of its unbroken parts."""
     cues = [cue.end() for cue in SENSITIVE.finditer(text)][::-1]
     if not cues:
-        return
-    nearest = cues.pop()
+        return []
+    nearest, values = cues.pop(), []
     for match in CANDIDATE.finditer(text, nearest):
-        while cues and cues[-1] <= match.start():
+        start = match.start()
+        while cues and cues[-1] <= start:
             nearest = cues.pop()
-        if match.start() - nearest <= reach and "\n" not in text[nearest : match.start()]:
-            yield match.span()
+        if values and JOINT.fullmatch(text, values[-1][-1][1], start):
+            values[-1].append(match.span())
+        elif start - nearest <= reach and GAP.fullmatch(text, nearest, start):
+            values.append([match.span()])
+    return values
 
 
 def _scales(identifiers: Sequence[str]) -> Callable[[str], int]:
