@@ -7,24 +7,29 @@ their cells share bits.
 Two things keep the pairs few, and neither loses a result. Rare items are left out, since no pair is
 more frequent than its items. And a *crowded* page proposes only pairs that could qualify through
 crowded pages alone; any other pair that qualifies is also on a small page, and is then merely
-looked up in the crowded ones.
+looked up in the crowded ones. A wide page is paired in tiles, so no task takes it whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize
 
 CROWDED_ITEMS = 32
+ITEMS_PER_TILE = 256
 PAGE = ["buyer", "page"]
 PAIR = ["item_a", "item_b", "baskets_a", "baskets_b"]
 
 
 def frequent_pairs(
-    purchases: DataFrame, min_baskets: int, one_in: int, crowded_items: int = CROWDED_ITEMS
+    purchases: DataFrame,
+    min_baskets: int,
+    one_in: int,
+    crowded_items: int = CROWDED_ITEMS,
+    items_per_tile: int = ITEMS_PER_TILE,
 ) -> DataFrame:
     """From rows ``(buyer, day, item)``, the pairs bought by one buyer on one day often enough.
 
@@ -42,7 +47,8 @@ def frequent_pairs(
     needed = max(min_baskets, (total + one_in - 1) // one_in)
 
     cells = materialize(_frequent_cells(cells, needed, crowded_items))
-    pairs = _count_in_full(_proposed_pairs(cells, needed), cells.where("crowded"), needed)
+    proposed = _proposed_pairs(cells, needed, items_per_tile)
+    pairs = _count_in_full(proposed, cells.where("crowded"), needed)
     return pairs.where(f"pair_baskets >= {needed}").selectExpr(
         "item_a",
         "item_b",
@@ -53,6 +59,18 @@ def frequent_pairs(
     )
 
 
+def pairs_on_pages(cells: DataFrame, items_per_tile: int = ITEMS_PER_TILE) -> DataFrame:
+    """The cells ``a`` and ``b`` of each pair of items on a page, given the page's ``width``."""
+    parts = F.ceil(F.col("width") / items_per_tile)
+    own, every = F.pmod(F.xxhash64("item"), parts), F.explode(F.sequence(F.lit(0), parts - 1))
+    # Going by bytes, Spark would put all tiles in one task, though each becomes many rows.
+    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile = [*PAGE, "row", "column"]
+    a = cells.select("*", own.alias("row"), every.alias("column")).repartition(tasks, *tile)
+    b = cells.select("*", every.alias("row"), own.alias("column")).repartition(tasks, *tile)
+    return a.alias("a").join(b.alias("b"), tile).where("a.item < b.item")
+
+
 def _baskets() -> Column:
     return F.sum(F.bit_count("days"))
 
@@ -60,17 +78,12 @@ def _baskets() -> Column:
 def _frequent_cells(cells: DataFrame, needed: int, crowded_items: int) -> DataFrame:
     """The cells of frequent items that aren't alone on their page, with the item's ``baskets``."""
     frequent = cells.groupBy("item").agg(_baskets().alias("baskets")).where(f"baskets >= {needed}")
-    # At most ``one_in`` times the mean basket size items are frequent, which bounds this window.
-    width = F.count("*").over(Window.partitionBy(*PAGE))
-    return (
-        lookup(cells, frequent, "item")
-        .withColumn("width", width)
-        .where("width > 1")
-        .withColumn("crowded", F.col("width") > crowded_items)
-    )
+    kept = lookup(cells, frequent, "item")
+    widths = kept.groupBy(*PAGE).agg(F.count("*").alias("width")).where("width > 1")
+    return lookup(kept, widths, PAGE).withColumn("crowded", F.col("width") > crowded_items)
 
 
-def _proposed_pairs(cells: DataFrame, needed: int) -> DataFrame:
+def _proposed_pairs(cells: DataFrame, needed: int, items_per_tile: int) -> DataFrame:
     """The pairs that may qualify, with the baskets ``counted`` and at most ``in_crowds`` more."""
     in_crowds = cells.where("crowded").groupBy("item").agg(_baskets().alias("in_crowds"))
     proposing = (
@@ -79,9 +92,8 @@ def _proposed_pairs(cells: DataFrame, needed: int) -> DataFrame:
         .where(f"NOT crowded OR in_crowds >= {needed}")
     )
     return (
-        proposing.alias("a")
-        .join(proposing.alias("b"), PAGE)
-        .where("a.item < b.item AND a.days & b.days <> 0")
+        pairs_on_pages(proposing, items_per_tile)
+        .where("a.days & b.days <> 0")
         .selectExpr(
             "a.item AS item_a",
             "b.item AS item_b",

@@ -9,7 +9,7 @@ from itertools import accumulate, combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.baskets import frequent_pairs
+from starloom.operators.baskets import frequent_pairs, pairs_on_pages
 from starloom.operators.components import connected_components
 from starloom.operators.history import END, START
 from starloom.operators.intervals import with_valid_version
@@ -133,8 +133,8 @@ def test_near_pairs_also_at_the_edges_of_chunks_and_in_tiles(spark, rng):
     assert_same(found, [(*pair, edits) for pair, edits in expected.items()])
 
 
-@pytest.mark.parametrize("crowded_items", [1, 6, 1000])
-def test_frequent_pairs_are_the_same_wherever_crowding_begins(spark, rng, crowded_items):
+@pytest.mark.parametrize("crowded_items, tile", [(1, 256), (6, 256), (1000, 256), (6, 3)])
+def test_frequent_pairs_are_the_same_wherever_crowding_begins(spark, rng, crowded_items, tile):
     def item():
         return f"item{int(rng.paretovariate(0.6)) % 40}"
 
@@ -151,7 +151,14 @@ def test_frequent_pairs_are_the_same_wherever_crowding_begins(spark, rng, crowde
         if n * 90 >= len(baskets)
     ]
     purchases = frame(spark, "buyer string, day bigint, item string", bought)
-    assert_same(frequent_pairs(purchases, 2, 90, crowded_items), expected)
+    assert_same(frequent_pairs(purchases, 2, 90, crowded_items, tile), expected)
+
+
+def test_one_buyers_wide_page_is_paired_by_many_tasks(spark):
+    cells = spark.range(600).selectExpr("'counter' AS buyer", "0 AS page", "id AS item")
+    pairs = pairs_on_pages(cells.withColumn("width", F.lit(600)), items_per_tile=50)
+    per_task = [count for _, count in rows(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == math.comb(600, 2) and max(per_task) < sum(per_task) / 4
 
 
 @pytest.mark.parametrize("span_days", [16, 256])
