@@ -9,7 +9,7 @@ from starloom.model import DIM_LOCATION, FACT_ORDERS, RUN_SUMMARY, TableSpec
 from starloom.sources.scratch import Scratch
 from starloom.sources.snapshot import read_table, trial_warehouse
 from starloom.sources.warehouse import PENDING_BYTES
-from tests.support import frame, rows, write_snapshot
+from tests.support import frame, rows, settings, write_snapshot
 
 BY_DAY = TableSpec("gold", "by_day", {"day": "int", "value": "string"}, partition="day")
 
@@ -190,3 +190,20 @@ def test_rows_held_for_a_block_are_removed_after_it(spark):
         (file,) = [Path(uri.removeprefix("file://")) for uri in held.inputFiles()]
         assert rows(held) == [("Pune",)] and file.exists()
     assert not file.parent.exists()
+
+
+def test_a_partition_with_half_of_all_rows_is_written_by_many_tasks(spark, warehouse):
+    month = "if(id % 2 = 0, 12, id % 11 + 1)"
+    facts = spark.range(80_000, numPartitions=8).selectExpr(
+        "md5(string(id)) AS order_id", f"20250001 + 100 * {month} AS date_sk"
+    )
+    scaled_down = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    }
+    with settings(spark, scaled_down):
+        warehouse.table(FACT_ORDERS).append(facts)
+    stored = warehouse.read(FACT_ORDERS)
+    per_task = stored.groupBy(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).count()
+    assert max(count for _, count in rows(per_task)) <= 20_000
+    assert stored.select("order_sk").distinct().count() == 80_000
