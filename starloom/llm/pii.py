@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starloom.llm import surrogates
 from starloom.llm.columns import document_key, let, whole_text
 from starloom.llm.joins import attach
-from starloom.llm.pii_lexicon import GIVEN_NAMES, IBAN_COUNTRIES, TITLES
+from starloom.llm.pii_lexicon import GIVEN_NAMES, IBAN_COUNTRIES, PARTICLES, STREET_TYPES, TITLES
 from starloom.operators.joins import lookup, stack
 from starloom.sources.scratch import Scratch, materialize
 
@@ -27,6 +27,10 @@ _IBAN = "|".join(
     rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
     for length, countries in IBAN_COUNTRIES.items()
 )
+_PROPER = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:[-'’]?\p{Lu}\p{Ll}++)?"
+_PARTICLES = rf"(?: (?:{'|'.join(PARTICLES)})){{0,2}}"
+_STREET = {place: f"(?:{'|'.join(types)})" for place, types in STREET_TYPES.items()}
+_STREET_NAME, _HOUSE = rf"(?: {_PROPER}){{1,3}}", r"[1-9][0-9]{0,4}+(?![.-]?[0-9]| [0-9]{4}\b)"
 # The forms of personal data, in Java's syntax. Where several match, the first counts.
 FORMS = {
     "email": r"(?<![._%+-])[\p{LC}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.){1,16}\p{LC}{2,}+",
@@ -42,6 +46,12 @@ FORMS = {
         r"[23]\p{XDigit}{3}"
         rf"(?:{_GROUP}{{7}}|{_GROUP}{{1,5}}:{_GROUP}{{1,5}})(?!:\p{{XDigit}}|\.[0-9])"
     ),
+    "street": (
+        rf"{_HOUSE}{_STREET_NAME} {_STREET['after_name']}"
+        rf"|{_HOUSE},? {_STREET['after_number']}{_PARTICLES}{_STREET_NAME}"
+        rf"|{_STREET['before_name']}{_PARTICLES}{_STREET_NAME},? {_HOUSE}"
+        rf"|\p{{Lu}}\p{{Ll}}{{2,30}}{_STREET['joined_to_name']} {_HOUSE}"
+    ),
 }
 NAME = "name"
 KINDS = (*FORMS, NAME)
@@ -49,7 +59,6 @@ KINDS = (*FORMS, NAME)
 # Only cased letters and digits continue a word, as scripts without case may not use spaces.
 _START, _END = r"(?<![\p{LC}\p{N}])", r"(?![\p{LC}\p{N}])"
 _ANY_FORM = "|".join(FORMS.values())
-_PROPER = r"\p{Lu}\p{Ll}++(?:[-']?\p{Lu}\p{Ll}++)?"
 
 
 def replace_pii(
@@ -57,12 +66,13 @@ def replace_pii(
 ) -> DataFrame:
     """Replace the personal data in ``text``, and list the ``replaced`` kinds and surrogates.
 
-    Names, e-mail addresses, IPv4 and global IPv6 addresses are found, and so are card, bank account
-    (IBAN), social security and phone numbers, whether or not their check digits are right.
+    Names and street, e-mail, IPv4 and global IPv6 addresses are found, and so are card, bank
+    account (IBAN), social security and phone numbers, whether or not their check digits are right.
 
-    A name is a capitalised word after a title or one of the ``given_names``; its parts are then
-    replaced wherever they stand in that document. A given name becomes another of its list. Any
-    other surrogate keeps the layout and script of the original, and is no entity of the corpus.
+    A name is one or two capitalised words after a title or one of the ``given_names``; initials and
+    particles such as "van" may lie between, and stay. Its parts are then replaced wherever they
+    stand in that document, also in capitals. A given name becomes another of its list. Any other
+    surrogate keeps the layout and script of the original, and is no entity of the corpus.
 
     Texts without personal data stay as they are, null and empty ones too. Texts are read whole.
     Rows equal in id and text get the same result, whether or not the id is null. A column named
@@ -99,14 +109,23 @@ def _pattern(names: Column) -> Column:
     return F.concat(F.lit(f"{_START}(?:{_ANY_FORM}"), names, F.lit(f"){_END}"))
 
 
+def _full_name(given_names: Sequence[str]) -> str:
+    """The pattern of a name. It stops before a word that opens the next name or ends an address."""
+    given, titles = "|".join(rf"\Q{name}\E" for name in given_names) or "(?!)", "|".join(TITLES)
+    opener = rf"(?:(?:{titles})\.?|{given})"
+    initials = r"(?: (?:\p{Lu}\.){1,3}){0,3}"
+    second = rf"(?: (?!(?:{opener}|{_STREET['after_name']}){_END}){_PROPER})?"
+    opening = rf"(?=\p{{Lu}}){_START}{opener}(?: {opener}){{0,4}}"
+    return rf"{opening}{initials}{_PARTICLES} {_PROPER}{second}{_END}"
+
+
 def _findings(text: Column, given_names: Sequence[str]) -> Column:
     """An array with a document's ``names`` and ``mentions``, or with nothing if it has none."""
-    given, titles = "|".join(rf"\Q{name}\E" for name in given_names) or "(?!)", "|".join(TITLES)
-    opening = rf"(?:(?:{titles})\.?|{given})(?: (?:{given})){{0,3}}"
-    full_name = rf"(?=\p{{Lu}}){_START}{opening} {_PROPER}{_END}"
-    parts = F.split(F.array_join(F.regexp_extract_all(text, F.lit(full_name), 0), " "), r"\.? ")
+    full_names = F.array_join(F.regexp_extract_all(text, F.lit(_full_name(given_names)), 0), " ")
+    parts = F.array_except(F.regexp_extract_all(full_names, F.lit(_PROPER), 0), F.lit(TITLES))
+    spellings = let(parts, lambda usual: F.array_union(usual, F.transform(usual, F.upper)))
     # Descending, so that a double name is tried before its first half.
-    names = F.sort_array(F.array_except(parts, F.lit(["", *TITLES])), asc=False)
+    names = F.sort_array(spellings, asc=False)
 
     def search(listed: Column) -> Column:
         may_have = (listed != "") | text.rlike("[@0-9]")
@@ -119,12 +138,20 @@ def _findings(text: Column, given_names: Sequence[str]) -> Column:
 
 def _mentions(found: DataFrame) -> DataFrame:
     """One row per ``mention``, with its ``kind`` and the ``entity`` that it spells."""
-    mention = F.col("mention")
+
+    def with_usual_spelling(mention: Column) -> Column:
+        others = F.array_remove(F.split("names", r"\|"), mention)
+        name = F.array_min(F.filter(others, lambda it: F.upper(it) == mention))
+        usual = F.coalesce(F.when(mention.rlike(r"\A[\p{Lu}'’-]+\z"), name), mention)
+        return F.struct(mention.alias("mention"), usual.alias("usual"))
+
+    spelt, mention = F.transform("mentions", with_usual_spelling), F.col("mention")
     kinds = [F.when(mention.rlike(rf"\A(?:{form})\z"), kind) for kind, form in FORMS.items()]
     return (
-        found.select("key", F.posexplode("mentions").alias("number", "mention"))
+        found.select("key", F.posexplode(spelt).alias("number", "spelt"))
+        .select("key", "number", "spelt.*")
         .withColumn("kind", F.coalesce(*kinds, F.lit(NAME)))
-        .withColumn("entity", surrogates.entity_of(mention, F.col("kind")))
+        .withColumn("entity", surrogates.entity_of(F.col("usual"), F.col("kind")))
     )
 
 

@@ -19,6 +19,15 @@ GIVEN_NAMES = {
 }
 # Forms of address that a surname follows.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sra".split()
+# Small words that may lead up to a surname or the name of a street.
+PARTICLES = "da de del della den der des di dos du la le los van von".split()
+# Words for kinds of streets, by where they stand in an address. A surrogate keeps them.
+STREET_TYPES = {
+    "after_name": "Avenue Ave Boulevard Blvd Drive Lane Road Rd Street St Terrace".split(),
+    "after_number": "allée avenue boulevard chemin impasse rue".split(),
+    "before_name": "Avenida Calle Paseo Plaza".split(),
+    "joined_to_name": "allee gasse straße strasse".split(),
+}
 # Endings of surnames that show gender, and which a surrogate therefore keeps.
 SURNAME_ENDINGS = "ова ева ина ская ов ев ин ский ska ski ová ου ος ης".split()
 # The lengths of international bank account numbers, with the countries that use each.

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starloom.llm.columns import let
-from starloom.llm.pii_lexicon import ALPHABETS, SURNAME_ENDINGS
+from starloom.llm.pii_lexicon import ALPHABETS, PARTICLES, STREET_TYPES, SURNAME_ENDINGS
 
 NUMBERS = ("card", "iban", "ssn", "phone")
 # A form with few values, such as a two-letter surname, may have no free one left. So after this
@@ -53,7 +53,7 @@ def draw(entity: Column, kind: Column, key: str, attempt: int) -> Column:
 
     An address keeps its top-level domain, and addresses of one domain stay together. A card keeps
     its first digit and a bank account its country; both get valid check digits. A surname keeps an
-    ending that shows gender.
+    ending that shows gender, and a street its type.
     """
     seed = F.concat_ws(":", F.lit(f"{key}:{attempt}"), kind, entity)
     room = max(attempt + 1 - ATTEMPTS_IN_FORM, 0)
@@ -81,6 +81,7 @@ def draw(entity: Column, kind: Column, key: str, attempt: int) -> Column:
         .when(kind.isin(*NUMBERS), scrambled(entity, "0"))
         .when(kind == "ip", _address(entity, seed, room))
         .when(kind == "ipv6", _long_address(entity, seed, room))
+        .when(kind == "street", _street(entity, seed, room))
         .otherwise(F.concat(scrambled(stem, "ab"), ending))
     )
 
@@ -126,6 +127,20 @@ def _scrambled(shape: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(shape, ""), replace), "")
 
 
+def _street(entity: Column, seed: Column, room: int) -> Column:
+    """Another house in another street of the same type. Given room, its number is longer."""
+    words = "|".join([*PARTICLES, *(word for types in STREET_TYPES.values() for word in types)])
+    kept = rf"(?:(?<!\S)(?:{words})|{'|'.join(STREET_TYPES['joined_to_name'])})(?!\S)"
+    shape = F.regexp_replace(entity, "(?<=[0-9])(?![0-9])", "0" * room)
+
+    def piece(old: Column, place: Column) -> Column:
+        drawn = _scrambled(old, F.concat_ws(":", seed, place))
+        return F.when(F.length(old) > 1, old).otherwise(drawn)
+
+    pieces = F.transform(F.regexp_extract_all(shape, F.lit(f"{kept}|."), 0), piece)
+    return F.regexp_replace(F.array_join(pieces, ""), "(?<![0-9])0", "1")
+
+
 def _with_check_digit(digits: Column) -> Column:
     """The digits followed by the one that makes them pass the Luhn test."""
 

@@ -101,6 +101,51 @@ def test_a_double_name_is_replaced_whole_although_its_first_half_is_a_name_too(s
     assert layout(text) == "Aa. Aaaaa aaa Aa. Aaaaa-Aaaaa" and not re.search("Smith|Jones", text)
 
 
+def test_no_part_of_a_long_name_is_left(spark):
+    secret_parts = {
+        "John F. Quimby": "John Quimby",
+        "Mr. J.R. Oakes": "Oakes",
+        "Maria de la Cruz": "Maria Cruz",
+        "Frau Prof. Dr. von Tessin": "Tessin",
+        "Mrs. O'Brien's hat": "O'Brien",
+        "Dr. Ann Whitlock": "Ann Whitlock",
+        "Carlos García Ibarra": "Carlos García Ibarra",
+        "Dr. Abbot Dr. Castle Mary Dunn Peter Ellis": "Abbot Castle Mary Dunn Peter Ellis",
+    }
+    for (old, parts), new in zip(secret_parts.items(), replaced(spark, list(secret_parts))):
+        pattern = re.sub(parts.replace(" ", "|"), lambda _: r"([\w']+)", old)
+        drawn = re.fullmatch(pattern, new).groups()
+        assert all(a != b for a, b in zip(parts.split(), drawn, strict=True))
+
+
+def test_a_name_in_capitals_is_the_same_person(spark):
+    texts = ["Mary McAllister: MARY MCALLISTER", "Иван Петров: ИВАН ПЕТРОВ"]
+    texts += ["Herr Weiß: HERR WEISS"]
+    for old, new in zip(texts, replaced(spark, texts)):
+        usual, shouted = new.split(": ")
+        assert usual.upper() == shouted and shouted not in old
+
+
+def test_a_street_keeps_its_type_and_gets_another_name_and_number(spark):
+    forms = {
+        "221 Old Baker Street": r"[1-9]\d\d [A-Z][a-z]{2} [A-Z][a-z]{4} Street",
+        "12, rue de la Lanterne": r"[1-9]\d, rue de la [A-Z][a-z]{7}",
+        "Calle del Almendro, 40": r"Calle del [A-Z][a-z]{7}, [1-9]\d",
+        "Lindenstraße 7": r"[A-Z][a-z]{5}straße [1-9]",
+    }
+    result = replaced(spark, [f"To {street}. Again: {street}." for street in forms])
+    for form, new in zip(forms.values(), result):
+        assert re.fullmatch(rf"To ({form})\. Again: \1\.", new)
+        assert not re.search("Baker|Lanterne|Almendro|Linden", new)
+
+
+def test_the_start_of_another_number_is_not_taken_for_a_house(spark):
+    numbers = {"212-555-0100": "phone", "192.0.2.17": "ip", "4111 1111 1111 1111": "card"}
+    docs = documents(spark, [f"Wall Street, Lindenstraße {number}" for number in numbers])
+    kinds = [[it.kind for it in found] for found in by_id(replace_pii(docs, "key"), "replaced")]
+    assert kinds == [[kind] for kind in numbers.values()]
+
+
 def test_surrogates_stay_distinct_and_unreal_where_a_form_is_crowded(spark):
     texts = [f"{a}.{b}.{c}.1" for a in range(1, 10) for b in range(1, 10) for c in range(1, 5)]
     texts += [f"Mr. {a}{b}" for a in "AEIOU" for b in "aeiou"]
