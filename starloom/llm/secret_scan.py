@@ -36,18 +36,29 @@ FORMS = {
 NOVEL = "novel"
 KINDS = (*FORMS, NOVEL)
 
-# Words, and the user part of a URL, after which a credential may follow.
+# How well-known services begin their tokens.
+TOKEN_PREFIXES = "AIza ghp_ gho_ ghs_ github_pat_ glpat- hf_ npm_ sk- sk_live_ xoxb- xoxp-".split()
+# Where a credential may follow: after these words or the user part of a URL, and at such a prefix.
 SENSITIVE = re.compile(
     r"pass(?:w|phrase|code)|pwd|secret|token|key|auth(?!or(?!iz))|bearer|credential|signature"
-    r"|session|cookie|salt|://[\w.-]{1,64}:",
+    r"|session|cookie|salt|://[\w.-]{1,64}:"
+    rf"|\b(?-i:(?={'|'.join(TOKEN_PREFIXES)}))",
     re.ASCII | re.IGNORECASE,
 )
-CANDIDATE = re.compile(r"(?<![\w+/~-])[A-Za-z0-9+/_~-]{12,}={0,2}(?![\w+/~-])")
+# The symbols that password generators add to letters and digits.
+SYMBOLS = "!#$%&*?@^"
+# A whole quoted or assigned value, which may have symbols, or else any long run without them.
+CANDIDATE = re.compile(
+    rf"""(?:(?<=["'=])|(?<=[:=] ))[A-Za-z0-9+/_~{SYMBOLS}-]{{12,}}(?![^\s"'])"""
+    r"|(?<![\w+/~-])[A-Za-z0-9+/_~-]{12,}={0,2}(?![\w+/~-])"
+)
 # What may lie between such a word and its value: no line break, unless the line is left open.
 GAP = re.compile(r"""[^\n]*(?:[:=(\[|>\\-][ \t\r]*\n[\s"']*)?""")
 # What joins the parts of one value: a dot, or a line break, plain or escaped, after a full line.
 JOINT = re.compile(r"\.|(?<=\S{60})(?:\r?\n[ \t]*|\\)")
-PLAIN_WORDS = re.compile(r"[a-z_/-]*(?:[A-Z][a-z_/-]{2,})*|[A-Z_/-]+")
+PLAIN_WORDS = re.compile(
+    rf"[a-z_/{SYMBOLS}-]*(?:[A-Z][a-z_/{SYMBOLS}-]{{2,}})*|[A-Z_/{SYMBOLS}-]+"
+)
 
 # Words of which the names in code and configuration are usually made.
 IDENTIFIERS = tuple(
@@ -75,10 +86,11 @@ SECRETS = "secrets array<struct<kind: string, start: long, end: long, novelty: d
 class NoveltyTest:
     """When a string that has no known form is reported.
 
-    It must start at most ``reach`` characters after a sensitive word, or continue a string that
-    does, as the parts of a signed token and the lines of a private key do. It must not be spelt
-    like plain words. Compressed after the ``surroundings`` on either side of it, it must add at
-    least ``threshold`` bytes per character. Add a code base's own names to ``identifiers``.
+    It must start with one of the ``TOKEN_PREFIXES`` or at most ``reach`` characters after a
+    sensitive word, or continue a string that does, as the parts of a signed token and the lines of
+    a private key do. It must not be spelt like plain words. Compressed after the ``surroundings``
+    on either side of it, it must add at least ``threshold`` bytes per character. Add a code base's
+    own names to ``identifiers``.
     """
 
     threshold: float = 0.75
