@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from starloom.llm.columns import unused_name, with_fields
 from starloom.operators.joins import lookup
 
-# As a hash table, this many 64-bit keys take about 50 MB.
-BROADCAST_KEYS = 1_000_000
+# A sieve has at most this many rows of two numbers. As a hash table, they take about 50 MB.
+SIEVE_WORDS = 2**20
+SIEVE_BITS = 3
 
 
 def attach(
@@ -32,13 +33,27 @@ def attach(
     return with_fields(joined, result(F.col(found))).drop(on, found)
 
 
-def among(rows: DataFrame, hashes: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
-    """The rows whose hash is in ``hashes``, a stored table of one column of distinct numbers.
+def among(rows: DataFrame, wanted: DataFrame, on: str, sieve_words: int = SIEVE_WORDS) -> DataFrame:
+    """Join rows to ``wanted``, a stored table with at most one row for each 64-bit hash ``on``.
 
-    The table is counted, and broadcast only if it is short. Otherwise both sides are shuffled.
+    The rows are sifted first, so that few of those without a partner are shuffled.
     """
-    side = F.broadcast(hashes) if hashes.count() <= broadcast_keys else hashes
-    return lookup(rows, side, hashes.columns, "left_semi")
+    return lookup(sift(rows, wanted, on, sieve_words), wanted, on)
+
+
+def sift(rows: DataFrame, wanted: DataFrame, on: str, sieve_words: int = SIEVE_WORDS) -> DataFrame:
+    """All rows whose 64-bit hash ``on`` is in ``wanted``, and some others, without moving any.
+
+    The sieve is a blocked Bloom filter: each wanted hash sets a few bits in one of ``sieve_words``
+    numbers, which bounds the broadcast however many hashes there are. With eight hashes per word it
+    lets 4% of the other rows pass, with 32 about half, and with hundreds all.
+    """
+    word = F.pmod(F.shiftright(on, 6 * SIEVE_BITS), F.lit(sieve_words))
+    ones = (f"shiftleft(1L, int(shiftright({on}, {6 * at}) & 63))" for at in range(SIEVE_BITS))
+    bits = F.expr(" | ".join(ones))
+    sieve = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+    passes = (word == F.col("sieve_word")) & (bits.bitwiseAND(F.bitwise_not("sieve_bits")) == 0)
+    return rows.join(F.broadcast(sieve), passes).drop(*sieve.columns)
 
 
 def tiles(member: Column, bucket_size: Column, side: int) -> tuple[Column, Column]:

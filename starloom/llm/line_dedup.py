@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.columns import WORD, document_key, let
 from starloom.llm.edit_join import BUCKET_SIZE, segment_probes, with_earlier_neighbour
-from starloom.llm.joins import BROADCAST_KEYS, among, attach
+from starloom.llm.joins import SIEVE_WORDS, among, attach
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import Scratch, materialize
 
@@ -17,7 +17,7 @@ def dedup_lines(
     max_edits: int = 2,
     min_chars: int = 24,
     bucket_size: int = BUCKET_SIZE,
-    broadcast_keys: int = BROADCAST_KEYS,
+    sieve_words: int = SIEVE_WORDS,
 ) -> DataFrame:
     """Remove repeated lines from ``text``; count them in ``n_equal_lines`` and ``n_near_lines``.
 
@@ -37,9 +37,9 @@ def dedup_lines(
         hashes = scratch.hold(lines.select("place", "hash", "check", buckets))
 
         # Most lines share no segment with another, and their texts never need to move.
-        sharing = scratch.hold(_sharing_a_bucket(hashes, scratch, broadcast_keys))
+        sharing = scratch.hold(_sharing_a_bucket(hashes, scratch, sieve_words))
         suspects = (
-            among(lines, sharing, broadcast_keys)
+            among(lines, sharing, "hash", sieve_words)
             .where(F.length("line") >= min_chars)
             .groupBy("line")
             .agg(F.min("place").alias("place"))
@@ -84,12 +84,12 @@ def _later_copies(hashes: DataFrame) -> DataFrame:
     return lookup(hashes, repeated, ["hash", "check"]).where("place > first")
 
 
-def _sharing_a_bucket(hashes: DataFrame, scratch: Scratch, broadcast_keys: int) -> DataFrame:
+def _sharing_a_bucket(hashes: DataFrame, scratch: Scratch, sieve_words: int) -> DataFrame:
     """The ``hash`` of each line that meets a different line in some bucket."""
     entries = hashes.select("hash", F.explode("buckets").alias("bucket"))
     mixed = entries.groupBy("bucket").agg((F.min("hash") < F.max("hash")).alias("is_mixed"))
     shared = scratch.hold(mixed.where("is_mixed").select("bucket"))
-    return among(entries, shared, broadcast_keys).select("hash").distinct()
+    return among(entries, shared, "bucket", sieve_words).select("hash").distinct()
 
 
 def _without_lines(removal: Column) -> Column:

@@ -115,7 +115,7 @@ def linked_fingerprints(
         shared = scratch.hold(entries.groupBy("bucket").count().where("count > 1"))
         own, every = tiles(F.col("fingerprint"), F.col("count"), tile_side)
         groups = (
-            lookup(among(entries, shared.select("bucket")), shared, "bucket")
+            among(entries, shared, "bucket")
             .withColumn("other", F.explode(every))
             .groupBy("bucket", F.least(own, "other"), F.greatest(own, "other"))
             .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))

@@ -63,7 +63,7 @@ def test_first_lines_and_blank_lines_stay(spark):
     ]
 
 
-@pytest.mark.parametrize("plan", [{}, {"bucket_size": 6, "broadcast_keys": 0}])
+@pytest.mark.parametrize("plan", [{}, {"bucket_size": 6, "sieve_words": 1}])
 def test_dedup_equals_brute_force_also_in_crowded_buckets(spark, plan):
     rng = random.Random(5)
     bases = ["".join(rng.choices("abc😀 ", k=size)) for size in (9, 12, 17, 31, 64, 65)]
