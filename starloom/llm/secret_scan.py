@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from starloom.llm.batches import with_computed
 from starloom.llm.columns import whole_text
 
-# Each known form, with the secret as its last group, and the length from which a match counts.
+# Each known form, and the length that its last group must have for a match to count.
 FORMS = {
     "assign": (
         re.compile(
@@ -103,8 +103,9 @@ def scan_secrets(docs: DataFrame, test: NoveltyTest = NoveltyTest()) -> DataFram
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each, but never its text.
 
     Positions count code points from 0 and leave out the end. Secrets are ordered by start, then as
-    in ``KINDS``. Those of known forms may overlap each other. A novel one lies in none of them, and
-    has its bytes per character as ``novelty``.
+    in ``KINDS``. Those of known forms span their whole match, so an assignment starts at its name,
+    and may overlap each other. A novel one lies in none of them, and has its bytes per character as
+    ``novelty``.
 
     Each text is scanned whole and on its own, in linear time, so repeated rows and null ids need no
     care. A null or empty text has no secrets. A column named ``secrets`` is replaced.
@@ -126,9 +127,8 @@ def scan_secrets(docs: DataFrame, test: NoveltyTest = NoveltyTest()) -> DataFram
 def _known_forms(text: str) -> Iterator[tuple]:
     for kind, (pattern, shortest) in FORMS.items():
         for match in pattern.finditer(text):
-            start, end = match.span(pattern.groups)
-            if end - start >= shortest:
-                yield kind, start, end, None
+            if len(match[pattern.groups]) >= shortest:
+                yield kind, *match.span(), None
 
 
 def _novel_strings(
