@@ -8,11 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.columns import unused_name, with_fields
-from starloom.operators.joins import lookup
-
-# A sieve has at most this many rows of two numbers. As a hash table, they take about 50 MB.
-SIEVE_WORDS = 2**20
-SIEVE_BITS = 3
+from starloom.operators.joins import SIEVE_WORDS, lookup, sieve_of, split_by_sieve
 
 
 def attach(
@@ -48,12 +44,7 @@ def sift(rows: DataFrame, wanted: DataFrame, on: str, sieve_words: int = SIEVE_W
     numbers, which bounds the broadcast however many hashes there are. With eight hashes per word it
     lets 4% of the other rows pass, with 32 about half, and with hundreds all.
     """
-    word = F.pmod(F.shiftright(on, 6 * SIEVE_BITS), F.lit(sieve_words))
-    ones = (f"shiftleft(1L, int(shiftright({on}, {6 * at}) & 63))" for at in range(SIEVE_BITS))
-    bits = F.expr(" | ".join(ones))
-    sieve = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
-    passes = (word == F.col("sieve_word")) & (bits.bitwiseAND(F.bitwise_not("sieve_bits")) == 0)
-    return rows.join(F.broadcast(sieve), passes).drop(*sieve.columns)
+    return split_by_sieve(rows, sieve_of(wanted, on, sieve_words), on, sieve_words)[0]
 
 
 def tiles(member: Column, bucket_size: Column, side: int) -> tuple[Column, Column]:

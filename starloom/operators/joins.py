@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 MORE_THAN_ANY_STAGE = 1_000_000
+# A sieve has at most this many rows of two numbers. As a hash table, they take about 50 MB.
+SIEVE_WORDS = 2**20
+SIEVE_BITS = 3
 
 
 def lookup(
@@ -33,11 +37,37 @@ def lacking_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lookup(rows, others.select(key).distinct(), key, "left_anti")
 
 
+def sieve_of(wanted: DataFrame, on: str, words: int = SIEVE_WORDS) -> DataFrame:
+    """A blocked Bloom filter of the 64-bit hashes ``on``: each sets a few bits in one number."""
+    word, bits = _sieve_place(on, words)
+    return wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+
+
+def split_by_sieve(
+    rows: DataFrame, sieve: DataFrame, on: str, words: int = SIEVE_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose hash ``on`` may be in the sieve, and those whose hash surely isn't.
+
+    No row is moved. The fuller the sieve, the more rows come out on the first side.
+    """
+    word, bits = _sieve_place(on, words)
+    passes = (word == F.col("sieve_word")) & (bits.bitwiseAND(F.bitwise_not("sieve_bits")) == 0)
+    # Spark would push an anti join below the hash, and compute that again for each of its uses.
+    stopped = rows.join(F.broadcast(sieve), passes, "left").where("sieve_word IS NULL")
+    return rows.join(F.broadcast(sieve), passes).drop(*sieve.columns), stopped.drop(*sieve.columns)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, null where a frame lacks a column."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def _sieve_place(on: str, words: int) -> tuple[Column, Column]:
+    word = F.pmod(F.shiftright(on, 6 * SIEVE_BITS), F.lit(words))
+    ones = (f"shiftleft(1L, int(shiftright({on}, {6 * at}) & 63))" for at in range(SIEVE_BITS))
+    return word, F.expr(" | ".join(ones))
+
+
 def _unplaced(rows: DataFrame) -> DataFrame:
     """Make the planner forget the partitioning. Coalescing upwards moves no row."""
     return rows.coalesce(MORE_THAN_ANY_STAGE)

@@ -523,7 +523,10 @@ def customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _store_copies(warehouse: Warehouse, tables: Mapping[TableSpec, DataFrame]) -> None:
-    jobs = {spec: partial(warehouse.table(spec).replace, rows) for spec, rows in tables.items()}
+    jobs = {
+        spec: partial(warehouse.table(spec).replace, rows, gather=False)
+        for spec, rows in tables.items()
+    }
     run_together(warehouse.spark, jobs)
 
 

@@ -10,6 +10,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Parquet's default codec only finds repeats, and leaves random ids at their full length.
+COMPRESSION = "zstd"
+
 # The folders that this process has named and filled itself. Nothing else is ever removed.
 _OWN_FOLDERS: set[str] = set()
 

@@ -24,16 +24,20 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import DAILY_TABLES, TableSpec
+from starloom.operators.joins import sieve_of, split_by_sieve
 from starloom.operators.merge import CHANGE, INSERTED, UPDATED
 from starloom.operators.ranking import ROW_BITS
 from starloom.session import run_together
-from starloom.sources.files import Location
+from starloom.sources.files import COMPRESSION, Location
+from starloom.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
 PARTITION = "part"
 # In a table with a key, the number of the write that stored a row or removed a key.
 GENERATION = "generation"
+STAMP = f"{GENERATION} int"
+KEY_HASH = "key_hash"
 # Removed keys may wait while Spark would still broadcast them to readers, and while they are few
 # folders. Then the rows go for good.
 PENDING_BYTES, PENDING_FOLDERS = 8 * 2**20, 24
@@ -170,7 +174,8 @@ class Table:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
         if self._head.removals:
-            return self._against_removals(partitions, "left_anti")
+            stored = self._scan(partitions, STAMP)
+            return self._against_removals(stored, "left_anti").drop(GENERATION)
         return self._scan(partitions)
 
     def partitions_of(self, rows: DataFrame) -> set[str] | None:
@@ -178,7 +183,7 @@ class Table:
 
         Tables are partitioned by the calendar, so the answer is small whatever the row count.
         """
-        if not self._head.folders or not self._is_partitioned:
+        if not self._head.folders or not self.is_partitioned:
             return None
         return {row[0] for row in rows.select(self._partition_value()).distinct().collect()}
 
@@ -197,15 +202,19 @@ class Table:
         rows: DataFrame,
         partitions: Collection[str] | None = None,
         marks: Mapping[str, Any] | None = None,
+        gather: bool = True,
     ) -> Written:
         """Drop the named partitions, or everything, and add ``rows``, in one commit.
 
         Omitted columns take their defaults and null identity values become new keys. A named
         partition that gets no rows is emptied; rows of other partitions are added to them.
+
+        Without ``gather``, no shuffle brings a partition's rows together, and each task writes a
+        file for each partition that it meets. That suits rows that come straight from large files.
         """
         if self._skips_repeated_load():
             return self.last_write()
-        return self._commit(replace(self._replaced(rows, partitions), marks=marks or {}))
+        return self._commit(replace(self._replaced(rows, partitions, gather), marks=marks or {}))
 
     def replace_keys(
         self, keys: DataFrame, rows: DataFrame, pending_bytes: int = PENDING_BYTES
@@ -222,7 +231,8 @@ class Table:
 
         def note_keys() -> dict[str, int]:
             target = self.home.own_child()
-            self._stamped(keys.select(self.spec.key).dropna().distinct()).write.parquet(target.path)
+            removed = self._stamped(keys.select(self.spec.key).dropna().distinct())
+            removed.write.parquet(target.path, compression=COMPRESSION)
             return {**self._head.removals, _name(target): target.size()}
 
         jobs = {"keys": note_keys, "rows": lambda: self._write(rows)}
@@ -260,7 +270,8 @@ class Table:
         return self.replace(self.read() if self.spec.partition else self.read().hint("rebalance"))
 
     @property
-    def _is_partitioned(self) -> bool:
+    def is_partitioned(self) -> bool:
+        """Whether each folder holds one partition only. Adopted ones may hold any."""
         return self.spec.partition is not None and None not in self._head.folders.values()
 
     @property
@@ -295,31 +306,60 @@ class Table:
             no_rows = f"inline(CAST(NULL AS array<struct<{schema}>>))"
             return spark.range(0).selectExpr(no_rows).limit(0)
         rows = spark.read.schema(schema).parquet(*paths)
-        if partitions is not None and not self._is_partitioned:
+        if partitions is not None and not self.is_partitioned:
             return rows.where(self._partition_value().isin(list(partitions)))
         return rows
 
-    def _against_removals(self, partitions: Collection[str] | None, how: str) -> DataFrame:
-        key, stamp = self.spec.key, f"{GENERATION} int"
-        reader = self.warehouse.spark.read.schema(f"{key} {self.spec.columns[key]}, {stamp}")
+    def _removed_keys(self) -> DataFrame:
+        key = self.spec.key
+        reader = self.warehouse.spark.read.schema(f"{key} {self.spec.columns[key]}, {STAMP}")
         removed = reader.parquet(*(self._locate(path).path for path in self._head.removals))
-        is_removed = F.expr(f"{key} = removed_key AND coalesce({GENERATION}, 0) < removed_in")
-        removed = removed.toDF("removed_key", "removed_in")
-        return self._scan(partitions, stamp).join(removed, is_removed, how).drop(GENERATION)
+        return removed.toDF("removed_key", "removed_in")
+
+    def _against_removals(self, stored: DataFrame, how: str) -> DataFrame:
+        is_removed = f"{self.spec.key} = removed_key AND coalesce({GENERATION}, 0) < removed_in"
+        return stored.join(self._removed_keys(), F.expr(is_removed), how)
 
     def _settled(self) -> Commit:
-        touched = self.partitions_of(self._against_removals(None, "left_semi"))
-        return replace(self._replaced(self.read(touched), touched), removals={})
+        """Only rows that pass a sieve of the removed keys are joined to them, and only once.
 
-    def _replaced(self, rows: DataFrame, partitions: Collection[str] | None) -> Commit:
-        if partitions and not self._is_partitioned:
+        All other rows of the touched partitions go from file to file without a shuffle.
+        """
+        with Scratch(self.warehouse.spark) as scratch:
+            hashes = self._removed_keys().select(F.xxhash64("removed_key").alias(KEY_HASH))
+            sieve = scratch.hold(sieve_of(hashes, KEY_HASH))
+
+            def sifted(partitions: Collection[str] | None) -> tuple[DataFrame, DataFrame]:
+                rows = self._scan(partitions, STAMP).withColumn(KEY_HASH, F.xxhash64(self.spec.key))
+                return split_by_sieve(rows, sieve, KEY_HASH)
+
+            suspects, _ = sifted(None)
+            partition = self._partition_value() if self.is_partitioned else F.lit("")
+            survivor = F.when(F.isnull("removed_key"), F.struct(*self.spec.columns))
+            judged = self._against_removals(suspects, "left")
+            judged = scratch.hold(judged.select(partition.alias(PARTITION), survivor.alias("kept")))
+
+            touched, spared = None, judged.where("kept IS NOT NULL")
+            if self.is_partitioned:
+                losing = judged.where("kept IS NULL").select(PARTITION).distinct()
+                touched = {row[0] for row in losing.collect()}
+                spared = spared.where(F.col(PARTITION).isin(list(touched)))
+                spared = spared.hint("rebalance", PARTITION)
+            _, clear = sifted(touched)
+            rows = clear.select(*self.spec.columns).unionByName(spared.select("kept.*"))
+            return replace(self._replaced(rows, touched, gather=False), removals={})
+
+    def _replaced(
+        self, rows: DataFrame, partitions: Collection[str] | None, gather: bool
+    ) -> Commit:
+        if partitions and not self.is_partitioned:
             raise ValueError(f"{self.spec.name} must be replaced whole before it is by partition")
         kept = {
             path: partition
             for path, partition in self._head.folders.items()
             if partitions is not None and partition not in partitions
         }
-        added, written, last_key = self._write(rows)
+        added, written, last_key = self._write(rows, gather)
         removals = self._head.removals if kept else {}
         return Commit({**kept, **added}, last_key, written=written, removals=removals)
 
@@ -327,12 +367,14 @@ class Table:
         stamp = F.lit(self._head.generation + 1)
         return rows.withColumn(GENERATION, stamp) if self.spec.key else rows
 
-    def _write(self, rows: DataFrame) -> tuple[dict[str, str | None], Written, int]:
+    def _write(
+        self, rows: DataFrame, gather: bool = True
+    ) -> tuple[dict[str, str | None], Written, int]:
         """Write a new folder and return its parts, its row counts and the highest key."""
         spark, rows = self.warehouse.spark, self._stamped(self._conform(rows, CHANGE))
         if self.spec.partition:
             rows = rows.withColumn(PARTITION, F.expr(self.spec.partition))
-            rows = rows.hint("rebalance", PARTITION)
+            rows = rows.hint("rebalance", PARTITION) if gather else rows
 
         # Keys and counts are taken in the writing tasks, after the last shuffle. A task that is
         # run again replaces its whole output, so no key can come twice and no row count double.
@@ -358,7 +400,9 @@ class Table:
 
         target = self.home.own_child()
         name = _name(target)
-        rows.drop(CHANGE).write.parquet(target.path, partitionBy=self.spec.partition and PARTITION)
+        rows.drop(CHANGE).write.parquet(
+            target.path, partitionBy=self.spec.partition and PARTITION, compression=COMPRESSION
+        )
         *counts, last_key = seen.get.values()
         written = Written(*counts)
         if self.spec.partition:

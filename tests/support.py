@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -73,6 +73,22 @@ def settings(spark, changes):
                 spark.conf.set(key, value)
 
 
+def shuffled_bytes(spark, action) -> int:
+    """The size of the shuffle files that the action leaves."""
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs():
+            for file in Path(folder.getPath()).glob("*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    found[file] = file.stat().st_size
+        return found
+
+    earlier = sizes()
+    action()
+    return sum(size for file, size in sizes().items() if file not in earlier)
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for spec in SNAPSHOT_TABLES:

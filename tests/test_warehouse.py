@@ -9,7 +9,7 @@ from starloom.model import DIM_LOCATION, FACT_ORDERS, RUN_SUMMARY, TableSpec
 from starloom.sources.scratch import Scratch
 from starloom.sources.snapshot import read_table, trial_warehouse
 from starloom.sources.warehouse import PENDING_BYTES
-from tests.support import frame, rows, settings, write_snapshot
+from tests.support import frame, rows, settings, shuffled_bytes, write_snapshot
 
 BY_DAY = TableSpec("gold", "by_day", {"day": "int", "value": "string"}, partition="day")
 
@@ -86,6 +86,27 @@ def test_a_small_batch_neither_reads_nor_rewrites_stored_facts(spark, warehouse)
     assert rows(table.read().groupBy("date_sk").count()) == [(20250101, 999), (20250102, 1)]
 
 
+def test_settling_shuffles_only_the_rows_that_may_be_removed(spark, warehouse):
+    table = warehouse.table(FACT_ORDERS)
+    facts = spark.range(20_000).selectExpr(
+        "sha2(string(id), 512) AS order_id", "101 + id % 2 * 100 AS date_sk", "id AS quantity"
+    )
+    table.append(facts)
+    moved = facts.where("quantity % 1000 = 0")
+    table.replace_keys(moved, moved.withColumn("date_sk", F.lit(202)))
+    before, untouched = rows(table.read()), table.paths(["2"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_bytes(spark, table.settle) < 100_000
+    assert rows(table.read()) == before and len(before) == 20_000
+    assert table.paths(["2"]) == untouched
+
+
+def test_random_ids_are_stored_in_less_than_their_length(spark, warehouse):
+    table = warehouse.table(BY_DAY)
+    table.append(spark.range(20_000).selectExpr("1 AS day", "sha2(string(id), 512) AS value"))
+    assert table.home.size() < 0.6 * 20_000 * 128
+
+
 def test_a_task_that_is_run_again_doubles_no_row_key_or_count(spark, warehouse):
     def die_once(batches):
         yield from batches
