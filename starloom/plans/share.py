@@ -14,7 +14,7 @@ from starloom.functions.money import paise, rupees
 from starloom.model import DIM_CUSTOMER, FACT_ORDERS, GOLD_TABLES, STAR_TABLES, TableSpec
 from starloom.operators.joins import lookup, stack
 from starloom.session import run_together
-from starloom.sources.files import Location
+from starloom.sources.files import COMPRESSION, Location
 from starloom.sources.snapshot import write_table
 from starloom.sources.warehouse import Table, Warehouse
 
@@ -85,13 +85,14 @@ class Share:
         target = self._root / folder
         if table.spec is not FACT_ORDERS:
             if not kept:
-                table.read().write.parquet(target.path)
+                table.read().write.parquet(target.path, compression=COMPRESSION)
             return kept or {WHOLE: {"folder": folder, "source": source(WHOLE)}}
 
         stale = (earlier.keys() | table.partitions()) - kept.keys() if kept else None
         if stale is None or stale:
+            # Each task splits the files that it reads by month, so no row is shuffled.
             by_month = table.read(stale).withColumn(MONTH, F.expr(FACT_ORDERS.partition))
-            by_month.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(target.path)
+            by_month.write.parquet(target.path, partitionBy=MONTH, compression=COMPRESSION)
         for name in target.names(f"{MONTH}=*"):
             month = name.partition("=")[2]
             kept[month] = {"folder": f"{folder}/{name}", "source": source(month)}
@@ -99,13 +100,22 @@ class Share:
 
 
 def changes(spec: TableSpec, before: DataFrame, after: DataFrame) -> DataFrame:
-    """How a table differs between two releases, by whole rows; the facts month by month."""
-    is_facts = spec is FACT_ORDERS
-    counted = (
-        stack([before.withColumn("old", F.lit(True)), after.withColumn("old", F.lit(False))])
+    """How a table differs between two releases, by whole rows; the facts month by month.
+
+    A row whose surrogate key lies above all earlier ones has no earlier equal. It is counted where
+    it lies, and only the other rows are shuffled.
+    """
+    is_facts, is_new = spec is FACT_ORDERS, F.lit(False)
+    if spec.identity:
+        highest = before.agg(F.max(spec.identity)).scalar()
+        is_new = F.coalesce(F.col(spec.identity) > highest, is_new)
+    sides = {True: before, False: after.where(~is_new)}
+    compared = (
+        stack(rows.withColumn("old", F.lit(old)) for old, rows in sides.items())
         .groupBy(*spec.columns)
         .agg(F.expr("count_if(old) AS before"), F.expr("count_if(NOT old) AS after"))
     )
+    counted = stack([compared, after.where(is_new).selectExpr("*", "0L AS before", "1L AS after")])
     month = F.expr(spec.partition if is_facts else "bigint(NULL)")
     revenue = rupees(F.sum(paise("total_amount") * F.col("after"))) if is_facts else F.lit(None)
     return counted.groupBy(F.lit(spec.name).alias("table_name"), month.alias(MONTH)).agg(

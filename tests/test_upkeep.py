@@ -14,11 +14,11 @@ from starloom.model import DATASETS, DIM_CUSTOMER, DIM_LOCATION, FACT_ORDERS, RU
 from starloom.plans import bronze, queries, sql
 from starloom.plans.erasure import erase_customers
 from starloom.plans.reclaim import INPUTS, reclaim, rows_on_disk
-from starloom.plans.share import Share
+from starloom.plans.share import Share, changes
 from starloom.sources.csv_files import read_csv, write_csv
 from starloom.sources.files import Location
 from starloom.sources.snapshot import trial_warehouse
-from tests.support import frame, records, rows, run_sql, stored, write_snapshot
+from tests.support import frame, records, rows, run_sql, shuffled_bytes, stored, write_snapshot
 
 ONE_DELIVERY = {
     "customer_feed": [("c", "Asha", "a@x.example", "Goa", None)],
@@ -111,6 +111,31 @@ def test_a_share_changes_all_at_once_and_stands_alone(spark, warehouse, tmp_path
     assert "/share/" in february and share.read(FACT_ORDERS, month=202501).count() == 0
 
 
+def test_new_facts_are_shared_and_counted_without_being_shuffled(spark, warehouse, tmp_path):
+    share, table, report = Share(spark, str(tmp_path / "share")), warehouse.table(FACT_ORDERS), []
+    table.append(sales(spark, 202501))
+    share.refresh(warehouse)
+    before = share.read(FACT_ORDERS)
+    ids = spark.range(20_000).selectExpr("sha2(string(id), 512) AS order_id")
+    table.append(ids.selectExpr("order_id", "20250101 AS date_sk"))
+
+    def refresh():
+        share.refresh(warehouse)
+        report.extend(rows(changes(FACT_ORDERS, before, share.read(FACT_ORDERS))))
+
+    assert shuffled_bytes(spark, refresh) < 100_000
+    assert report == [("fact_orders", 202501, 1, 20_001, 0, 20_000, 0.0)]
+
+
+def test_changes_count_repeated_rows_and_null_keys(spark):
+    def places(*listed):
+        return frame(spark, DIM_LOCATION, [(*it, None, None) for it in listed])
+
+    before = places((None, "a"), (2, "b"), (2, "b"), (3, "c"))
+    after = places((None, "a"), (None, "z"), (1, "d"), (3, "c"), (4, "e"), (4, "e"))
+    assert rows(changes(DIM_LOCATION, before, after)) == [("dim_location", None, 4, 6, 2, 4, None)]
+
+
 def test_erasure_reaches_all_six_stores_and_nobody_else(spark, tmp_path):
     people = [{"customer_id": it, "name": "N", "email": "E", "city": "C"} for it in ("x", "X", "")]
     texts = ['{"CUSTOMER_ID" : ["x"', '{"customer_id":"y","customer_id":"x"}', '{"name":"x"}']
