@@ -6,8 +6,9 @@ doesn't fall on one task.
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import chain
 
 import pandas as pd
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 # A 64-bit number as text that sorts like the number has this many characters.
 DIGITS = 16
+# Spark takes about a millisecond to hand Python one state, so keys share this many states.
+STATE_BUCKETS = 2**13
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -35,12 +38,19 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
 
 def last_message_changes(
-    log: DataFrame, key: str, columns: Sequence[str], period: Column | None = None
+    log: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    period: Column | None = None,
+    buckets: int = STATE_BUCKETS,
 ) -> DataFrame:
     """Keep each key's last message, or its last one per numbered ``period``, and report changes.
 
     A batch gives one row for each key of which it changes any. ``before`` and ``after`` are arrays
     with the ``columns`` of all the key's last messages. A copy or an older message gives no row.
+
+    Keys are hashed into ``buckets`` states, of which a batch reads only those that its keys fall
+    in. Choose it for at most some ten thousand keys each, and keep it for a checkpoint's lifetime.
     """
     fields = log.select(*columns).schema
     ranks = (F.lit(0) if period is None else period, F.unix_micros("sent_at"), F.col("update_id"))
@@ -56,13 +66,21 @@ def last_message_changes(
 
     header = pd.Index([key, "before", "after"])
 
-    def advance(name: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        before = state.get[0] if state.exists else ""
-        known = chain(before.split("\n"), *(part["message"].values for part in parts))
-        after = "\n".join({it[:DIGITS]: it for it in sorted(known) if it}.values())
-        if after != before:
-            state.update((after,))
-            yield pd.DataFrame([(*name, before, after)], columns=header, dtype=object)
+    def advance(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        known = dict(json.loads(state.get[0])) if state.exists else {}
+        arrived, changed = defaultdict(list), []
+        for part in parts:
+            for name, message in zip(part[key].tolist(), part["message"].tolist()):
+                arrived[name].append(message)
+        for name, messages in arrived.items():
+            before = known.get(name, "")
+            ranked = sorted([*before.split("\n"), *messages])
+            known[name] = after = "\n".join({it[:DIGITS]: it for it in ranked if it}.values())
+            if after != before:
+                changed.append((name, before, after))
+        if changed:
+            state.update((json.dumps(list(known.items())),))
+            yield pd.DataFrame(changed, columns=header, dtype=object)
 
     def unpacked(name: str) -> Column:
         messages = F.array_remove(F.split(name, "\n"), "")
@@ -71,7 +89,8 @@ def last_message_changes(
 
     changes = (
         offered.mapInArrow(shortlist, f"{key} string, message string")
-        .groupBy(key)
+        .withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+        .groupBy("bucket")
         .applyInPandasWithState(
             advance,
             f"{key} string, before string, after string",

@@ -34,7 +34,7 @@ HOURLY_ACTIVITY = TableSpec(
 def track_statuses(warehouse: Warehouse, order_log: DataFrame) -> StreamJob:
     """Keep :func:`status_totals` current, moving an order between statuses as it changes.
 
-    Each order's last message is stream state, so a batch touches only its own orders.
+    Each order's last message is stream state, so a batch moves only its own orders.
     """
     identified = order_log.dropna(subset="order_id")
     changes = last_message_changes(identified, "order_id", ["status", "amount"])

@@ -20,6 +20,7 @@ from starloom.model import (
 from starloom.plans.bronze import RAW_RECORDS, UNPARSED_RECORDS
 from starloom.streaming import loads, totals, watches
 from starloom.streaming.runtime import STATE_SETTINGS, arriving
+from starloom.streaming.state import STATE_BUCKETS
 from tests.support import arrow_table, frame, rows
 
 UPDATE_IDS = count(1)
@@ -137,6 +138,20 @@ def test_an_order_moves_between_statuses_but_not_back(warehouse):
     assert rows(totals.status_totals(warehouse)) == [("completed", 1, 7.0)]
 
 
+def test_orders_that_share_a_state_move_on_their_own(spark, warehouse):
+    def send(hours, status, numbers):
+        feeder.send([message(hours, order_id=f'"{it}\n', status=status) for it in numbers])
+
+    feeder = Feeder(warehouse, totals.track_statuses, ORDER_UPDATES)
+    send(1, "pending", range(20_000))
+    send(3, "completed", range(0, 20_000, 2))
+    send(2, "late", range(10_000))
+    expected = [("completed", 10_000, 0.0), ("late", 5_000, 0.0), ("pending", 5_000, 0.0)]
+    assert rows(totals.status_totals(warehouse)) == expected
+    states = spark.read.format("statestore").load(f"{warehouse.folder}/_streams/track_statuses")
+    assert states.count() <= STATE_BUCKETS < 20_000
+
+
 def test_a_late_message_corrects_its_hour_and_a_copy_does_not(warehouse):
     feeder = Feeder(warehouse, totals.track_activity, ORDER_UPDATES)
     first = message(0, status="completed", amount=5.0)
