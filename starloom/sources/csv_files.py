@@ -2,7 +2,8 @@
 
 Spark's own reader takes one kind of line end per file, cuts long records, guesses at broken quotes,
 and can't split a file with quoted line breaks. So files are read as plain lines, in splits, and
-bundled into chunks. Whether a chunk starts within quotes follows from the quotes before it.
+counted off in chunks. Whether a chunk starts within quotes follows from the quotes before it. Only
+headers and chunks with a quoted line break are shuffled to bring their lines together.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.sources.csv_text import Parsed, parse_chunks
-from starloom.sources.files import Location
+from starloom.sources.files import COMPRESSION, Location
 from starloom.sources.scratch import Scratch
 
 DIALECT = {
@@ -66,27 +67,21 @@ def parse_csv(path: str, scratch: Scratch, lines_per_chunk: int = LINES_PER_CHUN
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS line",
-        "value",
+        "value || '\n' AS text",
+        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
+        "value NOT IN ('', '\r') AS is_filled",
     )
-    chunks = scratch.hold(
-        lines.groupBy("file", "split", F.expr(f"line div {lines_per_chunk} AS number"))
-        .agg(F.expr("array_join(sort_array(collect_list((line, value))).value, '\n') AS text"))
-        .selectExpr(
-            "file",
-            "array(split, number) AS chunk",
-            "text || '\n' AS text",
-            """octet_length(text) - octet_length(replace(text, '"')) AS quotes""",
-        )
+    chunk = F.expr(f"array(split, line div {lines_per_chunk})")
+    lines = scratch.hold(lines, COMPRESSION).withColumn("chunk", chunk)
+    tangled = scratch.hold(_tangled_chunks(lines))
+    lines = lines.join(tangled, ["file", "chunk"], "left")
+    bundles = (
+        lines.where("line <= until")
+        .groupBy("file", "chunk", "starts_quoted", "ends_quoted")
+        .agg(F.expr("array_join(sort_array(collect_list((line, text))).text, '') AS text"))
     )
-    so_far = F.sum("quotes").over(Window.partitionBy("file").orderBy("chunk"))
-    cuts = chunks.select(
-        "file",
-        "chunk",
-        ((so_far - F.col("quotes")) % 2 == 1).alias("starts_quoted"),
-        (so_far % 2 == 1).alias("ends_quoted"),
-    )
-    cuts = scratch.hold(cuts.where("starts_quoted OR ends_quoted"))
-    return parse_chunks(chunks.join(cuts, ["file", "chunk"], "left").fillna(False), scratch)
+    plain = lines.where("until IS NULL OR line > until").select("file", "chunk", "text")
+    return parse_chunks(scratch.hold(bundles, COMPRESSION), scratch, plain)
 
 
 def read_csv(
@@ -112,3 +107,27 @@ def read_csv(
     if empty_as_null:
         fields = (F.nullif(field, F.lit("")) for field in fields)
     return records.select(values.alias("values")).select(*fields).toDF(*names)
+
+
+def _tangled_chunks(lines: DataFrame) -> DataFrame:
+    """The chunks with a header or a quoted line break, and which of their ends lie in quotes.
+
+    Their lines can be read one by one only after the line ``until``.
+    """
+    chunks = lines.groupBy("file", "chunk").agg(
+        F.expr("sum(quotes) AS quotes"),
+        F.expr("bool_or(quotes % 2 = 1) AS has_open_line"),
+        F.expr("count_if(is_filled) AS filled"),
+        F.expr("min(if(is_filled, line, NULL)) AS first_filled"),
+        F.expr("max(line) AS last"),
+    )
+    in_order = Window.partitionBy("file").orderBy("chunk")
+    so_far = F.sum("quotes").over(in_order)
+    marks = {
+        "starts_quoted": (so_far - F.col("quotes")) % 2 == 1,
+        "ends_quoted": so_far % 2 == 1,
+        "is_first": F.sum("filled").over(in_order) == F.col("filled"),
+    }
+    until = "CASE WHEN starts_quoted OR has_open_line THEN last WHEN is_first THEN first_filled END"
+    tangled = chunks.withColumns(marks).withColumn("until", F.expr(until)).dropna(subset="until")
+    return tangled.select("file", "chunk", "starts_quoted", "ends_quoted", "until")

@@ -35,17 +35,21 @@ class Parsed(NamedTuple):
 
 def parse_whole(files: DataFrame, scratch: Scratch) -> Parsed:
     """Parse files given as ``file`` and ``text``, setting aside those that would need guessing."""
-    uncut = dict.fromkeys(("starts_quoted", "ends_quoted"), F.lit(False))
-    return parse_chunks(files.withColumns({"chunk": F.lit(0), **uncut}), scratch)
+    return parse_chunks(_uncut(files.withColumn("chunk", F.lit(0))), scratch)
 
 
-def parse_chunks(chunks: DataFrame, scratch: Scratch) -> Parsed:
+def parse_chunks(chunks: DataFrame, scratch: Scratch, plain: DataFrame | None = None) -> Parsed:
     """The same for files cut at line ends, in the order of ``chunk``.
 
     ``starts_quoted`` and ``ends_quoted`` tell where a cut runs through a quoted field. Such a chunk
     gets a quote at that end, which makes it proper CSV by itself. Only the fragments of records at
     those ends have to meet again.
+
+    ``plain`` has the files' other lines, one per row. They hold no header or quoted line break.
     """
+    chunks = chunks.withColumn("is_plain", F.lit(False))
+    if plain is not None:
+        chunks = stack([chunks, _uncut(plain).withColumn("is_plain", F.lit(True))])
     closed = """if(starts_quoted, '"', '') || text || if(ends_quoted, '"', '')"""
     cut = _with_lines(chunks.withColumn("text", F.expr(closed)), "text")
     files = scratch.hold(_file_verdicts(cut))
@@ -60,7 +64,7 @@ def parse_chunks(chunks: DataFrame, scratch: Scratch) -> Parsed:
             "names",
             "record",
             "(chunk, number) AS place",
-            "chunk = header_chunk AND number = 0 AS is_header",
+            "NOT is_plain AND chunk = header_chunk AND number = 0 AS is_header",
             "starts_quoted AND number = 0 AS continues",
             "ends_quoted AND number = last AS is_open",
         )
@@ -108,6 +112,10 @@ def split_records(files: DataFrame, content: str) -> DataFrame:
     return records.select(*others, "record_no", fields.alias("fields"), "surplus")
 
 
+def _uncut(chunks: DataFrame) -> DataFrame:
+    return chunks.withColumns(dict.fromkeys(("starts_quoted", "ends_quoted"), F.lit(False)))
+
+
 def _with_lines(rows: DataFrame, text: str) -> DataFrame:
     # Exploding a single element makes Spark scan each text once, not once per use of the result.
     lines = F.regexp_extract_all(text, F.lit(RECORD), 0)
@@ -128,21 +136,24 @@ def _file_verdicts(chunks: DataFrame) -> DataFrame:
              WHEN NOT is_well_quoted OR unclosed > 0 OR names IS NULL THEN 'broken_quoting'
              WHEN size(array_distinct(names)) < size(names) THEN 'repeated_header_name' END
     """
+    findings = chunks.select(
+        "file",
+        "is_plain",
+        F.expr(f"if(size(lines) > 0, {first}, NULL) AS head"),
+        F.expr(f"if(starts_quoted, {first}, NULL) AS rest"),
+        F.is_valid_utf8("text").alias("is_utf8"),
+        F.col("text").rlike(WELL_QUOTED).alias("is_well_quoted"),
+        F.expr("int(ends_quoted) - int(starts_quoted) AS unclosed"),
+        F.expr("size(lines) - int(starts_quoted) AS records"),
+    )
+    totals = [F.min(name).alias(name) for name in ("is_utf8", "is_well_quoted")]
+    totals += [F.sum(name).alias(name) for name in ("unclosed", "records")]
+    # Spark sorts rows to find the least struct. Plain lines are many, so they are totalled first.
+    plain = findings.where("is_plain").groupBy("file").agg(*totals)
     return (
-        chunks.select(
-            "file",
-            F.expr(f"if(size(lines) > 0, {first}, NULL) AS head"),
-            F.expr(f"if(starts_quoted, {first}, NULL) AS rest"),
-            F.is_valid_utf8("text").alias("is_utf8"),
-            F.col("text").rlike(WELL_QUOTED).alias("is_well_quoted"),
-            F.expr("int(ends_quoted) - int(starts_quoted) AS unclosed"),
-            F.expr("size(lines) - int(starts_quoted) AS records"),
-        )
+        stack([findings.where("NOT is_plain"), plain])
         .groupBy("file")
-        .agg(
-            *(F.min(name).alias(name) for name in ("head", "rest", "is_utf8", "is_well_quoted")),
-            *(F.sum(name).alias(name) for name in ("unclosed", "records")),
-        )
+        .agg(*(F.min(name).alias(name) for name in ("head", "rest")), *totals)
         .withColumn("header", F.expr(header))
         .withColumn("names", _fields(F.col("header")))
         .selectExpr(

@@ -27,10 +27,10 @@ class Scratch(Location):
         self.remove()
         self._system.cancelDeleteOnExit(self._handle)
 
-    def hold(self, rows: DataFrame) -> DataFrame:
+    def hold(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Write the rows to a new table in here and read them back."""
         path = (self / uuid4().hex).path
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 

@@ -9,7 +9,7 @@ from starloom.sources.csv_files import MissingInput, UnreadableInput, parse_csv,
 from starloom.sources.csv_text import split_records
 from starloom.sources.scratch import Scratch
 from tests.awkward import NAMES
-from tests.support import assert_same, frame, rows, settings, stored
+from tests.support import assert_same, frame, rows, settings, shuffled_bytes, stored
 
 
 def split(spark, content):
@@ -133,6 +133,14 @@ def test_records_are_whole_wherever_splits_and_chunks_cut_them(spark, tmp_path,
     assert found == [((values + [None])[:2], values[2:]) for values in written]
 
 
+def test_text_is_parsed_without_being_shuffled(spark, tmp_path):
+    written = spark.range(20_000, numPartitions=1).selectExpr("sha2(string(id), 512) AS a")
+    path, found = str(tmp_path / "in.csv"), []
+    write_csv(written, path)
+    assert shuffled_bytes(spark, lambda: found.extend(rows(read_csv(spark, path)))) < 100_000
+    assert found == rows(written)
+
+
 def test_files_that_would_need_guessing_are_set_aside_whole(spark, tmp_path):
     # Deliberately corrupted, made up for the test.
     contents = {
