@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, sieve_of, split_by_sieve
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
@@ -27,6 +27,21 @@ def dedup_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
     return per_key.select(*keys, "best.*", "row_count", "variant_count")
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Like ``distinct``, for flat rows that seldom repeat and are the same in every scan.
+
+    Hashes are counted first, and only rows whose hash may be a repeated one are shuffled to be
+    compared. That takes three scans instead of one.
+    """
+    # Adding zero makes 0.0 of -0.0, as grouping does.
+    floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+    zeroed = {name: F.col(name) + F.lit(0).cast(rows.schema[name].dataType) for name in floats}
+    hashed = rows.withColumns(zeroed).withColumn("row_hash", F.xxhash64(*rows.columns))
+    repeated = hashed.groupBy("row_hash").agg(F.count("*").alias("copies")).where("copies > 1")
+    suspects, single = split_by_sieve(hashed, sieve_of(repeated, "row_hash"), "row_hash")
+    return single.drop("row_hash").unionByName(suspects.drop("row_hash").distinct())
+
+
 def agreed_values(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Per key: one row's ``columns``, ``row_count``, and whether the rows are ``conflicting``."""
     values = F.struct(*columns)

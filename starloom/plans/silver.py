@@ -14,6 +14,7 @@ from starloom.functions.casts import or_fail, parse
 from starloom.functions.text import is_filled
 from starloom.functions.variants import scalar_text, typed_value
 from starloom.model import DATASETS, Dataset
+from starloom.operators.dedup import distinct_rows
 from starloom.plans.bronze import RAW_RECORDS, UNPARSED_RECORDS
 from starloom.session import run_together
 from starloom.sources.warehouse import Warehouse
@@ -45,9 +46,7 @@ def staged_rows(records: DataFrame, dataset: Dataset, strict: bool = False) -> D
     Customers without a key are dropped, and orders that are equal once typed count once. Nothing
     else is filtered, trimmed or merged.
     """
-    if dataset.requires_key:
-        records = records.where(is_filled(dataset.key))
-    typed = type_fields(records, dataset, strict)
+    typed = _admitted(records, dataset, strict)
     return typed.distinct() if dataset.drops_repeats else typed
 
 
@@ -63,7 +62,8 @@ def stage_feeds(
     """Replace staging tables from frames of text. A table whose load fails stays as it was."""
 
     def stage(dataset: Dataset) -> int:
-        rows = staged_rows(feeds[dataset], dataset, strict)
+        typed = _admitted(feeds[dataset], dataset, strict)
+        rows = distinct_rows(typed) if dataset.drops_repeats else typed
         return warehouse.table(dataset.staging).replace(rows).rows
 
     jobs = {dataset.staging.name: partial(stage, dataset) for dataset in feeds}
@@ -127,6 +127,13 @@ def extract_typed(raw: DataFrame, fields: Sequence[Field], strict: bool = False)
     )
 
 
+def _admitted(records: DataFrame, dataset: Dataset, strict: bool) -> DataFrame:
+    """The typed records, without those that lack a required key."""
+    if dataset.requires_key:
+        records = records.where(is_filled(dataset.key))
+    return type_fields(records, dataset, strict)
+
+
 def _values_at(paths: Mapping[str, str]) -> Column:
     """A struct with the variant at each named path of ``raw_data``."""
     values = (F.variant_get("raw_data", path, "variant").alias(it) for it, path in paths.items())

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import DAILY_TABLES, TableSpec
+from starloom.operators.dedup import distinct_rows
 from starloom.operators.joins import sieve_of, split_by_sieve
 from starloom.operators.merge import CHANGE, INSERTED, UPDATED
 from starloom.operators.ranking import ROW_BITS
@@ -231,7 +232,7 @@ class Table:
 
         def note_keys() -> dict[str, int]:
             target = self.home.own_child()
-            removed = self._stamped(keys.select(self.spec.key).dropna().distinct())
+            removed = self._stamped(distinct_rows(keys.select(self.spec.key).dropna()))
             removed.write.parquet(target.path, compression=COMPRESSION)
             return {**self._head.removals, _name(target): target.size()}
 

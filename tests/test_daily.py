@@ -16,13 +16,14 @@ from starloom.model import (
     RUN_SUMMARY,
     STAR_TABLES,
 )
-from starloom.plans import bronze, gold
+from starloom.operators.dedup import distinct_rows
+from starloom.plans import bronze, gold, silver
 from starloom.plans.daily import STEPS, StepFailed, run_daily
 from starloom.plans.extract import write_delivery
 from starloom.quality import deliveries, integrity, rules
 from starloom.sources.sample import SampleDelivery
 from starloom.sources.snapshot import read_feeds, trial_warehouse
-from tests.support import rows
+from tests.support import frame, rows, shuffled_bytes
 
 DAY = date(2025, 7, 1)
 
@@ -132,6 +133,25 @@ def test_a_strict_run_stops_at_a_repeated_key_and_can_begin_anew(spark, warehous
     assert counts["silver"]["stg_products"] == 50
 
 
+def test_only_orders_and_ids_that_repeat_are_shuffled_to_drop_their_copies(spark, warehouse):
+    ids = spark.range(20_100).selectExpr("sha2(string(id % 20000), 512) AS order_id")
+    feed = ids.withColumns({name: F.lit("1") for name in ORDERS.fields if name != "order_id"})
+    assert shuffled_bytes(spark, lambda: silver.stage_feeds(warehouse, {ORDERS: feed})) < 500_000
+    assert rows(warehouse.read(ORDERS.staging).select("order_id")) == rows(ids.distinct())
+
+    table, facts = warehouse.table(FACT_ORDERS), ids.withColumn("date_sk", F.lit(20250101))
+    table.append(facts)
+    assert shuffled_bytes(spark, lambda: table.replace_keys(ids, facts.limit(0))) < 500_000
+    assert table.read().count() == 0
+
+
+def test_rows_with_one_hash_stay_apart_and_signed_zeros_do_not(spark):
+    listed = [("a", None, 1.0), (None, "a", 1.0), ("b", "b", 0.0), ("b", "b", -0.0)]
+    listed += [("c", "c", -0.0), *[("d", "d", float("nan")), (None, None, None)] * 2]
+    given = frame(spark, "x string, y string, amount double", listed)
+    assert repr(rows(distinct_rows(given))) == repr(rows(given.distinct()))
+
+
 def test_samples_are_repeatable_and_keep_the_sources_rules(spark):
     sample = SampleDelivery(DAY, customers=2_000, products=12_000, orders=20_000, seed=5)
     feeds = sample.feeds(spark)
